@@ -54,24 +54,26 @@ def join_nodes(first: Nodes, second: Nodes) -> Nodes:
 
 
 def _choose_splits(
-    points: np.ndarray, rows: np.ndarray, node: np.ndarray, candidates: np.ndarray, rng: np.random.Generator
+    points: np.ndarray, rows: np.ndarray, node: np.ndarray, allowed: np.ndarray, rng: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the first of its shuffled candidate features that varies in it, and a cut within its range."""
-    count = len(candidates)
+    """Per node, a random allowed feature that varies in it, and a cut within its range.
+
+    A feature that turns out constant is struck from ``allowed``, so the node's descendants do not try it again.
+    """
+    count, cells = len(allowed), points.ravel(order="F")
     feature, threshold = np.zeros(count, np.int32), np.full(count, np.inf)
-    cells, row_starts = points.ravel(), rows * points.shape[1]
-    for candidate in np.ascontiguousarray(candidates.T):
-        if not len(node):
-            break
-        values = cells[row_starts + candidate[node]]
+    while len(node):
+        candidate = (allowed + rng.random(allowed.shape)).argmax(axis=1)
+        values = cells.take((candidate * len(points)).take(node) + rows)
         low, high = np.full(count, np.inf), np.full(count, -np.inf)
         np.minimum.at(low, node, values)
         np.maximum.at(high, node, values)
-        varies = low < high
+        varies, constant = low < high, low == high
         feature[varies] = candidate[varies]
         threshold[varies] = np.minimum(rng.uniform(low[varies], high[varies]), np.nextafter(high[varies], -np.inf))
-        undecided = np.flatnonzero(~varies[node])
-        row_starts, node = row_starts[undecided], node[undecided]
+        allowed[constant, candidate[constant]] = False
+        undecided = np.flatnonzero((constant & allowed.any(axis=1)).take(node))
+        rows, node = rows.take(undecided), node.take(undecided)
     return feature, threshold
 
 
@@ -79,21 +81,21 @@ def _grow_together(points: np.ndarray, trees: int, tree_rows: int, tree_features
     """Grow several trees level by level; ``node`` is each drawn row's position among the level's nodes."""
     rows = np.concatenate([np.sort(rng.choice(len(points), tree_rows, replace=False)) for _ in range(trees)])
     node = np.repeat(np.arange(trees), tree_rows)
-    allowed = np.stack([rng.choice(points.shape[1], tree_features, replace=False) for _ in range(trees)])
-    levels, first_id = [], 0
+    allowed = np.stack([rng.permutation(points.shape[1]) < tree_features for _ in range(trees)])
+    cells, levels, first_id = points.ravel(order="F"), [], 0
     for depth in range(depth_limit(tree_rows) + 1):
         count = len(allowed)
         sizes = np.bincount(node, minlength=count)
         divisible = np.flatnonzero((sizes > 1)[node] & (depth < depth_limit(tree_rows)))
         rows, node = rows[divisible], node[divisible]
-        feature, threshold = _choose_splits(points, rows, node, rng.permuted(allowed, axis=1), rng)
+        feature, threshold = _choose_splits(points, rows, node, allowed, rng)
         inner = np.isfinite(threshold)
         child = 2 * (inner.cumsum() - 1)
         left = first_id + np.where(inner, count + child, np.arange(count))
         levels.append((feature, threshold, left.astype(np.int32), (depth + expected_path(sizes)).astype(np.float32)))
         going_on = np.flatnonzero(inner[node])
         rows, node = rows[going_on], node[going_on]
-        node = child[node] + (points[rows, feature[node]] > threshold[node])
+        node = child[node] + (cells[(feature * len(points))[node] + rows] > threshold[node])
         allowed, first_id = np.repeat(allowed[inner], 2, axis=0), first_id + count
     return np.arange(trees), *map(np.concatenate, zip(*levels))
 
@@ -101,8 +103,9 @@ def _grow_together(points: np.ndarray, trees: int, tree_rows: int, tree_features
 def grow_trees(points: np.ndarray, trees: int, tree_rows: int, feature_share: float, rng: np.random.Generator) -> Iterator[Nodes]:
     """Grow ``trees`` trees on subsamples of ``points``, a working set at a time."""
     at_once, tree_features = max(1, WORKING_SET // tree_rows), max(1, int(feature_share * points.shape[1]))
+    by_feature = np.asfortranarray(points)
     for grown in range(0, trees, at_once):
-        yield _grow_together(points, min(at_once, trees - grown), tree_rows, tree_features, rng)
+        yield _grow_together(by_feature, min(at_once, trees - grown), tree_rows, tree_features, rng)
 
 
 def path_lengths(points: np.ndarray, nodes: Nodes, tree_rows: int) -> np.ndarray:

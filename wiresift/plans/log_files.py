@@ -1,11 +1,13 @@
-"""Jobs that check, merge and export raw log files."""
+"""Jobs that check, merge, tabulate and export raw log files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.errors import InputError
 from wiresift.functions.expressions import named
-from wiresift.reports.logs import archive_line_counts
+from wiresift.operators.log_flows import first_flows
+from wiresift.reports import logs as reports
 from wiresift.session import concurrently
+from wiresift.sources import sensor_log
 from wiresift.sources.files import Source
 from wiresift.sources.index_dumps import dump_elements, read_dumps
 from wiresift.sources.log_archives import archive_lines, merged_lines, read_archives, verify_archives
@@ -21,7 +23,7 @@ def audit_log_archives(spark: SparkSession, archives: Source, output_dir: str) -
     output, files = OutputFolder(spark, output_dir), read_archives(spark, archives)
     verified = verify_archives(files)
     audit, totals = materialize_with(
-        archive_line_counts(verified, archive_lines(files, verified)),
+        reports.archive_line_counts(verified, archive_lines(files, verified)),
         good_files="count_if(status = 'ok')",
         bad_files="count_if(status != 'ok')",
     )
@@ -48,7 +50,7 @@ def merge_log_archives(spark: SparkSession, archives: Source, output_dir: str) -
     lines = materialize(merged_lines(files, verified))
     concurrently(
         spark,
-        lambda: output.text("merged_log", lines.orderBy("merged_no").select("line_text")),
+        lambda: output.text("merged_log", lines.select("line_text")),
         lambda: output.csv("failed_files", verified.where("status != 'ok'").drop("line_count")),
     )
     output.report("merge", totals.asDict())
@@ -72,3 +74,30 @@ def export_index_dumps(spark: SparkSession, dumps: Source, output_dir: str) -> D
     )
     output.report("export", totals)
     return documents.drop("document", "readable")
+
+
+def tabulate_log(spark: SparkSession, log: Source, output_dir: str, max_flows: int | None = None) -> DataFrame:
+    """Parse a sensor log into typed tables and describe what it holds; returns the account of its lines.
+
+    Writes ``flows`` and ``alerts``, cut down to the first ``max_flows`` flows if that is given, the flat ``events``,
+    and the reports ``ingest_stats``, ``cardinalities``, ``box_statistics`` and ``volume_histogram``.
+    """
+    output, lines = OutputFolder(spark, output_dir), sensor_log.read_log(spark, log)
+    flows, alerts = sensor_log.flow_events(lines), sensor_log.alert_events(lines)
+    if max_flows is not None:
+        flows, alerts = first_flows(flows, alerts, max_flows)
+    written_flows, events, stats, _ = concurrently(
+        spark,
+        lambda: output.table("flows", flows),
+        lambda: output.table("events", sensor_log.wide_events(lines)),
+        lambda: materialize(reports.ingest_stats(lines)),
+        lambda: output.table("alerts", alerts),
+    )
+    concurrently(
+        spark,
+        lambda: output.csv("ingest_stats", stats),
+        lambda: output.csv("cardinalities", reports.cardinalities(events)),
+        lambda: output.csv("box_statistics", reports.box_statistics(events)),
+        lambda: output.csv("volume_histogram", reports.volume_histogram(written_flows)),
+    )
+    return stats

@@ -6,11 +6,11 @@ from wiresift.functions.expressions import columns, named
 from wiresift.functions.flow_features import FIXED_PAYLOAD_BYTES, fixed_payload
 from wiresift.functions.labels import binary_label
 from wiresift.models.byte_classifier import ByteClassifier
+from wiresift.operators import similarity
 from wiresift.operators.fuzzy_matching import fuzzy_matches, with_fuzzy_hash
 from wiresift.operators.metering import packet_order
 from wiresift.operators.ordering import number_rows
 from wiresift.operators.sampling import HELD_OUT_SHARE, SEED, in_sample
-from wiresift.operators.similarity import distinct_payloads
 from wiresift.plans.flow_extraction import read_origin_packets, read_packets
 from wiresift.reports.classification import BINARY_CLASSES, binary_class, class_report, confusion
 from wiresift.sources import sensor_log
@@ -46,12 +46,29 @@ def match_payload_hashes(spark: SparkSession, log: Source, output_dir: str) -> D
     A payload without a match has one row with nulls. Writes ``hashes`` and ``matches``.
     """
     output = OutputFolder(spark, output_dir)
-    payloads = distinct_payloads(sensor_log.payloads(sensor_log.read_log(spark, log)))
+    payloads = similarity.distinct_payloads(sensor_log.payloads(sensor_log.read_log(spark, log)))
     described = with_fuzzy_hash(payloads).selectExpr("line_id", "copies", "length(payload) AS size", "fuzzy_hash")
     hashed = output.table("hashes", described)
     return output.table("matches", hashed.join(fuzzy_matches(hashed), "line_id", "left"))
 
 
+def match_similar_payloads(
+    spark: SparkSession,
+    log: Source,
+    output_dir: str,
+    threshold: float = similarity.MIN_SIMILARITY,
+    approximate: bool = False,
+) -> DataFrame:
+    """List for every distinct logged payload the earlier ones that resemble it, best first.
+
+    The ``approximate`` search misses a few of the least similar pairs. Writes ``matches``.
+    """
+    payloads = similarity.distinct_payloads(sensor_log.payloads(sensor_log.read_log(spark, log)))
+    find = similarity.likely_similar_pairs if approximate else similarity.similar_pairs
+    matches = similarity.best_first(find(similarity.with_shingles(payloads), threshold))
+    return OutputFolder(spark, output_dir).table("matches", matches)
+
+
 def fix_payload_lengths(spark: SparkSession, packets: Source, output_dir: str) -> DataFrame:
     """Cut or pad every kept packet payload to 1,500 bytes, as input for byte-level models.
 

@@ -41,6 +41,11 @@ def alert_overlap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.overlap_summary(_judged_flows(spark, data_dir))
 
 
+def alert_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each detector's verdicts against the alerts, as a full two-by-two matrix."""
+    return alerts.alert_confusion(_judged_flows(spark, data_dir))
+
+
 def alert_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of each detector's verdicts, with alerts as the truth."""
     return alerts.alert_class_report(_judged_flows(spark, data_dir))

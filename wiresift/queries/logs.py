@@ -7,12 +7,11 @@ from wiresift.operators.correlation import attach_alerts_by_id
 from wiresift.operators.log_flows import FEATURES, first_flows, with_flow_features
 from wiresift.plans import log_anomalies, log_files
 from wiresift.reports import logs as reports
-from wiresift.sources.sensor_log import COUNTERS, NUMBER_COLUMNS, alert_events, flow_events, wide_events
+from wiresift.sources.sensor_log import COUNTERS, alert_events, flow_events, wide_events
 from wiresift.sources.tables import read_table
 from wiresift.storage import materialize, work_folder
 
 TRIAL_FLOWS = 100_000
-BOX_PLOT_FIELDS = list(NUMBER_COLUMNS)[:5]
 
 
 def log_flow_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def event_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the first five number fields, which show outliers before any modelling."""
-    return reports.box_statistics(log_wide_events(spark, data_dir), BOX_PLOT_FIELDS)
+    return reports.box_statistics(log_wide_events(spark, data_dir))
 
 
 def event_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,16 @@ def score_pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.score_pair_grid(_predictions(spark, data_dir))
 
 
+def verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many flows each detector calls normal and anomalous."""
+    return scores.verdict_counts(_predictions(spark, data_dir))
+
+
+def score_quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact score and error percentiles that serve as thresholds."""
+    return scores.exact_percentiles(_predictions(spark, data_dir))
+
+
 def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-scan estimates of the score and error percentiles that serve as thresholds."""
     return scores.estimated_percentiles(_predictions(spark, data_dir))

@@ -36,10 +36,14 @@ def overlap_summary(flows: DataFrame, flags: dict[str, str] = FLAGS) -> DataFram
     return flows.agg(*named(crosstabs=crosstabs)).selectExpr("inline(crosstabs)").select("*", *proxies)
 
 
-def alert_class_report(flows: DataFrame) -> DataFrame:
-    """Each detector's class report, taking alerted flows as the attacks."""
+def alert_confusion(flows: DataFrame) -> DataFrame:
+    """Each detector's confusion matrix, taking alerted flows as the attacks."""
     verdicts = {model: binary_class(flag) for model, flag in FLAGS.items()}
-    return class_report(confusion(flows, binary_class("has_alert"), verdicts, BINARY_CLASSES))
+    return confusion(flows, binary_class("has_alert"), verdicts, BINARY_CLASSES)
+
+
+def alert_class_report(flows: DataFrame) -> DataFrame:
+    return class_report(alert_confusion(flows))
 
 
 def top_alert_texts(flows: DataFrame) -> DataFrame:

@@ -11,11 +11,20 @@ from wiresift.operators.histograms import histograms
 from wiresift.operators.log_flows import TOTAL_BYTES
 from wiresift.operators.quantiles import quantiles
 from wiresift.session import small_table
-from wiresift.sources.sensor_log import EVENT, IS_BLANK, TEXT_COLUMNS, WIDE_COLUMNS, WIDE_PROJECTION, parse_lines
+from wiresift.sources.sensor_log import (
+    EVENT,
+    IS_BLANK,
+    NUMBER_COLUMNS,
+    TEXT_COLUMNS,
+    WIDE_COLUMNS,
+    WIDE_PROJECTION,
+    parse_lines,
+)
 from wiresift.storage import materialize
 
 LOG_HISTOGRAM_BINS = 60
 WHISKER_REACH = 1.5
+BOX_PLOT_FIELDS = tuple(NUMBER_COLUMNS)[:5]
 
 # A sketch of 2^14 registers errs by about 0.8% and is exact for small counts.
 SKETCH_BITS = 14
@@ -87,7 +96,7 @@ def estimated_cardinalities(lines: DataFrame) -> DataFrame:
     return _all_text_fields(twice).groupBy("log_file", "field").agg(*merged)
 
 
-def box_statistics(events: DataFrame, fields: Sequence[str]) -> DataFrame:
+def box_statistics(events: DataFrame, fields: Sequence[str] = BOX_PLOT_FIELDS) -> DataFrame:
     """Quartiles, whiskers and outliers of number fields of wide events."""
     names = {field: WIDE_COLUMNS[field] for field in fields}
     numbers = materialize(events.select(*names.values()))

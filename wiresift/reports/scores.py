@@ -5,17 +5,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.expressions import finite, is_finite, literal, named, ratio, rows_of, struct
+from wiresift.functions.expressions import array, finite, is_finite, literal, named, ratio, rows_of, struct
 from wiresift.models.isolation_forest import NEUTRAL_SCORE
 from wiresift.models.unsupervised import CONTAMINATION, ERROR_PERCENTILE
 from wiresift.operators.histograms import bin_number, histograms, value_bounds
 from wiresift.operators.ordering import top_rows
 from wiresift.operators.quantiles import quantile, quantiles
 from wiresift.schemas import DETECTOR_SCORES
+from wiresift.session import small_table
 from wiresift.storage import materialize, materialize_with
 
 BINS = 50
 CUT_OFF_SHARES = {"isolation_forest": CONTAMINATION, "autoencoder": ERROR_PERCENTILE}
+THRESHOLD_PERCENTS = (10, 95, 99)
 RANK_ACCURACY = 10_000
 
 FOREST_FLAG = "(isolation_forest <=> -1)"
@@ -41,7 +43,14 @@ def score_pair_grid(predictions: DataFrame) -> DataFrame:
     return scored.groupBy(*named(**cell)).agg(*named(flows="count(*)", forest_anomalies=f"count_if({FOREST_FLAG})"))
 
 
-def estimated_percentiles(predictions: DataFrame, percents: tuple[int, ...] = (10, 95, 99)) -> DataFrame:
+def exact_percentiles(predictions: DataFrame, percents: tuple[int, ...] = THRESHOLD_PERCENTS) -> DataFrame:
+    """Linearly interpolated percentiles of both detectors' finite scores."""
+    ranked = quantiles(predictions, DETECTOR_SCORES, [percent / 100 for percent in percents])
+    rows = [(model, pct, found.count, found.quantile(pct / 100)) for model, found in ranked.items() for pct in percents]
+    return small_table(predictions.sparkSession, rows, "model string, pct int, value_count bigint, value double")
+
+
+def estimated_percentiles(predictions: DataFrame, percents: tuple[int, ...] = THRESHOLD_PERCENTS) -> DataFrame:
     """Percentiles of both detectors' finite scores from one scan, within a rank error of 0.0001."""
     shares = literal(percent / 100 for percent in percents)
     sketches = {
@@ -131,3 +140,13 @@ def smallest_cluster(predictions: DataFrame) -> int | None:
     """The cluster with the fewest rows, the lowest of equals; None unless there are two clusters."""
     smallest = predictions.groupBy("kmeans_cluster").count().orderBy("count", "kmeans_cluster").take(2)
     return smallest[0].kmeans_cluster if len(smallest) == 2 else None
+
+
+def verdict_counts(predictions: DataFrame) -> DataFrame:
+    """How many flows, and what share, each detector calls normal and anomalous."""
+    counts = array(
+        struct(model=literal(model), verdict=literal(verdict), flows=flows, share=ratio(flows, "count(*)"))
+        for model, flag in FLAGS.items()
+        for verdict, flows in {"normal": f"count_if(NOT {flag})", "anomaly": f"count_if({flag})"}.items()
+    )
+    return predictions.agg(*named(counts=counts)).selectExpr("inline(counts)")

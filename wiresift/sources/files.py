@@ -64,8 +64,8 @@ def buffered(stream: pa.NativeFile) -> io.BufferedReader:
     return io.BufferedReader(stream, READ_BYTES)
 
 
-def expand_files(files: DataFrame, rows_of: Callable[[FileRow], Iterable[tuple]], schema: str) -> DataFrame:
-    """Turn each file into rows, handed to Spark in batches of bounded length."""
+def expand_files(files: DataFrame, rows_of: Callable[[FileRow], Iterable[tuple]], schema: str, in_order: bool = False) -> DataFrame:
+    """Turn each file into rows, in batches of bounded length; ``in_order`` makes the result follow the paths."""
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
@@ -74,9 +74,14 @@ def expand_files(files: DataFrame, rows_of: Callable[[FileRow], Iterable[tuple]]
         while chunk := [row for _, row in zip(range(BATCH_ROWS), rows)]:
             yield pa.record_batch([list(values) for values in zip(*chunk)], schema=arrow_schema)
 
+    # Paths and packed bytes look small to Spark, which would give them to too few tasks.
+    cores = files.sparkSession.sparkContext.defaultParallelism
     if "file_bytes" not in files.columns:
-        # A list of paths looks tiny to Spark, which would give it to very few tasks.
-        files = files.repartition(TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism)
+        files = files.repartitionByRange(max(1, min(files.count(), TASKS_PER_CORE * cores)), "file_path")
+    elif in_order:
+        files = files.repartitionByRange(max(cores, files.rdd.getNumPartitions()), "file_path")
+    if in_order:
+        files = files.sortWithinPartitions("file_path")
     return files.mapInArrow(expand, spark_schema)
 
 

@@ -76,9 +76,10 @@ def verify_archives(files: DataFrame) -> DataFrame:
     return materialize(expand_files(files, _status_row, schema))
 
 
-def _lines(files: DataFrame, good: DataFrame) -> DataFrame:
+def _lines(files: DataFrame, good: DataFrame, in_order: bool = False) -> DataFrame:
     chosen = join_lookup(files, good, ["file_path"], "file_path", "inner")
-    runs = expand_files(chosen, _run_rows, "file_path string, lines_before bigint, first_line bigint, run string")
+    schema = "file_path string, lines_before bigint, first_line bigint, run string"
+    runs = expand_files(chosen, _run_rows, schema, in_order)
     lines = runs.selectExpr("*", r"posexplode(split(run, '\n')) AS (step, line_text)")
     numbers = named(line_no="first_line + step", merged_no="lines_before + first_line + step")
     return lines.select("file_path", *numbers, "line_text")
@@ -90,6 +91,6 @@ def archive_lines(files: DataFrame, verified: DataFrame) -> DataFrame:
 
 
 def merged_lines(files: DataFrame, verified: DataFrame) -> DataFrame:
-    """The lines of the good files, also numbered across files by path. The numbering shuffles no line."""
+    """The lines of the good files, ordered and numbered across files by path. Files are sorted, never lines."""
     good, _ = running_totals(verified.where("status = 'ok'"), ["file_path"], lines_through="line_count")
-    return _lines(files, good.select("file_path", *named(lines_before="lines_through - line_count")))
+    return _lines(files, good.select("file_path", *named(lines_before="lines_through - line_count")), in_order=True)
