@@ -6,7 +6,9 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from wiresift.queries.sql import statement
@@ -54,3 +56,11 @@ def assert_matches_statement(result: DataFrame | pa.Table, name: str, data_dir:
     assert found.column_names == expected.column_names
     assert [kind.id for kind in found.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(found, expected)
+
+
+def assert_gradient_is_right(gradient, weights: np.ndarray, batch: list) -> None:
+    rng = np.random.default_rng(0)
+    _, slope = gradient(weights, batch, np.random.default_rng(1))
+    for direction in rng.normal(size=(5, len(weights))):
+        above, below = (gradient(weights + step * direction, batch, np.random.default_rng(1))[0] for step in (1e-7, -1e-7))
+        assert slope @ direction == pytest.approx((above - below) / 2e-7, rel=1e-3)

@@ -1,49 +1,11 @@
 """Attaching alerts to flows. The flows and alerts are made up for the tests."""
 
-import random
-
-from tests.building import START_MS, instant, log, log_rows, table, write_table
+from tests.building import START_MS, alert, flow, log, log_rows, random_traffic, table, write_table
 from tests.comparing import assert_matches_statement, assert_same_rows
 from wiresift.operators.correlation import attach_alerts_by_id, attach_alerts_by_time
 from wiresift.queries.alerts import alerts_by_time_window
 from wiresift.sources.sensor_log import alert_events, flow_events
 
-ENDS = [("a", 1, "b", 2)] * 4 + [("b", 2, "a", 1)] * 3 + [("a", 2, "b", 1), ("c", None, "c", 0), (None, 1, "b", 2)]
-
-
-def alert(microseconds: int, ends=ENDS[0], proto: str = "UDP", **details) -> dict:
-    placed = dict(zip(("src_ip", "src_port", "dest_ip", "dest_port"), ends))
-    time = instant(START_MS * 1000 + microseconds).isoformat()
-    return {"event_type": "alert", "timestamp": time, "proto": proto, "alert": details} | placed
-
-
-def flow(row_id: int, first: int | None, last: int | None, ends=ENDS[0], protocol: int = 17) -> dict:
-    placed = dict(zip(("src_ip", "src_port", "dst_ip", "dst_port"), ends))
-    return {"row_id": row_id, "first_seen": first, "last_seen": last, "protocol": protocol} | placed
-
-
-def random_traffic(seed: int = 3) -> tuple[list[dict], list[dict]]:
-    """Busy and quiet endpoint pairs, windows of all lengths, and alerts on and between whole milliseconds."""
-    rng = random.Random(seed)
-    texts = [None, "", "a", "A", "a ", "b | c", "é", "🐚", "￿", *"defgh"]
-    alerts = [
-        alert(
-            rng.randrange(3000) * 250_000 + rng.choice([0, 0, 1, -1]),
-            rng.choice(ENDS),
-            rng.choice(["UDP"] * 30 + ["TCP", "udp", "GRE"]),
-            signature=rng.choice(texts),
-            category=rng.choice(texts[:5]),
-            severity=rng.choice([None, rng.randrange(1000)]),
-        )
-        for _ in range(2500)
-    ]
-    flows = [flow(-1, -(2**63), 2**63 - 1), flow(-2, None, START_MS), flow(-3, 0, 0), flow(-4, START_MS, None)]
-    for row_id in range(600):
-        first = START_MS + rng.randrange(-100, 3100) * 250
-        length = rng.choice([0, 1, 250, 30_000, 900_000, -9750, -10_000, -10_001])
-        flows.append(flow(row_id, first, first + length, rng.choice(ENDS), rng.choice([17, 17, 17, 6, 47, None])))
-    return flows, alerts + alerts[:200]
-
 
 def test_cells_give_what_a_join_of_all_pairs_gives(spark, either_join, tmp_path):
     flows, alerts = random_traffic()

@@ -1,7 +1,6 @@
 """Metering packets into flows. The traffic is made up for the tests."""
 
 import hashlib
-import random
 import statistics
 from collections import defaultdict
 from datetime import timedelta
@@ -9,25 +8,13 @@ from itertools import pairwise
 
 import pytest
 
-from tests.building import EPOCH, START_MS, client_hello, packet, table, written_csv
+from tests.building import EPOCH, START_MS, client_hello, packet, random_packets, table, written_csv
 from tests.comparing import assert_same_rows
 from wiresift.operators.metering import Timeouts, meter_flows
 from wiresift.plans.flow_extraction import extract_extended_flows, inspected_flows
 from wiresift.queries import packets as queries
 
 
-def random_packets(count: int, pauses: list[float], seed: int = 1) -> list[dict]:
-    """A few conversations, one of them busy, with equal times, equal endpoints and gaps in their headers."""
-    rng, rows, ms = random.Random(seed), [], 0.0
-    variants = [{}] * 12 + [{"vlan_id": 0}, {"vlan_id": 5}, {"origin": "benign"}, {"protocol": 17}, {"src_ip": None}]
-    variants += [{"src_port": None, "dst_port": None}, {"src_ip": "a", "dst_ip": "a", "src_port": 1, "dst_port": 1}]
-    for packet_id in rng.sample(range(10 * count), count):
-        ms += rng.choice(pauses)
-        extras = {"wire_length": rng.choice([60, 60, 1500]), "tcp_flags": rng.choice([None, 2, 16, 18])}
-        rows.append(packet(packet_id, ms, rng.random() < 0.4, **extras, **rng.choice(variants)))
-    return rows
-
-
 def meter_one_by_one(rows: list[dict], timeouts: Timeouts) -> list[list[dict]]:
     conversations = defaultdict(list)
     for row in sorted((row for row in rows if row["src_ip"]), key=lambda row: (row["ts"], row["packet_id"])):

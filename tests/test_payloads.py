@@ -6,28 +6,13 @@ from itertools import combinations
 
 import pytest
 
-from tests.building import body_event, log
+from tests.building import body_event, log, near_copies
 from tests.comparing import assert_same_rows, rows_in, run_statement
 from wiresift.functions.piecewise_hash import edit_distance, piecewise_hash
 from wiresift.plans.payloads import ingest_payloads, match_payload_hashes, match_similar_payloads
 from wiresift.queries import payloads as queries
 
 
-def near_copies(seed: int = 5) -> list[str]:
-    """Families of edited texts, with repeats, very short texts and characters outside the basic plane."""
-    rng, letters = random.Random(seed), "abcdefgh &=\n🐚命"
-    texts = ["a", "abcd", "abcde", "abcdef", " ", "aaaaa", "a" * 40, "a" * 41, "🐚" * 4, "abcde"]
-    for length in [8, 12, 20, 30, 60, 200, 380, 390, 3000] * 2:
-        text = rng.choices(letters, k=length)
-        for _ in range(6):
-            texts.append("".join(text))
-            for _ in range(rng.randrange(1 + length // 25 + 1)):
-                place = rng.randrange(len(text))
-                text[place : place + 1] = rng.choices(letters, k=rng.randrange(3))
-    rng.shuffle(texts)
-    return texts
-
-
 def _distinct(texts: list[str]) -> dict[int, str]:
     return {texts.index(text) + 1: text for text in texts}
 

@@ -40,7 +40,8 @@ NODE_ARRAYS = ("roots", "feature", "threshold", "left", "path_length")
 def expected_path(sizes: np.ndarray | int) -> np.ndarray:
     """The mean depth at which a search ends in a random binary tree of this many rows."""
     others = np.maximum(np.asarray(sizes, float) - 1, 1)
-    return np.where(sizes > 2, 2 * (np.log(others) + np.euler_gamma) - 2 * others / (others + 1), sizes == 2)
+    depth = 2 * (np.log(others) + np.euler_gamma) - 2 * others / (others + 1)
+    return np.where(sizes > 2, depth, sizes == 2).astype(np.float32)
 
 
 def depth_limit(tree_rows: int) -> int:
@@ -92,7 +93,7 @@ def _grow_together(points: np.ndarray, trees: int, tree_rows: int, tree_features
         inner = np.isfinite(threshold)
         child = 2 * (inner.cumsum() - 1)
         left = first_id + np.where(inner, count + child, np.arange(count))
-        levels.append((feature, threshold, left.astype(np.int32), (depth + expected_path(sizes)).astype(np.float32)))
+        levels.append((feature, threshold, left.astype(np.int32), depth + expected_path(sizes)))
         going_on = np.flatnonzero(inner[node])
         rows, node = rows[going_on], node[going_on]
         node = child[node] + (cells[(feature * len(points))[node] + rows] > threshold[node])

@@ -118,7 +118,8 @@ class KMeans:
             centres[moving] = means[unsettled]
             if not len(moving):
                 break
-        return cls(centres[costs.argmin()])
+        # Starts that found the same clusters differ by floating-point noise, which must not decide their numbering.
+        return cls(centres[np.isclose(costs, costs.min(), rtol=1e-9, atol=0).argmax()])
 
     def cluster(self) -> Column:
         """The number of the centre that is nearest to ``features``."""

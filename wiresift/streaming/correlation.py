@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wiresift.functions.expressions import columns, literal, named
 from wiresift.functions.network import ENDPOINT_PAIR, protocol_number
-from wiresift.operators.correlation import PAIR, WINDOW_MS, attach_alerts_by_time
+from wiresift.operators.correlation import FAR_MS, PAIR, WINDOW_MS, attach_alerts_by_time
 from wiresift.operators.joins import join_lookup
 from wiresift.schemas import TABLES, ddl
 from wiresift.session import concurrently
@@ -60,7 +60,8 @@ def _correlate(output_dir: str, window_ms: int, batch: DataFrame, batch_no: int)
         flows, span = materialize_with(
             flows.unionByName(touched), first="coalesce(min(first_seen), 0)", last="coalesce(max(last_seen), 0)"
         )
-        alerts = alerts.where(f"alert_ms BETWEEN {span['first'] - window_ms} AND {span['last'] + window_ms}")
+        first, last = (max(-FAR_MS, min(time, FAR_MS)) for time in span.values())
+        alerts = alerts.where(f"alert_ms BETWEEN {first - window_ms} AND {last + window_ms}")
     summaries = attach_alerts_by_time(flows, alerts, texts=["signature"], window_ms=window_ms)
     _summaries(spark, output_dir).write(summaries.select(*SUMMARY), batch_no)
 
