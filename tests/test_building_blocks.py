@@ -5,7 +5,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,16 +26,18 @@ def test_any_text_survives_as_a_literal(spark, text):
     assert spark.range(1).select(*named(value=literal(text))).first().value == text
 
 
-@pytest.mark.parametrize("rows, listed", [(1, 20_000), (2, 20_000), (151, 20_000), (200_000, 20_000), (200_000, 50)])
-def test_quantiles_are_exact(spark, monkeypatch, rows, listed):
-    monkeypatch.setattr(quantile_module, "MAX_LISTED", listed)
+@pytest.mark.parametrize("rows, buckets", [(1, 20_000), (2, 20_000), (151, 20_000), (200_000, 20_000), (200_000, 50)])
+def test_quantiles_are_exact(spark, monkeypatch, rows, buckets):
+    monkeypatch.setattr(quantile_module, "BUCKETS_PER_RANGE", buckets)
     rng = np.random.default_rng(rows)
     data = {
         "spread": rng.lognormal(0, 4, rows),
+        "signed": rng.normal(size=rows) * 10.0 ** rng.integers(-320, 300, rows),
+        "narrow": 1.7e12 + rng.random(rows),
         "sorted": np.arange(rows, dtype=float),
         "tied": np.where(rng.random(rows) < 0.4, 7.0, rng.integers(0, 20, rows)),
     }
-    found = quantiles(spark.createDataFrame(pd.DataFrame(data)), {name: name for name in data}, SHARES)
+    found = quantiles(spark.createDataFrame(pa.table(data)), {name: name for name in data}, SHARES)
     for name, values in data.items():
         assert [found[name].quantile(share) for share in SHARES] == pytest.approx(np.quantile(values, SHARES), rel=1e-12)
 

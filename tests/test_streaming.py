@@ -55,11 +55,12 @@ def test_hours_count_flows_however_late(spark, data_dir, tmp_path, out):
 
 def test_either_side_of_a_match_may_come_first(spark, tmp_path, out):
     flows, alerts = random_traffic()
-    lines, folders = log_rows(alerts), [str(tmp_path / f"{name}.parquet") for name in ("run_flows", "sensor_log")]
+    lines = log_rows(alerts)
     for part, (arriving, logged) in enumerate([(flows[:300], []), (flows[300:], lines[:-3]), ([], lines[-3:])]):
         write_table(tmp_path / f"run_flows.parquet/{part}.parquet", "run_flows", arriving)
         write_table(tmp_path / f"sensor_log.parquet/{part}.parquet", "sensor_log", logged)
-        run_and_forget(lambda: correlation.stream_alert_summaries(spark, *folders, out), out)
+        streams = [stream_table(spark, str(tmp_path), name) for name in ("run_flows", "sensor_log")]
+        run_and_forget(lambda: correlation.stream_alert_summaries(spark, *streams, out), out)
     assert_matches_statement(correlation.current_alert_summaries(spark, out), "stream_alert_correlation", tmp_path)
 
 

@@ -8,7 +8,7 @@ import re
 from collections.abc import Iterable
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,6 +40,15 @@ def rows_of(structs: Iterable[str]) -> str:
     return f"inline({array(structs)})"
 
 
+def with_evaluated(frame: DataFrame, **expressions: str) -> DataFrame:
+    """Add costly columns that are computed once per row.
+
+    Catalyst copies the expressions of a projection into every filter that it pushes down; it cannot do that with
+    those of a one-row generator.
+    """
+    return frame.selectExpr("*", rows_of([struct(**expressions)]))
+
+
 def literal(value: Any) -> str:
     """A constant. Text with special characters goes in as bytes, so that data can never act as SQL."""
     if value is None:

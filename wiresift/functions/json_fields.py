@@ -3,41 +3,60 @@
 A field of the wrong kind reads as null and never costs the row, which ``from_json`` cannot promise.
 """
 
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wiresift.functions.expressions import columns
+from wiresift.functions.expressions import quoted, with_evaluated
 
+VARIANT = "variant"
 WHOLE_NUMBER = r"^-?[0-9]+\z"
 ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)\z"
 
 
-def parse_document(frame: DataFrame, text: str, opening: str, into: str) -> DataFrame:
-    """Add column ``into``, which is null unless ``text`` is exactly one JSON value that starts with ``opening``.
+def parse_document(frame: DataFrame, text: str, kind: str, into: str) -> DataFrame:
+    """Add column ``into``: null unless ``text`` is exactly one JSON value that reads as the struct or array ``kind``.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the first element
     of an array whose second is the text's hash: only if the hash turns up there was the text consumed whole.
-    The document stays at path ``$[0]``. A key given twice has its last value, which needs a session setting.
+    A key given twice has its last value, which needs a session setting.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = f"string(xxhash64({text}))"
-    parsed = rf"if({text} RLIKE r'^[ \t\r\n]*\{opening}', try_parse_json(concat('[', {text}, ',', {seal}, ']')), NULL)"
-    # The one-element explode keeps Catalyst from repeating the parse inside every filter that it pushes down.
-    return frame.selectExpr("*", f"explode(array({parsed})) AS {into}").withColumns(
-        columns(**{into: f"if(try_variant_get({into}, '$[1]', 'string') = {seal}, {into}, NULL)"})
-    )
+    sealed = f"""try_parse_json(concat('[', {text}, ',"', {seal}, '"]'))"""
+    document = f"if(try_variant_get(_sealed, '$[1]', 'string') = {seal}, try_variant_get(_sealed, '$[0]', '{kind}'), NULL)"
+    return with_evaluated(with_evaluated(frame, _sealed=sealed), **{into: document}).drop("_sealed")
+
+
+def _layout(paths: Sequence[str]) -> str:
+    below = defaultdict(list)
+    for path in paths:
+        key, _, rest = path.partition(".")
+        below[key] += [rest] if rest else []
+    return f"struct<{', '.join(f'`{key}`: {_layout(rest) if rest else VARIANT}' for key, rest in below.items())}>"
 
 
 @dataclass(frozen=True)
 class JsonFields:
-    """Expressions for the dotted paths below ``root`` in a VARIANT column."""
+    """Expressions for the dotted paths of a JSON object in a column of type ``layout``.
+
+    That type picks all ``paths`` out of the object in one walk; looking each up on its own is far slower.
+    """
 
     column: str
-    root: str = "$[0]"
+    paths: Sequence[str]
+
+    @property
+    def layout(self) -> str:
+        return _layout(self.paths)
 
-    def value(self, path: str, kind: str = "variant") -> str:
-        return f"try_variant_get({self.column}, '{self.root}.{path}', '{kind}')"
+    def value(self, path: str, kind: str = VARIANT) -> str:
+        """The value at one of the paths, or at a member or element below it."""
+        picked = next(known for known in self.paths if f"{path}.".startswith((f"{known}.", f"{known}[")))
+        field, rest = ".".join([self.column, *map(quoted, picked.split("."))]), path.removeprefix(picked)
+        return f"try_variant_get({field}, '${rest}', '{kind}')" if rest or kind != VARIANT else field
 
     def has(self, path: str) -> str:
         """True if the key is there, even with a null value."""
@@ -45,16 +64,19 @@ class JsonFields:
 
     def text(self, path: str) -> str:
         """A JSON string, unchanged."""
-        return f"if(schema_of_variant({self.value(path)}) = 'STRING', {self.value(path, 'string')}, NULL)"
+        return self._if_typed(path, "STRING", "string", "NULL")
 
     def number(self, path: str, kind: str = "bigint") -> str:
         """A whole number, bare or in quotes, that fits ``kind``."""
-        return self._matching(path, WHOLE_NUMBER, kind)
+        return self._if_typed(path, "BIGINT", kind, self._matching(path, WHOLE_NUMBER, kind))
 
     def instant(self, path: str) -> str:
         """ISO 8601 text that states its offset."""
         return self._matching(path, ISO_INSTANT, "timestamp_ltz")
 
+    def _if_typed(self, path: str, json_type: str, kind: str, otherwise: str) -> str:
+        return f"if(schema_of_variant({self.value(path)}) = '{json_type}', {self.value(path, kind)}, {otherwise})"
+
     def _matching(self, path: str, pattern: str, kind: str) -> str:
         text = self.value(path, "string")
         return f"if({text} RLIKE r'{pattern}', try_cast({text} AS {kind}), NULL)"

@@ -46,9 +46,8 @@ def port_category(port: str) -> str:
 
 def address_digest(address: str) -> str:
     """A stand-in for an address, from 0 to 1: the first 8 hex digits of its MD5 added up, over their maximum."""
-    word = f"bigint(conv(left(md5({address}), 8), 16, 10))"
-    digits = "aggregate(sequence(0, 28, 4), 0L, (total, shift) -> total + (shiftright(word, shift) & 15))"
-    return f"if({address} != '', transform(array({word}), word -> {digits})[0] / 120, 0D)"
+    word = f"if({address} != '', bigint(conv(left(md5({address}), 8), 16, 10)), 0)"
+    return f"({' + '.join(f'(shiftright({word}, {shift}) & 15)' for shift in range(0, 32, 4))}) / 120"
 
 
 # Features that say what kind of hosts and ports talk, and so carry over between networks.

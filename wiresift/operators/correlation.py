@@ -23,7 +23,10 @@ TEXT_SEPARATOR = " | "
 TEXT_LISTS = {"signature": "alert_signatures", "category": "alert_categories"}
 
 PAIR = ["protocol", *ENDPOINT_PAIR]
-BLOCK = [*PAIR, "level", "block"]
+
+# The leading hash adds nothing to the key, but lets sorts compare one number instead of several texts.
+BLOCK = ["block_hash", *PAIR, "level", "block"]
+BLOCK_HASH = f"xxhash64({', '.join(BLOCK[1:])}) AS block_hash"
 FAN_BITS = 5
 FAN = 1 << FAN_BITS
 
@@ -75,6 +78,7 @@ def _alert_cells(alerts: DataFrame, texts: Sequence[str]) -> DataFrame:
         alerts.selectExpr("*", "explode(sequence(0, coalesce(levels, 1) - 1)) AS level")
         .withColumns(columns(cell=f"shiftright(tick - coalesce(base, 0), {FAN_BITS} * level)"))
         .withColumns(columns(block=f"if(base IS NULL, 0, shiftright(cell, {FAN_BITS}))"))
+        .selectExpr("*", BLOCK_HASH)
     )
     if not texts:
         return placed.groupBy(*cell).agg(*named(alerts="count(*)", severity="max(severity)"))
@@ -135,6 +139,7 @@ def alert_summaries(
         )
         .selectExpr(key, *PAIR, _window_tiles())
         .where("first_cell < end_cell")
+        .selectExpr("*", BLOCK_HASH)
     )
     first_texts = {
         TEXT_LISTS[kind]: f"""array_join(

@@ -1,9 +1,9 @@
 """Exact quantiles of many columns at once, without sorting or shuffling the values.
 
-Spark's ``percentile`` gathers every distinct value in one task. Here a sketch only proposes a narrow range
-around each wanted rank; the next scan counts exactly what lies below that range and either lists the few
-values inside or sketches them again. A scan narrows about a hundredfold: two scans settle a million rows
-and five a trillion. Ties sit on the borders of a range, so they are counted and never listed.
+Spark's ``percentile`` gathers every distinct value in one task. Here each scan only counts values in ordered
+buckets, on the map side. The first scan uses logarithmic buckets; each further one splits just those that hold
+a wanted rank, until such a bucket holds a single value. Two scans settle most tables, and because each narrows
+the range of values thousands of times over, the number of scans does not grow with the rows beyond a handful.
 """
 
 import math
@@ -11,13 +11,19 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.sql import DataFrame
 
-from wiresift.functions.expressions import array, finite, literal, named
+from wiresift.functions.expressions import array, columns, finite, literal, named
 
-PIVOTS = 256
-SKETCH_ACCURACY = 2048
-MAX_LISTED = 20_000
+BUCKETS_PER_OCTAVE = 8
+
+# Rises with the value; the offset keeps the logarithm of even the smallest double positive.
+LOG_BUCKET = f"if(value = 0, 0D, signum(value) * floor((log2(abs(value)) + 1100) * {BUCKETS_PER_OCTAVE}))"
+
+# The buckets that one later scan may bring back, over all ranges and for a single one.
+BUCKETS_PER_SCAN = 500_000
+BUCKETS_PER_RANGE = 32_768
 
 
 @dataclass
@@ -51,88 +57,76 @@ class Ranked:
 
 
 class _Range(NamedTuple):
-    """The values of a column strictly between two borders, to be listed or else sketched."""
+    """The ``count`` values of a column from ``low`` to ``high``, the first of which has rank ``start``."""
 
     column: str
-    low: float = -math.inf
-    high: float = math.inf
-    listed: bool = False
-
-
-def _scan(frame: DataFrame, values: dict[str, str], ranges: Sequence[_Range]) -> dict[_Range, Row]:
-    slots = frame.selectExpr(f"posexplode({array(f'double({values[r.column]})' for r in ranges)}) AS (slot, raw)")
-    placed = slots.select(
-        "slot",
-        *named(
-            value=finite("raw"),
-            low=f"{literal(r.low for r in ranges)}[slot]",
-            high=f"{literal(r.high for r in ranges)}[slot]",
-            listed=f"{literal(r.listed for r in ranges)}[slot]",
-        ),
-    )
-    figures = {
-        "total": "count(*)",
-        "least": "min(value)",
-        "greatest": "max(value)",
-        "under_low": "count_if(value < low)",
-        "up_to_low": "count_if(value <= low)",
-        "under_high": "count_if(value < high)",
-        "up_to_high": "count_if(value <= high)",
-    }
-    inside = "value > low AND value < high"
-    if any(r.listed for r in ranges):
-        figures["inside"] = f"sort_array(collect_list(if(listed AND {inside}, value, NULL)))"
-    if not all(r.listed for r in ranges):
-        shares = literal(step / PIVOTS for step in range(PIVOTS + 1))
-        figures["pivots"] = f"percentile_approx(if(NOT listed AND {inside}, value, NULL), {shares}, {SKETCH_ACCURACY})"
-    return {ranges[row.slot]: row for row in placed.groupBy("slot").agg(*named(**figures)).collect()}
-
-
-def _narrow(searched: _Range, seen: Row, rank: int) -> float | _Range:
-    """The value at a rank if the scan settled it, else the range to look at next."""
-    if rank < seen.under_low:
-        return _Range(searched.column, high=searched.low)
-    if rank >= seen.up_to_high:
-        return _Range(searched.column, low=searched.high)
-    if rank < seen.up_to_low:
-        return searched.low
-    if rank >= seen.under_high:
-        return searched.high
-    offset, size = rank - seen.up_to_low, seen.under_high - seen.up_to_low
-    if searched.listed:
-        return seen.inside[offset]
-    slack = size / SKETCH_ACCURACY + 2
-    first, last = math.floor((offset - slack) * PIVOTS / size), math.ceil((offset + slack) * PIVOTS / size)
-    return _Range(
-        searched.column,
-        seen.pivots[max(first, 0)],
-        seen.pivots[min(last, PIVOTS)],
-        listed=(last - first) * size / PIVOTS + 2 * slack <= MAX_LISTED,
-    )
+    low: float
+    high: float
+    start: int
+    count: int
+
+
+class _Buckets(NamedTuple):
+    """The occupied buckets of one range in rising order, and the rows that had no finite value."""
+
+    low: np.ndarray
+    high: np.ndarray
+    count: np.ndarray
+    missing: int
+
+    def holding(self, rank: int, column: str, start: int = 0) -> _Range:
+        ends = start + self.count.cumsum()
+        at = np.searchsorted(ends, rank, side="right")
+        count = int(self.count[at])
+        return _Range(column, float(self.low[at]), float(self.high[at]), int(ends[at]) - count, count)
+
+
+def _slots(frame: DataFrame, expressions: Iterable[str]) -> DataFrame:
+    long = frame.selectExpr(f"posexplode({array(f'double({sql})' for sql in expressions)}) AS (slot, value)")
+    return long.withColumns(columns(value=finite("value")))
+
+
+def _count_buckets(long: DataFrame, bucket: str, slots: int) -> list[_Buckets]:
+    figures = named(low="min(value)", high="max(value)", count="count(*)")
+    counted = long.groupBy("slot", *named(bucket=bucket)).agg(*figures).toArrow().sort_by("low")
+    slot, low, high, count = (counted[name].to_numpy() for name in ("slot", "low", "high", "count"))
+    found = []
+    for number in range(slots):
+        occupied, missing = (slot == number) & np.isfinite(low), (slot == number) & np.isnan(low)
+        found.append(_Buckets(low[occupied], high[occupied], count[occupied], int(count[missing].sum())))
+    return found
+
+
+def _split(frame: DataFrame, values: dict[str, str], ranges: Sequence[_Range]) -> dict[_Range, _Buckets]:
+    """Count each range in equal parts, or value by value if it has no more values than that."""
+    parts = max(2, min(BUCKETS_PER_RANGE, BUCKETS_PER_SCAN // len(ranges)))
+    low, high = f"{literal(r.low for r in ranges)}[slot]", f"{literal(r.high for r in ranges)}[slot]"
+    width = f"{literal((r.high - r.low) / parts if r.count > parts else 0.0 for r in ranges)}[slot]"
+    inside = _slots(frame, (values[r.column] for r in ranges)).where(f"value >= {low} AND value <= {high}")
+    bucket = f"if({width} = 0, value, floor((value - {low}) / {width}))"
+    return dict(zip(ranges, _count_buckets(inside, bucket, len(ranges))))
 
 
 def order_statistics(
     frame: DataFrame, values: dict[str, str], wanted: Callable[[Ranked], Iterable[int | None]]
 ) -> dict[str, Ranked]:
     """For each named expression, its count, extremes and the values at the ranks that ``wanted`` asks for."""
-    found = {name: Ranked() for name in values}
-    seen = _scan(frame, values, [_Range(name) for name in values]) if values else {}
-    pending = []
-    for whole, row in seen.items():
-        ranked = found[whole.column] = Ranked(row.up_to_high, row.total - row.up_to_high, row.least, row.greatest)
+    if not values:
+        return {}
+    found, searches = {}, []
+    for name, buckets in zip(values, _count_buckets(_slots(frame, values.values()), LOG_BUCKET, len(values))):
+        ranked = found[name] = Ranked(int(buckets.count.sum()), buckets.missing)
         if ranked.count:
-            pending += [(whole, rank) for rank in set(wanted(ranked)) - {None}]
-    while pending:
-        unsettled = []
-        for searched, rank in pending:
-            outcome = _narrow(searched, seen[searched], rank)
-            if not isinstance(outcome, _Range):
-                found[searched.column].at[rank] = outcome
-            else:
-                unsettled.append((outcome, rank))
-        pending = unsettled
-        if pending:
-            seen = _scan(frame, values, sorted({searched for searched, _ in pending}))
+            ranked.low, ranked.high = float(buckets.low[0]), float(buckets.high[-1])
+            searches += [(rank, buckets.holding(rank, name)) for rank in set(wanted(ranked)) - {None}]
+    while unsettled := sorted({held for _, held in searches if held.low < held.high}):
+        finer = _split(frame, values, unsettled)
+        searches = [
+            (rank, finer[held].holding(rank, held.column, held.start) if held in finer else held)
+            for rank, held in searches
+        ]
+    for rank, held in searches:
+        found[held.column].at[rank] = held.low
     return found
 
 

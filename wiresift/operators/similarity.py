@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.expressions import columns, literal, named
+from wiresift.functions.expressions import columns, literal, named, with_evaluated
 from wiresift.operators.joins import Lookup, join_lookup
 from wiresift.operators.sampling import SEED
 from wiresift.storage import materialize
@@ -47,9 +47,9 @@ def _measure(candidates: DataFrame, sets: Lookup, threshold: float) -> DataFrame
     later = sets.select(*SET_COLUMNS)
     earlier = sets.select(*named(earlier_line_id="line_id", earlier_size="size", earlier_shingles="shingles"))
     paired = later.attach_to(candidates.distinct(), ["line_id"], "earlier_line_id", "inner")
+    paired = earlier.attach_to(paired, ["earlier_line_id"], "line_id", "inner")
     return (
-        earlier.attach_to(paired, ["earlier_line_id"], "line_id", "inner")
-        .selectExpr("*", "explode(array(size(array_intersect(shingles, earlier_shingles)))) AS common")
+        with_evaluated(paired, common="size(array_intersect(shingles, earlier_shingles))")
         .select("line_id", "earlier_line_id", *named(similarity="common / (size + earlier_size - common)"))
         .where(f"similarity >= {literal(threshold)}")
     )

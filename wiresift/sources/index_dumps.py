@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiresift.functions.expressions import columns, named
+from wiresift.functions.expressions import named, with_evaluated
 from wiresift.functions.json_fields import JsonFields, parse_document
 from wiresift.sources.files import Source, load_files
 
-ELEMENT = JsonFields("element", "$")
-DOCUMENT = JsonFields("source", "$")
+HIT = JsonFields("hit", ["_id", "_source"])
+DOCUMENT = JsonFields("fields", ["@timestamp", "type", "src_ip", "dest_ip", "dest_port"])
 
 
 def read_dumps(spark: SparkSession, dumps: Source) -> DataFrame:
@@ -24,22 +24,24 @@ def dump_elements(files: DataFrame) -> DataFrame:
     ``readable`` tells whether the file is one complete JSON array. ``document`` is the JSON text of the element's
     source document, null unless that is an object.
     """
-    elements = parse_document(files, "file_text", "[", "dump").selectExpr(
+    elements = parse_document(files, "file_text", "array<variant>", "dump").selectExpr(
         "file_path",
         "dump IS NOT NULL AS readable",
-        "posexplode_outer(try_variant_get(dump, '$[0]', 'array<variant>')) AS (position, element)",
+        "posexplode_outer(dump) AS (position, element)",
     )
-    return elements.withColumns(columns(source=f"coalesce({ELEMENT.value('_source')}, element)")).select(
+    hits = with_evaluated(elements, hit=f"try_cast(element AS {HIT.layout})")
+    source = f"coalesce({HIT.value('_source')}, element)"
+    return with_evaluated(hits, fields=f"try_cast({source} AS {DOCUMENT.layout})", text=f"to_json({source})").select(
         "file_path",
         *named(
             element_no="position + 1L",
-            hit_id=ELEMENT.text("_id"),
+            hit_id=HIT.text("_id"),
             ts=DOCUMENT.instant("@timestamp"),
             doc_type=DOCUMENT.text("type"),
             src_ip=DOCUMENT.text("src_ip"),
             dest_ip=DOCUMENT.text("dest_ip"),
             dest_port=DOCUMENT.number("dest_port", "int"),
-            document="if(startswith(to_json(source), '{'), to_json(source), NULL)",
+            document="if(startswith(text, '{'), text, NULL)",
         ),
         "readable",
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.errors import InputError
-from wiresift.functions.expressions import literal, named, rows_of, struct
+from wiresift.functions.expressions import literal, named, with_evaluated
 from wiresift.schemas import LABELLED_FLOW
 from wiresift.sources.files import Source, load_files
 
@@ -47,14 +47,11 @@ def csv_records(files: DataFrame) -> DataFrame:
     names = r"transform(header, name -> replace(lower(regexp_replace(name, r'(?U)^\s+|\s+\z', '')), ' ', '_'))"
     problem = """CASE WHEN coalesce(position, 0) = 0 THEN 'header' WHEN cells = header THEN 'repeated_header'
         WHEN size(cells) > size(header) THEN 'too_many_cells' END"""
-    return (
-        files.selectExpr("file_path", rows_of([struct(records=records)]))
-        .selectExpr("*", rows_of([struct(header=_cells("get(records, 0)"))]))
-        .selectExpr("*", rows_of([struct(names=names)]))
-        .selectExpr("file_path", "header", "names", "posexplode_outer(records) AS (position, record)")
-        .selectExpr("*", rows_of([struct(cells=_cells("record"))]))
-        .select("file_path", *named(record_no="bigint(position)", problem=problem), "names", "cells", "record")
-    )
+    for step in ({"records": records}, {"header": _cells("get(records, 0)")}, {"names": names}):
+        files = with_evaluated(files, **step)
+    each = files.selectExpr("file_path", "header", "names", "posexplode_outer(records) AS (position, record)")
+    judged = named(record_no="bigint(position)", problem=problem)
+    return with_evaluated(each, cells=_cells("record")).select("file_path", *judged, "names", "cells", "record")
 
 
 def file_summary(records: DataFrame) -> DataFrame:

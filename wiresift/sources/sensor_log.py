@@ -12,10 +12,22 @@ from wiresift.functions.json_fields import JsonFields, parse_document
 from wiresift.sources.files import FILE_POSITION, Source, number_by_position
 from wiresift.storage import require_path
 
-EVENT = JsonFields("event")
 IS_BLANK = r"(line_text RLIKE r'^[ \t\r\n]*+\z')"
 COUNTERS = ["bytes_toserver", "bytes_toclient", "pkts_toserver", "pkts_toclient"]
 
+# All that is ever read of an event, which may have hundreds of other keys.
+EVENT = JsonFields(
+    "event",
+    [
+        *("event_type", "timestamp", "flow_id", "src_ip", "dest_ip", "dst_ip", "src_port", "dest_port"),
+        *("proto", "app_proto", "ja3", "fileinfo", "dns.query"),
+        *(f"flow.{key}" for key in (*COUNTERS, "start", "end", "state", "vlan", "age")),
+        *(f"alert.{key}" for key in ("signature", "signature_id", "category", "severity")),
+        *(f"http.{key}" for key in ("hostname", "http_method", "status", "request_body")),
+        *(f"ssh.{side}.software_version" for side in ("client", "server")),
+    ],
+)
+
 # A stream numbers each batch's lines from the batch number shifted by this many bits.
 BATCH_LINE_BITS = 36
 
@@ -100,7 +112,7 @@ def follow_log(spark: SparkSession, log: Source) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``event``, which is null on blank and malformed lines."""
-    return parse_document(lines, "line_text", "{", "event")
+    return parse_document(lines, "line_text", EVENT.layout, "event")
 
 
 def events(lines: DataFrame, mentioning: tuple[str, ...] = ()) -> DataFrame:
