@@ -59,7 +59,9 @@ def written_json(path: str | Path):
 
 def log_rows(lines: list[str | dict], first_id: int = 1) -> list[dict]:
     texts = [line if isinstance(line, str) else json.dumps(line, ensure_ascii=False) for line in lines]
-    return [{"line_id": number, "log_file": "events.json", "line_text": text} for number, text in enumerate(texts, first_id)]
+    return [
+        {"line_id": number, "log_file": "events.json", "line_text": text} for number, text in enumerate(texts, first_id)
+    ]
 
 
 def log(spark, lines: list[str | dict], first_id: int = 1):

@@ -24,7 +24,11 @@ def rows_in(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [str(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
+    exact = [
+        str(value.timestamp() if isinstance(value, datetime) else value)
+        for value in row
+        if not isinstance(value, float)
+    ]
     return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
 
 
@@ -36,7 +40,8 @@ def _same(found, expected, tolerance: float) -> bool:
 
 
 def assert_same_rows(found, expected, tolerance: float = 1e-9) -> None:
-    found, expected = sorted(rows_in(found), key=_sort_key), sorted(rows_in(expected), key=_sort_key)
+    found = sorted(rows_in(found), key=_sort_key)
+    expected = sorted(rows_in(expected), key=_sort_key)
     for one, other in zip(found, expected):
         assert len(one) == len(other) and all(_same(*pair, tolerance) for pair in zip(one, other)), f"{one} != {other}"
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
@@ -52,7 +57,8 @@ def run_statement(name: str, data_dir: str | Path) -> pa.Table:
 
 
 def assert_matches_statement(result: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
-    found, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_statement(name, data_dir)
+    found = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_statement(name, data_dir)
     assert found.column_names == expected.column_names
     assert [kind.id for kind in found.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(found, expected)
@@ -62,5 +68,7 @@ def assert_gradient_is_right(gradient, weights: np.ndarray, batch: list) -> None
     rng = np.random.default_rng(0)
     _, slope = gradient(weights, batch, np.random.default_rng(1))
     for direction in rng.normal(size=(5, len(weights))):
-        above, below = (gradient(weights + step * direction, batch, np.random.default_rng(1))[0] for step in (1e-7, -1e-7))
+        above, below = (
+            gradient(weights + step * direction, batch, np.random.default_rng(1))[0] for step in (1e-7, -1e-7)
+        )
         assert slope @ direction == pytest.approx((above - below) / 2e-7, rel=1e-3)

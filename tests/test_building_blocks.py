@@ -39,10 +39,14 @@ def test_quantiles_are_exact(spark, monkeypatch, rows, buckets):
     }
     found = quantiles(spark.createDataFrame(pa.table(data)), {name: name for name in data}, SHARES)
     for name, values in data.items():
-        assert [found[name].quantile(share) for share in SHARES] == pytest.approx(np.quantile(values, SHARES), rel=1e-12)
+        assert [found[name].quantile(share) for share in SHARES] == pytest.approx(
+            np.quantile(values, SHARES), rel=1e-12
+        )
 
 
-@pytest.mark.parametrize("present", [[], [4.0], [1.0, 9.0], [5.0, 1.0, 3.0, 8.0, 2.0], [float(n * n) for n in range(14)]])
+@pytest.mark.parametrize(
+    "present", [[], [4.0], [1.0, 9.0], [5.0, 1.0, 3.0, 8.0, 2.0], [float(n * n) for n in range(14)]]
+)
 def test_quantiles_skip_or_fill_what_is_not_finite(spark, present):
     frame = spark.createDataFrame([(value,) for value in [*present, None, math.nan, -math.inf]], "x double")
     found = quantiles(frame, {"x": "x"}, SHARES, filled=True)["x"]
@@ -106,7 +110,9 @@ def test_samples_depend_on_keys_alone(spark):
 
 
 def test_split_is_exact_within_every_stratum(spark):
-    frame = spark.range(1003).selectExpr("id", "CASE WHEN id < 2 THEN 'rare' WHEN id < 300 THEN 'a' ELSE 'b' END AS kind")
+    frame = spark.range(1003).selectExpr(
+        "id", "CASE WHEN id < 2 THEN 'rare' WHEN id < 300 THEN 'a' ELSE 'b' END AS kind"
+    )
     split = stratified_split(frame, "id", "kind")
     for _, stratum in split.toPandas().groupby("kind"):
         folds = [(stratum.fold == fold).sum() for fold in range(3)]
@@ -118,6 +124,8 @@ def test_split_is_exact_within_every_stratum(spark):
 
 def test_many_summaries_merge_in_partition_order(spark):
     frame = spark.range(500, numPartitions=FAN_IN + 6)
-    assert summarize_partitions(frame, lambda batches: ((batch["id"].to_pylist(),) for batch in batches)) == (list(range(500)),)
+    assert summarize_partitions(
+        frame, lambda batches: ((batch["id"].to_pylist(),) for batch in batches)
+    ) == (list(range(500)),)
     assert summarize_partitions(spark.range(5).where("id > 9"), lambda batches: ((1,) for _ in batches)) is None
     assert run_trials(spark, range(40), lambda trial: trial * trial) == [trial * trial for trial in range(40)]

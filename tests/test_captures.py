@@ -33,7 +33,9 @@ GOOD, CUT = pcap(RECORDS), pcap(RECORDS)[:-1]
 
 
 def _fetches(spark, fetches: list[tuple[int, str, bytes]]):
-    rows = [{"fetch_id": number, "file_path": path, "origin": path[0], "file_bytes": data} for number, path, data in fetches]
+    rows = [
+        {"fetch_id": number, "file_path": path, "origin": path[0], "file_bytes": data} for number, path, data in fetches
+    ]
     return table(spark, "capture_files", rows)
 
 
@@ -113,7 +115,15 @@ def test_ipv6_text_for_every_pattern_of_zero_groups(spark):
 
 
 def test_store_is_the_same_for_any_batching(spark, tmp_path):
-    fetches = [(1, "a", GOOD), (2, "b", CUT), (3, "c", b""), (4, "b", b"x"), (5, "a", pcap([])), (6, "b", GOOD), (7, "c", CUT)]
+    fetches = [
+        (1, "a", GOOD),
+        (2, "b", CUT),
+        (3, "c", b""),
+        (4, "b", b"x"),
+        (5, "a", pcap([])),
+        (6, "b", GOOD),
+        (7, "c", CUT),
+    ]
     fetches += [(8, "b", pcap([]))]
     good, empty = (hashlib.sha256(content).hexdigest() for content in (GOOD, b""))
     expected = [("a", 1, 2, "good", good), ("b", 6, 4, "repaired", good), ("c", 3, 2, "damaged", empty)]
@@ -130,7 +140,9 @@ def test_store_takes_refetched_folders(spark, tmp_path, out):
     again = write_files(tmp_path / "second", {"x/a.pcap": GOOD})
     for _ in range(2):
         store = upsert_captures(spark, again, out)
-    assert_same_rows(store.select("file_path", "fetches", "state"), [("x/a.pcap", 2, "repaired"), ("b.pcap", 1, "good")])
+    assert_same_rows(
+        store.select("file_path", "fetches", "state"), [("x/a.pcap", 2, "repaired"), ("b.pcap", 1, "good")]
+    )
 
 
 def test_stored_captures_give_the_flows_of_their_packets(spark, data_dir, tmp_path):
@@ -142,5 +154,7 @@ def test_stored_captures_give_the_flows_of_their_packets(spark, data_dir, tmp_pa
     audit = captures.capture_integrity_audit(spark, data_dir).where("status = 'ok'").toPandas()
     assert len(decoded) == audit.sort_values("fetch_id").groupby("file_path").packet_count.first().sum()
     assert len(decoded) == captures.capture_merge(spark, data_dir).count()
-    kept = captures.capture_refetch_upsert(spark, data_dir).where("state != 'damaged'").select("file_path", "kept_fetch_id")
+    kept = captures.capture_refetch_upsert(spark, data_dir).where("state != 'damaged'").select(
+        "file_path", "kept_fetch_id"
+    )
     assert_same_rows(kept, audit.groupby("file_path").fetch_id.min().items())

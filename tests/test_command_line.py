@@ -30,7 +30,9 @@ def files(spark, data_dir, tmp_path_factory) -> Path:
     fetches = sorted(stored_rows(data_dir, "capture_files"), key=lambda fetch: fetch["fetch_id"])
     write_files(folder, {"events.json": "\n".join(line["line_text"] for line in lines)})
     write_files(folder, {f"{fetch['origin']}/{fetch['file_path']}": fetch["file_bytes"] for fetch in fetches})
-    write_files(folder / "sets", {file["file_path"]: file["file_bytes"] for file in stored_rows(data_dir, "labelled_files")})
+    write_files(
+        folder / "sets", {file["file_path"]: file["file_bytes"] for file in stored_rows(data_dir, "labelled_files")}
+    )
     return folder
 
 
@@ -57,14 +59,18 @@ def test_log_run_writes_flows_summary_and_a_reusable_model(spark, files, out):
     assert summary["anomalous_flows"] == pytest.approx(0.05 * len(flows), abs=3)
     assert summary["precision_proxy"] == pytest.approx(flows.query("is_anomaly == 1").has_alert.mean())
     assert written_csv(f"{out}/histograms").groupby("series").flows.sum().tolist() == [len(flows)] * 2
-    again = ScaledForest.load(spark, f"{out}/model").score(with_flow_features(flow_events(read_log(spark, f"{files}/events.json"))))
+    again = ScaledForest.load(spark, f"{out}/model").score(
+        with_flow_features(flow_events(read_log(spark, f"{files}/events.json")))
+    )
     assert_same_rows(again.select("line_id", "anomaly_score"), flows[["line_id", "anomaly_score"]].itertuples(False))
 
 
 def test_log_becomes_tables(spark, files, out):
     run(f"tabulate-log --log {files}/events.json --output-dir {out}")
     totals = written_csv(f"{out}/ingest_stats").set_index("log_file").loc["ALL"]
-    assert [spark.read.parquet(f"{out}/{name}").count() for name in ("flows", "alerts")] == [totals.flows, totals.alerts]
+    assert [
+        spark.read.parquet(f"{out}/{name}").count() for name in ("flows", "alerts")
+    ] == [totals.flows, totals.alerts]
 
 
 def test_jobs_chain_through_their_files(spark, files, out):
@@ -77,7 +83,8 @@ def test_jobs_chain_through_their_files(spark, files, out):
     run(f"evaluate-run {inputs} --output-dir {out}")
     run(f"export-anomalies {inputs} --output-dir {out}")
     run(f"write-chart-tables {inputs} --features {out}/matrix --output-dir {out}/charts")
-    report, exported = written_json(f"{out}/evaluation.json"), written_csv(f"{out}/anomalous_flows/model=isolation_forest")
+    report = written_json(f"{out}/evaluation.json")
+    exported = written_csv(f"{out}/anomalous_flows/model=isolation_forest")
     assert report["total_flows"] == sum(report["cluster_sizes"].values()) == 120
     assert report["flows_with_alerts"] > 0 and report["predictions_without_flow"] == 0
     assert (report["forest_anomalies"], report["forest_alerted"]) == (len(exported), exported.has_alert.sum())

@@ -17,14 +17,23 @@ def test_cells_give_what_a_join_of_all_pairs_gives(spark, either_join, tmp_path)
 def test_window_is_inclusive_to_the_microsecond(spark):
     times = {"early": -2_000_001, "first": -2_000_000, "last": 3_000_000, "late": 3_000_001}
     alerts = alert_events(log(spark, [alert(time, signature=name) for name, time in times.items()]))
-    flows = attach_alerts_by_time(table(spark, "run_flows", [flow(1, START_MS, START_MS + 1000)]), alerts, window_ms=2000)
+    flows = attach_alerts_by_time(
+        table(spark, "run_flows", [flow(1, START_MS, START_MS + 1000)]), alerts, window_ms=2000
+    )
     assert_same_rows(flows.select("alert_count", "max_alert_severity", "alert_signatures"), [(2, None, "first | last")])
 
 
 def test_a_missing_flow_id_matches_nothing(spark, either_join):
-    details = [{"signature": "b", "severity": 1}, {"signature": "B", "severity": 3}, {"signature": ""}, {"signature": "b"}]
+    details = [
+        {"signature": "b", "severity": 1},
+        {"signature": "B", "severity": 3},
+        {"signature": ""},
+        {"signature": "b"},
+    ]
     events = [{"event_type": "alert", "flow_id": flow_id, "alert": one} for one in details for flow_id in (7, None)]
     lines = log(spark, events + [{"event_type": "flow", "flow_id": flow_id} for flow_id in (7, "7", None)])
     flows = attach_alerts_by_id(flow_events(lines), alert_events(lines))
     expected = [(4, True, 3, 1, "B | b")] * 2 + [(0, False, None, None, "")]
-    assert_same_rows(flows.select("alert_count", "has_alert", "max_alert_severity", "worst_severity", "alert_signatures"), expected)
+    assert_same_rows(
+        flows.select("alert_count", "has_alert", "max_alert_severity", "worst_severity", "alert_signatures"), expected
+    )

@@ -70,17 +70,42 @@ def test_stored_archives_equal_a_plain_reading(spark, data_dir):
         lines = [line.removesuffix("\r") for line in ended] + [rest] * bool(rest)
         merged += [(file["file_path"], number, len(merged) + number, line) for number, line in enumerate(lines, 1)]
         filled = [line for line in lines if line.strip(" \t\r")]
-        audited.append((file["file_path"], len(lines), len(lines) - len(filled), sum(not _is_object(line) for line in filled)))
+        audited.append(
+            (file["file_path"], len(lines), len(lines) - len(filled), sum(not _is_object(line) for line in filled))
+        )
     assert_same_rows(logs.log_archive_merge(spark, data_dir), merged)
-    assert_same_rows(logs.log_archive_audit(spark, data_dir).where("status = 'ok'").drop("size_bytes", "status"), audited)
+    assert_same_rows(
+        logs.log_archive_audit(spark, data_dir).where("status = 'ok'").drop("size_bytes", "status"), audited
+    )
 
 
 def test_dumps_lose_their_hit_wrappers(spark, tmp_path, out):
     document = {"type": "trap", "dest_port": "22", "geo": {"zone": "Z1"}}
     elements = [None, {"_id": "h1", "_source": document}, {"_id": 2, "_source": None}, 7, {"dest_port": "any"}]
-    files = {"a.json": json.dumps(elements, indent=2), "b.json": "[]", "c.json": "[{}", "d.json": "{}", "e.json": "[{}][]"}
+    files = {
+        "a.json": json.dumps(elements, indent=2),
+        "b.json": "[]",
+        "c.json": "[{}",
+        "d.json": "{}",
+        "e.json": "[{}][]",
+    }
     found = export_index_dumps(spark, write_files(tmp_path / "in", files), out)
-    assert_same_rows(found.select("element_no", "hit_id", "doc_type", "dest_port"), [(2, "h1", "trap", 22), (5, None, None, None)])
-    written = [json.loads(line) for part in Path(out, "documents").glob("part-*") for line in part.read_text().splitlines()]
+    assert_same_rows(
+        found.select("element_no", "hit_id", "doc_type", "dest_port"), [(2, "h1", "trap", 22), (5, None, None, None)]
+    )
+    written = [
+        json.loads(line) for part in Path(out, "documents").glob("part-*") for line in part.read_text().splitlines()
+    ]
     assert written == [document, {"dest_port": "any"}]
     assert written_json(f"{out}/export.json") == {"documents": 2, "unreadable_files": 3}
+
+
+def test_a_large_dump_is_read_in_pieces(spark, tmp_path, out):
+    elements = [
+        {"dest_port": n, "note": "],{" * (n % 50 if n != 77 else 70_000)} if n % 9 else 123456 for n in range(5000)
+    ]
+    text = json.dumps(elements, indent=1)
+    files = {"whole.json": text, "cut.json": text[:-1], "comma.json": text[:-1] + ",]", "empty.json": ""}
+    found = export_index_dumps(spark, write_files(tmp_path / "in", files), out)
+    assert_same_rows(found.select("element_no", "dest_port"), [(n + 1, n) for n in range(5000) if n % 9])
+    assert written_json(f"{out}/export.json")["unreadable_files"] == 3

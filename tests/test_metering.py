@@ -25,7 +25,9 @@ def meter_one_by_one(rows: list[dict], timeouts: Timeouts) -> list[list[dict]]:
     for conversation in conversations.values():
         flow = []
         for row in sorted(conversation, key=lambda row: (row["ms"], row["packet_id"])):
-            if not flow or row["ms"] - flow[-1]["ms"] > timeouts.idle_ms or row["ms"] - flow[0]["ms"] > timeouts.active_ms:
+            if not flow or row[
+                "ms"
+            ] - flow[-1]["ms"] > timeouts.idle_ms or row["ms"] - flow[0]["ms"] > timeouts.active_ms:
                 flows.append(flow := [])
             flow.append(row)
     return flows
@@ -61,7 +63,9 @@ def test_flows_equal_packet_by_packet_metering(spark, either_join, setting, time
     with setting("spark.sql.execution.arrow.maxRecordsPerBatch", "37"):
         flows = meter_flows(table(spark, "packets", rows), timeouts, opening_packets=4)
     shown = "flow_id src_ip src_port packets bytes_src2dst duration_src2dst_ms syn_count min_iat max_iat std_iat"
-    assert_same_rows(flows.select(*shown.split(), "opening.packet_id"), map(_describe, meter_one_by_one(rows, timeouts)))
+    assert_same_rows(
+        flows.select(*shown.split(), "opening.packet_id"), map(_describe, meter_one_by_one(rows, timeouts))
+    )
 
 
 def test_a_timeout_must_be_exceeded(spark):
@@ -77,7 +81,9 @@ def test_greeting_is_the_sources_first_whole_hello(spark):
     rows += [packet(5, 5, reply=True, payload=client_hello("reply.test")), packet(6, 60_000, payload=hello + b"more")]
     rows += [packet(7, 60_000, payload=client_hello("later.test")), packet(8, 0, protocol=17, payload=hello)]
     rows += [packet(9, 0, dst_port=9, payload=client_hello(None))]
-    named, nameless = (hashlib.md5(f"771,4865-49195,{kinds},29-23,0".encode()).hexdigest() for kinds in ("0-10-11", "10-11"))
+    named, nameless = (
+        hashlib.md5(f"771,4865-49195,{kinds},29-23,0".encode()).hexdigest() for kinds in ("0-10-11", "10-11")
+    )
     flows = meter_flows(table(spark, "packets", rows), greetings=True)
     expected = [(0, "Mail.example.test", named), (8, "", ""), (9, "", nameless)]
     assert_same_rows(flows.select("flow_id", "requested_server_name", "client_fingerprint"), expected)
@@ -87,7 +93,10 @@ def test_payloads_outrank_ports_within_twenty_packets(spark):
     banner = b"SSH-2.0-test\r\n"
     rows = [packet(n, n, vlan_id=1, payload=banner if n == 19 else b"") for n in range(20)]
     rows += [packet(100 + n, n, vlan_id=2, payload=banner if n == 20 else None) for n in range(21)]
-    rows += [packet(200, 0, dst_port=4444, payload=b"GET / HTTP/1.1\r\n"), packet(201, 0, dst_port=4445, payload=b"\xff")]
+    rows += [
+        packet(200, 0, dst_port=4444, payload=b"GET / HTTP/1.1\r\n"),
+        packet(201, 0, dst_port=4445, payload=b"\xff"),
+    ]
     rows += [packet(202, 0, protocol=1), packet(203, 0, protocol=17, dst_port=9, payload=b"NOTIFY * HTTP/1.1\r\n")]
     flows = inspected_flows(table(spark, "packets", rows))
     assert_same_rows(

@@ -34,7 +34,10 @@ def test_approximate_search_finds_most_pairs_and_no_false_one(spark, data_dir, o
     texts = near_copies()
     built = match_similar_payloads(spark, log(spark, list(map(body_event, texts))), out, approximate=True).drop("place")
     stored = rows_in(run_statement("payload_similarity_matches", data_dir).drop_columns("place"))
-    for result, pairs in ((built, all_similar_pairs(texts, 0.5)), (queries.payload_similarity_approx(spark, data_dir), stored)):
+    for result, pairs in (
+        (built, all_similar_pairs(texts, 0.5)),
+        (queries.payload_similarity_approx(spark, data_dir), stored),
+    ):
         found = set(rows_in(result))
         assert {pair for pair in pairs if pair[2] >= 0.8} <= found <= set(pairs)
         assert len(found) >= 0.9 * len(pairs)
@@ -73,7 +76,10 @@ def test_hashes_and_score_equal_the_published_example(spark, out):
     found = match_payload_hashes(spark, log(spark, list(map(body_event, texts + texts[:1]))), out)
     assert_same_rows(
         found.select("line_id", "copies", "fuzzy_hash", "earlier_line_id", "score"),
-        [(1, 2, "3:AXGBicFlgVNhBGcL6wCrFQEv:AXGHsNhxLsr2C", None, None), (2, 1, "3:AXGBicFlIHBGcL6wCrFQEv:AXGH6xLsr2C", 1, 22)],
+        [
+            (1, 2, "3:AXGBicFlgVNhBGcL6wCrFQEv:AXGHsNhxLsr2C", None, None),
+            (2, 1, "3:AXGBicFlIHBGcL6wCrFQEv:AXGH6xLsr2C", 1, 22),
+        ],
     )
 
 
@@ -84,7 +90,9 @@ def test_hash_join_equals_comparing_all_hashes(spark, either_join, data_dir, out
     for found, payloads in ((built, _distinct(texts)), (queries.payload_fuzzy_hash_match(spark, data_dir), stored)):
         hashes = {number: piecewise_hash(text.encode()) for number, text in payloads.items()}
         scores = [(b, a, _hash_score(hashes[a], hashes[b])) for a, b in combinations(hashes, 2)]
-        assert_same_rows(found.select("line_id", "earlier_line_id", "score").dropna(), [row for row in scores if row[2]])
+        assert_same_rows(
+            found.select("line_id", "earlier_line_id", "score").dropna(), [row for row in scores if row[2]]
+        )
 
 
 def test_store_continues_its_numbering_and_ignores_unfinished_batches(spark, tmp_path, out):

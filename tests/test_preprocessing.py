@@ -30,7 +30,9 @@ ODD_VALUES = {
     "application_name": ["b", " B,\"", None, ""],
     "src_ip": ["same", None, "same", "same"],
 }
-ODD_RECORDS = [{"record_id": n, "origin": "attack"} | {name: values[n] for name, values in ODD_VALUES.items()} for n in range(4)]
+ODD_RECORDS = [
+    {"record_id": n, "origin": "attack"} | {name: values[n] for name, values in ODD_VALUES.items()} for n in range(4)
+]
 
 
 def test_columns_are_dropped_filled_and_encoded(spark, out):
@@ -55,7 +57,9 @@ def test_text_is_hashed_above_a_hundred_values(spark):
     assert_same_rows(preprocessor.transform(flows).selectExpr("record_id", "features[0]"), enumerate(scaled))
 
 
-@pytest.mark.parametrize("scaler, centre, spread", [("standard", 4, np.std([1, 2, 3, 10])), ("robust", 2.5, 3), ("auto", 1, 9)])
+@pytest.mark.parametrize(
+    "scaler, centre, spread", [("standard", 4, np.std([1, 2, 3, 10])), ("robust", 2.5, 3), ("auto", 1, 9)]
+)
 def test_other_scalers(spark, scaler, centre, spread):
     packets = FlowPreprocessor.fit(table(spark, "flow_records", ODD_RECORDS), scaler).features[0]
     assert (packets.centre, packets.spread) == pytest.approx((centre, spread))
@@ -64,7 +68,10 @@ def test_other_scalers(spark, scaler, centre, spread):
 def test_flows_survive_csv_and_get_ids_by_position(spark, out):
     records = table(spark, "flow_records", ODD_RECORDS).coalesce(1)
     OutputFolder(spark, out).csv("flows", records.select(*FLOW))
-    assert_same_rows(read_keyed(spark, f"{out}/flows", "record_id", FLOW), records.drop("origin").replace(math.nan, None, "byte_rate"))
+    assert_same_rows(
+        read_keyed(spark, f"{out}/flows", "record_id", FLOW),
+        records.drop("origin").replace(math.nan, None, "byte_rate"),
+    )
     assert preprocess_flows(spark, f"{out}/flows", f"{out}/flows", out).count() == 2 * len(ODD_RECORDS)
 
 
@@ -80,21 +87,43 @@ def test_sample_and_identity_hold_the_same_records(spark, data_dir, out):
 
 def test_private_addresses(spark):
     private = ["10.0.0.1", "010.999.x.", "172.16.0.1", "172.031..", "192.168.1.1"]
-    public = [None, "", "10.0.0", "10.0.0.1.2", " 10.0.0.1", "10.x.0.1", "172.15.0.1", "172.32.0.1", "192.169.0.1", "10.٣.0.1"]
+    public = [
+        None,
+        "",
+        "10.0.0",
+        "10.0.0.1.2",
+        " 10.0.0.1",
+        "10.x.0.1",
+        "172.15.0.1",
+        "172.32.0.1",
+        "192.169.0.1",
+        "10.٣.0.1",
+    ]
     frame = spark.createDataFrame([(address,) for address in private + public], "ip string")
-    assert_same_rows(frame.select("ip", *named(private=is_private("ip"))), [(ip, ip in private) for ip in private + public])
+    assert_same_rows(
+        frame.select("ip", *named(private=is_private("ip"))), [(ip, ip in private) for ip in private + public]
+    )
 
 
 def test_untidy_csv_files_load_as_one_table(spark, tmp_path, out):
     header = " Label, Flow Duration ,LABEL,Odd `Extra\r\n"
-    body = '"a, ""b""\nc",Infinity,x,1\r\n\r\n' + header + 'é,1,2,3,4\r\n,\r\nd"e,1f\r\n"",NaN'
-    files = {"a.csv": "﻿" + header + body, "b.CSV": "\ndestination port,label\n80,Déni\n".encode("latin-1"), "c.csv": ""}
+    body = '"a, ""b""\nc",Infinity,x,1\r\n\r\n' + header + 'é,1,2,3,4\r\n,\r\nd"\re,1f\r\n"",NaN'
+    files = {
+        "a.csv": "﻿" + header + body,
+        "b.CSV": "\ndestination port,label\n80,Déni\n".encode("latin-1"),
+        "c.csv": "",
+    }
     rows = load_labelled_csvs(spark, write_files(tmp_path / "in", files), out)
-    expected = [(1, None, math.inf, 'a, "b"\nc', "1"), (4, *[None] * 4), (5, None, None, 'd"e', None), (6, *[None] * 4)]
+    expected = [
+        (1, None, math.inf, 'a, "b"\nc', "1"),
+        (4, *[None] * 4),
+        (5, None, None, 'd"\re', None),
+        (6, *[None] * 4),
+    ]
     shown = rows.select("record_no", "destination_port", "flow_duration", "label", "`odd_``extra`")
     assert_same_rows(shown, [*expected, (1, 80, None, "Déni", None)])
     assert sorted(written_csv(f"{out}/rejected").problem) == ["repeated_header", "too_many_cells"]
-    assert sorted(written_csv(f"{out}/files").rows) == [1, 4]
+    assert sorted(written_csv(f"{out}/files").rows) == [0, 1, 4]
     with pytest.raises(InputError, match="no labelled CSV"):
         load_labelled_csvs(spark, write_files(tmp_path / "none", {"notes.txt": "x"}), out)
 
@@ -117,12 +146,20 @@ def test_stored_csv_files_equal_the_standard_parser(spark, data_dir):
         for number, record in enumerate(records, 1):
             if record != header and len(record) <= len(header):
                 cells = dict(reversed(list(zip(names, record))))
-                expected.append((file["file_path"], number, *(_typed(cells.get(name), kind) for name, kind in LABELLED_FLOW.items())))
+                expected.append(
+                    (
+                        file["file_path"],
+                        number,
+                        *(_typed(cells.get(name), kind) for name, kind in LABELLED_FLOW.items()),
+                    )
+                )
     assert_same_rows(labelled.labelled_csv_load(spark, data_dir), expected)
 
 
 def test_only_features_with_inputs_are_derived(spark):
-    flows = spark.createDataFrame([(1, 3.0, -4.0, 80)], "sample_id long, fwd_packets double, total_backward_packets double, dst_port int")
+    flows = spark.createDataFrame(
+        [(1, 3.0, -4.0, 80)], "sample_id long, fwd_packets double, total_backward_packets double, dst_port int"
+    )
     derived = with_derived_features(flows)
     added = {"fwd_pkt_ratio": None, "bwd_pkt_ratio": None, "log_fwd_packets": math.log(4), "log_bwd_packets": 0}
     assert derived.drop(*flows.columns).first().asDict() == added

@@ -66,7 +66,9 @@ def test_silhouettes(spark, data_dir, judged, monkeypatch, anchors, clusters_per
 
 def test_squared_silhouette_needs_no_pairs():
     points, labels = np.random.default_rng(4).random((60, 3)), np.array([9] + [0] * 29 + [4] * 30)
-    assert silhouette.squared_silhouette(points, labels) == pytest.approx(all_pairs_silhouettes(points, labels, 2).mean())
+    assert silhouette.squared_silhouette(points, labels) == pytest.approx(
+        all_pairs_silhouettes(points, labels, 2).mean()
+    )
 
 
 def test_densities(spark, data_dir, judged):
@@ -86,7 +88,9 @@ def test_estimated_percentiles_keep_their_rank(spark, data_dir, predictions):
         values = predictions[DETECTOR_SCORES[row.model]]
         values = np.sort(values[np.isfinite(values)])
         assert row.value_count == len(values)
-        assert np.abs(np.flatnonzero(values == row.estimate) + 1 - len(values) * row.pct / 100).min() <= 0.001 * len(values) + 1
+        assert np.abs(
+            np.flatnonzero(values == row.estimate) + 1 - len(values) * row.pct / 100
+        ).min() <= 0.001 * len(values) + 1
 
 
 def test_calibration_equals_pooling_adjacent_violators(spark, data_dir, setting):
@@ -119,8 +123,16 @@ def flat_run(spark, tmp_path_factory) -> str:
     times = [(-1, -1), (START_MS, START_MS - 5), (None, 1), (10**15, None)]
     features = [[0.1] * 32, [0.1] * 32, [0.1] * 31 + [None], [math.inf] * 32, [0.2]]
     write_table(folder / "run_predictions.parquet", "run_predictions", verdicts)
-    write_table(folder / "run_flows.parquet", "run_flows", [{"row_id": n, "first_seen": a, "last_seen": b} for n, (a, b) in enumerate(times)])
-    write_table(folder / "run_features.parquet", "run_features", [{"row_id": n, "features": row} for n, row in enumerate(features)])
+    write_table(
+        folder / "run_flows.parquet",
+        "run_flows",
+        [{"row_id": n, "first_seen": a, "last_seen": b} for n, (a, b) in enumerate(times)],
+    )
+    write_table(
+        folder / "run_features.parquet",
+        "run_features",
+        [{"row_id": n, "features": row} for n, row in enumerate(features)],
+    )
     write_table(folder / "sensor_log.parquet", "sensor_log", log_rows([{}]))
     return str(folder)
 

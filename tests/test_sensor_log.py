@@ -17,7 +17,17 @@ from wiresift.sources import sensor_log
 
 def test_only_single_json_objects_are_events(spark):
     blank = ["", " \t\r\n"]
-    malformed = ["{bad", "[1]", "42", "null", '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1},5]']
+    malformed = [
+        "{bad",
+        "[1]",
+        "42",
+        "null",
+        '{"a":1} x',
+        '{"a":1}{"a":2}',
+        '{"a":1},{"a":2}',
+        '{"a":1}]',
+        '{"a":1},5]',
+    ]
     malformed += ['{"a":NaN}', '{"a":1,}', "{'a':1}", " ", '{"a":"']
     others = ["{}", ' {"event_type":"Flow"}\r', '{"event_type":["flow"]}', '{"event_type":"flow","event_type":"dns"}']
     flows = ['{"event_type":"dns","event_type":"flow"}', r'{"event_type":"flow"}']
@@ -29,7 +39,9 @@ def test_only_single_json_objects_are_events(spark):
 
 def test_a_bad_field_is_null_and_keeps_the_row(spark):
     ports = [80, "80", -1, 80.5, "8o", "", True, [80], {"n": 80}, None, 2**31, "80\n"]
-    found = sensor_log.flow_events(log(spark, [{"event_type": "flow", "dest_port": port, "proto": port} for port in ports]))
+    found = sensor_log.flow_events(
+        log(spark, [{"event_type": "flow", "dest_port": port, "proto": port} for port in ports])
+    )
     numbers = [80, 80, -1] + [None] * 9
     texts = [port if isinstance(port, str) else None for port in ports]
     assert rows_in(found.orderBy("line_id").select("dst_port", "proto")) == list(zip(numbers, texts))
@@ -48,19 +60,36 @@ def test_fallbacks_and_lists(spark):
         spark,
         [
             {"event_type": "flow", "dest_ip": "", "dst_ip": "b", "flow": {"vlan": [7, 8], "pkts_toserver": "n/a"}},
-            {"event_type": "flow", "dest_ip": "", "flow": {"vlan": 9}, "dns": {"query": [{"rrname": "x"}, {"rrname": "y"}]}},
+            {
+                "event_type": "flow",
+                "dest_ip": "",
+                "flow": {"vlan": 9},
+                "dns": {"query": [{"rrname": "x"}, {"rrname": "y"}]},
+            },
             {"event_type": "flow", "dest_ip": "a", "dst_ip": "b", "flow": "none", "dns": {"query": {"rrname": "z"}}},
         ],
     )
     flows = sensor_log.flow_events(lines).select("dst_ip", "vlan", "pkts_toserver")
     assert_same_rows(flows, [("b", 7, 0), (None, 9, 0), ("a", None, 0)])
-    assert_same_rows(sensor_log.wide_events(lines).select("dest_ip", "dns_query_rrname"), [("", None), ("", "x"), ("a", "z")])
+    assert_same_rows(
+        sensor_log.wide_events(lines).select("dest_ip", "dns_query_rrname"), [("", None), ("", "x"), ("a", "z")]
+    )
 
 
 def test_a_file_event_never_falls_back_to_the_request_body(spark):
     body = {"http": {"request_body": " "}}
-    lines = log(spark, [body, body | {"fileinfo": None}, body | {"fileinfo": {"magic": "m", "sha256": "s"}}, {"fileinfo": {"magic": ""}}])
-    assert_same_rows(sensor_log.payloads(lines).select("source", "sha256", "payload"), [("http", None, " "), ("fileinfo", "s", "m")])
+    lines = log(
+        spark,
+        [
+            body,
+            body | {"fileinfo": None},
+            body | {"fileinfo": {"magic": "m", "sha256": "s"}},
+            {"fileinfo": {"magic": ""}},
+        ],
+    )
+    assert_same_rows(
+        sensor_log.payloads(lines).select("source", "sha256", "payload"), [("http", None, " "), ("fileinfo", "s", "m")]
+    )
 
 
 def test_features_survive_zero_divisors_and_reversed_times(spark):
@@ -110,6 +139,8 @@ def test_empty_text_is_a_value_in_estimates(spark):
 def test_a_saved_encoder_handles_unseen_text(spark, either_join, out):
     known = [{"src_ip": f"host{number:02}", "proto": "TCP", "src_port": number} for number in range(51)] + [{}]
     EventEncoder.fit(sensor_log.wide_events(log(spark, known))).save(spark, out)
-    later = sensor_log.wide_events(log(spark, [{"src_ip": "new", "proto": "GRE", "src_port": 25}, {"src_ip": "host07"}]))
+    later = sensor_log.wide_events(
+        log(spark, [{"src_ip": "new", "proto": "GRE", "src_port": 25}, {"src_ip": "host07"}])
+    )
     encoded = EventEncoder.load(spark, out).transform(later).orderBy("line_id")
     assert rows_in(encoded.select("proto", "features")) == [("GRE", [0, -1, 0, 0]), (None, [0, 7, 0, 1])]

@@ -55,10 +55,14 @@ def test_both_stages_are_accurate_on_held_out_rows(trained):
 
 def test_the_saved_detector_answers_like_the_trained_one(spark, flows, trained):
     folder, scored = trained
-    verdicts = supervised.predict_two_stage(spark, f"{folder}/model", flows.drop("label"), type_threshold=0.9).toPandas()
+    verdicts = supervised.predict_two_stage(
+        spark, f"{folder}/model", flows.drop("label"), type_threshold=0.9
+    ).toPandas()
     attacks = verdicts[verdicts.is_attack == 1]
     assert ((attacks.attack_type == "UNKNOWN_ATTACK") == (attacks.type_confidence < 0.9)).all()
-    assert set(verdicts.query("is_attack == 0")[["attack_type", "type_confidence"]].itertuples(False)) == {("BENIGN", 0)}
+    assert set(
+        verdicts.query("is_attack == 0")[["attack_type", "type_confidence"]].itertuples(False)
+    ) == {("BENIGN", 0)}
     complete = scored[np.isfinite(scored.select_dtypes(float)).all(axis=1) & (scored.bwd_iat_mean != -1)]
     assert (verdicts.set_index("sample_id").attack_confidence[complete.index] == complete.attack_probability).all()
     with pytest.raises(InputError, match="flow_iat_std"):
@@ -70,7 +74,9 @@ def test_a_stream_and_a_second_fit_give_the_same_verdicts(spark, flows, trained,
         flows.where(half).write.mode("append").parquet(str(tmp_path / "in"))
         stream_verdicts(spark, str(tmp_path / "in"), f"{trained[0]}/model", out).awaitTermination()
     supervised.fit_two_stage(flows.repartition(5), SMALL).save(spark, str(tmp_path / "again"))
-    assert_same_rows(spark.read.parquet(f"{out}/verdicts"), supervised.predict_two_stage(spark, str(tmp_path / "again"), flows))
+    assert_same_rows(
+        spark.read.parquet(f"{out}/verdicts"), supervised.predict_two_stage(spark, str(tmp_path / "again"), flows)
+    )
 
 
 def test_training_needs_data_and_labels(spark, flows, out):
@@ -129,4 +135,6 @@ def test_byte_classifier_finds_a_planted_pattern_anywhere(spark, out):
     assert scored.count() == len(rows) + 1
     assert held_out_area(scored.toPandas()) > 0.98
     again = ByteClassifier.load(spark, f"{out}/model.npz").attack_probability()
-    assert_same_rows(packets.dropna(subset="payload").select("packet_id", again), scored.select("packet_id", "attack_probability"))
+    assert_same_rows(
+        packets.dropna(subset="payload").select("packet_id", again), scored.select("packet_id", "attack_probability")
+    )

@@ -94,7 +94,10 @@ def test_an_empty_matrix_is_refused(spark):
 
 @pytest.mark.parametrize(
     "query, features, flag",
-    [(logs.log_anomaly_run, "log_flow_features", "is_anomaly == 1"), (logs.log_volume_anomalies, "log_flow_events", "anomaly == -1")],
+    [
+        (logs.log_anomaly_run, "log_flow_features", "is_anomaly == 1"),
+        (logs.log_volume_anomalies, "log_flow_events", "anomaly == -1"),
+    ],
 )
 def test_logged_flows_score_like_a_recursive_forest(spark, data_dir, query, features, flag):
     found = query(spark, data_dir).toPandas().sort_values("line_id")
@@ -122,7 +125,8 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def test_kmeans_settles_on_all_rows_from_a_small_sample(points, matrix):
     model = KMeans.fit(matrix, 10, sample_rows=200)
-    labels, distances = column_of(matrix, model.cluster()), column_of(matrix, model.squared_distance())
+    labels = column_of(matrix, model.cluster())
+    distances = column_of(matrix, model.squared_distance())
     assert distances == pytest.approx(_squared_distances(points, model.centres).min(axis=1))
     assert np.abs(pd.DataFrame(points).groupby(labels).mean().to_numpy() - model.centres).max() < 0.01
     costs = []
@@ -164,7 +168,9 @@ def test_saved_models_reproduce_the_predictions_in_any_batches(spark, points, ma
     assert ((found.autoencoder == -1) == (errors > errors.quantile(0.95))).all()
     assert written_json(f"{out}/training.json")["k"] == found.kmeans_cluster.nunique()
     with setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
-        assert_same_rows(UnsupervisedModels.load(spark, f"{out}/models").predict(matrix.frame), predictions, tolerance=0)
+        assert_same_rows(
+            UnsupervisedModels.load(spark, f"{out}/models").predict(matrix.frame), predictions, tolerance=0
+        )
     again = train_models(spark, matrix_of(spark, points, 5), f"{out}/again", contamination=0.2, k_max=4, epochs=3)
     assert_same_rows(again, predictions, tolerance=0)
 
@@ -174,7 +180,10 @@ def test_saved_models_reproduce_the_predictions_in_any_batches(spark, points, ma
     [
         (flows.forest_search, {"n_estimators": (50, 500), "max_features": (0.5, 1), "silhouette": (-1, 1)}),
         (flows.kmeans_search, {"n_clusters": (2, 20), "n_init": (5, 20), "max_iter": (100, 500), "silhouette": (0, 1)}),
-        (flows.autoencoder_search, {"hidden1": (16, 999), "learning_rate": (1e-4, 1e-2), "dropout": (0, 0.3), "loss": (0, 1)}),
+        (
+            flows.autoencoder_search,
+            {"hidden1": (16, 999), "learning_rate": (1e-4, 1e-2), "dropout": (0, 0.3), "loss": (0, 1)},
+        ),
     ],
 )
 def test_searches_try_twenty_different_settings(spark, tiny_data_dir, query, bounds):
@@ -182,7 +191,9 @@ def test_searches_try_twenty_different_settings(spark, tiny_data_dir, query, bou
     assert trials.index.tolist() == list(range(1, 21))
     assert not trials.iloc[:, 1:-2].duplicated().any()
     assert all(trials[name].between(*limits).all() for name, limits in bounds.items())
-    assert trials.index[trials.best].tolist() == [trials.loss.idxmin() if "loss" in bounds else trials.silhouette.idxmax()]
+    assert trials.index[trials.best].tolist() == [
+        trials.loss.idxmin() if "loss" in bounds else trials.silhouette.idxmax()
+    ]
 
 
 def test_training_uses_what_the_searches_found(spark, matrix, out):

@@ -81,7 +81,9 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     """One option per parameter; a parameter that is a group of settings gives one per setting."""
     for parameter in _parameters(function):
-        option, kind, default = "--" + parameter.name.replace("_", "-"), parameter.annotation, parameter.default
+        option = "--" + parameter.name.replace("_", "-")
+        kind = parameter.annotation
+        default = parameter.default
         convert = next((number for number in (int, float) if number in (kind, *get_args(kind))), str)
         if dataclasses.is_dataclass(default):
             _add_options(parser, kind)

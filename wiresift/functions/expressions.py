@@ -49,6 +49,13 @@ def with_evaluated(frame: DataFrame, **expressions: str) -> DataFrame:
     return frame.selectExpr("*", rows_of([struct(**expressions)]))
 
 
+def stacked(frame: DataFrame, expressions: Iterable[str]) -> DataFrame:
+    """One row per input row and expression: the expression's position as ``slot`` and its double ``value``."""
+    # Built in a step of its own, a wide array leaves the loop over it small enough for the JVM to compile.
+    values = frame.selectExpr(f"{array(f'double({sql})' for sql in expressions)} AS values")
+    return values.selectExpr("posexplode_outer(values) AS (slot, value)")
+
+
 def literal(value: Any) -> str:
     """A constant. Text with special characters goes in as bytes, so that data can never act as SQL."""
     if value is None:

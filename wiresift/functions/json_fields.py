@@ -26,7 +26,8 @@ def parse_document(frame: DataFrame, text: str, kind: str, into: str) -> DataFra
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = f"string(xxhash64({text}))"
     sealed = f"""try_parse_json(concat('[', {text}, ',"', {seal}, '"]'))"""
-    document = f"if(try_variant_get(_sealed, '$[1]', 'string') = {seal}, try_variant_get(_sealed, '$[0]', '{kind}'), NULL)"
+    is_whole = f"try_variant_get(_sealed, '$[1]', 'string') = {seal}"
+    document = f"if({is_whole}, try_variant_get(_sealed, '$[0]', '{kind}'), NULL)"
     return with_evaluated(with_evaluated(frame, _sealed=sealed), **{into: document}).drop("_sealed")
 
 
@@ -55,7 +56,8 @@ class JsonFields:
     def value(self, path: str, kind: str = VARIANT) -> str:
         """The value at one of the paths, or at a member or element below it."""
         picked = next(known for known in self.paths if f"{path}.".startswith((f"{known}.", f"{known}[")))
-        field, rest = ".".join([self.column, *map(quoted, picked.split("."))]), path.removeprefix(picked)
+        field = ".".join([self.column, *map(quoted, picked.split("."))])
+        rest = path.removeprefix(picked)
         return f"try_variant_get({field}, '${rest}', '{kind}')" if rest or kind != VARIANT else field
 
     def has(self, path: str) -> str:

@@ -73,7 +73,9 @@ def reconstruction_gradient(
     return float(np.vdot(error, error)) / error.size, flatten(reversed(slopes))
 
 
-def _errors(points: np.ndarray, weights: np.ndarray, widths: Sequence[int], product: Callable = stable_product) -> np.ndarray:
+def _errors(
+    points: np.ndarray, weights: np.ndarray, widths: Sequence[int], product: Callable = stable_product
+) -> np.ndarray:
     *hidden, last = _layers(weights.astype(np.float64), widths)
     signal = points
     for layer in hidden:
@@ -81,7 +83,9 @@ def _errors(points: np.ndarray, weights: np.ndarray, widths: Sequence[int], prod
     return np.ascontiguousarray((product(signal, last[:-1]) + last[-1] - points) ** 2).mean(axis=1)
 
 
-def _train(epoch: Epoch, widths: Sequence[int], settings: AutoencoderSettings, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _train(
+    epoch: Epoch, widths: Sequence[int], settings: AutoencoderSettings, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Run epochs until patience or the limit ends them; give the weights and each epoch's loss and learning rate."""
     state, history = initial_state(_initial_weights(widths, seed)), []
     learning_rate, lowest, stale = settings.learning_rate, math.inf, 0
@@ -97,7 +101,8 @@ def _train(epoch: Epoch, widths: Sequence[int], settings: AutoencoderSettings, s
 def trial_error(points: np.ndarray, settings: AutoencoderSettings, seed: int) -> float:
     """The mean error that a network reaches on a sample, for comparing settings."""
     widths, block = settings.widths(points.shape[1]), [points.astype(np.float32)]
-    gradient, rng = partial(reconstruction_gradient, widths, settings.dropout), np.random.default_rng(seed)
+    gradient = partial(reconstruction_gradient, widths, settings.dropout)
+    rng = np.random.default_rng(seed)
 
     def epoch(state: State, number: int, learning_rate: float) -> tuple[State, float]:
         state, loss, rows = adam_pass(gradient, state, [block], learning_rate, settings.batch_size, rng)
@@ -115,7 +120,9 @@ class Autoencoder:
     history: np.ndarray
 
     @classmethod
-    def fit(cls, matrix: Matrix, settings: AutoencoderSettings = AutoencoderSettings(), seed: int = SEED) -> "Autoencoder":
+    def fit(
+        cls, matrix: Matrix, settings: AutoencoderSettings = AutoencoderSettings(), seed: int = SEED
+    ) -> "Autoencoder":
         matrix.require_content()
         widths = settings.widths(matrix.width)
         with sharded_epochs(

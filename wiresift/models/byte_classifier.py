@@ -80,7 +80,13 @@ class ByteClassifier:
 
     @classmethod
     def fit(
-        cls, packets: DataFrame, key: str, epochs: int = 5, batch_size: int = 64, learning_rate: float = 0.005, seed: int = SEED
+        cls,
+        packets: DataFrame,
+        key: str,
+        epochs: int = 5,
+        batch_size: int = 64,
+        learning_rate: float = 0.005,
+        seed: int = SEED,
     ) -> "ByteClassifier":
         """Train on the ``payload`` and 0/1 ``binary_label`` of all given packets."""
         stored, counted = materialize_with(packets.select(key, "payload", "binary_label"), rows="count(*)")
@@ -88,7 +94,8 @@ class ByteClassifier:
             raise InputError("There is no packet with a payload to train on.")
         rng = np.random.default_rng(seed)
         scales = [1, *(math.sqrt(1 / shape[0]) if len(shape) > 1 else 0 for shape in SHAPES[1:])]
-        state, losses = initial_state(flatten(rng.normal(0, scale, shape) for scale, shape in zip(scales, SHAPES))), []
+        state = initial_state(flatten(rng.normal(0, scale, shape) for scale, shape in zip(scales, SHAPES)))
+        losses = []
 
         def block_of(batch: pa.RecordBatch) -> Block:
             return [batch[name].to_numpy(zero_copy_only=False) for name in ("payload", "binary_label")]
@@ -106,7 +113,8 @@ class ByteClassifier:
         def score(payloads: pa.Array) -> pa.Array:
             encoded = payloads.dictionary_encode()
             distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-            by_length, logits = np.argsort([len(payload) for payload in distinct]), np.zeros(len(distinct))
+            by_length = np.argsort([len(payload) for payload in distinct])
+            logits = np.zeros(len(distinct))
             for start in range(0, len(distinct), SCORED_AT_ONCE):
                 picked = by_length[start : start + SCORED_AT_ONCE]
                 logits[picked] = _forward(weights, distinct[picked])[-1]

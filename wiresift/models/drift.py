@@ -18,7 +18,9 @@ TREES = 50
 DEPTH = 5
 
 
-def separability(flows: DataFrame, key: str, scaler: Standardizer, in_second_set: str, seed: int = SEED) -> float | None:
+def separability(
+    flows: DataFrame, key: str, scaler: Standardizer, in_second_set: str, seed: int = SEED
+) -> float | None:
     """The cross-validated ROC area of a forest that learns ``in_second_set``; None if a set cannot fill the folds."""
     sizes = flows.agg(*named(first=f"count_if(NOT ({in_second_set}))", second=f"count_if({in_second_set})")).first()
     if min(sizes) < FOLDS:

@@ -62,7 +62,9 @@ class EventEncoder:
     def fit(cls, events: DataFrame) -> "EventEncoder":
         """Fit on wide events, which are scanned several times and should be stored."""
         ranked, texts = concurrently(
-            events.sparkSession, lambda: quantiles(events, NUMBER_COLUMNS, QUARTILES, filled=True), lambda: _fit_texts(events)
+            events.sparkSession,
+            lambda: quantiles(events, NUMBER_COLUMNS, QUARTILES, filled=True),
+            lambda: _fit_texts(events),
         )
         return cls({field: robust_scale(found, filled=True) for field, found in ranked.items() if found.count}, *texts)
 

@@ -6,8 +6,11 @@ the parameters alone. Scoring is a projection, with the node arrays broadcast.
 """
 
 import math
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -54,65 +57,43 @@ def join_nodes(first: Nodes, second: Nodes) -> Nodes:
     return tuple(np.concatenate(pair) for pair in zip(first, shifted))
 
 
-def _choose_splits(
-    points: np.ndarray, rows: np.ndarray, node: np.ndarray, allowed: np.ndarray, rng: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, a random allowed feature that varies in it, and a cut within its range.
-
-    A feature that turns out constant is struck from ``allowed``, so the node's descendants do not try it again.
-    """
-    count, cells = len(allowed), points.ravel(order="F")
-    feature, threshold = np.zeros(count, np.int32), np.full(count, np.inf)
-    while len(node):
-        candidate = (allowed + rng.random(allowed.shape)).argmax(axis=1)
-        values = cells.take((candidate * len(points)).take(node) + rows)
-        low, high = np.full(count, np.inf), np.full(count, -np.inf)
-        np.minimum.at(low, node, values)
-        np.maximum.at(high, node, values)
-        varies, constant = low < high, low == high
-        feature[varies] = candidate[varies]
-        threshold[varies] = np.minimum(rng.uniform(low[varies], high[varies]), np.nextafter(high[varies], -np.inf))
-        allowed[constant, candidate[constant]] = False
-        undecided = np.flatnonzero((constant & allowed.any(axis=1)).take(node))
-        rows, node = rows.take(undecided), node.take(undecided)
-    return feature, threshold
-
-
-def _grow_together(points: np.ndarray, trees: int, tree_rows: int, tree_features: int, rng: np.random.Generator) -> Nodes:
-    """Grow several trees level by level; ``node`` is each drawn row's position among the level's nodes."""
-    rows = np.concatenate([np.sort(rng.choice(len(points), tree_rows, replace=False)) for _ in range(trees)])
-    node = np.repeat(np.arange(trees), tree_rows)
-    allowed = np.stack([rng.permutation(points.shape[1]) < tree_features for _ in range(trees)])
-    cells, levels, first_id = points.ravel(order="F"), [], 0
-    for depth in range(depth_limit(tree_rows) + 1):
-        count = len(allowed)
-        sizes = np.bincount(node, minlength=count)
-        divisible = np.flatnonzero((sizes > 1)[node] & (depth < depth_limit(tree_rows)))
-        rows, node = rows[divisible], node[divisible]
-        feature, threshold = _choose_splits(points, rows, node, allowed, rng)
-        inner = np.isfinite(threshold)
-        child = 2 * (inner.cumsum() - 1)
-        left = first_id + np.where(inner, count + child, np.arange(count))
-        levels.append((feature, threshold, left.astype(np.int32), depth + expected_path(sizes)))
-        going_on = np.flatnonzero(inner[node])
-        rows, node = rows[going_on], node[going_on]
-        node = child[node] + (cells[(feature * len(points))[node] + rows] > threshold[node])
-        allowed, first_id = np.repeat(allowed[inner], 2, axis=0), first_id + count
-    return np.arange(trees), *map(np.concatenate, zip(*levels))
-
-
-def grow_trees(points: np.ndarray, trees: int, tree_rows: int, feature_share: float, rng: np.random.Generator) -> Iterator[Nodes]:
-    """Grow ``trees`` trees on subsamples of ``points``, a working set at a time."""
-    at_once, tree_features = max(1, WORKING_SET // tree_rows), max(1, int(feature_share * points.shape[1]))
-    by_feature = np.asfortranarray(points)
-    for grown in range(0, trees, at_once):
-        yield _grow_together(by_feature, min(at_once, trees - grown), tree_rows, tree_features, rng)
+def _grow_tree(by_feature: np.ndarray, rows: np.ndarray, features: list[int], rng: Random) -> Nodes:
+    """Split on random features that vary, breadth first. One found constant is not tried again further down."""
+    nodes, pending, deepest = [], deque([(rows, features, 0)]), depth_limit(len(rows))
+    while pending:
+        rows, features, depth = pending.popleft()
+        split = 0, math.inf, len(nodes)
+        while features and len(rows) > 1 and depth < deepest:
+            feature = rng.choice(features)
+            values = by_feature[feature].take(rows)
+            low, high = values.item(values.argmin()), values.item(values.argmax())
+            if low < high:
+                threshold = min(rng.uniform(low, high), math.nextafter(high, low))
+                split = (feature, threshold, len(nodes) + len(pending) + 1)
+                goes_left = values <= threshold
+                pending += [(rows.compress(side), features, depth + 1) for side in (goes_left, ~goes_left)]
+                break
+            features = [other for other in features if other != feature]
+        nodes.append((*split, depth, len(rows)))
+    feature, threshold, left, depth, size = map(np.array, zip(*nodes))
+    return np.array([0]), feature, threshold, left, depth + expected_path(size)
+
+
+def grow_trees(points: np.ndarray, trees: int, tree_rows: int, feature_share: float, rng: np.random.Generator) -> Nodes:
+    """Grow trees, each on its own subsample of the rows and features of ``points``."""
+    by_feature, (rows, width), splitter = np.ascontiguousarray(points.T), points.shape, Random(rng.bytes(8))
+
+    def subsample(total: int, size: int) -> np.ndarray:
+        return np.sort(rng.choice(total, size, replace=False))
+
+    tree_features = max(1, int(feature_share * width))
+    drawn = ((subsample(rows, tree_rows), subsample(width, tree_features).tolist()) for _ in range(trees))
+    return reduce(join_nodes, (_grow_tree(by_feature, *sample, splitter) for sample in drawn))
 
 
 def path_lengths(points: np.ndarray, nodes: Nodes, tree_rows: int) -> np.ndarray:
     """Each point's path length, summed over the trees."""
     roots, feature, threshold, left, path_length = nodes
-    feature, left = feature.astype(np.intp), left.astype(np.intp)
     sums, step = [], max(1, WORKING_SET // len(roots))
     for start in range(0, len(points), step):
         block = points[start : start + step]
@@ -120,7 +101,7 @@ def path_lengths(points: np.ndarray, nodes: Nodes, tree_rows: int) -> np.ndarray
         node = np.broadcast_to(roots, (len(block), len(roots)))
         for _ in range(depth_limit(tree_rows)):
             node = left.take(node) + (cells.take(row_starts + feature.take(node)) > threshold.take(node))
-        sums.append(path_length.take(node).sum(axis=1, dtype=np.float64))
+        sums.append(path_length.take(node).sum(axis=1))
     return np.concatenate(sums)
 
 
@@ -131,7 +112,12 @@ class IsolationForest:
 
     @classmethod
     def fit(
-        cls, matrix: Matrix, trees: int = TREES, tree_rows: int = ROWS_PER_TREE, feature_share: float = 1.0, seed: int = SEED
+        cls,
+        matrix: Matrix,
+        trees: int = TREES,
+        tree_rows: int = ROWS_PER_TREE,
+        feature_share: float = 1.0,
+        seed: int = SEED,
     ) -> "IsolationForest":
         """Every tree sees a uniform sample of all rows. The forest depends on the rows and the seed alone."""
         matrix.require_content()
@@ -144,9 +130,11 @@ class IsolationForest:
             pool = pa.Table.from_batches(batches).sort_by(key)
             grove = pool["grove"][0].as_py()
             share, rng = len(range(grove, trees, groves)), np.random.default_rng([seed, grove])
-            return grow_trees(as_points(pool["features"]), share, tree_rows, feature_share, rng)
+            yield grow_trees(as_points(pool["features"]), share, tree_rows, feature_share, rng)
 
-        return cls(summarize_partitions(pools.repartitionById(groves, "grove"), grow_grove, join_nodes, groves), tree_rows)
+        return cls(
+            summarize_partitions(pools.repartitionById(groves, "grove"), grow_grove, join_nodes, groves), tree_rows
+        )
 
     def score(self, spark: SparkSession) -> Column:
         """Minus the standard isolation score of ``features``: within [-1, 0), and lower is odder."""

@@ -63,7 +63,8 @@ def _spread_centres(points: np.ndarray, clusters: int, rng: np.random.Generator)
 
 def settle_start(points: np.ndarray, clusters: int, max_iterations: int, seed: int, start: int) -> np.ndarray:
     """The centres that one start reaches on a sample. Sums are only corrected for the rows that change cluster."""
-    centres, tolerance = _spread_centres(points, clusters, np.random.default_rng([seed, clusters, start])), _tolerance(points)
+    centres = _spread_centres(points, clusters, np.random.default_rng([seed, clusters, start]))
+    tolerance = _tolerance(points)
     labels = nearest(points, centres)
     sums = cluster_sums(points, labels, clusters)
     for _ in range(max_iterations):
@@ -107,9 +108,15 @@ class KMeans:
         """The start with the lowest sum of squared distances over all rows."""
         sample, features = matrix.sample(sample_rows, seed), matrix.frame.select("features")
         centres = np.stack(
-            run_trials(matrix.spark, range(starts), lambda start: settle_start(sample.value, clusters, max_iterations, seed, start))
+            run_trials(
+                matrix.spark,
+                range(starts),
+                lambda start: settle_start(sample.value, clusters, max_iterations, seed, start),
+            )
         )
-        costs, moving, tolerance = np.full(starts, np.inf), np.arange(starts), _tolerance(sample.value)
+        costs = np.full(starts, np.inf)
+        moving = np.arange(starts)
+        tolerance = _tolerance(sample.value)
         for _ in range(max_iterations):
             sizes, sums, costs[moving] = summarize_partitions(features, partial(_assignment_sums, centres[moving]))
             means = _moved(centres[moving], sizes, sums)

@@ -27,7 +27,9 @@ def _merge_scatter(first: tuple, second: tuple) -> tuple:
     """The pairwise update of Chan, Golub and LeVeque."""
     (rows, mean, scatter), (more_rows, other_mean, other_scatter) = first, second
     total, apart = rows + more_rows, other_mean - mean
-    return total, mean + apart * (more_rows / total), scatter + other_scatter + np.outer(apart, apart) * (rows * more_rows / total)
+    return total, mean + apart * (more_rows / total), scatter + other_scatter + np.outer(apart, apart) * (
+        rows * more_rows / total
+    )
 
 
 def mean_and_scatter(frame: DataFrame, width_if_empty: int = 0) -> tuple[np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ def hash_bucket(text: str) -> str:
 
 def distinct_records(flows: DataFrame) -> DataFrame:
     """Each record once, stored for the several scans of a fit. Copies collapse before the shuffle."""
-    return materialize(flows.dropDuplicates(["record_id"]))
+    return materialize(flows.distinct())
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,9 @@ class FlowPreprocessor:
                 if text.distinct_values > MAX_INDICATORS:
                     features.append(Feature(f"{name}_hash", name, "hash", text.low, text.high - text.low))
                 elif text.distinct_values > 1:
-                    features += [Feature(f"{name}_{value}", name, "indicator", 0.0, 1.0, value) for value in text.first_values]
+                    features += [
+                        Feature(f"{name}_{value}", name, "indicator", 0.0, 1.0, value) for value in text.first_values
+                    ]
         varying = [feature for feature in features if feature.spread]
         used = {feature.column for feature in varying}
         fitted = cls([name for name in kinds if name not in used], fills, "minmax", varying)
@@ -119,7 +121,7 @@ class FlowPreprocessor:
         return {feature.name: self._encode(feature) for feature in self.features}
 
     def transform(self, flows: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFrame:
-        """The ``keep`` columns and ``features``. Unseen text sets no indicator, and values may leave the fitted range."""
+        """The ``keep`` columns and ``features``. Unseen text sets no indicator, and values may leave 0 to 1."""
         scaled = array(Scale(feature.centre, feature.spread).sql(self._encode(feature)) for feature in self.features)
         return flows.select(*keep, *named(features=f"cast({scaled} AS array<double>)"))
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiresift.functions.expressions import array, finite_or, literal, named, quoted
+from wiresift.functions.expressions import array, finite_or, literal, named, quoted, stacked
 from wiresift.operators.quantiles import Ranked, quantiles
 from wiresift.session import concurrently, small_table
 from wiresift.storage import read_json, write_json
@@ -54,7 +54,7 @@ def moments(frame: DataFrame, values: Mapping[str, str]) -> dict[str, Moments]:
         low="min(value)",
         high="max(value)",
     )
-    long = frame.selectExpr(f"posexplode({array(f'double({sql})' for sql in values.values())}) AS (slot, value)")
+    long = stacked(frame, values.values())
     found = {names[slot]: Moments(*rest) for slot, *rest in long.groupBy("slot").agg(*figures).collect()}
     return {name: found.get(name, Moments()) for name in names}
 
@@ -85,7 +85,9 @@ def try_scalers(frame: DataFrame, values: Mapping[str, str]) -> list[ScalerTrial
         low = min(scales[name].of(found.low) for name, found in spread.items())
         high = max(scales[name].of(found.high) for name, found in spread.items())
         target = 1 if scaler == "minmax" else 0
-        trials.append(ScalerTrial(scaler, round(low, 9), round(high, 9), round(abs(high - target) + abs(low), 9), scales))
+        trials.append(
+            ScalerTrial(scaler, round(low, 9), round(high, 9), round(abs(high - target) + abs(low), 9), scales)
+        )
     return trials
 
 
@@ -129,7 +131,9 @@ class Standardizer:
     def scaled(self, gaps_as_zero: bool = False) -> dict[str, str]:
         """The scaled columns; gaps take the fitted fill value, or 0 if asked."""
         return {
-            feature.name: feature.scale.sql(finite_or(quoted(feature.name), 0.0 if gaps_as_zero else feature.fill_value))
+            feature.name: feature.scale.sql(
+                finite_or(quoted(feature.name), 0.0 if gaps_as_zero else feature.fill_value)
+            )
             for feature in self.features
         }
 
@@ -137,8 +141,12 @@ class Standardizer:
         return array(self.scaled(gaps_as_zero).values())
 
     def describe(self, spark: SparkSession) -> DataFrame:
-        rows = [(f.name, f.filled, f.fill_value, f.mean, f.std, f.scale.of(f.low), f.scale.of(f.high)) for f in self.features]
-        schema = "feature string, filled bigint, fill_value double, mean double, std double, scaled_min double, scaled_max double"
+        rows = [
+            (f.name, f.filled, f.fill_value, f.mean, f.std, f.scale.of(f.low), f.scale.of(f.high))
+            for f in self.features
+        ]
+        schema = """feature string, filled bigint, fill_value double, mean double, std double,
+            scaled_min double, scaled_max double"""
         return small_table(spark, rows, schema)
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -88,7 +88,9 @@ def _on_sample(
 ) -> dict[tuple, Any]:
     """``run(points, *job)`` for each job, or None for those that would start after ``time_limit`` seconds."""
     deadline = math.inf if time_limit is None else time.time() + time_limit
-    return dict(zip(jobs, run_trials(spark, jobs, lambda job: run(sample.value, *job) if time.time() < deadline else None)))
+    return dict(
+        zip(jobs, run_trials(spark, jobs, lambda job: run(sample.value, *job) if time.time() < deadline else None))
+    )
 
 
 def rows_per_tree(max_samples: str, sample_rows: int) -> int:
@@ -113,17 +115,22 @@ def search_forest(matrix: Matrix, trials: int = TRIALS, seed: int = SEED, time_l
 
     Trials that differ only in their number of trees share them, in lots of 50.
     """
-    sample, drawn = matrix.sample(SAMPLE_ROWS, seed), _forest_trials(trials, np.random.default_rng(seed))
+    sample = matrix.sample(SAMPLE_ROWS, seed)
+    drawn = _forest_trials(trials, np.random.default_rng(seed))
 
     def lots_of(trial: Parameters) -> list[tuple]:
         return [(lot, trial["max_samples"], trial["max_features"]) for lot in range(trial["n_estimators"] // TREE_STEP)]
 
     def lot_paths(points: np.ndarray, lot: int, max_samples: str, max_features: float) -> np.ndarray:
         rows = rows_per_tree(max_samples, len(points))
-        grown = isolation_forest.grow_trees(points, TREE_STEP, rows, max_features, np.random.default_rng([seed, lot, rows]))
-        return sum(isolation_forest.path_lengths(points, nodes, rows) for nodes in grown)
+        grown = isolation_forest.grow_trees(
+            points, TREE_STEP, rows, max_features, np.random.default_rng([seed, lot, rows])
+        )
+        return isolation_forest.path_lengths(points, grown, rows)
 
-    paths = _on_sample(matrix.spark, sample, sorted({lot for trial in drawn for lot in lots_of(trial)}), lot_paths, time_limit)
+    paths = _on_sample(
+        matrix.spark, sample, sorted({lot for trial in drawn for lot in lots_of(trial)}), lot_paths, time_limit
+    )
 
     def score(trial: Parameters) -> float | None:
         parts = [paths[lot] for lot in lots_of(trial)]
@@ -156,11 +163,18 @@ def _cluster_trials(
 
 
 def search_kmeans(
-    matrix: Matrix, trials: int = TRIALS, seed: int = SEED, time_limit: float | None = None, k_min: int = 2, k_max: int = 20
+    matrix: Matrix,
+    trials: int = TRIALS,
+    seed: int = SEED,
+    time_limit: float | None = None,
+    k_min: int = 2,
+    k_max: int = 20,
 ) -> Search:
     """Score settings by silhouette. Every k is tried once before any is tried again."""
     rng = np.random.default_rng(seed)
-    efforts = {k: rng.permutation(list(product(START_COUNTS, ITERATION_LIMITS))).tolist() for k in range(k_min, k_max + 1)}
+    efforts = {
+        k: rng.permutation(list(product(START_COUNTS, ITERATION_LIMITS))).tolist() for k in range(k_min, k_max + 1)
+    }
     turns = product(range(len(efforts[k_min])), rng.permutation(list(efforts)).tolist())
     drawn = [dict(zip(("n_clusters", "n_init", "max_iter"), (k, *efforts[k][turn]))) for turn, k in turns][:trials]
     outcomes = _cluster_trials(matrix, drawn, seed, time_limit)
@@ -188,12 +202,17 @@ class ClusterCounts:
 def select_k(matrix: Matrix, k_min: int = 2, k_max: int = 10, seed: int = SEED) -> ClusterCounts:
     counts = range(k_min, k_max + 1)
     trials = [{"n_clusters": k, "n_init": kmeans.STARTS, "max_iter": kmeans.MAX_ITERATIONS} for k in counts]
-    return ClusterCounts(len(matrix.sample(SAMPLE_ROWS, seed).value), dict(zip(counts, _cluster_trials(matrix, trials, seed))))
+    return ClusterCounts(
+        len(matrix.sample(SAMPLE_ROWS, seed).value), dict(zip(counts, _cluster_trials(matrix, trials, seed)))
+    )
 
 
 def _autoencoder_trial(features: int, rng: np.random.Generator) -> Parameters:
     return {
-        **{layer: max(least, int(features * rng.uniform(low, high))) for layer, (low, high, least) in LAYER_WIDTHS.items()},
+        **{
+            layer: max(least, int(features * rng.uniform(low, high)))
+            for layer, (low, high, least) in LAYER_WIDTHS.items()
+        },
         "learning_rate": round(float(np.exp(rng.uniform(*np.log(LEARNING_RATES)))), 8),
         "batch_size": int(rng.choice(BATCH_SIZES)),
         "dropout": round(float(rng.uniform(*DROPOUTS)), 6),
@@ -201,7 +220,9 @@ def _autoencoder_trial(features: int, rng: np.random.Generator) -> Parameters:
     }
 
 
-def search_autoencoder(matrix: Matrix, trials: int = TRIALS, seed: int = SEED, time_limit: float | None = None) -> Search:
+def search_autoencoder(
+    matrix: Matrix, trials: int = TRIALS, seed: int = SEED, time_limit: float | None = None
+) -> Search:
     """Score shapes and training settings by the final reconstruction error on the sample."""
     sample, rng = matrix.sample(AUTOENCODER_SAMPLE_ROWS, seed), np.random.default_rng(seed)
     drawn = [_autoencoder_trial(matrix.width, rng) for _ in range(trials)]
@@ -210,6 +231,8 @@ def search_autoencoder(matrix: Matrix, trials: int = TRIALS, seed: int = SEED, t
         loss = trial_error(points, AutoencoderSettings(**drawn[position], patience=SEARCH_PATIENCE), seed)
         return loss if math.isfinite(loss) else None
 
-    longest_first = sorted(range(trials), key=lambda position: drawn[position]["batch_size"] / drawn[position]["epochs"])
+    longest_first = sorted(
+        range(trials), key=lambda position: drawn[position]["batch_size"] / drawn[position]["epochs"]
+    )
     losses = _on_sample(matrix.spark, sample, [(position,) for position in longest_first], run_trial, time_limit)
     return Search(len(sample.value), drawn, "loss", [losses[(position,)] for position in range(trials)])

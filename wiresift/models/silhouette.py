@@ -35,7 +35,9 @@ def squared_silhouette(points: np.ndarray, labels: np.ndarray) -> float | None:
     distances[own] = np.inf
     between = distances.min(axis=1)
     scale = np.maximum(within, between)
-    return float(np.divide(between - within, scale, out=np.zeros(len(points)), where=(scale > 0) & (sizes[labels] > 1)).mean())
+    return float(
+        np.divide(between - within, scale, out=np.zeros(len(points)), where=(scale > 0) & (sizes[labels] > 1)).mean()
+    )
 
 
 def _mean_distances(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
@@ -50,7 +52,9 @@ def _mean_distances(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
 def _measure_against(rows: DataFrame, measured: DataFrame, key: str, sizes: dict[int, int], seed: int) -> DataFrame:
     """Lower each row's ``within`` and ``between`` by its mean distance to a bounded sample of each given cluster."""
     rates = literal({cluster: ample_rate(ANCHORS_PER_CLUSTER, size) for cluster, size in sizes.items()})
-    ticketed = rows.withColumns(columns(ticket=draw(key, seed, "anchor"))).where(f"ticket < try_element_at({rates}, kmeans_cluster)")
+    ticketed = rows.withColumns(columns(ticket=draw(key, seed, "anchor"))).where(
+        f"ticket < try_element_at({rates}, kmeans_cluster)"
+    )
     drawn = top_rows(ticketed, ["ticket", key], ANCHORS_PER_CLUSTER, per=["kmeans_cluster"]).toArrow().sort_by(key)
     labels, points = drawn["kmeans_cluster"].to_numpy(), as_points(drawn["features"])
     anchors = rows.sparkSession.sparkContext.broadcast({cluster: points[labels == cluster] for cluster in sizes})
@@ -84,7 +88,12 @@ def cluster_silhouettes(rows: DataFrame, key: str, seed: int = SEED) -> DataFram
             group = {cluster: sizes[cluster] for cluster in clusters[start : start + CLUSTERS_PER_PASS]}
             measured = _measure_against(rows, measured, key, group, seed)
         mean = named(mean="avg(coalesce(try_divide(`between` - `within`, greatest(`between`, `within`)), 0D))")
-        means = {cluster: value if sizes[cluster] > 1 else 0.0 for cluster, value in measured.groupBy("kmeans_cluster").agg(*mean).collect()}
+        means = {
+            cluster: value if sizes[cluster] > 1 else 0.0
+            for cluster, value in measured.groupBy("kmeans_cluster").agg(*mean).collect()
+        }
         overall = sum(means[cluster] * size for cluster, size in sizes.items()) / sum(sizes.values())
     schema = "kmeans_cluster int, flows bigint, silhouette double, overall_silhouette double"
-    return small_table(rows.sparkSession, [(cluster, size, means[cluster], overall) for cluster, size in sizes.items()], schema)
+    return small_table(
+        rows.sparkSession, [(cluster, size, means[cluster], overall) for cluster, size in sizes.items()], schema
+    )

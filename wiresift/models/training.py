@@ -49,7 +49,12 @@ def initial_state(weights: np.ndarray) -> State:
 
 
 def adam_pass(
-    gradient: Gradient, state: State, blocks: Iterable[Block], learning_rate: float, batch_size: int, rng: np.random.Generator
+    gradient: Gradient,
+    state: State,
+    blocks: Iterable[Block],
+    learning_rate: float,
+    batch_size: int,
+    rng: np.random.Generator,
 ) -> tuple[State, float, int]:
     """Train once through the blocks; give the new state, the summed loss and the number of rows."""
     stacked, steps = state[0].copy(), state[1]
@@ -63,22 +68,34 @@ def adam_pass(
             total_loss, rows, steps = total_loss + loss * len(picked), rows + len(picked), steps + 1
             first += (1 - FIRST_DECAY) * (slope - first)
             second += (1 - SECOND_DECAY) * (slope * slope - second)
-            weights -= learning_rate / (1 - FIRST_DECAY**steps) * first / (np.sqrt(second / (1 - SECOND_DECAY**steps)) + GUARD)
+            weights -= learning_rate / (1 - FIRST_DECAY**steps) * first / (
+                np.sqrt(second / (1 - SECOND_DECAY**steps)) + GUARD
+            )
     return (stacked, steps), total_loss, rows
 
 
 @contextmanager
 def sharded_epochs(
-    frame: DataFrame, key: str, rows: int, block_of: Callable[[pa.RecordBatch], Block], gradient: Gradient, batch_size: int, seed: int
+    frame: DataFrame,
+    key: str,
+    rows: int,
+    block_of: Callable[[pa.RecordBatch], Block],
+    gradient: Gradient,
+    batch_size: int,
+    seed: int,
 ) -> Iterator[Epoch]:
     """Provide a function that trains one epoch over all rows of a stored frame and gives its mean loss."""
     count = max(1, math.ceil(math.sqrt(rows / ROWS_PER_SQUARED_SHARD)))
-    shards = frame.repartition(count, key).sortWithinPartitions(F.expr(draw(key, seed, "shard")), key).drop(key).persist()
+    shards = frame.repartition(count, key).sortWithinPartitions(
+        F.expr(draw(key, seed, "shard")), key
+    ).drop(key).persist()
 
     def epoch(state: State, number: int, learning_rate: float) -> tuple[State, float]:
         def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             rng = np.random.default_rng([seed, number, TaskContext.get().partitionId()])
-            (stacked, steps), loss, seen = adam_pass(gradient, state, map(block_of, batches), learning_rate, batch_size, rng)
+            (stacked, steps), loss, seen = adam_pass(
+                gradient, state, map(block_of, batches), learning_rate, batch_size, rng
+            )
             yield stacked.astype(np.float64) * seen, steps * seen, loss, seen
 
         stacked, steps, loss, seen = summarize_partitions(shards, train_shard, partitions=count)

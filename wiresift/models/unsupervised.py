@@ -47,7 +47,9 @@ def _fit_forest(matrix: Matrix, settings: TrainingSettings) -> IsolationForest:
 def _fit_kmeans(matrix: Matrix, settings: TrainingSettings) -> KMeans:
     tuned = settings.tuned.get("kmeans")
     if not tuned:
-        return KMeans.fit(matrix, select_k(matrix, settings.k_min, settings.k_max, settings.seed).chosen, seed=settings.seed)
+        return KMeans.fit(
+            matrix, select_k(matrix, settings.k_min, settings.k_max, settings.seed).chosen, seed=settings.seed
+        )
     return KMeans.fit(matrix, tuned["n_clusters"], tuned["n_init"], tuned["max_iter"], settings.seed)
 
 
@@ -69,7 +71,10 @@ class UnsupervisedModels:
 
     @classmethod
     def fit(
-        cls, matrix: Matrix, settings: TrainingSettings = TrainingSettings(), names: Sequence[str] = tuple(MODEL_CLASSES)
+        cls,
+        matrix: Matrix,
+        settings: TrainingSettings = TrainingSettings(),
+        names: Sequence[str] = tuple(MODEL_CLASSES),
     ) -> tuple["UnsupervisedModels", DataFrame]:
         """Fit the named models side by side; also give the predictions that their thresholds were taken from."""
         fitted = concurrently(matrix.spark, *(lambda name=name: FITTERS[name](matrix, settings) for name in names))
@@ -99,7 +104,9 @@ class UnsupervisedModels:
         }
         judged = scores.withColumns(columns(**verdicts))
         present = judged.columns
-        return judged.select(*(name for name in present if name not in PREDICTION), *(name for name in PREDICTION if name in present))
+        return judged.select(
+            *(name for name in present if name not in PREDICTION), *(name for name in PREDICTION if name in present)
+        )
 
     def predict(self, frame: DataFrame) -> DataFrame:
         """Replace the ``features`` of a batch or a stream by verdicts, scores and cluster."""

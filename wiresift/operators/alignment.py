@@ -18,4 +18,6 @@ def complete_vectors(features: DataFrame, width: int) -> DataFrame:
     """The rows whose ``features`` are exactly ``width`` finite numbers."""
     extremes_finite = f"{is_finite('array_min(features)')} AND {is_finite('array_max(features)')}"
     # Looking for a value that is not there gives false, but null if an element is null.
-    return features.where(f"size(features) = {width} AND {extremes_finite} AND NOT array_contains(features, double('inf'))")
+    return features.where(
+        f"size(features) = {width} AND {extremes_finite} AND NOT array_contains(features, double('inf'))"
+    )

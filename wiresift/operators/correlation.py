@@ -52,7 +52,9 @@ def attach_alerts_by_id(flows: DataFrame, alerts: DataFrame, key: str = "line_id
 
 def _with_defaults(flows: DataFrame, lists: Sequence[str]) -> DataFrame:
     empty = {name: f"coalesce({name}, '')" for name in lists}
-    return flows.withColumns(columns(alert_count="coalesce(alert_count, 0)", has_alert="alert_count IS NOT NULL", **empty))
+    return flows.withColumns(
+        columns(alert_count="coalesce(alert_count, 0)", has_alert="alert_count IS NOT NULL", **empty)
+    )
 
 
 def _timed_alerts(alerts: DataFrame, texts: Sequence[str]) -> DataFrame:
@@ -105,7 +107,8 @@ def _window_tiles() -> str:
     after_whole_blocks = f"greatest(shiftright(stop, {FAN_BITS} * (level + 1)) * {FAN}, {first_whole_block})"
     runs = [(first, f"least({end}, {first_whole_block})"), (after_whole_blocks, end)]
     tiles = array(
-        struct(level="level", block=f"shiftright({low}, {FAN_BITS})", first_cell=low, end_cell=high) for low, high in runs
+        struct(level="level", block=f"shiftright({low}, {FAN_BITS})", first_cell=low, end_cell=high)
+        for low, high in runs
     )
     quiet = array([struct(level="0", block="0L", first_cell="start", end_cell="stop")])
     return f"inline(if(base IS NULL, {quiet}, flatten(transform(sequence(0, levels - 1), level -> {tiles}))))"

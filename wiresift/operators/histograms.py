@@ -44,7 +44,9 @@ def _with_empty_points(counts: DataFrame, series: list[str], point: str, points:
 def histograms(frame: DataFrame, values: Mapping[str, str], bins: int, bounds: Bounds | None = None) -> DataFrame:
     """Per ``series`` that has finite values: ``bins`` rows between its own extremes, empty bins included."""
     bounds = bounds or value_bounds(frame, values)
-    binned = rows_of(struct(series=literal(name), bin_no=bin_number(sql, *bounds[name], bins)) for name, sql in values.items())
+    binned = rows_of(
+        struct(series=literal(name), bin_no=bin_number(sql, *bounds[name], bins)) for name, sql in values.items()
+    )
     hits = frame.selectExpr(binned, "1L AS flows").where("bin_no IS NOT NULL")
     occupied = [name for name in values if bounds[name][0] is not None]
     low = _per_series({name: low or 0.0 for name, (low, _) in bounds.items()})
@@ -81,7 +83,9 @@ def densities(frame: DataFrame, values: Mapping[str, str], points: int) -> DataF
         .agg(*named(weight="count(*)", centre="avg(value)"))
         .withColumns(scale)
         .selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS point_no")
-        .selectExpr("series", "point_no", "weight * exp(-pow((start + point_no * step - centre) / bandwidth, 2) / 2) AS mass")
+        .selectExpr(
+            "series", "point_no", "weight * exp(-pow((start + point_no * step - centre) / bandwidth, 2) / 2) AS mass"
+        )
     )
     curve_points = named(
         flows="bigint(flows)",

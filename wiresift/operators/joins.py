@@ -16,6 +16,8 @@ HOT_KEY_SAMPLE = 0.01
 HOT_KEY_SIGHTINGS = 10
 MAX_HOT_KEYS = 256
 
+FIXED_BYTES = "8L"
+
 
 def _bytes_in(value: str, kind: DataType) -> str:
     """The approximate in-memory size of a value."""
@@ -25,8 +27,10 @@ def _bytes_in(value: str, kind: DataType) -> str:
         return " + ".join(_bytes_in(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
     if isinstance(kind, ArrayType):
         element = _bytes_in("element", kind.elementType)
+        if element == FIXED_BYTES:
+            return f"16L + {FIXED_BYTES} * coalesce(array_size({value}), 0)"
         return f"coalesce(aggregate({value}, 16L, (total, element) -> total + {element}), 8L)"
-    return "8L"
+    return FIXED_BYTES
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -59,7 +63,9 @@ class Lookup:
         return salted_join(rows, self.frame, keys, spread_by, how)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
     """Join ``rows`` to ``lookup``. ``spread_by`` is an expression that differs between the rows of one key."""
     return Lookup.of(lookup).attach_to(rows, keys, spread_by, how)
 

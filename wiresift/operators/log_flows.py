@@ -42,7 +42,7 @@ def with_flow_features(flows: DataFrame) -> DataFrame:
 
 
 def first_flows(flows: DataFrame, alerts: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The first ``limit`` flow events, numbered as ``flow_no``, and their alerts from anywhere in the log, once each."""
+    """The first ``limit`` flow events, numbered as ``flow_no``, and each of their alerts once."""
     stored, counted = materialize_with(flows, flows="count(*)")
     if counted["flows"] < limit:
         LOGGER.warning("The log holds only %d of the %d flows asked for.", counted["flows"], limit)

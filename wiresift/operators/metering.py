@@ -65,16 +65,13 @@ def _active_cuts(packets: DataFrame, timeouts: Timeouts) -> DataFrame:
     the slices that lie beyond the first active timeout of an unbroken run, one batch at a time.
     """
     active_ms = timeouts.active_ms
+    continues = f"first_ms - previous_ms <= {timeouts.idle_ms}"
     overdue = (
         packets.groupBy(*CONVERSATION, "slice_start")
         .agg(*named(offsets="sort_array(collect_set(smallint(ms - slice_start)))"))
         .withColumns(columns(first_ms="slice_start + offsets[0]", last_ms="slice_start + element_at(offsets, -1)"))
         .withColumns(columns(previous_ms=f"lag(last_ms) {_along('slice_start')}"))
-        .withColumns(
-            columns(
-                run_start=f"max(if(first_ms - previous_ms <= {timeouts.idle_ms}, NULL, first_ms)) {_along('slice_start')}"
-            )
-        )
+        .withColumns(columns(run_start=f"max(if({continues}, NULL, first_ms)) {_along('slice_start')}"))
         .where(f"last_ms - run_start > {active_ms}")
         .sortWithinPartitions(*CONVERSATION, "slice_start")
         .withColumns(columns(restart_from=f"if(previous_ms - run_start <= {active_ms}, run_start, NULL)"))
@@ -153,8 +150,12 @@ def _piece_openings(packets: DataFrame, order: Sequence[str], count: int, fields
 def _piece_greetings(packets: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each piece's first well-formed TLS greeting in either direction."""
     greeting = f"struct(ms, {', '.join(order)}, hello)"
-    first = {f"greeting_{side}": f"min(if({sent} AND hello IS NOT NULL, {greeting}, NULL))" for side, sent in SIDES.items()}
-    return packets.where(OPENS_WITH_HELLO).withColumn("hello", client_hello("payload")).groupBy(*PIECE).agg(*named(**first))
+    first = {
+        f"greeting_{side}": f"min(if({sent} AND hello IS NOT NULL, {greeting}, NULL))" for side, sent in SIDES.items()
+    }
+    return packets.where(OPENS_WITH_HELLO).withColumn(
+        "hello", client_hello("payload")
+    ).groupBy(*PIECE).agg(*named(**first))
 
 
 def _pieces(packets: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -189,7 +190,8 @@ def _flow_columns(order: Sequence[str]) -> dict[str, str]:
         return f"if({'' if by_source else 'NOT '}opener.upward, {measure}_up, {measure}_down)"
 
     directions = {"src2dst": True, "dst2src": False}
-    total_bytes, span = "(coalesce(bytes_up, 0) + coalesce(bytes_down, 0))", "(last_ms - flow_start)"
+    total_bytes = "(coalesce(bytes_up, 0) + coalesce(bytes_down, 0))"
+    span = "(last_ms - flow_start)"
     return {
         **{name: f"opener.{name}" for name in order},
         "origin": "origin",

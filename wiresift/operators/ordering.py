@@ -30,7 +30,9 @@ def number_rows(frame: DataFrame, order: Order, name: str, start: int = 1, per:
     ranges = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
     range_no = f"int(shiftright({name}, {ROW_BITS}))"
     offsets = _range_offsets(ranges, range_no, {"rows": "1"})["rows"]
-    numbered = ranges.withColumn(name, F.expr(f"({name} & {2**ROW_BITS - 1}) + {literal(offsets)}[{range_no}] + {start}"))
+    numbered = ranges.withColumn(
+        name, F.expr(f"({name} & {2**ROW_BITS - 1}) + {literal(offsets)}[{range_no}] + {start}")
+    )
     if not per:
         return numbered
     grouped = join_lookup(numbered, numbered.groupBy(*per).agg(*named(_first=f"min({name})")), per, name, "inner")

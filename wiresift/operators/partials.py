@@ -49,7 +49,8 @@ def summarize_partitions(
         parts = group.to_pylist()
         return pa.Table.from_batches([_part(parts[0]["part"] // FAN_IN, reduce(merge, _in_order(parts)))])
 
-    parts, remaining = frame.mapInArrow(summarize, PART_SCHEMA), partitions or frame.rdd.getNumPartitions()
+    parts = frame.mapInArrow(summarize, PART_SCHEMA)
+    remaining = partitions or frame.rdd.getNumPartitions()
     while remaining > FAN_IN:
         parts = parts.groupBy(*named(parent=f"part div {FAN_IN}")).applyInArrow(merge_group, PART_SCHEMA)
         remaining = math.ceil(remaining / FAN_IN)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from wiresift.functions.expressions import array, columns, finite, literal, named
+from wiresift.functions.expressions import columns, finite, literal, named, stacked
 
 BUCKETS_PER_OCTAVE = 8
 
@@ -82,8 +82,7 @@ class _Buckets(NamedTuple):
 
 
 def _slots(frame: DataFrame, expressions: Iterable[str]) -> DataFrame:
-    long = frame.selectExpr(f"posexplode({array(f'double({sql})' for sql in expressions)}) AS (slot, value)")
-    return long.withColumns(columns(value=finite("value")))
+    return stacked(frame, expressions).withColumns(columns(value=finite("value")))
 
 
 def _count_buckets(long: DataFrame, bucket: str, slots: int) -> list[_Buckets]:
@@ -100,7 +99,8 @@ def _count_buckets(long: DataFrame, bucket: str, slots: int) -> list[_Buckets]:
 def _split(frame: DataFrame, values: dict[str, str], ranges: Sequence[_Range]) -> dict[_Range, _Buckets]:
     """Count each range in equal parts, or value by value if it has no more values than that."""
     parts = max(2, min(BUCKETS_PER_RANGE, BUCKETS_PER_SCAN // len(ranges)))
-    low, high = f"{literal(r.low for r in ranges)}[slot]", f"{literal(r.high for r in ranges)}[slot]"
+    low = f"{literal(r.low for r in ranges)}[slot]"
+    high = f"{literal(r.high for r in ranges)}[slot]"
     width = f"{literal((r.high - r.low) / parts if r.count > parts else 0.0 for r in ranges)}[slot]"
     inside = _slots(frame, (values[r.column] for r in ranges)).where(f"value >= {low} AND value <= {high}")
     bucket = f"if({width} = 0, value, floor((value - {low}) / {width}))"

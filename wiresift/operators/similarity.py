@@ -19,6 +19,7 @@ from wiresift.storage import materialize
 
 SHINGLE_LENGTH = 5
 MIN_SIMILARITY = 0.5
+EARLY_PART = 8
 SET_COLUMNS = ("line_id", "size", "shingles")
 
 # With 64 bands of 4 hashes, a pair of similarity 0.5 is found with probability 0.98 and one of 0.6 with 0.9999.
@@ -43,10 +44,10 @@ def with_shingles(payloads: DataFrame) -> DataFrame:
 
 
 def _measure(candidates: DataFrame, sets: Lookup, threshold: float) -> DataFrame:
-    """The exact similarity of pairs of ``line_id`` and ``earlier_line_id``, where it reaches the threshold."""
+    """The exact similarity of distinct pairs of ``line_id`` and ``earlier_line_id``, where it reaches the threshold."""
     later = sets.select(*SET_COLUMNS)
     earlier = sets.select(*named(earlier_line_id="line_id", earlier_size="size", earlier_shingles="shingles"))
-    paired = later.attach_to(candidates.distinct(), ["line_id"], "earlier_line_id", "inner")
+    paired = later.attach_to(materialize(candidates), ["line_id"], "earlier_line_id", "inner")
     paired = earlier.attach_to(paired, ["earlier_line_id"], "line_id", "inner")
     return (
         with_evaluated(paired, common="size(array_intersect(shingles, earlier_shingles))")
@@ -76,31 +77,40 @@ def _rarest_first(sets: DataFrame, stored: DataFrame | None) -> Lookup:
 def similar_pairs(sets: DataFrame, threshold: float = MIN_SIMILARITY, stored: DataFrame | None = None) -> DataFrame:
     """Every pair of ``sets``, or of one of them and a ``stored`` set, whose similarity reaches the threshold.
 
-    This is prefix filtering (Xiao, Wang, Lin and Yu, 2008). Similar sets must share one of their rarest shingles,
-    early enough in both for the shingles after it to make up the overlap that they need; so no pair is missed.
+    This is prefix filtering with counts (Wang, Li and Feng, 2012). Two similar sets need an overlap that follows
+    from their sizes. With all sets in order of rarity, more than an eighth of that overlap must lie so early in
+    both that the rest still fits behind it. Only those early, rare shingles are joined, and no pair is missed.
     """
-    part, whole = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
+    share = Fraction(threshold).limit_denominator(10_000)
     ordered = _rarest_first(sets, stored)
 
+    def at_least(part: Fraction, size: str) -> str:
+        return f"(({size} * {part.numerator} - 1) div {part.denominator} + 1)"
+
+    def late_part(overlap: str) -> str:
+        return f"({overlap} - {overlap} div {EARLY_PART})"
+
     def prefixes(least_overlap: Fraction) -> DataFrame:
-        needed = f"(size * {least_overlap.numerator} - 1) div {least_overlap.denominator} + 1"
-        prefix = f"slice(shingles, 1, int(greatest(size(shingles) - ({needed}) + 1, 0)))"
-        placed = ordered.frame.selectExpr(
-            "line_id", "size", "is_new", "size(shingles) AS shared", f"posexplode({prefix}) AS (position, shingle)"
-        )
-        return placed.selectExpr("shingle", "line_id", "size", "is_new", "bigint(shared - position) AS remaining")
+        length = f"int(greatest(size(shingles) - {late_part(at_least(least_overlap, 'size'))} + 1, 0))"
+        early = f"posexplode(slice(shingles, 1, {length})) AS (position, shingle)"
+        placed = ordered.frame.selectExpr("line_id", "size", "is_new", "size(shingles) AS shared", early)
+        return placed.selectExpr("shingle", "line_id", "size", "is_new", "shared - position AS remaining")
 
     # The smaller set of a pair has to share a larger part of itself, so a shorter prefix of it is enough.
-    smaller = prefixes(Fraction(2 * part, part + whole)).selectExpr(
-        "shingle", "struct(size, line_id, is_new, remaining) AS other"
+    smaller = prefixes(2 * share / (1 + share)).toDF(
+        "shingle", "other_id", "other_size", "other_new", "other_remaining"
     )
+    pair = named(line_id="greatest(line_id, other_id)", earlier_line_id="least(line_id, other_id)")
     candidates = (
-        join_lookup(prefixes(Fraction(part, whole)), smaller, ["shingle"], "line_id", "inner")
-        .where("(other.size < size OR other.size = size AND other.line_id < line_id) AND (is_new OR other.is_new)")
-        .where(f"least(remaining, other.remaining) * {part + whole} >= (size + other.size) * {part}")
-        .select(*named(line_id="greatest(line_id, other.line_id)", earlier_line_id="least(line_id, other.line_id)"))
+        join_lookup(prefixes(share), smaller, ["shingle"], "line_id", "inner")
+        .where("(other_size < size OR other_size = size AND other_id < line_id) AND (is_new OR other_new)")
+        .withColumns(columns(overlap=at_least(share / (1 + share), "(size + other_size)")))
+        .where(f"least(remaining, other_remaining) >= {late_part('overlap')} AND other_size >= overlap")
+        .groupBy(*pair, "overlap")
+        .count()
+        .where(f"count > overlap div {EARLY_PART}")
     )
-    return _measure(candidates, ordered, threshold)
+    return _measure(candidates.drop("overlap", "count"), ordered, threshold)
 
 
 def _band_keys(seed: int):
@@ -124,7 +134,7 @@ def likely_similar_pairs(sets: DataFrame, threshold: float = MIN_SIMILARITY, see
     bands = Lookup.of(stored.frame.select("line_id", F.explode_outer(_band_keys(seed)("shingles")).alias("band")))
     earlier = bands.select("band", *named(earlier_line_id="line_id"))
     candidates = earlier.attach_to(bands.frame, ["band"], "line_id", "inner").where("earlier_line_id < line_id")
-    return _measure(candidates.drop("band"), stored, threshold)
+    return _measure(candidates.drop("band").distinct(), stored, threshold)
 
 
 def best_first(pairs: DataFrame, score: str = "similarity") -> DataFrame:

@@ -19,7 +19,7 @@ from wiresift.schemas import FLOW, FLOW_IDENTITY, PREDICTION
 from wiresift.session import concurrently
 from wiresift.sources.files import Source
 from wiresift.sources.flow_files import read_keyed
-from wiresift.sources.sensor_log import alert_events, read_log
+from wiresift.sources.sensor_log import read_alerts
 from wiresift.sources.sinks import OutputFolder
 from wiresift.storage import read_json, write_json
 
@@ -104,7 +104,7 @@ def run_capture_analysis(
         flows = read_keyed(spark, records, "row_id", CAPTURE_KEY | FLOW_IDENTITY)
         predictions = read_keyed(spark, f"{training}/predictions", "row_id", PREDICTION)
         if log is not None:
-            flows = attach_alerts_by_time(flows, alert_events(read_log(spark, log)))
+            flows = attach_alerts_by_time(flows, read_alerts(spark, log))
         flows = output.table("reports/judged_flows", flows.join(predictions, "row_id")).select(*flows.columns)
         concurrently(
             spark,
@@ -114,7 +114,9 @@ def run_capture_analysis(
         if charts:
             evaluation.write_chart_tables(spark, predictions, f"{reports}/charts", flows, matrix)
 
-    stages.run("extract", extract, attack=attack, benign=benign, sample_rate=sample_rate, max_flows=max_flows, seed=seed)
+    stages.run(
+        "extract", extract, attack=attack, benign=benign, sample_rate=sample_rate, max_flows=max_flows, seed=seed
+    )
     stages.run("preprocess", preprocess)
     if search:
         stages.run("search", tune, trials=trials, time_limit=time_limit, k_min=k_min, k_max=k_max)

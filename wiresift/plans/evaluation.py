@@ -25,7 +25,7 @@ from wiresift.schemas import DETECTOR_SCORES, FLOW_IDENTITY, PREDICTION, ddl
 from wiresift.session import concurrently, small_table
 from wiresift.sources.files import Source
 from wiresift.sources.flow_files import read_keyed, read_matrix
-from wiresift.sources.sensor_log import alert_events, read_log
+from wiresift.sources.sensor_log import read_alerts
 from wiresift.sources.sinks import OutputFolder
 from wiresift.storage import materialize, materialize_with
 
@@ -37,10 +37,12 @@ MAX_LISTED_CLUSTERS = 10_000
 SCORE, ERROR = (finite(column) for column in DETECTOR_SCORES.values())
 
 
-def _with_alerts(flows: DataFrame, log: Source | None, window_ms: int, texts: Sequence[str] = tuple(TEXT_LISTS)) -> DataFrame:
+def _with_alerts(
+    flows: DataFrame, log: Source | None, window_ms: int, texts: Sequence[str] = tuple(TEXT_LISTS)
+) -> DataFrame:
     if log is None or "has_alert" in flows.columns:
         return flows
-    return attach_alerts_by_time(flows, alert_events(read_log(flows.sparkSession, log)), KEY, texts, window_ms)
+    return attach_alerts_by_time(flows, read_alerts(flows.sparkSession, log), KEY, texts, window_ms)
 
 
 def align_run(spark: SparkSession, flows: Source, features: Source, predictions: Source, output_dir: str) -> DataFrame:
@@ -94,7 +96,9 @@ def _report_figures(error_threshold: float | None) -> dict[str, str]:
 def _misalignment(flows: DataFrame | None, predictions: DataFrame) -> dict[str, int]:
     if flows is None:
         return {}
-    gaps = named(flows_without_prediction="count_if(NOT in_predictions)", predictions_without_flow="count_if(NOT in_flows)")
+    gaps = named(
+        flows_without_prediction="count_if(NOT in_predictions)", predictions_without_flow="count_if(NOT in_flows)"
+    )
     counts = presence(KEY, flows=flows, predictions=predictions).agg(*gaps).first().asDict()
     if any(counts.values()):
         LOGGER.warning("Flows and predictions do not line up: %s", counts)
@@ -123,7 +127,8 @@ def evaluate_run(
 
     Writes ``evaluation.json`` and returns its main figures as one row.
     """
-    output, verdicts = OutputFolder(spark, output_dir), read_keyed(spark, predictions, KEY, PREDICTION)
+    output = OutputFolder(spark, output_dir)
+    verdicts = read_keyed(spark, predictions, KEY, PREDICTION)
     identities = None if flows is None else read_keyed(spark, flows, KEY, FLOW_IDENTITY)
     correlated = identities is not None and (log is not None or "has_alert" in identities.columns)
 
@@ -158,7 +163,8 @@ def export_anomalies(
     For k-means these are the flows of the smallest cluster. Writes ``anomalous_flows``, with one CSV folder per
     model that has any, and ``anomalous_flows.json``.
     """
-    output, verdicts = OutputFolder(spark, output_dir), read_keyed(spark, predictions, KEY, PREDICTION)
+    output = OutputFolder(spark, output_dir)
+    verdicts = read_keyed(spark, predictions, KEY, PREDICTION)
     odd_cluster = scores.smallest_cluster(verdicts)
     flags = alert_reports.model_flags(odd_cluster)
     flagged = read_keyed(spark, flows, KEY, FLOW_IDENTITY).join(verdicts.where(" OR ".join(flags.values())), KEY)
@@ -180,7 +186,9 @@ def _feature_tables(features: DataFrame, verdicts: DataFrame) -> dict[str, Any]:
     vectors = complete_vectors(features, width)
     judged = materialize(vectors.join(verdicts, KEY))
     return {
-        "cluster_profile": partial(feature_reports.cluster_profile, verdicts.join(vectors, KEY, "left"), min(width, 10)),
+        "cluster_profile": partial(
+            feature_reports.cluster_profile, verdicts.join(vectors, KEY, "left"), min(width, 10)
+        ),
         "cluster_projection": partial(feature_reports.cluster_projection, judged),
         "feature_contrast": partial(feature_reports.feature_contrast, judged, min(width, 15)),
         "feature_correlation": partial(correlations, vectors, min(width, CORRELATED_FEATURES)),
@@ -198,7 +206,8 @@ def write_chart_tables(
     window_ms: int = WINDOW_MS,
 ) -> Sequence[str]:
     """Write the table behind each evaluation chart that the given inputs allow, and return their names."""
-    output, verdicts = OutputFolder(spark, output_dir), read_keyed(spark, predictions, KEY, PREDICTION)
+    output = OutputFolder(spark, output_dir)
+    verdicts = read_keyed(spark, predictions, KEY, PREDICTION)
     of_scores = (scores.score_histograms, scores.score_pair_grid, scores.model_agreement, scores.cluster_anomaly_rates)
     tables = {report.__name__: partial(report, verdicts) for report in of_scores}
     if flows is not None:

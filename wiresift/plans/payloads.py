@@ -31,7 +31,9 @@ def ingest_payloads(spark: SparkSession, log: Source, store_dir: str) -> DataFra
     A line is known by its file and its place there, so loading it again adds nothing.
     """
     store = BatchTable(spark, f"{store_dir}/payloads", STORE_SCHEMA)
-    found = materialize(sensor_log.payloads(sensor_log.read_log(spark, log)).withColumns(columns(size="length(payload)")))
+    found = materialize(
+        sensor_log.payloads(sensor_log.read_log(spark, log)).withColumns(columns(size="length(payload)"))
+    )
     batch_no, next_no = store.next_batch(), 1
     if batch_no:
         stored = store.read()
@@ -88,7 +90,7 @@ def train_byte_classifier(
 ) -> DataFrame:
     """Train a convolutional network to tell attack from benign packets by their payload bytes alone.
 
-    A random fifth of the packets is held out. Writes ``model.npz``, ``training.json`` and the held-out ``class_report``.
+    A random fifth is held out. Writes ``model.npz``, ``training.json`` and the held-out ``class_report``.
     """
     output, packets = OutputFolder(spark, output_dir), read_origin_packets(spark, attack, benign)
     key = packet_order(packets)

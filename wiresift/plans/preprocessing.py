@@ -1,7 +1,5 @@
 """Jobs that prepare flow tables for the models."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.errors import InputError
@@ -11,16 +9,16 @@ from wiresift.models.pca import VARIANCE_TO_KEEP, PrincipalComponents
 from wiresift.models.preprocessor import FlowPreprocessor, distinct_records
 from wiresift.models.scaling import Standardizer
 from wiresift.operators.sampling import SEED, in_sample, sample_share
-from wiresift.schemas import FLOW_IDENTITY
+from wiresift.schemas import FLOW_IDENTITY, LABELLED_FLOW
 from wiresift.session import concurrently
+from wiresift.sources import labelled_csv
 from wiresift.sources.files import Source
 from wiresift.sources.flow_files import read_flows_by_origin, read_matrix
-from wiresift.sources.labelled_csv import KEY, column_names, csv_records, file_summary, read_labelled_files, typed_rows
 from wiresift.sources.labelled_flows import read_labelled_flows
 from wiresift.sources.sinks import OutputFolder
-from wiresift.storage import materialize_with
+from wiresift.storage import materialize, materialize_with
 
-IDENTITY: Sequence[str] = ("record_id", *FLOW_IDENTITY)
+IDENTITY = ("record_id", *FLOW_IDENTITY)
 
 
 def _combined(spark: SparkSession, attack: Source, benign: Source | None) -> DataFrame:
@@ -41,10 +39,10 @@ def downsample_flows(
     """
     output = OutputFolder(spark, output_dir)
     flows = _combined(spark, attack, benign).withColumns(columns(kept=in_sample("record_id", rate, seed)))
-    choices = flows.select("record_id", "origin", "kept").dropDuplicates(["record_id"])
+    choices = flows.select("record_id", "origin", "kept").distinct()
 
     def write_sample() -> None:
-        sampled = output.table("sampled_flows", flows.where("kept").drop("kept").dropDuplicates(["record_id"]))
+        sampled = output.table("sampled_flows", flows.where("kept").drop("kept").distinct())
         output.table("identity", sampled.select(*IDENTITY))
 
     (choices, sizes), _ = concurrently(
@@ -97,19 +95,23 @@ def load_labelled_csvs(
 ) -> DataFrame:
     """Load a folder of labelled flow CSVs with untidy headers and mixed encodings into one typed table.
 
-    Writes ``labelled_flows`` with any extra columns, the ``rejected`` records, and the rows and columns of all ``files``.
+    Writes ``labelled_flows`` with any extra columns, the ``rejected`` records, and a summary of the ``files``.
     """
-    output, listed = OutputFolder(spark, output_dir), read_labelled_files(spark, files)
-    records = csv_records(listed)
-    summary, found = materialize_with(file_summary(records), files="count(*)")
+    output, listed = OutputFolder(spark, output_dir), labelled_csv.read_labelled_files(spark, files)
+    headers, found = materialize_with(labelled_csv.file_headers(listed), files="count(*)")
     if not found["files"]:
         raise InputError("There is no labelled CSV file to load.")
-    rows = sample_share(typed_rows(records, column_names(summary)), ", ".join(KEY), sample_fraction, seed)
+    names = list(dict.fromkeys([*LABELLED_FLOW, *labelled_csv.column_names(headers)]))
+    records = materialize(labelled_csv.csv_records(listed, names))
+    rows = sample_share(labelled_csv.typed_rows(records, names), ", ".join(labelled_csv.KEY), sample_fraction, seed)
+    counts = records.groupBy("file_path").agg(*named(rows="count_if(problem IS NULL)", rejected="count(problem)"))
+    summary = headers.selectExpr("file_path", "size(names) AS columns").join(counts, "file_path", "left").fillna(0)
+    rejected = records.where("problem IS NOT NULL").withColumns(columns(cells="to_json(cells)"))
     combined, *_ = concurrently(
         spark,
         lambda: output.table("labelled_flows", rows),
-        lambda: output.csv("rejected", records.where("problem != 'header'").select(*KEY, "problem", "record")),
-        lambda: output.csv("files", summary.drop("column_names")),
+        lambda: output.csv("rejected", rejected),
+        lambda: output.csv("files", summary),
     )
     return combined
 
@@ -119,7 +121,8 @@ def scale_labelled_flows(spark: SparkSession, flows: Source, output_dir: str) ->
 
     Writes the ``matrix`` and ``scaler.json``; returns the fitted values per feature.
     """
-    output, featured = OutputFolder(spark, output_dir), with_derived_features(read_labelled_flows(spark, flows))
+    output = OutputFolder(spark, output_dir)
+    featured = with_derived_features(read_labelled_flows(spark, flows))
     scaler = Standardizer.fit(featured, feature_names(featured))
     output.table("matrix", featured.select("sample_id", *named(**scaler.scaled())))
     scaler.save(spark, output.path("scaler.json"))

@@ -103,7 +103,9 @@ def train_models(
     output, tuned = OutputFolder(spark, output_dir), read_tuned_parameters(spark, tuned_parameters)
     settings = TrainingSettings(contamination, trees, k_min, k_max, epochs, seed, tuned)
     models, predictions = UnsupervisedModels.fit(_as_matrix(spark, matrix), settings)
-    anomalies = named(flows="count(*)", **{f"{model}_anomalies": f"count_if({model} = -1)" for model in models.thresholds})
+    anomalies = named(
+        flows="count(*)", **{f"{model}_anomalies": f"count_if({model} = -1)" for model in models.thresholds}
+    )
     written, counts, smallest, _ = concurrently(
         spark,
         lambda: output.table("predictions", predictions),

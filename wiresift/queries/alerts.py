@@ -74,13 +74,17 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run's main figures in one row: anomalies, score ranges, agreement and alert rates."""
-    predictions, flows, log = (read_table(spark, data_dir, name) for name in ("run_predictions", "run_flows", "sensor_log"))
+    predictions, flows, log = (
+        read_table(spark, data_dir, name) for name in ("run_predictions", "run_flows", "sensor_log")
+    )
     return evaluation.evaluate_run(spark, predictions, work_folder(spark, "evaluation"), flows, log)
 
 
 def anomalous_flow_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's anomalous flows with the alerts that they raised."""
-    predictions, flows, log = (read_table(spark, data_dir, name) for name in ("run_predictions", "run_flows", "sensor_log"))
+    predictions, flows, log = (
+        read_table(spark, data_dir, name) for name in ("run_predictions", "run_flows", "sensor_log")
+    )
     anomalies = evaluation.export_anomalies(spark, predictions, flows, work_folder(spark, "anomalies"), log)
     finding = ["model", "row_id", "anomaly_score", "kmeans_cluster"]
     return anomalies.select(*finding, *ENDPOINTS, "first_seen", "alert_count", "max_alert_severity", "alert_signatures")

@@ -49,6 +49,7 @@ def capture_flow_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_anomaly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captured flow with the verdicts of three freshly trained models and the alerts that it raised."""
-    files, log = read_table(spark, data_dir, "capture_files"), read_table(spark, data_dir, "sensor_log")
+    files = read_table(spark, data_dir, "capture_files")
+    log = read_table(spark, data_dir, "sensor_log")
     flows = run_capture_analysis(spark, files, None, work_folder(spark, "capture-run"), log)
     return flows.select(*FIRST_PACKET, "first_seen", "packets", "bytes", *PREDICTION, "alert_count", "alert_signatures")

@@ -40,7 +40,9 @@ def _refit_best(matrix: Matrix, model: str, found: search.Search) -> DataFrame:
 
 def flow_address_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features that replace raw addresses and ports, so that a model carries over between networks."""
-    records = read_table(spark, data_dir, "flow_records").select("record_id", "src_ip", "dst_ip", "src_port", "dst_port")
+    records = read_table(spark, data_dir, "flow_records").select(
+        "record_id", "src_ip", "dst_ip", "src_port", "dst_port"
+    )
     return records.distinct().select("record_id", *named(**ADDRESS_FEATURES))
 
 
@@ -94,7 +96,8 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def autoencoder_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The autoencoder's loss and learning rate per epoch; the model and each record's error are saved."""
-    matrix, output = _matrix(spark, data_dir), OutputFolder(spark, work_folder(spark, "autoencoder"))
+    matrix = _matrix(spark, data_dir)
+    output = OutputFolder(spark, work_folder(spark, "autoencoder"))
     models, errors = UnsupervisedModels.fit(matrix, names=["autoencoder"])
     models.save(spark, output.path("models"))
     output.table("errors", errors)

@@ -10,7 +10,11 @@ WITH counts AS (
     FROM alert_overlap_summary
 ),
 classes AS (
-    SELECT *, correct / greatest(answers, 1) AS p, correct / greatest(support, 1) AS r, if(p > 0, 2 * p * r / (p + r), 0) AS f1
+    SELECT
+        *,
+        correct / greatest(answers, 1) AS p,
+        correct / greatest(support, 1) AS r,
+        if(p > 0, 2 * p * r / (p + r), 0) AS f1
     FROM counts
 )
 SELECT model, entry, p AS "precision", r AS recall, f1, support, accuracy FROM classes

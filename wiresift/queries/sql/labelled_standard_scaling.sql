@@ -6,7 +6,9 @@ WITH cells AS (
         FROM labelled_flows JOIN labelled_flow_features USING (sample_id)
     ) UNPIVOT INCLUDE NULLS (raw FOR feature IN (COLUMNS(*)))
 ),
-fills AS (SELECT feature, count(*) - count(x) AS filled, coalesce(median(x), 0) AS fill_value FROM cells GROUP BY feature)
+fills AS (
+    SELECT feature, count(*) - count(x) AS filled, coalesce(median(x), 0) AS fill_value FROM cells GROUP BY feature
+)
 SELECT
     feature,
     filled,

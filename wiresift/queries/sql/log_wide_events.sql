@@ -7,7 +7,8 @@ SELECT
     CASE WHEN json_type(event, '$.dest_ip') = 'VARCHAR' THEN event ->> '$.dest_ip' END AS dest_ip,
     TRY_CAST(regexp_extract(event ->> '$.src_port', '^-?[0-9]+$') AS INTEGER) AS src_port,
     TRY_CAST(regexp_extract(event ->> '$.dest_port', '^-?[0-9]+$') AS INTEGER) AS dest_port,
-    CASE WHEN json_type(event, '$.alert.signature') = 'VARCHAR' THEN event ->> '$.alert.signature' END AS alert_signature,
+    CASE WHEN json_type(event, '$.alert.signature') = 'VARCHAR'
+        THEN event ->> '$.alert.signature' END AS alert_signature,
     CASE WHEN json_type(event, '$.alert.category') = 'VARCHAR' THEN event ->> '$.alert.category' END AS alert_category,
     TRY_CAST(regexp_extract(event ->> '$.alert.severity', '^-?[0-9]+$') AS INTEGER) AS alert_severity,
     TRY_CAST(regexp_extract(event ->> '$.flow.bytes_toserver', '^-?[0-9]+$') AS BIGINT) AS flow_bytes_toserver,
@@ -15,7 +16,8 @@ SELECT
     TRY_CAST(regexp_extract(event ->> '$.flow.pkts_toserver', '^-?[0-9]+$') AS BIGINT) AS flow_pkts_toserver,
     TRY_CAST(regexp_extract(event ->> '$.flow.pkts_toclient', '^-?[0-9]+$') AS BIGINT) AS flow_pkts_toclient,
     CASE WHEN json_type(event, '$.http.hostname') = 'VARCHAR' THEN event ->> '$.http.hostname' END AS http_hostname,
-    CASE WHEN json_type(event, '$.http.http_method') = 'VARCHAR' THEN event ->> '$.http.http_method' END AS http_http_method,
+    CASE WHEN json_type(event, '$.http.http_method') = 'VARCHAR'
+        THEN event ->> '$.http.http_method' END AS http_http_method,
     TRY_CAST(regexp_extract(event ->> '$.http.status', '^-?[0-9]+$') AS INTEGER) AS http_status,
     coalesce(
         CASE WHEN json_type(event, '$.dns.query.rrname') = 'VARCHAR' THEN event ->> '$.dns.query.rrname' END,

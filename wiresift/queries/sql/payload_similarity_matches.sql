@@ -1,6 +1,8 @@
 -- uses: distinct_payloads
 WITH letters AS (SELECT line_id, string_split(payload, '') AS letters FROM distinct_payloads),
-places AS (SELECT line_id, len(letters) AS size, generate_subscripts(letters, 1) AS i, unnest(letters) AS letter FROM letters),
+places AS (
+    SELECT line_id, len(letters) AS size, generate_subscripts(letters, 1) AS i, unnest(letters) AS letter FROM letters
+),
 shingles AS (
     SELECT DISTINCT
         line_id,

@@ -8,7 +8,11 @@ binned AS (
         CAST(if(hi = lo, 0, least(floor(50 * (x - lo) / (hi - lo)), 49)) AS INTEGER) AS bin
     FROM both_finite
 )
-SELECT s.bin AS score_bin, e.bin AS error_bin, count(*) AS flows, count(*) FILTER (isolation_forest = -1) AS forest_anomalies
+SELECT
+    s.bin AS score_bin,
+    e.bin AS error_bin,
+    count(*) AS flows,
+    count(*) FILTER (isolation_forest = -1) AS forest_anomalies
 FROM binned s JOIN binned e USING (row_id) JOIN run_predictions USING (row_id)
 WHERE s.model = 'isolation_forest' AND e.model = 'autoencoder'
 GROUP BY ALL

@@ -61,7 +61,9 @@ def top_alert_texts(flows: DataFrame) -> DataFrame:
         .where("alert_text != ''")
     )
     top = top_rows(counts, [F.desc("occurrences"), "alert_text"], max(TOP_TEXTS.values()), per=["kind", "model"])
-    return top.where(f"place <= {literal(TOP_TEXTS)}[kind]").select("kind", "model", "place", "alert_text", "occurrences")
+    return top.where(f"place <= {literal(TOP_TEXTS)}[kind]").select(
+        "kind", "model", "place", "alert_text", "occurrences"
+    )
 
 
 def model_flags(odd_cluster: int | None) -> dict[str, str]:

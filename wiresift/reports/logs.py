@@ -80,7 +80,9 @@ def cardinalities(events: DataFrame) -> DataFrame:
 
 def estimated_cardinalities(lines: DataFrame) -> DataFrame:
     """Distinct values per text field, per log file and for 'ALL', from mergeable sketches; no value is shuffled."""
-    texts = parse_lines(lines).select("log_file", *named(**{name: WIDE_PROJECTION[name] for name in TEXT_COLUMNS.values()}))
+    texts = parse_lines(lines).select(
+        "log_file", *named(**{name: WIDE_PROJECTION[name] for name in TEXT_COLUMNS.values()})
+    )
     # Values enter a sketch as their hash, because it would pass over empty text.
     sketches = array(
         struct(

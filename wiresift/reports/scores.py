@@ -100,7 +100,8 @@ def top_anomalies(predictions: DataFrame, flows: DataFrame, count: int = 100) ->
 def _pearson(first: str, second: str) -> str:
     first, second = f"double({first})", f"double({second})"
     both_vary = f"min({first}) < max({first}) AND min({second}) < max({second})"
-    return f"if({both_vary}, try_divide(covar_pop({first}, {second}), stddev_pop({first}) * stddev_pop({second})), NULL)"
+    spreads = f"stddev_pop({first}) * stddev_pop({second})"
+    return f"if({both_vary}, try_divide(covar_pop({first}, {second}), {spreads}), NULL)"
 
 
 def model_agreement(predictions: DataFrame) -> DataFrame:

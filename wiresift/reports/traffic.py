@@ -40,7 +40,9 @@ def hourly_anomalies(flows: DataFrame) -> DataFrame:
 def leading_values(flows: DataFrame, column: str, count: int) -> DataFrame:
     """For each forest verdict, its own most frequent non-null values of a column."""
     counts = flows.dropna(subset=column).groupBy(*named(verdict=VERDICT), column).agg(*named(flows="count(*)"))
-    return top_rows(counts, [F.desc("flows"), column], count, per=["verdict"]).select("verdict", "place", column, "flows")
+    return top_rows(counts, [F.desc("flows"), column], count, per=["verdict"]).select(
+        "verdict", "place", column, "flows"
+    )
 
 
 def protocol_distribution(flows: DataFrame, count: int = 10) -> DataFrame:
@@ -62,8 +64,11 @@ def top_anomalous_sources(flows: DataFrame, count: int = 10) -> DataFrame:
 
 def duration_distribution(flows: DataFrame) -> DataFrame:
     """A histogram of durations per forest verdict, and the 99th percentile of the normal ones, where a chart ends."""
-    spans = {verdict: f"if({holds}, double(last_seen) - first_seen, NULL)" for verdict, holds in FOREST_VERDICTS.items()}
-    durations, series = materialize(flows.select(*named(**spans))), {verdict: verdict for verdict in spans}
+    spans = {
+        verdict: f"if({holds}, double(last_seen) - first_seen, NULL)" for verdict, holds in FOREST_VERDICTS.items()
+    }
+    durations = materialize(flows.select(*named(**spans)))
+    series = {verdict: verdict for verdict in spans}
     ranked = quantiles(durations, series, [0.99])
     bounds = {verdict: (found.low, found.high) for verdict, found in ranked.items()}
     return histograms(durations, series, BINS, bounds).selectExpr(

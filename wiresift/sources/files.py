@@ -6,6 +6,7 @@ column, tasks open the path themselves and stream through it, so that a file nev
 
 import io
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from typing import Any
 from urllib.parse import quote, unquote
 
@@ -24,33 +25,23 @@ Source = str | DataFrame
 FileRow = dict[str, Any]
 
 TASKS_PER_CORE = 4
-BATCH_ROWS = 8192
+ROWS_PER_BATCH = 8192
+LONG_ROWS_PER_BATCH = 32
 READ_BYTES = 1 << 16
 
 # Where a row of a text file came from; the position rises within one split of one file.
 FILE_POSITION = {"source_file": "_metadata.file_path", "split_start": "_metadata.file_block_start"}
 
 
-def _matching_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(require_path(spark, path))
-
-
 def list_files(spark: SparkSession, source: Source, pattern: str) -> DataFrame:
     """The file set of all files below a path whose name matches ``pattern``, empty files included."""
     if isinstance(source, DataFrame):
         return source
-    paths = sorted(unquote(uri) for uri in _matching_files(spark, source, pattern).inputFiles())
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    paths = sorted(unquote(uri) for uri in reader.load(require_path(spark, source)).inputFiles())
     return spark.createDataFrame([(path,) for path in paths], "file_path string")
 
 
-def load_files(spark: SparkSession, source: Source, pattern: str) -> DataFrame:
-    """The non-empty files below a path whose name matches ``pattern``, with their ``file_bytes``."""
-    if isinstance(source, DataFrame):
-        return source
-    return _matching_files(spark, source, pattern).select(*named(file_path="path", file_bytes="content"))
-
-
 def open_file(file: FileRow) -> pa.NativeFile:
     """Open one row of a file set inside a task."""
     if "file_bytes" in file:
@@ -64,14 +55,20 @@ def buffered(stream: pa.NativeFile) -> io.BufferedReader:
     return io.BufferedReader(stream, READ_BYTES)
 
 
-def expand_files(files: DataFrame, rows_of: Callable[[FileRow], Iterable[tuple]], schema: str, in_order: bool = False) -> DataFrame:
+def expand_files(
+    files: DataFrame,
+    rows_of: Callable[[FileRow], Iterable[tuple]],
+    schema: str,
+    in_order: bool = False,
+    batch_rows: int = ROWS_PER_BATCH,
+) -> DataFrame:
     """Turn each file into rows, in batches of bounded length; ``in_order`` makes the result follow the paths."""
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(file))
-        while chunk := [row for _, row in zip(range(BATCH_ROWS), rows)]:
+        for chunk in batched(rows, batch_rows):
             yield pa.record_batch([list(values) for values in zip(*chunk)], schema=arrow_schema)
 
     # Paths and packed bytes look small to Spark, which would give them to too few tasks.

@@ -43,7 +43,9 @@ def read_keyed(spark: SparkSession, source: Source, key: str, schema: Schema | N
     def typed(name: str, kind: str) -> str:
         if name not in present:
             return f"cast(NULL AS {kind})"
-        return f"try_cast({quoted(name)} AS {kind})" if typed_already or kind == "string" else typed_cell(quoted(name), kind)
+        return f"try_cast({quoted(name)} AS {kind})" if typed_already or kind == "string" else typed_cell(
+            quoted(name), kind
+        )
 
     fields = {name: typed(name, kind) for name, kind in schema.items()}
     return table.select(*named(**{key: f"bigint({stored_key or key})"}, **fields))

@@ -1,21 +1,77 @@
 """Exports of a search index: each file is one JSON array of documents, or of hits that wrap them."""
 
+import io
+import json
+import re
+from collections.abc import Iterator
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.functions.expressions import named, with_evaluated
 from wiresift.functions.json_fields import JsonFields, parse_document
-from wiresift.sources.files import Source, load_files
+from wiresift.sources.files import (
+    LONG_ROWS_PER_BATCH,
+    READ_BYTES,
+    FileRow,
+    Source,
+    buffered,
+    expand_files,
+    list_files,
+    open_file,
+)
 
 HIT = JsonFields("hit", ["_id", "_source"])
 DOCUMENT = JsonFields("fields", ["@timestamp", "type", "src_ip", "dest_ip", "dest_port"])
 
+ELEMENTS_PER_PIECE = 1000
+NEXT_MARK = re.compile(r"[ \t\r\n]*(.?)[ \t\r\n]*", re.DOTALL)
+
+
+def _array_elements(file: FileRow) -> Iterator[str]:
+    """The text of each element of a JSON array of any size; a ValueError if the file is anything else."""
+    decoder = json.JSONDecoder()
+    with io.TextIOWrapper(buffered(open_file(file)), "utf-8-sig", "replace") as stream:
+        text = stream.read(READ_BYTES)
+        mark = NEXT_MARK.match(text)
+        if mark[1] != "[":
+            raise ValueError("not an array")
+        start = mark.end()
+        if text.startswith("]", start):
+            mark = NEXT_MARK.match(text, start)
+        while mark[1] != "]":
+            try:
+                end = decoder.raw_decode(text, NEXT_MARK.match(text, start).start(1))[1]
+                if (mark := NEXT_MARK.match(text, end))[1] not in (",", "]"):
+                    raise ValueError("no comma after an element")
+            except ValueError:
+                # The element may merely reach beyond what has been read so far.
+                if not (more := stream.read(max(READ_BYTES, len(text) - start))):
+                    raise
+                text, start = text[start:] + more, 0
+            else:
+                yield text[start:end]
+                start = mark.end()
+        if (text[mark.end() :] + stream.read()).strip(" \t\r\n"):
+            raise ValueError("text after the array")
+
+
+def _piece_rows(file: FileRow) -> Iterator[tuple]:
+    try:
+        count = sum(1 for _ in _array_elements(file))
+    except ValueError:
+        yield file["file_path"], 0, ""
+        return
+    for start, piece in zip(range(0, count, ELEMENTS_PER_PIECE), batched(_array_elements(file), ELEMENTS_PER_PIECE)):
+        yield file["file_path"], start, f"[{','.join(piece)}]"
+
 
 def read_dumps(spark: SparkSession, dumps: Source) -> DataFrame:
-    """The ``file_path`` and ``file_text`` of the JSON files below a path."""
-    files = load_files(spark, dumps, "*.json")
-    if "file_text" in files.columns:
-        return files
-    return files.select("file_path", *named(file_text="make_valid_utf8(string(file_bytes))"))
+    """Dumps as ``file_text``. Those below a path, which may be huge, are checked and cut into shorter arrays."""
+    if isinstance(dumps, DataFrame):
+        return dumps.selectExpr("*", "0L AS elements_before")
+    schema = "file_path string, elements_before bigint, file_text string"
+    return expand_files(list_files(spark, dumps, "*.json"), _piece_rows, schema, batch_rows=LONG_ROWS_PER_BATCH)
 
 
 def dump_elements(files: DataFrame) -> DataFrame:
@@ -26,6 +82,7 @@ def dump_elements(files: DataFrame) -> DataFrame:
     """
     elements = parse_document(files, "file_text", "array<variant>", "dump").selectExpr(
         "file_path",
+        "elements_before",
         "dump IS NOT NULL AS readable",
         "posexplode_outer(dump) AS (position, element)",
     )
@@ -34,7 +91,7 @@ def dump_elements(files: DataFrame) -> DataFrame:
     return with_evaluated(hits, fields=f"try_cast({source} AS {DOCUMENT.layout})", text=f"to_json({source})").select(
         "file_path",
         *named(
-            element_no="position + 1L",
+            element_no="elements_before + position + 1",
             hit_id=HIT.text("_id"),
             ts=DOCUMENT.instant("@timestamp"),
             doc_type=DOCUMENT.text("type"),

@@ -1,79 +1,92 @@
 """Labelled flow sets: CSV files that each have their own header spelling, column order and encoding.
 
-Spark's CSV reader applies one header and one encoding to all files. Here every record travels with its own
-file's header instead, so any number of layouts is read in one scan and without a shuffle.
+Spark's CSV reader applies one header and one encoding to all files. Here each task streams through its files
+and lines their cells up under common column names; Spark expressions then give the cells their types.
 """
 
-from collections.abc import Sequence
+import codecs
+import csv
+import io
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.errors import InputError
-from wiresift.functions.expressions import literal, named, with_evaluated
+from wiresift.functions.expressions import named
 from wiresift.schemas import LABELLED_FLOW
-from wiresift.sources.files import Source, load_files
+from wiresift.sources.files import READ_BYTES, FileRow, Source, buffered, expand_files, list_files, open_file
 
-# A cell may open with a quoted part, in which commas and line ends are text and a quote is doubled.
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
-CELL = rf'(?:"{QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-RECORD = rf"({CELL}(?:,{CELL})*+)(?:\r?\n|\z)"
 NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*\z"
-BYTE_ORDER_MARK = "X'EFBBBF'"
-
 MAX_COLUMNS = 10_000
 KEY = ["file_path", "record_no"]
 
+# Stands in for a CR that ends no line while a record is parsed; decoded text never holds a lone surrogate.
+LONE_CR = "\ud800"
+
 
 def read_labelled_files(spark: SparkSession, files: Source) -> DataFrame:
-    return load_files(spark, files, "*.[cC][sS][vV]")
-
-
-def _cells(record: str) -> str:
-    quoted_part = f"""replace(regexp_extract(cell, r'^"({QUOTED_TEXT})'), '""', '"')"""
-    unquoted = f"""concat({quoted_part}, regexp_replace(cell, r'^"{QUOTED_TEXT}"?', ''))"""
-    careful = f"transform(regexp_extract_all(concat({record}, ','), r'({CELL}),'), cell -> {unquoted})"
-    return f"""if(contains({record}, '"'), {careful}, split({record}, ','))"""
-
-
-def csv_records(files: DataFrame) -> DataFrame:
-    """Every non-empty record with its ``cells``, the cleaned ``names`` of its file's header and a ``problem``.
-
-    The header itself is record 0, and an empty file has one row without a number.
-    A file is UTF-8 if it is valid as such, else Latin-1.
-    """
-    content = f"substring(file_bytes, if(startswith(file_bytes, {BYTE_ORDER_MARK}), 4, 1))"
-    text = f"if(is_valid_utf8(string(file_bytes)), string({content}), decode(file_bytes, 'ISO-8859-1'))"
-    records = f"array_remove(regexp_extract_all({text}, r'{RECORD}'), '')"
-    names = r"transform(header, name -> replace(lower(regexp_replace(name, r'(?U)^\s+|\s+\z', '')), ' ', '_'))"
-    problem = """CASE WHEN coalesce(position, 0) = 0 THEN 'header' WHEN cells = header THEN 'repeated_header'
-        WHEN size(cells) > size(header) THEN 'too_many_cells' END"""
-    for step in ({"records": records}, {"header": _cells("get(records, 0)")}, {"names": names}):
-        files = with_evaluated(files, **step)
-    each = files.selectExpr("file_path", "header", "names", "posexplode_outer(records) AS (position, record)")
-    judged = named(record_no="bigint(position)", problem=problem)
-    return with_evaluated(each, cells=_cells("record")).select("file_path", *judged, "names", "cells", "record")
-
-
-def file_summary(records: DataFrame) -> DataFrame:
-    """Rows, rejected records and column names per file."""
-    return records.groupBy("file_path").agg(
-        *named(
-            rows="count_if(problem IS NULL)",
-            rejected="count_if(problem != 'header')",
-            column_count="coalesce(max(array_size(names)), 0)",
-            column_names="max(if(record_no = 0, names, NULL))",
-        )
-    )
-
-
-def column_names(summary: DataFrame) -> list[str]:
-    """All cleaned header names of a ``file_summary``, sorted."""
-    names = summary.selectExpr("explode(column_names) AS name").distinct().take(MAX_COLUMNS + 1)
+    return list_files(spark, files, "*.[cC][sS][vV]")
+
+
+def _encoding(file: FileRow) -> str:
+    with open_file(file) as stored:
+        try:
+            for _ in codecs.iterdecode(iter(partial(stored.read, READ_BYTES), b""), "utf-8"):
+                pass
+        except UnicodeDecodeError:
+            return "latin-1"
+    return "utf-8-sig"
+
+
+def _records(file: FileRow) -> Iterator[list[str]]:
+    """The cells of a file's non-empty records, the header first. The file is UTF-8 if valid as such, else Latin-1."""
+    csv.field_size_limit(2**31 - 1)
+    with io.TextIOWrapper(buffered(open_file(file)), _encoding(file), newline="\n") as lines:
+        for cells in csv.reader(line.replace("\r", LONE_CR).replace(f"{LONE_CR}\n", "\r\n") for line in lines):
+            if cells:
+                yield [cell.replace(LONE_CR, "\r") for cell in cells]
+
+
+def _clean(header: Sequence[str]) -> list[str]:
+    return [name.strip().lower().replace(" ", "_") for name in header]
+
+
+def _header_row(file: FileRow) -> Iterator[tuple]:
+    yield file["file_path"], _clean(next(_records(file), []))
+
+
+def _record_rows(wanted: Sequence[str], file: FileRow) -> Iterator[tuple]:
+    records = _records(file)
+    header = next(records, [])
+    names = _clean(header)
+    places = [names.index(name) if name in names else len(names) for name in wanted]
+    for number, cells in enumerate(records, 1):
+        problem = "repeated_header" if cells == header else "too_many_cells" if len(cells) > len(header) else None
+        if not problem:
+            cells = [cells[place] if place < len(cells) else None for place in places]
+        yield file["file_path"], number, problem, cells
+
+
+def file_headers(files: DataFrame) -> DataFrame:
+    """Each file's cleaned column ``names``: trimmed, in lower case and with underscores for spaces."""
+    return expand_files(files, _header_row, "file_path string, names array<string>")
+
+
+def column_names(headers: DataFrame) -> list[str]:
+    """All names of the ``file_headers``, sorted."""
+    names = headers.selectExpr("explode(names) AS name").distinct().take(MAX_COLUMNS + 1)
     if len(names) > MAX_COLUMNS:
         raise InputError(f"The files have more than {MAX_COLUMNS} different column names; do they all have a header?")
     return sorted(row.name for row in names if row.name and row.name not in KEY)
 
 
+def csv_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Every record with its ``cells`` in the order of ``names``, or as they came if it has a ``problem``."""
+    schema = "file_path string, record_no bigint, problem string, cells array<string>"
+    return expand_files(files, partial(_record_rows, names), schema)
+
+
 def typed_cell(text: str, kind: str) -> str:
     """A cell as ``kind``: null if it is empty, unreadable or NaN."""
     if kind == "string":
@@ -83,9 +96,9 @@ def typed_cell(text: str, kind: str) -> str:
     return rf"try_cast(regexp_replace({text}, r'\.0*\s*\z', '') AS {kind})"
 
 
-def typed_rows(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """The accepted records with port, measures and label, followed by the ``extra`` columns as text."""
-    schema = LABELLED_FLOW | {name: "string" for name in extra if name not in LABELLED_FLOW}
-    cells = {name: f"get(cells, int(array_position(names, {literal(name)})) - 1)" for name in schema}
-    typed = {name: typed_cell(cells[name], kind) for name, kind in schema.items()}
+def typed_rows(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The accepted ``csv_records`` with one column per name; port and measures are numbers, and the rest is text."""
+    typed = {
+        name: typed_cell(f"get(cells, {place})", LABELLED_FLOW.get(name, "string")) for place, name in enumerate(names)
+    }
     return records.where("problem IS NULL").select(*KEY, *named(**typed))

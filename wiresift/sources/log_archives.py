@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wiresift.functions.expressions import named
 from wiresift.operators.joins import join_lookup
 from wiresift.operators.ordering import running_totals
-from wiresift.sources.files import READ_BYTES, FileRow, Source, expand_files, list_files, open_file
+from wiresift.sources.files import LONG_ROWS_PER_BATCH, READ_BYTES, FileRow, Source, expand_files, list_files, open_file
 from wiresift.storage import materialize
 
 GZIP_MAGIC = bytes.fromhex("1f8b")
@@ -79,7 +79,7 @@ def verify_archives(files: DataFrame) -> DataFrame:
 def _lines(files: DataFrame, good: DataFrame, in_order: bool = False) -> DataFrame:
     chosen = join_lookup(files, good, ["file_path"], "file_path", "inner")
     schema = "file_path string, lines_before bigint, first_line bigint, run string"
-    runs = expand_files(chosen, _run_rows, schema, in_order)
+    runs = expand_files(chosen, _run_rows, schema, in_order, LONG_ROWS_PER_BATCH)
     lines = runs.selectExpr("*", r"posexplode(split(run, '\n')) AS (step, line_text)")
     numbers = named(line_no="first_line + step", merged_no="lines_before + first_line + step")
     return lines.select("file_path", *numbers, "line_text")

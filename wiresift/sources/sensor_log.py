@@ -139,6 +139,13 @@ def alert_events(lines: DataFrame) -> DataFrame:
     return events_of_type(lines, "alert", ALERT_FIELDS)
 
 
+def read_alerts(spark: SparkSession, log: Source) -> DataFrame:
+    """A log's alert events without ``line_id``, which spares numbering all lines of its files."""
+    if not isinstance(log, DataFrame):
+        log = _text_lines(spark.read, require_path(spark, log)).selectExpr("line_text", "NULL AS line_id")
+    return alert_events(log).drop("line_id")
+
+
 def _wide_field(path: str, kind: str) -> str:
     if kind != "string":
         return EVENT.number(path, kind)

@@ -66,7 +66,12 @@ def _correlate(output_dir: str, window_ms: int, batch: DataFrame, batch_no: int)
 
 
 def stream_alert_summaries(
-    spark: SparkSession, flows: Source, log: Source, output_dir: str, window_ms: int = WINDOW_MS, interval: str | None = None
+    spark: SparkSession,
+    flows: Source,
+    log: Source,
+    output_dir: str,
+    window_ms: int = WINDOW_MS,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each flow's alert summary current in the table ``summaries``, whichever side of a match comes first."""
     arriving = follow(spark, flows, "run_flows").selectExpr("struct(*) AS flow")

@@ -34,7 +34,9 @@ def _table(spark: SparkSession, output_dir: str, target: str) -> BatchTable:
 def _land(output_dir: str, batch: DataFrame, batch_no: int) -> None:
     """Parse a batch once and write its four tables."""
     lines = sensor_log.parse_lines(sensor_log.with_line_ids(batch, batch_no).where(f"NOT {IS_BLANK}"))
-    routed = lines.withColumns(columns(**COMMON_FIELDS)).withColumns(columns(target=TARGET, event_date=utc_date("event_ts")))
+    routed = lines.withColumns(columns(**COMMON_FIELDS)).withColumns(
+        columns(target=TARGET, event_date=utc_date("event_ts"))
+    )
     common = ["line_id", *COMMON_FIELDS, "event_date"]
     details = {}
     for target, fields in TABLE_FIELDS.items():
@@ -50,14 +52,16 @@ def _land(output_dir: str, batch: DataFrame, batch_no: int) -> None:
 
 
 def stream_log(spark: SparkSession, log: Source, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Follow a folder of log files and land its lines in the tables ``flows``, ``alerts``, ``other`` and ``quarantine``."""
+    """Follow a log folder and land its lines in the tables ``flows``, ``alerts``, ``other`` and ``quarantine``."""
     return start_batches(sensor_log.follow_log(spark, log), partial(_land, output_dir), output_dir, interval)
 
 
 def landed_lines(spark: SparkSession, output_dir: str) -> DataFrame:
     """The common columns of all lines that have landed, with the ``target`` table of each."""
     tables = [
-        _table(spark, output_dir, target).read().selectExpr("line_id", f"{literal(target)} AS target", *COMMON_FIELDS, "event_date")
+        _table(spark, output_dir, target).read().selectExpr(
+            "line_id", f"{literal(target)} AS target", *COMMON_FIELDS, "event_date"
+        )
         for target in TABLE_FIELDS
     ]
     return reduce(DataFrame.union, tables)

@@ -41,8 +41,10 @@ def _compare(output_dir: str, threshold: float, batch: DataFrame, batch_no: int)
 def stream_payloads(
     spark: SparkSession, log: Source, output_dir: str, threshold: float = MIN_SIMILARITY, interval: str | None = None
 ) -> StreamingQuery:
-    """Follow a log in order: record each new payload's earlier look-alikes in ``matches`` and add it to ``payloads``."""
-    return start_batches(sensor_log.follow_log(spark, log), partial(_compare, output_dir, threshold), output_dir, interval)
+    """Follow a log: record each new payload's earlier look-alikes in ``matches`` and add it to ``payloads``."""
+    return start_batches(
+        sensor_log.follow_log(spark, log), partial(_compare, output_dir, threshold), output_dir, interval
+    )
 
 
 def payload_matches(spark: SparkSession, output_dir: str) -> DataFrame:
