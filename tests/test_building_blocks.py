@@ -124,8 +124,7 @@ def test_split_is_exact_within_every_stratum(spark):
 
 def test_many_summaries_merge_in_partition_order(spark):
     frame = spark.range(500, numPartitions=FAN_IN + 6)
-    assert summarize_partitions(
-        frame, lambda batches: ((batch["id"].to_pylist(),) for batch in batches)
-    ) == (list(range(500)),)
+    (ids,) = summarize_partitions(frame, lambda batches: ((batch["id"].to_pylist(),) for batch in batches))
+    assert ids == list(range(500))
     assert summarize_partitions(spark.range(5).where("id > 9"), lambda batches: ((1,) for _ in batches)) is None
     assert run_trials(spark, range(40), lambda trial: trial * trial) == [trial * trial for trial in range(40)]

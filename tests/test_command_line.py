@@ -68,9 +68,8 @@ def test_log_run_writes_flows_summary_and_a_reusable_model(spark, files, out):
 def test_log_becomes_tables(spark, files, out):
     run(f"tabulate-log --log {files}/events.json --output-dir {out}")
     totals = written_csv(f"{out}/ingest_stats").set_index("log_file").loc["ALL"]
-    assert [
-        spark.read.parquet(f"{out}/{name}").count() for name in ("flows", "alerts")
-    ] == [totals.flows, totals.alerts]
+    for name in ("flows", "alerts"):
+        assert spark.read.parquet(f"{out}/{name}").count() == totals[name]
 
 
 def test_jobs_chain_through_their_files(spark, files, out):

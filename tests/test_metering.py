@@ -25,9 +25,8 @@ def meter_one_by_one(rows: list[dict], timeouts: Timeouts) -> list[list[dict]]:
     for conversation in conversations.values():
         flow = []
         for row in sorted(conversation, key=lambda row: (row["ms"], row["packet_id"])):
-            if not flow or row[
-                "ms"
-            ] - flow[-1]["ms"] > timeouts.idle_ms or row["ms"] - flow[0]["ms"] > timeouts.active_ms:
+            deadline = flow and min(flow[-1]["ms"] + timeouts.idle_ms, flow[0]["ms"] + timeouts.active_ms)
+            if not flow or row["ms"] > deadline:
                 flows.append(flow := [])
             flow.append(row)
     return flows

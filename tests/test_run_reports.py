@@ -88,9 +88,8 @@ def test_estimated_percentiles_keep_their_rank(spark, data_dir, predictions):
         values = predictions[DETECTOR_SCORES[row.model]]
         values = np.sort(values[np.isfinite(values)])
         assert row.value_count == len(values)
-        assert np.abs(
-            np.flatnonzero(values == row.estimate) + 1 - len(values) * row.pct / 100
-        ).min() <= 0.001 * len(values) + 1
+        ranks = np.flatnonzero(values == row.estimate) + 1
+        assert np.abs(ranks - len(values) * row.pct / 100).min() <= 0.001 * len(values) + 1
 
 
 def test_calibration_equals_pooling_adjacent_violators(spark, data_dir, setting):

@@ -32,7 +32,7 @@ def run_and_forget(start: Callable, out: str) -> None:
 
 def test_log_files_land_once_in_their_tables(spark, tmp_path, out):
     flow = json.dumps({"event_type": "flow", "flow_id": 4, "timestamp": "2025-03-04T01:00:00+02:00"})
-    alert = json.dumps({"event_type": "alert", "alert": {"signature": "probe"}})
+    alert = '{"event_type": "dns", "alert": {"signature": "probe"}, "event_type": "alert"}'
     for number, text in enumerate([f"{flow}\n\n{{torn\n", f"{alert}\n{flow}\n{{}}"]):
         folder = write_files(tmp_path / "in", {f"events.json.{number}": text})
         run_and_forget(lambda: log_ingest.stream_log(spark, folder, out), out)

@@ -60,9 +60,8 @@ def test_the_saved_detector_answers_like_the_trained_one(spark, flows, trained):
     ).toPandas()
     attacks = verdicts[verdicts.is_attack == 1]
     assert ((attacks.attack_type == "UNKNOWN_ATTACK") == (attacks.type_confidence < 0.9)).all()
-    assert set(
-        verdicts.query("is_attack == 0")[["attack_type", "type_confidence"]].itertuples(False)
-    ) == {("BENIGN", 0)}
+    others = verdicts[verdicts.is_attack == 0]
+    assert (set(others.attack_type), set(others.type_confidence)) == ({"BENIGN"}, {0})
     complete = scored[np.isfinite(scored.select_dtypes(float)).all(axis=1) & (scored.bwd_iat_mean != -1)]
     assert (verdicts.set_index("sample_id").attack_confidence[complete.index] == complete.attack_probability).all()
     with pytest.raises(InputError, match="flow_iat_std"):

@@ -87,8 +87,11 @@ def _train(
     epoch: Epoch, widths: Sequence[int], settings: AutoencoderSettings, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Run epochs until patience or the limit ends them; give the weights and each epoch's loss and learning rate."""
-    state, history = initial_state(_initial_weights(widths, seed)), []
-    learning_rate, lowest, stale = settings.learning_rate, math.inf, 0
+    state = initial_state(_initial_weights(widths, seed))
+    history = []
+    learning_rate = settings.learning_rate
+    lowest = math.inf
+    stale = 0
     while len(history) < settings.epochs and stale < settings.patience:
         state, loss = epoch(state, len(history), learning_rate)
         history.append((loss, learning_rate))
@@ -100,7 +103,8 @@ def _train(
 
 def trial_error(points: np.ndarray, settings: AutoencoderSettings, seed: int) -> float:
     """The mean error that a network reaches on a sample, for comparing settings."""
-    widths, block = settings.widths(points.shape[1]), [points.astype(np.float32)]
+    widths = settings.widths(points.shape[1])
+    block = [points.astype(np.float32)]
     gradient = partial(reconstruction_gradient, widths, settings.dropout)
     rng = np.random.default_rng(seed)
 

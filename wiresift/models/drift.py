@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from wiresift.functions.expressions import named
 from wiresift.models.scaling import Standardizer
-from wiresift.models.two_stage import class_target, feature_vector, fit_lean, training_layout
+from wiresift.models.tree_inputs import class_target, feature_vector, fit_lean, training_layout
 from wiresift.operators.sampling import FOLDS, SEED, stratified_split
 from wiresift.session import concurrently
 

@@ -59,14 +59,17 @@ def join_nodes(first: Nodes, second: Nodes) -> Nodes:
 
 def _grow_tree(by_feature: np.ndarray, rows: np.ndarray, features: list[int], rng: Random) -> Nodes:
     """Split on random features that vary, breadth first. One found constant is not tried again further down."""
-    nodes, pending, deepest = [], deque([(rows, features, 0)]), depth_limit(len(rows))
+    nodes = []
+    pending = deque([(rows, features, 0)])
+    deepest = depth_limit(len(rows))
     while pending:
         rows, features, depth = pending.popleft()
         split = 0, math.inf, len(nodes)
         while features and len(rows) > 1 and depth < deepest:
             feature = rng.choice(features)
             values = by_feature[feature].take(rows)
-            low, high = values.item(values.argmin()), values.item(values.argmax())
+            low = values.item(values.argmin())
+            high = values.item(values.argmax())
             if low < high:
                 threshold = min(rng.uniform(low, high), math.nextafter(high, low))
                 split = (feature, threshold, len(nodes) + len(pending) + 1)
@@ -97,7 +100,8 @@ def path_lengths(points: np.ndarray, nodes: Nodes, tree_rows: int) -> np.ndarray
     sums, step = [], max(1, WORKING_SET // len(roots))
     for start in range(0, len(points), step):
         block = points[start : start + step]
-        cells, row_starts = block.ravel(), np.arange(len(block))[:, None] * block.shape[1]
+        cells = block.ravel()
+        row_starts = np.arange(len(block))[:, None] * block.shape[1]
         node = np.broadcast_to(roots, (len(block), len(roots)))
         for _ in range(depth_limit(tree_rows)):
             node = left.take(node) + (cells.take(row_starts + feature.take(node)) > threshold.take(node))
@@ -121,7 +125,9 @@ class IsolationForest:
     ) -> "IsolationForest":
         """Every tree sees a uniform sample of all rows. The forest depends on the rows and the seed alone."""
         matrix.require_content()
-        key, tree_rows, groves = matrix.key, min(tree_rows, matrix.rows), min(GROVES, trees)
+        key = matrix.key
+        tree_rows = min(tree_rows, matrix.rows)
+        groves = min(GROVES, trees)
         pool_rows = max(tree_rows, min(math.ceil(trees / groves) * tree_rows, POOL_ROWS))
         drawn = f"{draw(f'{key}, grove', seed, 'grove')} < {literal(ample_rate(pool_rows, matrix.rows))}"
         pools = matrix.frame.selectExpr(key, "features", f"explode({literal(range(groves))}) AS grove").where(drawn)
@@ -129,7 +135,8 @@ class IsolationForest:
         def grow_grove(batches: Iterator[pa.RecordBatch]) -> Iterator[Nodes]:
             pool = pa.Table.from_batches(batches).sort_by(key)
             grove = pool["grove"][0].as_py()
-            share, rng = len(range(grove, trees, groves)), np.random.default_rng([seed, grove])
+            share = len(range(grove, trees, groves))
+            rng = np.random.default_rng([seed, grove])
             yield grow_trees(as_points(pool["features"]), share, tree_rows, feature_share, rng)
 
         return cls(
@@ -138,7 +145,8 @@ class IsolationForest:
 
     def score(self, spark: SparkSession) -> Column:
         """Minus the standard isolation score of ``features``: within [-1, 0), and lower is odder."""
-        nodes, tree_rows = spark.sparkContext.broadcast(self.nodes), self.tree_rows
+        nodes = spark.sparkContext.broadcast(self.nodes)
+        tree_rows = self.tree_rows
         average = len(self.nodes[0]) * float(expected_path(tree_rows))
 
         def scores(points: np.ndarray) -> np.ndarray:

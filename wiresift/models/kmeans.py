@@ -20,7 +20,7 @@ from wiresift.storage import read_arrays, write_arrays
 
 STARTS = 10
 MAX_ITERATIONS = 300
-SAMPLE_ROWS = 50_000
+SAMPLE_ROWS = 8192
 
 # A start has settled when the squared move of its centres is below this share of the mean feature variance.
 TOLERANCE = 1e-4
@@ -51,7 +51,9 @@ def _tolerance(points: np.ndarray) -> float:
 def _spread_centres(points: np.ndarray, clusters: int, rng: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few far-off candidates, the most useful is added."""
     norms = np.einsum("ij,ij->i", points, points)
-    chosen, distances, candidates = [], np.inf, rng.integers(len(points), size=1)
+    chosen = []
+    distances = np.inf
+    candidates = rng.integers(len(points), size=1)
     for _ in range(clusters):
         trial = np.minimum(distances, (norms[candidates, None] + norms - 2 * points[candidates] @ points.T).clip(min=0))
         best = trial.sum(axis=1).argmin()
@@ -106,7 +108,8 @@ class KMeans:
         sample_rows: int = SAMPLE_ROWS,
     ) -> "KMeans":
         """The start with the lowest sum of squared distances over all rows."""
-        sample, features = matrix.sample(sample_rows, seed), matrix.frame.select("features")
+        sample = matrix.sample(sample_rows, seed)
+        features = matrix.frame.select("features")
         centres = np.stack(
             run_trials(
                 matrix.spark,

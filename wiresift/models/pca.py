@@ -65,7 +65,8 @@ class PrincipalComponents:
         if not scatter.trace():
             return cls(mean, np.zeros((width, 0)), np.zeros(0))
         variances, axes = np.linalg.eigh(scatter)
-        variances, axes = variances[::-1].clip(min=0), axes[:, ::-1]
+        variances = variances[::-1].clip(min=0)
+        axes = axes[:, ::-1]
         # An axis has no natural direction; its entry of greatest magnitude is made positive.
         signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(width)])
         return cls(mean, axes * signs, variances / variances.sum())

@@ -82,7 +82,8 @@ class FlowPreprocessor:
         )
         fills, features = {}, []
         for name in kinds:
-            number, text = numbers.get(name), texts.get(name)
+            number = numbers.get(name)
+            text = texts.get(name)
             if number and number.count and number.missing <= MAX_MISSING_SHARE * (number.count + number.missing):
                 fills[name] = number.quantile(0.5)
                 features.append(Feature(name, name, "number", number.low, number.high - number.low))
@@ -110,7 +111,8 @@ class FlowPreprocessor:
         return [feature.name for feature in self.features]
 
     def _encode(self, feature: Feature) -> str:
-        column, fill = quoted(feature.column), self.fill_values[feature.column]
+        column = quoted(feature.column)
+        fill = self.fill_values[feature.column]
         if feature.encoding == "number":
             return finite_or(column, fill)
         text = f"coalesce({column}, {literal(fill)})"

@@ -9,7 +9,8 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
-from typing import Any
+from operator import itemgetter
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
@@ -45,7 +46,9 @@ DROPOUTS = (0.0, 0.3)
 EPOCH_LIMITS = range(10, 51, 10)
 SEARCH_PATIENCE = 5
 
+# Each pair of sample size and feature share is tried with this many numbers of trees.
 TREE_COUNTS_PER_KIND = 3
+
 TYPE_NAMES = {int: "int", float: "double", str: "string"}
 
 
@@ -83,14 +86,22 @@ class Search:
         return small_table(spark, rows, f"trial int, sample_rows bigint, {fields}, {self.metric} double, best boolean")
 
 
+class Clustering(NamedTuple):
+    inertia: float
+    silhouette: float | None
+
+
+def _split_score(silhouette: float | None) -> float:
+    return NO_SPLIT_SCORE if silhouette is None else silhouette
+
+
 def _on_sample(
     spark: SparkSession, sample: Broadcast, jobs: Sequence[tuple], run: Callable, time_limit: float | None = None
 ) -> dict[tuple, Any]:
     """``run(points, *job)`` for each job, or None for those that would start after ``time_limit`` seconds."""
     deadline = math.inf if time_limit is None else time.time() + time_limit
-    return dict(
-        zip(jobs, run_trials(spark, jobs, lambda job: run(sample.value, *job) if time.time() < deadline else None))
-    )
+    results = run_trials(spark, jobs, lambda job: run(sample.value, *job) if time.time() < deadline else None)
+    return dict(zip(jobs, results))
 
 
 def rows_per_tree(max_samples: str, sample_rows: int) -> int:
@@ -123,29 +134,26 @@ def search_forest(matrix: Matrix, trials: int = TRIALS, seed: int = SEED, time_l
 
     def lot_paths(points: np.ndarray, lot: int, max_samples: str, max_features: float) -> np.ndarray:
         rows = rows_per_tree(max_samples, len(points))
-        grown = isolation_forest.grow_trees(
-            points, TREE_STEP, rows, max_features, np.random.default_rng([seed, lot, rows])
-        )
+        rng = np.random.default_rng([seed, lot, rows])
+        grown = isolation_forest.grow_trees(points, TREE_STEP, rows, max_features, rng)
         return isolation_forest.path_lengths(points, grown, rows)
 
-    paths = _on_sample(
-        matrix.spark, sample, sorted({lot for trial in drawn for lot in lots_of(trial)}), lot_paths, time_limit
-    )
+    lots = sorted({lot for trial in drawn for lot in lots_of(trial)})
+    paths = _on_sample(matrix.spark, sample, lots, lot_paths, time_limit)
 
     def score(trial: Parameters) -> float | None:
         parts = [paths[lot] for lot in lots_of(trial)]
         if any(part is None for part in parts):
             return None
         lengths = sum(parts)
-        silhouette = squared_silhouette(sample.value, lengths < np.median(lengths))
-        return NO_SPLIT_SCORE if silhouette is None else silhouette
+        return _split_score(squared_silhouette(sample.value, lengths < np.median(lengths)))
 
     return Search(len(sample.value), drawn, "silhouette", [score(trial) for trial in drawn])
 
 
 def _cluster_trials(
     matrix: Matrix, trials: Sequence[Parameters], seed: int, time_limit: float | None = None
-) -> list[tuple[float, float | None] | None]:
+) -> list[Clustering | None]:
     """The inertia and silhouette of each trial's best start on the sample. Every start is a job of its own."""
 
     def starts_of(trial: Parameters) -> list[tuple]:
@@ -159,7 +167,7 @@ def _cluster_trials(
     jobs = list(dict.fromkeys(start for trial in trials for start in starts_of(trial)))
     outcomes = _on_sample(matrix.spark, matrix.sample(SAMPLE_ROWS, seed), jobs, run_start, time_limit)
     per_trial = ([outcomes[start] for start in starts_of(trial)] for trial in trials)
-    return [None if None in starts else min(starts, key=lambda outcome: outcome[0]) for starts in per_trial]
+    return [None if None in starts else Clustering(*min(starts, key=itemgetter(0))) for starts in per_trial]
 
 
 def search_kmeans(
@@ -178,7 +186,7 @@ def search_kmeans(
     turns = product(range(len(efforts[k_min])), rng.permutation(list(efforts)).tolist())
     drawn = [dict(zip(("n_clusters", "n_init", "max_iter"), (k, *efforts[k][turn]))) for turn, k in turns][:trials]
     outcomes = _cluster_trials(matrix, drawn, seed, time_limit)
-    scores = [outcome and (NO_SPLIT_SCORE if outcome[1] is None else outcome[1]) for outcome in outcomes]
+    scores = [None if outcome is None else _split_score(outcome.silhouette) for outcome in outcomes]
     return Search(len(matrix.sample(SAMPLE_ROWS, seed).value), drawn, "silhouette", scores)
 
 
@@ -187,12 +195,12 @@ class ClusterCounts:
     """Inertia and silhouette on the sample for each k."""
 
     sample_rows: int
-    outcomes: dict[int, tuple[float, float | None]]
+    outcomes: dict[int, Clustering]
 
     @property
     def chosen(self) -> int:
         """The k with the highest silhouette; the lowest of equals."""
-        return max(self.outcomes, key=lambda k: -math.inf if self.outcomes[k][1] is None else self.outcomes[k][1])
+        return max(self.outcomes, key=lambda k: _split_score(self.outcomes[k].silhouette))
 
     def table(self, spark: SparkSession) -> DataFrame:
         rows = [(k, self.sample_rows, *outcome, k == self.chosen) for k, outcome in self.outcomes.items()]
@@ -224,7 +232,8 @@ def search_autoencoder(
     matrix: Matrix, trials: int = TRIALS, seed: int = SEED, time_limit: float | None = None
 ) -> Search:
     """Score shapes and training settings by the final reconstruction error on the sample."""
-    sample, rng = matrix.sample(AUTOENCODER_SAMPLE_ROWS, seed), np.random.default_rng(seed)
+    sample = matrix.sample(AUTOENCODER_SAMPLE_ROWS, seed)
+    rng = np.random.default_rng(seed)
     drawn = [_autoencoder_trial(matrix.width, rng) for _ in range(trials)]
 
     def run_trial(points: np.ndarray, position: int) -> float | None:

@@ -28,20 +28,21 @@ def squared_silhouette(points: np.ndarray, labels: np.ndarray) -> float | None:
     _, labels, sizes = np.unique(labels, return_inverse=True, return_counts=True)
     if len(sizes) < 2:
         return None
-    norms, own = np.einsum("ij,ij->i", points, points), (np.arange(len(points)), labels)
+    norms = np.einsum("ij,ij->i", points, points)
+    own = (np.arange(len(points)), labels)
     means = cluster_sums(points, labels, len(sizes)) / sizes[:, None]
     distances = (norms[:, None] - 2 * (points @ means.T) + np.bincount(labels, norms) / sizes).clip(min=0)
     within = distances[own] * sizes[labels] / np.maximum(sizes[labels] - 1, 1)
     distances[own] = np.inf
     between = distances.min(axis=1)
     scale = np.maximum(within, between)
-    return float(
-        np.divide(between - within, scale, out=np.zeros(len(points)), where=(scale > 0) & (sizes[labels] > 1)).mean()
-    )
+    defined = (scale > 0) & (sizes[labels] > 1)
+    return float(((between - within)[defined] / scale[defined]).sum() / len(points))
 
 
 def _mean_distances(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    points, anchors = points - anchors[0], anchors - anchors[0]
+    points = points - anchors[0]
+    anchors = anchors - anchors[0]
     # With their squared lengths appended, one product gives all squared distances.
     left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))]).astype(np.float32)
     right = np.vstack([-2 * anchors.T, np.ones(len(anchors)), (anchors**2).sum(axis=1)]).astype(np.float32)
@@ -56,15 +57,19 @@ def _measure_against(rows: DataFrame, measured: DataFrame, key: str, sizes: dict
         f"ticket < try_element_at({rates}, kmeans_cluster)"
     )
     drawn = top_rows(ticketed, ["ticket", key], ANCHORS_PER_CLUSTER, per=["kmeans_cluster"]).toArrow().sort_by(key)
-    labels, points = drawn["kmeans_cluster"].to_numpy(), as_points(drawn["features"])
+    labels = drawn["kmeans_cluster"].to_numpy()
+    points = as_points(drawn["features"])
     anchors = rows.sparkSession.sparkContext.broadcast({cluster: points[labels == cluster] for cluster in sizes})
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points, labels = as_points(batch["features"]), batch["kmeans_cluster"].to_numpy()
-            within, between = batch["within"].to_numpy(), batch["between"].to_numpy()
+            points = as_points(batch["features"])
+            labels = batch["kmeans_cluster"].to_numpy()
+            within = batch["within"].to_numpy()
+            between = batch["between"].to_numpy()
             for cluster, size in sizes.items():
-                distances, own = _mean_distances(points, anchors.value[cluster]), labels == cluster
+                distances = _mean_distances(points, anchors.value[cluster])
+                own = labels == cluster
                 within = np.where(own, distances * size / max(size - 1, 1), within)
                 between = np.where(own, between, np.minimum(between, distances))
             yield pa.record_batch([batch["kmeans_cluster"], batch["features"], within, between], schema=batch.schema)
@@ -94,6 +99,5 @@ def cluster_silhouettes(rows: DataFrame, key: str, seed: int = SEED) -> DataFram
         }
         overall = sum(means[cluster] * size for cluster, size in sizes.items()) / sum(sizes.values())
     schema = "kmeans_cluster int, flows bigint, silhouette double, overall_silhouette double"
-    return small_table(
-        rows.sparkSession, [(cluster, size, means[cluster], overall) for cluster, size in sizes.items()], schema
-    )
+    summary = [(cluster, size, means[cluster], overall) for cluster, size in sizes.items()]
+    return small_table(rows.sparkSession, summary, schema)

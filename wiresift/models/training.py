@@ -65,7 +65,9 @@ def adam_pass(
         for start in range(0, len(order), batch_size):
             picked = order[start : start + batch_size]
             loss, slope = gradient(weights, [part[picked] for part in block], rng)
-            total_loss, rows, steps = total_loss + loss * len(picked), rows + len(picked), steps + 1
+            total_loss = total_loss + loss * len(picked)
+            rows = rows + len(picked)
+            steps = steps + 1
             first += (1 - FIRST_DECAY) * (slope - first)
             second += (1 - SECOND_DECAY) * (slope * slope - second)
             weights -= learning_rate / (1 - FIRST_DECAY**steps) * first / (
@@ -86,9 +88,8 @@ def sharded_epochs(
 ) -> Iterator[Epoch]:
     """Provide a function that trains one epoch over all rows of a stored frame and gives its mean loss."""
     count = max(1, math.ceil(math.sqrt(rows / ROWS_PER_SQUARED_SHARD)))
-    shards = frame.repartition(count, key).sortWithinPartitions(
-        F.expr(draw(key, seed, "shard")), key
-    ).drop(key).persist()
+    random_order = F.expr(draw(key, seed, "shard"))
+    shards = frame.repartition(count, key).sortWithinPartitions(random_order, key).drop(key).persist()
 
     def epoch(state: State, number: int, learning_rate: float) -> tuple[State, float]:
         def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -153,9 +153,8 @@ def _piece_greetings(packets: DataFrame, order: Sequence[str]) -> DataFrame:
     first = {
         f"greeting_{side}": f"min(if({sent} AND hello IS NOT NULL, {greeting}, NULL))" for side, sent in SIDES.items()
     }
-    return packets.where(OPENS_WITH_HELLO).withColumn(
-        "hello", client_hello("payload")
-    ).groupBy(*PIECE).agg(*named(**first))
+    greeted = packets.where(OPENS_WITH_HELLO).withColumn("hello", client_hello("payload"))
+    return greeted.groupBy(*PIECE).agg(*named(**first))
 
 
 def _pieces(packets: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -242,7 +241,8 @@ def meter_flows(
     """
     order = packet_order(packets)
     placed = _with_piece(packets, timeouts, order)
-    pieces, result = _pieces(placed, order), _flow_columns(order)
+    pieces = _pieces(placed, order)
+    result = _flow_columns(order)
     totals = {name: f"{combine}({name})" for name, (combine, _) in _measures(order).items()} | {
         "packets": "sum(packets)",
         "last_ms": "max(last_ms)",

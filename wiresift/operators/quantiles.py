@@ -46,7 +46,8 @@ class Ranked:
     def ranks(self, share: float, filled: bool = False) -> list[int | None]:
         """The two ranks around a quantile; None stands for a filled-in median."""
         position = self._position(share, filled)
-        middle, added = self.count // 2, self.missing if filled else 0
+        middle = self.count // 2
+        added = self.missing if filled else 0
         return [
             rank if rank < middle else None if rank < middle + added else rank - added
             for rank in (math.floor(position), math.ceil(position))
@@ -91,7 +92,8 @@ def _count_buckets(long: DataFrame, bucket: str, slots: int) -> list[_Buckets]:
     slot, low, high, count = (counted[name].to_numpy() for name in ("slot", "low", "high", "count"))
     found = []
     for number in range(slots):
-        occupied, missing = (slot == number) & np.isfinite(low), (slot == number) & np.isnan(low)
+        occupied = (slot == number) & np.isfinite(low)
+        missing = (slot == number) & np.isnan(low)
         found.append(_Buckets(low[occupied], high[occupied], count[occupied], int(count[missing].sum())))
     return found
 

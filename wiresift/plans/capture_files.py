@@ -47,7 +47,8 @@ def decode_captures(spark: SparkSession, captures: Captures, output_dir: str) ->
 
     Writes ``packets``, ``damaged_files`` and ``files.json``.
     """
-    output, files = OutputFolder(spark, output_dir), read_captures(spark, captures)
+    output = OutputFolder(spark, output_dir)
+    files = read_captures(spark, captures)
     audit = audit_captures(files)
     packets, _ = concurrently(
         spark, lambda: output.table("packets", capture_packets(files, audit)), lambda: report_damage(output, audit)
@@ -60,7 +61,8 @@ def merge_captures(spark: SparkSession, captures: Captures, output_dir: str) ->
 
     Writes ``merged_packets`` with their frames, by origin and in order, ``damaged_files`` and ``files.json``.
     """
-    output, files = OutputFolder(spark, output_dir), read_captures(spark, captures)
+    output = OutputFolder(spark, output_dir)
+    files = read_captures(spark, captures)
     audit = audit_captures(files)
     require_sound_file(audit_totals(audit))
     merged = number_rows(capture_records(files, audit), ["ts", "file_path", "packet_no"], "merged_no", per=["origin"])
@@ -74,7 +76,7 @@ def merge_captures(spark: SparkSession, captures: Captures, output_dir: str) ->
 
 def _store_updates(fetches: DataFrame, store: DataFrame) -> DataFrame:
     """The store's new rows for the paths that have fetches which it has not seen."""
-    unseen = fetches.join(store.select("file_path", "last_fetch_id"), "file_path", "left")
+    unseen = join_lookup(fetches, store.select("file_path", "last_fetch_id"), ["file_path"], "fetch_id")
     copy = "struct(fetch_id, sha256, status = 'ok' AS sound)"
     arrivals = (
         unseen.where("last_fetch_id IS NULL OR fetch_id > last_fetch_id")
@@ -119,9 +121,11 @@ def upsert_captures(spark: SparkSession, captures: str | DataFrame, store_dir: s
     """
     output = OutputFolder(spark, store_dir)
     paths = BatchTable(spark, output.path("paths"), STORE_SCHEMA)
-    store, batch_no = paths.latest("file_path"), paths.next_batch()
+    store = paths.latest("file_path")
+    batch_no = paths.next_batch()
     if isinstance(captures, DataFrame):
-        files, fetches = captures, audit_captures(captures, with_digest=True)
+        files = captures
+        fetches = audit_captures(captures, with_digest=True)
     else:
         files, fetches = _folder_fetches(spark, captures, store)
     updates = materialize(_store_updates(fetches, store))

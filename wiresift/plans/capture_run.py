@@ -38,7 +38,8 @@ class _Stages:
         self.output, self.skip, self.last_result = output, skip, None
 
     def run(self, name: str, stage: Callable[[], Any], **settings: Any) -> None:
-        spark, path = self.output.spark, self.output.path(f"stages/{name}.json")
+        spark = self.output.spark
+        path = self.output.path(f"stages/{name}.json")
         try:
             marker = read_json(spark, path)
         except ValueError:
@@ -83,8 +84,10 @@ def run_capture_analysis(
     """
     output = OutputFolder(spark, run_dir)
     stages = _Stages(output, skip)
-    records, matrix = output.path("flows/records"), output.path("features/matrix")
-    training, reports = output.path("training"), output.path("reports")
+    records = output.path("flows/records")
+    matrix = output.path("features/matrix")
+    training = output.path("training")
+    reports = output.path("reports")
     tuned = f"{training}/{unsupervised.SEARCH_SUMMARY}.json" if search else None
 
     def extract() -> None:

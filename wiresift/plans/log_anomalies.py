@@ -42,9 +42,9 @@ class ScaledForest:
     def fit(
         cls, flows: DataFrame, features: list[str], contamination: float, trees: int, seed: int
     ) -> tuple["ScaledForest", DataFrame]:
-        """Fit on all flows; also give them with their ``anomaly_score``, stored."""
+        """Fit on stored flows; also give them with their ``anomaly_score``."""
         scaler = Standardizer.fit(flows, features, fill_with_median=False)
-        matrix = Matrix.of(flows.withColumns(columns(features=scaler.vector())), "line_id")
+        matrix = Matrix(flows.withColumns(columns(features=scaler.vector())), "line_id", flows.count(), len(features))
         if not matrix.rows:
             raise InputError("The log holds no flow event.")
         forest = IsolationForest.fit(matrix, trees, seed=seed)
@@ -110,7 +110,8 @@ def score_log_flows(
 
     Writes ``flows_with_anomalies``, ``summary.json``, ``histograms``, ``anomalies_by_alert`` and the ``model``.
     """
-    output, lines = OutputFolder(spark, output_dir), read_log(spark, log)
+    output = OutputFolder(spark, output_dir)
+    lines = read_log(spark, log)
     flows = sensor_log.flow_events(lines)
     alerts = sensor_log.alert_events(lines).select("line_id", "flow_id", "signature", "severity")
     if max_flows is not None:

@@ -20,7 +20,8 @@ def audit_log_archives(spark: SparkSession, archives: Source, output_dir: str) -
 
     Writes ``files`` and the totals in ``audit.json``.
     """
-    output, files = OutputFolder(spark, output_dir), read_archives(spark, archives)
+    output = OutputFolder(spark, output_dir)
+    files = read_archives(spark, archives)
     verified = verify_archives(files)
     audit, totals = materialize_with(
         reports.archive_line_counts(verified, archive_lines(files, verified)),
@@ -37,7 +38,8 @@ def merge_log_archives(spark: SparkSession, archives: Source, output_dir: str) -
 
     Writes ``merged_log``, whose parts read in the order of their names, ``failed_files`` and ``merge.json``.
     """
-    output, files = OutputFolder(spark, output_dir), read_archives(spark, archives)
+    output = OutputFolder(spark, output_dir)
+    files = read_archives(spark, archives)
     verified = verify_archives(files)
     figures = named(
         merged_files="count_if(status = 'ok')",
@@ -82,8 +84,10 @@ def tabulate_log(spark: SparkSession, log: Source, output_dir: str, max_flows: i
     Writes ``flows`` and ``alerts``, cut down to the first ``max_flows`` flows if that is given, the flat ``events``,
     and the reports ``ingest_stats``, ``cardinalities``, ``box_statistics`` and ``volume_histogram``.
     """
-    output, lines = OutputFolder(spark, output_dir), sensor_log.read_log(spark, log)
-    flows, alerts = sensor_log.flow_events(lines), sensor_log.alert_events(lines)
+    output = OutputFolder(spark, output_dir)
+    lines = sensor_log.read_log(spark, log)
+    flows = sensor_log.flow_events(lines)
+    alerts = sensor_log.alert_events(lines)
     if max_flows is not None:
         flows, alerts = first_flows(flows, alerts, max_flows)
     written_flows, events, stats, _ = concurrently(

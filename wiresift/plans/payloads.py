@@ -37,7 +37,8 @@ def ingest_payloads(spark: SparkSession, log: Source, store_dir: str) -> DataFra
     batch_no, next_no = store.next_batch(), 1
     if batch_no:
         stored = store.read()
-        found, next_no = found.join(stored, LINE, "anti"), stored.count() + 1
+        found = found.join(stored, LINE, "anti")
+        next_no = stored.count() + 1
     store.write(number_rows(found, ["line_id"], "payload_no", next_no).select(*STORE_COLUMNS, *LINE), batch_no)
     return store.read().select(*STORE_COLUMNS)
 
@@ -92,7 +93,8 @@ def train_byte_classifier(
 
     A random fifth is held out. Writes ``model.npz``, ``training.json`` and the held-out ``class_report``.
     """
-    output, packets = OutputFolder(spark, output_dir), read_origin_packets(spark, attack, benign)
+    output = OutputFolder(spark, output_dir)
+    packets = read_origin_packets(spark, attack, benign)
     key = packet_order(packets)
     marks = named(binary_label=binary_label("origin"), held_out=in_sample(", ".join(key), HELD_OUT_SHARE, seed))
     rows = packets.where("payload IS NOT NULL").select(*key, *marks, "payload")

@@ -97,7 +97,8 @@ def load_labelled_csvs(
 
     Writes ``labelled_flows`` with any extra columns, the ``rejected`` records, and a summary of the ``files``.
     """
-    output, listed = OutputFolder(spark, output_dir), labelled_csv.read_labelled_files(spark, files)
+    output = OutputFolder(spark, output_dir)
+    listed = labelled_csv.read_labelled_files(spark, files)
     headers, found = materialize_with(labelled_csv.file_headers(listed), files="count(*)")
     if not found["files"]:
         raise InputError("There is no labelled CSV file to load.")

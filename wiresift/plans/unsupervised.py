@@ -100,7 +100,8 @@ def train_models(
 
     ``tuned_parameters`` is the path of a search summary. Writes ``models``, ``predictions`` and ``training.json``.
     """
-    output, tuned = OutputFolder(spark, output_dir), read_tuned_parameters(spark, tuned_parameters)
+    output = OutputFolder(spark, output_dir)
+    tuned = read_tuned_parameters(spark, tuned_parameters)
     settings = TrainingSettings(contamination, trees, k_min, k_max, epochs, seed, tuned)
     models, predictions = UnsupervisedModels.fit(_as_matrix(spark, matrix), settings)
     anomalies = named(
@@ -132,7 +133,8 @@ def tune_and_train(
 
     Writes what ``search_parameters`` and ``train_models`` write, and returns one row per model.
     """
-    output, rows = OutputFolder(spark, output_dir), _as_matrix(spark, matrix)
+    output = OutputFolder(spark, output_dir)
+    rows = _as_matrix(spark, matrix)
     summary = search_parameters(spark, rows, output_dir, trials, time_limit, k_min, k_max, skip, seed)
     tuned = output.path(f"{SEARCH_SUMMARY}.json")
     train_models(spark, rows, output_dir, k_min=k_min, k_max=k_max, tuned_parameters=tuned, seed=seed)

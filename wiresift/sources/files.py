@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from wiresift.functions.expressions import columns, named
 from wiresift.operators.joins import join_lookup
 from wiresift.operators.ordering import running_totals
+from wiresift.sources.tables import spread
 from wiresift.storage import materialize, require_path
 
 Source = str | DataFrame
@@ -74,7 +75,8 @@ def expand_files(
     # Paths and packed bytes look small to Spark, which would give them to too few tasks.
     cores = files.sparkSession.sparkContext.defaultParallelism
     if "file_bytes" not in files.columns:
-        files = files.repartitionByRange(max(1, min(files.count(), TASKS_PER_CORE * cores)), "file_path")
+        tasks = max(TASKS_PER_CORE * cores, int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        files = files.repartitionByRange(max(1, min(files.count(), tasks)), "file_path")
     elif in_order:
         files = files.repartitionByRange(max(cores, files.rdd.getNumPartitions()), "file_path")
     if in_order:
@@ -91,7 +93,7 @@ def number_by_position(rows: DataFrame, overall: str, in_file: str | None = None
     before = "_through - _rows + (_position - _first)"
     numbers = {overall: f"{before} + {start}"} | ({in_file: f"{before} - _before_file + 1"} if in_file else {})
     return (
-        join_lookup(placed, splits, list(FILE_POSITION), "_position", "inner")
+        join_lookup(spread(placed, "_position"), splits, list(FILE_POSITION), "_position", "inner")
         .withColumns(columns(**numbers))
         .drop("split_start", "_position", "_first", "_rows", "_through", "_before_file")
     )

@@ -52,7 +52,8 @@ def _status_row(file: FileRow) -> Iterator[tuple]:
         else:
             stored.seek(0)
             try:
-                status, lines = "ok", sum(run.count(b"\n") + 1 for run in _line_runs(stored))
+                status = "ok"
+                lines = sum(run.count(b"\n") + 1 for run in _line_runs(stored))
             except zlib.error:
                 status = "corrupt"
     yield file["file_path"], size, status, lines

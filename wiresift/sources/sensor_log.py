@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wiresift.functions.expressions import named
 from wiresift.functions.json_fields import JsonFields, parse_document
 from wiresift.sources.files import FILE_POSITION, Source, number_by_position
+from wiresift.sources.tables import spread
 from wiresift.storage import require_path
 
 IS_BLANK = r"(line_text RLIKE r'^[ \t\r\n]*+\z')"
@@ -95,7 +96,7 @@ def _text_lines(reader, path: str) -> DataFrame:
 def with_line_ids(lines: DataFrame, batch_no: int = 0) -> DataFrame:
     """Give lines that came from text files their ``log_file``, ``line_no`` in it and ``line_id`` in log order."""
     if "line_id" in lines.columns:
-        return lines
+        return spread(lines, "line_id")
     numbered = number_by_position(lines, "line_id", "line_no", start=(batch_no << BATCH_LINE_BITS) + 1)
     return numbered.withColumnRenamed("source_file", "log_file")
 

@@ -8,15 +8,15 @@ from wiresift.schemas import TABLES, ddl
 RAW_TABLES = {"sensor_log", "capture_files", "log_archives", "index_dumps", "labelled_files"}
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a part of a scan that has too few splits. A large scan is left alone."""
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Give every core a part of a scan that has too few splits, by a unique key. A large scan is left alone."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, frame.columns[0]) if 2 * frame.rdd.getNumPartitions() <= cores else frame
+    return frame.repartition(cores, key) if 2 * frame.rdd.getNumPartitions() <= cores else frame
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
-    return spread(table) if name in RAW_TABLES else table
+    return spread(table, table.columns[0]) if name in RAW_TABLES else table
 
 
 def follow(spark: SparkSession, source: str | DataFrame, name: str) -> DataFrame:

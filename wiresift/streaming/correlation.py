@@ -54,7 +54,8 @@ def _correlate(output_dir: str, window_ms: int, batch: DataFrame, batch_no: int)
     flow_table = BatchTable(spark, f"{output_dir}/flows", ddl(TABLES["run_flows"]))
     alert_table = BatchTable(spark, f"{output_dir}/alerts", raised.schema)
     concurrently(spark, partial(flow_table.write, arrived, batch_no), partial(alert_table.write, raised, batch_no))
-    flows, alerts = flow_table.read_batch(batch_no), alert_table.read()
+    flows = flow_table.read_batch(batch_no)
+    alerts = alert_table.read()
     if batch_no:
         touched = _touched_flows(flow_table.read(before=batch_no), alert_table.read_batch(batch_no), window_ms)
         flows, span = materialize_with(

@@ -26,9 +26,11 @@ def _matches(spark: SparkSession, output_dir: str) -> BatchTable:
 def _compare(output_dir: str, threshold: float, batch: DataFrame, batch_no: int) -> None:
     store = BatchTable(batch.sparkSession, f"{output_dir}/payloads", STORE_SCHEMA)
     found = similarity.distinct_payloads(sensor_log.payloads(sensor_log.with_line_ids(batch, batch_no)))
-    found, earlier = found.drop("copies").withColumns(columns(digest="sha2(payload, 256)")), None
+    found = found.drop("copies").withColumns(columns(digest="sha2(payload, 256)"))
+    earlier = None
     if batch_no:
-        found, earlier = materialize(found), store.read(before=batch_no)
+        found = materialize(found)
+        earlier = store.read(before=batch_no)
         # The store is only scanned for the batch's digests, and never shuffled whole.
         known = join_lookup(earlier.select("digest"), found.select("digest"), ["digest"], "digest", "semi")
         found = found.join(known, "digest", "anti")

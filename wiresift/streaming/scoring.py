@@ -1,5 +1,9 @@
 """Scoring arriving flows with saved models."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +16,12 @@ from wiresift.sources.tables import follow
 from wiresift.streaming.runner import start_appending
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out copies before the shuffle; on a stream, Spark would send all copies of a record to one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["record_id"].to_numpy(), return_index=True)[1])
+
+
 def stream_scores(
     spark: SparkSession, flows: Source, preprocessor: str, models: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -21,9 +31,9 @@ def stream_scores(
     """
     arriving = follow(spark, flows, "flow_records")
     matrix = FlowPreprocessor.load(spark, preprocessor).transform(arriving, keep=("record_id", "origin"))
-    # Copies are rare, and a scored row is far narrower to shuffle than a flow record.
-    scores = UnsupervisedModels.load(spark, models).predict(matrix).dropDuplicates(["record_id"])
-    return start_appending(scores, output_dir, "scores", interval)
+    scores = UnsupervisedModels.load(spark, models).predict(matrix)
+    unique = scores.mapInArrow(_without_nearby_copies, scores.schema).dropDuplicates(["record_id"])
+    return start_appending(unique, output_dir, "scores", interval)
 
 
 def stream_verdicts(
