@@ -9,11 +9,14 @@ import pytest
 from tests.building import stored_rows, write_files, written_csv, written_json
 from tests.comparing import assert_same_rows, rows_in
 from wiresift.cli import JOBS, build_parser, main
+from wiresift.models.two_stage import TreeSettings
 from wiresift.operators.log_flows import with_flow_features
 from wiresift.plans import capture_run, unsupervised
 from wiresift.plans.log_anomalies import ScaledForest
+from wiresift.plans.supervised import fit_two_stage
 from wiresift.schemas import FLOW
 from wiresift.sources.sensor_log import flow_events, read_log
+from wiresift.sources.tables import read_table
 
 SMALL_TREES = "--forest-trees 5 --boosted-trees 2 --type-trees 5"
 
@@ -135,6 +138,19 @@ def test_detector_trains_on_csv_sets(spark, files, out):
     assert {row.is_attack for row in spark.read.parquet(f"{out}/verdicts").collect()} == {1}
 
 
+def test_a_detector_from_a_labelled_set_judges_captures(spark, data_dir, files, out):
+    small = TreeSettings(forest_trees=5, boosted_trees=2, type_trees=5)
+    fit_two_stage(read_table(spark, data_dir, "labelled_flows"), small).save(spark, f"{out}/model")
+    attack_shares = {}
+    for origin in ("attack", "benign"):
+        run(f"measure-flows --packets {files}/{origin} --output-dir {out}")
+        run(f"predict-two-stage --model-dir {out}/model --flows {out}/measured_flows --output-dir {out}")
+        attack_shares[origin] = pd.read_parquet(f"{out}/verdicts").set_index(
+            ["file_path", "packet_no"]
+        ).is_attack.mean()
+    assert attack_shares["benign"] < 0.2 < 0.5 < attack_shares["attack"]
+
+
 def test_detector_falls_back_to_extracted_flows(spark, files, out):
     for origin in ("attack", "benign"):
         run(f"extract-extended-flows --packets {files}/{origin} --output-dir {out}/{origin} --label {origin}")

@@ -100,11 +100,17 @@ def test_type_confusion_has_every_cell(spark, flows, out):
     assert cells.query("actual_type == predicted_type").flows.sum() > 0.7 * cells.flows.sum()
 
 
-def test_only_the_slower_last_day_drifts(spark, data_dir, flows):
+def test_only_the_slower_last_day_drifts(spark, data_dir, flows, out):
     found = {row.comparison: row for row in labelled.drift_check(spark, data_dir).collect()}
     assert abs(found["split"].auc - 0.5) < 0.08 and not found["split"].drift
     assert found["last_day"].drift
-    assert {row[2:] for row in supervised.check_drift(spark, flows.limit(4)).collect()} == {(None, False)}
+    assert {row[2:] for row in supervised.check_drift(spark, flows.limit(4), out).collect()} == {(None, False)}
+
+
+def test_another_set_with_longer_flows_drifts(spark, flows, out):
+    slower = flows.selectExpr("sample_id", "100 * flow_duration AS flow_duration")
+    supervised.check_drift(spark, flows, out, other=slower)
+    assert written_json(f"{out}/drift.json")["other"]["drift"]
 
 
 def test_detector_learns_from_packet_origins(spark, data_dir, out):

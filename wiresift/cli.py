@@ -20,6 +20,7 @@ from wiresift.plans import (
     log_files,
     payloads,
     preprocessing,
+    single_models,
     supervised,
     unsupervised,
 )
@@ -41,11 +42,17 @@ JOBS: tuple[Callable, ...] = (
     capture_files.decode_captures,
     flow_extraction.extract_flows,
     flow_extraction.extract_extended_flows,
+    flow_extraction.measure_flows,
     preprocessing.downsample_flows,
     preprocessing.preprocess_flows,
     preprocessing.reduce_matrix,
     preprocessing.load_labelled_csvs,
     preprocessing.scale_labelled_flows,
+    single_models.rank_features,
+    single_models.choose_cluster_count,
+    single_models.cluster_flows,
+    single_models.train_autoencoder,
+    single_models.tune_model,
     unsupervised.search_parameters,
     unsupervised.train_models,
     unsupervised.tune_and_train,

@@ -245,3 +245,6 @@ def search_autoencoder(
     )
     losses = _on_sample(matrix.spark, sample, [(position,) for position in longest_first], run_trial, time_limit)
     return Search(len(sample.value), drawn, "loss", [losses[(position,)] for position in range(trials)])
+
+
+SEARCHES = {"isolation_forest": search_forest, "kmeans": search_kmeans, "autoencoder": search_autoencoder}

@@ -62,8 +62,9 @@ def _timed_alerts(alerts: DataFrame, texts: Sequence[str]) -> DataFrame:
     keyed = alerts.select(
         *named(protocol=protocol_number("proto"), **ENDPOINT_PAIR, micros="unix_micros(alert_ts)"), "severity", *texts
     )
-    complete = materialize(keyed).dropna(subset=[*PAIR, "micros"])
-    return complete.withColumns(columns(tick="(micros - pmod(micros, 1000)) div 500 + int(pmod(micros, 1000) > 0)"))
+    stored = materialize(keyed.selectExpr("*", "monotonically_increasing_id() AS alert_no"))
+    tick = "(micros - pmod(micros, 1000)) div 500 + int(pmod(micros, 1000) > 0)"
+    return stored.dropna(subset=[*PAIR, "micros"]).withColumns(columns(tick=tick))
 
 
 def _busy_pairs(alerts: DataFrame) -> Lookup:
@@ -131,7 +132,7 @@ def alert_summaries(
     """One row per flow that has alerts; see ``attach_alerts_by_time``."""
     timed = _timed_alerts(alerts, texts)
     busy = _busy_pairs(timed)
-    cells = _alert_cells(busy.attach_to(timed, PAIR, "micros"), texts)
+    cells = _alert_cells(busy.attach_to(timed, PAIR, "alert_no"), texts)
     tiles = (
         busy.attach_to(_flow_windows(flows, key, window_ms), PAIR, key)
         .withColumns(

@@ -1,5 +1,6 @@
 """An equality join that stays balanced when one key holds much of the left side."""
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from wiresift.functions.expressions import named, quoted
+from wiresift.functions.expressions import literal, named, quoted
 from wiresift.storage import materialize_with
 
 # Hot keys are looked for in a sample; missing one costs balance, never rows.
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_SIGHTINGS = 10
-MAX_HOT_KEYS = 256
+MAX_HOT_KEYS = 1024
+PARTS_PER_PARTITION = 8
 
 FIXED_BYTES = "8L"
 
@@ -66,19 +68,27 @@ class Lookup:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup``. ``spread_by`` is an expression that differs between the rows of one key."""
+    """Join ``rows`` to ``lookup`` on keys of the same types; ``spread_by`` differs between the rows of one key."""
     return Lookup.of(lookup).attach_to(rows, keys, spread_by, how)
 
 
+def _salts_per_hot_key(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """Into how many parts each hot key is split: in proportion to its share of the rows."""
+    sample = rows.select(*named(key_hash=key_hash)).sample(HOT_KEY_SAMPLE, seed=0)
+    frequent = sample.rollup("key_hash").count().where(f"count >= {HOT_KEY_SIGHTINGS}")
+    sightings = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    total = sightings.pop(None, 0)
+    parts = PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {key: math.ceil(parts * seen / total) for key, seen in sightings.items() if parts * seen > total}
+
+
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
-    """An inner or left join that deals each hot key's rows out over all partitions and copies their partners there."""
+    """An inner, left or semi join that splits each hot key's rows into parts and copies their partners to each."""
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    sightings = rows.select(*named(key_hash=key_hash)).sample(HOT_KEY_SAMPLE, seed=0).groupBy("key_hash").count()
-    hot = sightings.where(f"count >= {HOT_KEY_SIGHTINGS}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    hot = _salts_per_hot_key(rows, key_hash)
     if not hot:
         return rows.join(other.hint("merge"), list(keys), how)
-    is_hot = f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hot)})"
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.selectExpr("*", f"if({is_hot}, int(pmod(xxhash64({spread_by}), {salts})), 0) AS _salt")
-    copied = other.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
+    salts = f"if({key_hash} IN ({', '.join(map(str, hot))}), {literal(hot)}[{key_hash}], 1)"
+    dealt = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salts})) AS _salt")
+    copied = other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wiresift.errors import InputError
 from wiresift.models.search import TRIALS
 from wiresift.models.unsupervised import CONTAMINATION, TrainingSettings
 from wiresift.operators.correlation import attach_alerts_by_time
@@ -34,7 +35,7 @@ class _Stages:
 
     def __init__(self, output: OutputFolder, skip: Sequence[str]) -> None:
         if unknown := set(skip) - set(STAGES):
-            raise ValueError(f"Cannot skip {sorted(unknown)}; the stages are {list(STAGES)}.")
+            raise InputError(f"Cannot skip {sorted(unknown)}; the stages are {list(STAGES)}.")
         self.output, self.skip, self.last_result = output, skip, None
 
     def run(self, name: str, stage: Callable[[], Any], **settings: Any) -> None:

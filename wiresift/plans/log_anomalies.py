@@ -94,7 +94,7 @@ def _write_summary(output: OutputFolder, flows: DataFrame, alerts: DataFrame) ->
         (0, False, overlap.normal_unalerted),
     ]
     crosstab = small_table(output.spark, cells, "is_anomaly int, has_alert boolean, flows bigint")
-    output.csv("anomalies_by_alert", crosstab.coalesce(1))
+    output.csv("anomalies_by_alert", crosstab)
 
 
 def score_log_flows(
@@ -199,7 +199,7 @@ def scan_events(
     concurrently(
         spark,
         lambda: output.table("event_scores", result),
-        lambda: output.csv("explained_variance", principal.explained_variance(spark, variance).coalesce(1)),
+        lambda: output.csv("explained_variance", principal.explained_variance(spark, variance)),
         lambda: encoder.save(spark, output.path("encoder")),
     )
     output.report("events", counts | {"components": components})

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wiresift.errors import InputError
 from wiresift.functions.expressions import named
 from wiresift.models import search
 from wiresift.models.matrix import Matrix
@@ -29,7 +30,7 @@ TUNED_NAMES = {
 }
 
 
-def _as_matrix(spark: SparkSession, matrix: Source | Matrix) -> Matrix:
+def as_matrix(spark: SparkSession, matrix: Source | Matrix) -> Matrix:
     return matrix if isinstance(matrix, Matrix) else Matrix.of(read_matrix(spark, matrix), "record_id")
 
 
@@ -62,13 +63,9 @@ def search_parameters(
     recorded without stopping the others.
     """
     if unknown := set(skip) - set(MODEL_CLASSES):
-        raise ValueError(f"Cannot skip {sorted(unknown)}; the models are {list(MODEL_CLASSES)}.")
-    rows = _as_matrix(spark, matrix)
-    searches = {
-        "isolation_forest": search.search_forest,
-        "kmeans": partial(search.search_kmeans, k_min=k_min, k_max=k_max),
-        "autoencoder": search.search_autoencoder,
-    }
+        raise InputError(f"Cannot skip {sorted(unknown)}; the models are {list(MODEL_CLASSES)}.")
+    rows = as_matrix(spark, matrix)
+    searches = search.SEARCHES | {"kmeans": partial(search.search_kmeans, k_min=k_min, k_max=k_max)}
 
     def run(model: str) -> dict[str, Any]:
         if model in skip:
@@ -103,7 +100,7 @@ def train_models(
     output = OutputFolder(spark, output_dir)
     tuned = read_tuned_parameters(spark, tuned_parameters)
     settings = TrainingSettings(contamination, trees, k_min, k_max, epochs, seed, tuned)
-    models, predictions = UnsupervisedModels.fit(_as_matrix(spark, matrix), settings)
+    models, predictions = UnsupervisedModels.fit(as_matrix(spark, matrix), settings)
     anomalies = named(
         flows="count(*)", **{f"{model}_anomalies": f"count_if({model} = -1)" for model in models.thresholds}
     )
@@ -134,7 +131,7 @@ def tune_and_train(
     Writes what ``search_parameters`` and ``train_models`` write, and returns one row per model.
     """
     output = OutputFolder(spark, output_dir)
-    rows = _as_matrix(spark, matrix)
+    rows = as_matrix(spark, matrix)
     summary = search_parameters(spark, rows, output_dir, trials, time_limit, k_min, k_max, skip, seed)
     tuned = output.path(f"{SEARCH_SUMMARY}.json")
     train_models(spark, rows, output_dir, k_min=k_min, k_max=k_max, tuned_parameters=tuned, seed=seed)

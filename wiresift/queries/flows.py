@@ -4,22 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.functions.expressions import named
 from wiresift.functions.network import ADDRESS_FEATURES
-from wiresift.models import search
-from wiresift.models.isolation_forest import IsolationForest
-from wiresift.models.kmeans import KMeans
 from wiresift.models.matrix import Matrix
 from wiresift.models.preprocessor import FlowPreprocessor, distinct_records
 from wiresift.models.scaling import best_scaler, try_scalers
-from wiresift.models.unsupervised import TrainingSettings, UnsupervisedModels
-from wiresift.plans import preprocessing, unsupervised
+from wiresift.plans import preprocessing, single_models, unsupervised
 from wiresift.session import small_table
-from wiresift.sources.sinks import OutputFolder
 from wiresift.sources.tables import read_table
 from wiresift.storage import work_folder
 
-CLUSTERS = 10
-LEADING_FEATURES = 20
-
 
 def _prepare(spark: SparkSession, data_dir: str) -> tuple[FlowPreprocessor, DataFrame]:
     records = distinct_records(read_table(spark, data_dir, "flow_records"))
@@ -31,13 +23,6 @@ def _matrix(spark: SparkSession, data_dir: str) -> Matrix:
     return Matrix.of(preprocessor.transform(records), "record_id")
 
 
-def _refit_best(matrix: Matrix, model: str, found: search.Search) -> DataFrame:
-    """Fit and save the model with a search's best parameters; give the search's trials."""
-    models, _ = UnsupervisedModels.fit(matrix, TrainingSettings(tuned={model: found.trials[found.best]}), [model])
-    models.save(matrix.spark, work_folder(matrix.spark, model))
-    return found.table(matrix.spark)
-
-
 def flow_address_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features that replace raw addresses and ports, so that a model carries over between networks."""
     records = read_table(spark, data_dir, "flow_records").select(
@@ -70,57 +55,38 @@ def scaler_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features by how often the isolation forest splits on them."""
     preprocessor, records = _prepare(spark, data_dir)
-    forest = IsolationForest.fit(Matrix.of(preprocessor.transform(records), "record_id"))
-    importances = forest.importances(spark, preprocessor.names)
-    leading = importances.where(f"place <= {LEADING_FEATURES}").select("feature", "importance")
-    OutputFolder(spark, work_folder(spark, "forest")).report("leading_features", dict(leading.collect()))
-    return importances
+    matrix = Matrix.of(preprocessor.transform(records), "record_id")
+    return single_models.rank_features(spark, matrix, work_folder(spark, "forest"), preprocessor.names)
 
 
 def kmeans_select_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia and silhouette for 2 to 10 clusters; the best k is refitted on all records and saved."""
-    matrix = _matrix(spark, data_dir)
-    counts = search.select_k(matrix)
-    KMeans.fit(matrix, counts.chosen).save(spark, f"{work_folder(spark, 'kmeans')}/kmeans.npz")
-    return counts.table(spark)
+    return single_models.choose_cluster_count(spark, _matrix(spark, data_dir), work_folder(spark, "cluster-count"))
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's nearest of ten centres, and its squared distance from it."""
-    matrix = _matrix(spark, data_dir)
-    model = KMeans.fit(matrix, CLUSTERS)
-    model.save(spark, f"{work_folder(spark, 'kmeans')}/kmeans.npz")
-    assigned = {"kmeans_cluster": model.cluster(), "squared_distance": model.squared_distance()}
-    return matrix.frame.withColumns(assigned).drop("features")
+    return single_models.cluster_flows(spark, _matrix(spark, data_dir), work_folder(spark, "clusters"))
 
 
 def autoencoder_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The autoencoder's loss and learning rate per epoch; the model and each record's error are saved."""
-    matrix = _matrix(spark, data_dir)
-    output = OutputFolder(spark, work_folder(spark, "autoencoder"))
-    models, errors = UnsupervisedModels.fit(matrix, names=["autoencoder"])
-    models.save(spark, output.path("models"))
-    output.table("errors", errors)
-    rows = [(epoch, matrix.rows, *figures) for epoch, figures in enumerate(models.models["autoencoder"].history, 1)]
-    return small_table(spark, rows, "epoch int, flows bigint, loss double, learning_rate double")
+    return single_models.train_autoencoder(spark, _matrix(spark, data_dir), work_folder(spark, "autoencoder"))
 
 
 def forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty isolation forest settings by how clearly they split the flows."""
-    matrix = _matrix(spark, data_dir)
-    return _refit_best(matrix, "isolation_forest", search.search_forest(matrix))
+    return single_models.tune_model(spark, _matrix(spark, data_dir), "isolation_forest", work_folder(spark, "search"))
 
 
 def kmeans_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty k-means settings by how well their clusters are separated."""
-    matrix = _matrix(spark, data_dir)
-    return _refit_best(matrix, "kmeans", search.search_kmeans(matrix))
+    return single_models.tune_model(spark, _matrix(spark, data_dir), "kmeans", work_folder(spark, "search"))
 
 
 def autoencoder_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty autoencoder shapes and training settings by their reconstruction error."""
-    matrix = _matrix(spark, data_dir)
-    return _refit_best(matrix, "autoencoder", search.search_autoencoder(matrix))
+    return single_models.tune_model(spark, _matrix(spark, data_dir), "autoencoder", work_folder(spark, "search"))
 
 
 def unsupervised_train(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # The JVM does not compile longer methods, which wide projections would otherwise become.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -39,4 +41,4 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     """Fitted parameters or other figures of a fixed number as a DataFrame that needs no Python worker."""
     spark_schema = StructType.fromDDL(schema)
     records = [dict(zip(spark_schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(spark_schema)), spark_schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(spark_schema)), spark_schema).coalesce(1)
