@@ -10,6 +10,8 @@ from tests.building import packet, table, written_csv, written_json
 from tests.comparing import assert_gradient_is_right, assert_same_rows
 from wiresift.errors import InputError
 from wiresift.models.byte_classifier import SHAPES, ByteClassifier, cross_entropy_gradient
+from wiresift.models.scaling import StandardFeature, Standardizer
+from wiresift.models.tree_inputs import feature_vector
 from wiresift.models.two_stage import TreeSettings
 from wiresift.plans import supervised
 from wiresift.plans.payloads import train_byte_classifier
@@ -78,6 +80,13 @@ def test_a_stream_and_a_second_fit_give_the_same_verdicts(spark, flows, trained,
     )
 
 
+def test_the_last_bits_of_a_mean_do_not_reach_the_trees(spark):
+    rows = spark.range(50).selectExpr("id / 7 AS x")
+    scalers = [Standardizer([StandardFeature("x", 0, 0.0, value, value, 0.0, 7.0)]) for value in (0.3, 0.1 + 0.2)]
+    first, second = (rows.select(feature_vector(scaler)).collect() for scaler in scalers)
+    assert first == second
+
+
 def test_training_needs_data_and_labels(spark, flows, out):
     with pytest.raises(InputError, match="nothing to train on"):
         supervised.train_two_stage(spark, out, labelled=f"{out}/absent")

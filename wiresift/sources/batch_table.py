@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wiresift.functions.expressions import named
-from wiresift.storage import matching_paths
+from wiresift.storage import count_paths
+
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Each batch is a partition that counts once Spark has marked it complete.
+    """Batches are numbered from 0 without gaps; each is a partition that counts once Spark has marked it complete.
 
     Writing a batch number again replaces that batch, so work that is repeated after a stop doubles nothing.
     """
@@ -20,34 +22,29 @@ class BatchTable:
     folder: str
     schema: str | StructType
 
-    def batches(self) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.folder}/batch=*/_SUCCESS")
-        return sorted(int(marker.rsplit("batch=", 1)[1].split("/")[0]) for marker in markers)
-
     def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        return count_paths(self.spark, f"{self.folder}/batch=*/_SUCCESS")
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_no}")
+        rows.write.mode("overwrite").option(MARK_SUCCESS, True).parquet(f"{self.folder}/batch={batch_no}")
 
-    def _versions(self, batches: list[int]) -> DataFrame:
-        if not batches:
-            return self.spark.createDataFrame([], self.schema).selectExpr("*", "0 AS batch").limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*(f"{self.folder}/batch={batch_no}" for batch_no in batches))
+    def _versions(self, before: int) -> DataFrame:
+        if not before:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(self.folder).where(f"batch < {before}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before a number. A table that was never written is empty."""
-        return self._versions([number for number in self.batches() if before is None or number < before]).drop("batch")
+        return self._versions(self.next_batch() if before is None else before).drop("batch")
 
     def read_batch(self, batch_no: int) -> DataFrame:
-        return self._versions([batch_no]).drop("batch")
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/batch={batch_no}")
 
     def latest(self, key: str) -> DataFrame:
         """The table as a keyed one: for each key, the row of the last batch that wrote it."""
-        batches = self.batches()
+        batches = self.next_batch()
+        if batches <= 1:
+            return self.read(batches)
         versions = self._versions(batches)
-        if len(batches) <= 1:
-            return versions.drop("batch")
         fields = ", ".join(name for name in versions.columns if name != "batch")
         return versions.groupBy(key).agg(*named(row=f"max_by(struct({fields}), batch)")).select("row.*")

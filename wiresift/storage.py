@@ -54,10 +54,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
+def count_paths(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return len(file_system.globStatus(location) or [])
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
@@ -67,7 +67,7 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    return bool(matching_paths(spark, path))
+    return count_paths(spark, path) > 0
 
 
 def require_path(spark: SparkSession, path: str) -> str:
