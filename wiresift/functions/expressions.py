@@ -83,6 +83,7 @@ def finite(value: str) -> str:
 
 
 def finite_or(value: str, default: float = 0.0) -> str:
+    """The value as a double; the default in place of null, NaN and infinities."""
     return f"if({is_finite(value)}, double({value}), {literal(default)})"
 
 

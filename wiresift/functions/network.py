@@ -38,6 +38,7 @@ def is_private(address: str) -> str:
 
 
 def port_category(port: str) -> str:
+    """A port's range under the IANA scheme; a null port counts as 0."""
     return (
         f"CASE WHEN {port} >= {FIRST_EPHEMERAL_PORT} THEN 'ephemeral' "
         f"WHEN {port} >= {FIRST_REGISTERED_PORT} THEN 'registered' ELSE 'well_known' END"

@@ -75,6 +75,8 @@ def cross_entropy_gradient(weights: np.ndarray, batch: Block, rng: np.random.Gen
 
 @dataclass(frozen=True)
 class ByteClassifier:
+    """The network's weights as one vector, and the mean training loss of each epoch."""
+
     weights: np.ndarray
     losses: np.ndarray
 

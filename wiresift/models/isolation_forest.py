@@ -48,10 +48,12 @@ def expected_path(sizes: np.ndarray | int) -> np.ndarray:
 
 
 def depth_limit(tree_rows: int) -> int:
+    """The depth of a balanced tree; anomalies are isolated well before it."""
     return math.ceil(math.log2(max(tree_rows, 2)))
 
 
 def join_nodes(first: Nodes, second: Nodes) -> Nodes:
+    """Two sets of trees as one."""
     roots, feature, threshold, left, path_length = second
     shifted = roots + len(first[1]), feature, threshold, left + len(first[1]), path_length
     return tuple(np.concatenate(pair) for pair in zip(first, shifted))
@@ -111,6 +113,8 @@ def path_lengths(points: np.ndarray, nodes: Nodes, tree_rows: int) -> np.ndarray
 
 @dataclass(frozen=True)
 class IsolationForest:
+    """The trees as flat node arrays, and the number of rows that each was grown on."""
+
     nodes: Nodes
     tree_rows: int
 

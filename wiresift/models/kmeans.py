@@ -27,14 +27,17 @@ TOLERANCE = 1e-4
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The position of each point's nearest centre."""
     return ((centres**2).sum(axis=1) - points @ (2 * centres.T)).argmin(axis=1)
 
 
 def cluster_sums(points: np.ndarray, labels: np.ndarray, clusters: int) -> np.ndarray:
+    """The sum of the points of each cluster."""
     return (labels == np.arange(clusters)[:, None]).astype(points.dtype) @ points
 
 
 def inertia(points: np.ndarray, centres: np.ndarray, labels: np.ndarray) -> float:
+    """The sum of the squared distances of the points from their centres."""
     offsets = points - centres[labels]
     return float(np.vdot(offsets, offsets))
 
@@ -95,6 +98,8 @@ def _assignment_sums(starts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> I
 
 @dataclass(frozen=True)
 class KMeans:
+    """The fitted centres, one row per cluster."""
+
     centres: np.ndarray
 
     @classmethod

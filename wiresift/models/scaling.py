@@ -20,6 +20,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 
 class Scale(NamedTuple):
+    """What is subtracted from a value, and what the rest is divided by."""
+
     centre: float
     spread: float
 
@@ -38,6 +40,8 @@ class Moments(NamedTuple):
 
 
 class ScalerTrial(NamedTuple):
+    """One scaler fitted to all features, with the range and score of the scaled matrix."""
+
     scaler: str
     min_value: float
     max_value: float
@@ -60,6 +64,7 @@ def moments(frame: DataFrame, values: Mapping[str, str]) -> dict[str, Moments]:
 
 
 def robust_scale(ranked: Ranked, filled: bool = False) -> Scale:
+    """The median and the interquartile range."""
     first, median, third = (ranked.quantile(share, filled) for share in QUARTILES)
     return Scale(median, third - first)
 
@@ -97,6 +102,8 @@ def best_scaler(trials: Sequence[ScalerTrial]) -> ScalerTrial:
 
 @dataclass(frozen=True)
 class StandardFeature:
+    """One column's gaps, the value that fills them, and its figures after filling."""
+
     name: str
     filled: int
     fill_value: float

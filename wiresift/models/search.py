@@ -87,6 +87,8 @@ class Search:
 
 
 class Clustering(NamedTuple):
+    """How tight and how well separated the clusters of one fit are."""
+
     inertia: float
     silhouette: float | None
 
@@ -208,6 +210,7 @@ class ClusterCounts:
 
 
 def select_k(matrix: Matrix, k_min: int = 2, k_max: int = 10, seed: int = SEED) -> ClusterCounts:
+    """Fit every k of a range on the sample, each with the default number of starts."""
     counts = range(k_min, k_max + 1)
     trials = [{"n_clusters": k, "n_init": kmeans.STARTS, "max_iter": kmeans.MAX_ITERATIONS} for k in counts]
     return ClusterCounts(

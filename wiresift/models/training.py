@@ -33,10 +33,12 @@ Epoch = Callable[[State, int, float], tuple[State, float]]
 
 
 def flatten(arrays: Iterable[np.ndarray]) -> np.ndarray:
+    """A network's arrays as one vector, which the optimizer updates in a single step."""
     return np.concatenate([part.ravel() for part in arrays], dtype=np.float32)
 
 
 def unflatten(weights: np.ndarray, shapes: Iterable[tuple[int, ...]]) -> list[np.ndarray]:
+    """Views of a weight vector in the given shapes."""
     parts, start = [], 0
     for shape in shapes:
         parts.append(weights[start : start + math.prod(shape)].reshape(shape))

@@ -34,6 +34,8 @@ MAX_SLICE_MS = 30_000
 
 @dataclass(frozen=True)
 class Timeouts:
+    """The longest pause within a flow, and the longest time from its first packet to its last."""
+
     idle_ms: int = 120_000
     active_ms: int = 1_800_000
 

@@ -26,6 +26,7 @@ def _in_order(parts: Iterable) -> list[Any]:
 
 
 def add_up(first: tuple, second: tuple) -> tuple:
+    """Merge two summaries by adding their parts."""
     return tuple(one + other for one, other in zip(first, second))
 
 

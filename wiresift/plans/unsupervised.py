@@ -31,6 +31,7 @@ TUNED_NAMES = {
 
 
 def as_matrix(spark: SparkSession, matrix: Source | Matrix) -> Matrix:
+    """A ready matrix as it is, else the one that a path or DataFrame holds."""
     return matrix if isinstance(matrix, Matrix) else Matrix.of(read_matrix(spark, matrix), "record_id")
 
 

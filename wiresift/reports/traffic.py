@@ -46,6 +46,7 @@ def leading_values(flows: DataFrame, column: str, count: int) -> DataFrame:
 
 
 def protocol_distribution(flows: DataFrame, count: int = 10) -> DataFrame:
+    """The leading protocols of normal and of anomalous flows."""
     return leading_values(flows, "protocol", count)
 
 
@@ -58,6 +59,7 @@ def port_distribution(flows: DataFrame, count: int = 15) -> DataFrame:
 
 
 def top_anomalous_sources(flows: DataFrame, count: int = 10) -> DataFrame:
+    """The source addresses with the most of the forest's anomalies; null and empty ones are left out."""
     counts = flows.where(f"{FOREST_FLAG} AND src_ip != ''").groupBy("src_ip").agg(*named(anomalies="count(*)"))
     return top_rows(counts, [F.desc("anomalies"), "src_ip"], count).select("place", "src_ip", "anomalies")
 

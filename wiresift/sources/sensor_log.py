@@ -126,6 +126,7 @@ def events(lines: DataFrame, mentioning: tuple[str, ...] = ()) -> DataFrame:
 
 
 def events_of_type(lines: DataFrame, event_type: str, fields: dict[str, str]) -> DataFrame:
+    """The ``line_id`` and the given fields of the events of exactly one type."""
     chosen = events(lines, (event_type,)).where(f"{EVENT.value('event_type', 'string')} = '{event_type}'")
     return chosen.select("line_id", *named(**fields))
 

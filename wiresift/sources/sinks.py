@@ -22,6 +22,8 @@ CSV_OPTIONS = {
 
 @dataclass(frozen=True)
 class OutputFolder:
+    """Writes tables, CSV, text and JSON reports by name below ``root``."""
+
     spark: SparkSession
     root: str
 

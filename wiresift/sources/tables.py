@@ -15,6 +15,7 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the standard tables, in its declared schema."""
     table = spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
     return spread(table, table.columns[0]) if name in RAW_TABLES else table
 

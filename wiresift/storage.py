@@ -71,6 +71,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def require_path(spark: SparkSession, path: str) -> str:
+    """The path itself, or a clear error if nothing is there."""
     if not exists(spark, path):
         raise InputError(f"Input not found: {path}")
     return path

@@ -82,4 +82,5 @@ def stream_alert_summaries(
 
 
 def current_alert_summaries(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The latest alert summary of every flow that the stream has seen."""
     return _summaries(spark, output_dir).latest("row_id")

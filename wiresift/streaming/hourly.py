@@ -31,4 +31,5 @@ def stream_hourly_counts(
 
 
 def current_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The latest counts of every hour that the stream has seen."""
     return _hours(spark, output_dir).latest("hour_start")

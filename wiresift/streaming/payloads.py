@@ -50,4 +50,5 @@ def stream_payloads(
 
 
 def payload_matches(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The match summary of every distinct payload that the stream has seen."""
     return _matches(spark, output_dir).read()
