@@ -8,7 +8,7 @@ name of a result column, the result replaces it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.expressions import quoted
+from wiresift.functions.expressions import named, quoted
 
 ROW = "row"
 
@@ -19,8 +19,8 @@ def whole_text() -> Column:
 
 
 def document_key() -> Column:
-    """A join key that is never null and differs between documents even where ids are missing or reused."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """A key that tells documents apart even where ids are missing or reused, and sorts by id with nulls last."""
+    return F.struct(*named(no_id="doc_id IS NULL", doc_id="doc_id", text_hash="xxhash64(text, text IS NULL)"))
 
 
 def enclosed(docs: DataFrame, **working: Column) -> DataFrame:
@@ -35,3 +35,8 @@ def disclosed(frame: DataFrame, *results: str) -> DataFrame:
     if len(own) == len(frame.schema[ROW].dataType):
         return frame.select(f"{ROW}.*", *results)
     return frame.select(*(f"{ROW}.{quoted(name)}" for name in own), *results)
+
+
+def texts_apart(docs: DataFrame, **working: Column) -> DataFrame:
+    """Like ``enclosed``, for operators that consume the text: it is a working column and no longer in ``row``."""
+    return enclosed(docs, text=whole_text(), **working).withColumn(ROW, F.col(ROW).dropFields("text"))

@@ -3,13 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiresift.functions.expressions import named
 from wiresift.llm.language_id import fit_languages, identify_languages
+from wiresift.llm.language_model import train_and_score
+from wiresift.llm.mixing import mixture_schedule
+from wiresift.llm.piece_encoding import decoded, encode_pieces, load_pieces
+from wiresift.llm.pii import find_personal_data
+from wiresift.llm.pii_mentions import CARD, EMAIL, IDENTIFIER, IP, PHONE
 from wiresift.llm.quality_classifier import fit_quality, score_quality, with_quality_features
 from wiresift.llm.quality_rules import judge_quality
 from wiresift.llm.sharding import assign_shards
+from wiresift.llm.simhash import group_near_duplicates
+from wiresift.llm.top_k_search import quantized, top_inner_products
 from wiresift.storage import materialize
 
 GOOD_QUALITY_SCORE = 0.3
+VECTOR_SCALE = 64
+NEIGHBOURS = 20
+QUERY_EVERY = 20
 SHARDS = 24
 RECORD_HEADER_BYTES = 8
 
@@ -47,6 +58,52 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr("doc_id", *counts, "base_failed", "kept", "array_join(failed_rules, ',') AS failed_rules")
 
 
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading order of a mixture as large as the corpus, with source shares halfway to equal in entropy."""
+    return mixture_schedule(_table(spark, data_dir, "documents", "doc_id", "text", "source"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the personal data recognised by form, and all spans, discovered ones too."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = find_personal_data(_table(spark, data_dir, "documents", "doc_id", "text"))
+    counts = {f"n_{kind}": f"bigint(size(filter(spans, s -> s.kind = '{kind}')))" for kind in (EMAIL, IP, CARD, PHONE)}
+    by_form = listed(f"filter(spans, s -> s.kind != '{IDENTIFIER}')")
+    return found.select("doc_id", *named(**counts, base_sha256=f"sha2({by_form}, 256)", spans=listed("spans")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model trained on all but a held-out seventh."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text").withColumn("held_out", _in_fold(2, 7))
+    return train_and_score(docs, learn_from=~F.col("held_out"))[1]
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the number of its SentencePiece ids, and digests of the ids and of the text decoded from them."""
+    model = load_pieces()
+    return encode_pieces(_table(spark, data_dir, "documents", "doc_id", "text"), model).select(
+        "doc_id",
+        *named(n_tokens="bigint(size(ids))", ids_sha256="sha2(array_join(cast(ids AS array<string>), ' '), 256)"),
+        F.sha2(decoded("ids", model), 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the least id of its group of near duplicates."""
+    groups = group_near_duplicates(_table(spark, data_dir, "documents", "doc_id", "text"))
+    return groups.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the highest inner product after quantisation."""
+    embeddings = _table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    vectors = embeddings.select("vec_id", quantized("embedding", VECTOR_SCALE).alias("vector"))
+    return top_inner_products(vectors.where(f"vec_id % {QUERY_EVERY} = 0"), vectors, NEIGHBOURS)
+
+
 def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document among 24 shards of equal row counts, with its size and checksum."""
     manifest = _table(spark, data_dir, "documents", "doc_id", "text").selectExpr(
