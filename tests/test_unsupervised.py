@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import Counter
 from functools import partial
 
 import numpy as np
@@ -12,12 +13,14 @@ import pytest
 from tests.building import written_json
 from tests.comparing import assert_gradient_is_right, assert_same_rows, run_statement
 from wiresift.errors import InputError
-from wiresift.models import autoencoder, search
+from wiresift.models import autoencoder, isolation_forest, search
 from wiresift.models.autoencoder import Autoencoder, AutoencoderSettings, reconstruction_gradient
 from wiresift.models.isolation_forest import IsolationForest
-from wiresift.models.kmeans import KMeans
+from wiresift.models.kmeans import KMeans, fit_clusterings
 from wiresift.models.matrix import Matrix
-from wiresift.models.unsupervised import UnsupervisedModels
+from wiresift.models.silhouette import squared_silhouettes
+from wiresift.models.unsupervised import TrainingSettings, UnsupervisedModels
+from wiresift.plans import single_models
 from wiresift.plans.unsupervised import read_tuned_parameters, train_models, tune_and_train
 from wiresift.queries import flows, logs
 
@@ -42,8 +45,9 @@ def matrix(spark, points) -> Matrix:
     return matrix_of(spark, points)
 
 
-def recursive_forest_scores(points: np.ndarray, trees: int = 200) -> np.ndarray:
+def recursive_forest_scores(points: np.ndarray, trees: int = 200, splits: Counter | None = None) -> np.ndarray:
     rng, size, depths = np.random.default_rng(0), min(256, len(points)), np.zeros(len(points))
+    splits = Counter() if splits is None else splits
 
     def unbuilt(rows: int) -> float:
         return 2 * sum(1 / n for n in range(1, rows)) - 2 * (rows - 1) / rows
@@ -54,6 +58,7 @@ def recursive_forest_scores(points: np.ndarray, trees: int = 200) -> np.ndarray:
             depths[scored] += depth + unbuilt(len(sample))
             return
         feature = rng.choice(varying)
+        splits[feature] += 1
         cut = rng.uniform(sample[:, feature].min(), sample[:, feature].max())
         for side in (np.less_equal, np.greater):
             isolate(sample[side(sample[:, feature], cut)], scored[side(points[scored, feature], cut)], depth + 1)
@@ -84,7 +89,7 @@ def test_equal_rows_are_never_odd(spark, rows):
     matrix = matrix_of(spark, np.ones((rows, 3)))
     assert (column_of(matrix, IsolationForest.fit(matrix).score(spark)) == -0.5).all()
     assert not column_of(matrix, KMeans.fit(matrix, 4).squared_distance()).any()
-    assert search.select_k(matrix, 2, 3).chosen == 2
+    assert search.select_k(matrix, 2, 3).chosen == len(search.best_clustering(matrix, 2, 3).centres) == 2
 
 
 def test_an_empty_matrix_is_refused(spark):
@@ -123,8 +128,8 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None] - centres) ** 2).sum(axis=2)
 
 
-def test_kmeans_settles_on_all_rows_from_a_small_sample(points, matrix):
-    model = KMeans.fit(matrix, 10, sample_rows=200)
+def test_kmeans_settles_on_all_rows(points, matrix):
+    model = KMeans.fit(matrix, 10)
     labels = column_of(matrix, model.cluster())
     distances = column_of(matrix, model.squared_distance())
     assert distances == pytest.approx(_squared_distances(points, model.centres).min(axis=1))
@@ -138,9 +143,43 @@ def test_kmeans_settles_on_all_rows_from_a_small_sample(points, matrix):
     assert distances.sum() < 1.1 * min(costs)
 
 
-def test_the_planted_number_of_clusters_is_chosen(spark):
+def pairwise_silhouette(points: np.ndarray, labels: np.ndarray) -> float:
+    distances = _squared_distances(points, points)
+    np.fill_diagonal(distances, np.nan)
+    means = pd.DataFrame(distances).groupby(labels).mean()
+    own = means.index.to_numpy()[:, None] == labels
+    within, between = means.where(own).min(), means.mask(own).min()
+    return ((between - within) / np.maximum(within, between)).mean()
+
+
+def test_the_planted_number_of_clusters_is_chosen(spark, out):
     blobs = np.random.default_rng(2).normal(size=(400, 4)) + 12 * np.tile(np.eye(4), (100, 1))
     assert search.select_k(matrix_of(spark, blobs)).chosen == 4
+    assert len(search.best_clustering(matrix_of(spark, blobs)).centres) == 4
+    compared = single_models.choose_cluster_count(spark, matrix_of(spark, blobs), out, 3, 5).where("chosen").first()
+    groups = np.tile(np.arange(4), 100)
+    assert compared.k == len(KMeans.load(spark, f"{out}/kmeans.npz").centres) == 4
+    assert compared.inertia == pytest.approx(100 * pd.DataFrame(blobs).groupby(groups).var(ddof=0).to_numpy().sum())
+    assert compared.silhouette == pytest.approx(pairwise_silhouette(blobs, groups))
+
+
+def test_tiny_far_off_groups_get_clusters_of_their_own(spark, out):
+    rng = np.random.default_rng(4)
+    groups = rng.permutation(np.repeat(np.arange(10), [33_330] * 6 + [5] * 4))
+    planted = rng.random((10, 8))[groups] + rng.normal(0, 0.003, (200_000, 8))
+    found = single_models.cluster_flows(spark, matrix_of(spark, planted), out).toPandas().sort_values("record_id")
+    assert len(set(zip(groups, found.kmeans_cluster))) == found.kmeans_cluster.nunique() == 10
+    best = ((planted - pd.DataFrame(planted).groupby(groups).transform("mean").to_numpy()) ** 2).sum()
+    assert found.squared_distance.sum() == pytest.approx(best, rel=0.01)
+
+
+def test_silhouettes_over_all_rows_equal_those_from_all_pairs(spark):
+    scattered = np.random.default_rng(5).random((300, 3))
+    matrix = matrix_of(spark, scattered)
+    clusterings = fit_clusterings(matrix, [2, 7])
+    labels = [_squared_distances(scattered, census.centres).argmin(axis=1) for census in clusterings]
+    expected = [pairwise_silhouette(scattered, own) for own in labels]
+    assert squared_silhouettes(matrix, clusterings) == pytest.approx(expected)
 
 
 def test_autoencoder_gradient_equals_finite_differences():
@@ -209,7 +248,7 @@ def test_training_uses_what_the_searches_found(spark, matrix, out):
 def test_failed_and_unreadable_searches_leave_the_defaults(spark, matrix, tmp_path):
     with pytest.raises(TimeoutError):
         search.search_kmeans(matrix, time_limit=0).summary()
-    for content in ("{torn", "[]", '{"kmeans": {"status": "failed"}}', '{"kmeans": {"best_params": {"k": 1}}}'):
+    for content in ("{torn", "[]", '{"kmeans": {"status": "failed"}}', '{"kmeans": {"training_params": {"k": 1}}}'):
         (tmp_path / "summary.json").write_text(content)
         assert read_tuned_parameters(spark, str(tmp_path / "summary.json")) == {}
     assert read_tuned_parameters(spark, str(tmp_path / "absent.json")) == {}
@@ -220,3 +259,50 @@ def test_importances_add_up_and_are_ranked(spark, data_dir, points):
     assert len(found) == points.shape[1]
     assert found.importance.sum() == pytest.approx(1)
     assert found.splits.is_monotonic_decreasing and found.splits.sum() <= 200 * 255
+    splits = Counter()
+    recursive_forest_scores(points, splits=splits)
+    expected = [splits[feature] / splits.total() for feature in range(len(found))]
+    assert found.sort_values("feature").importance.tolist() == pytest.approx(expected, abs=0.008)
+    assert found.splits.sum() == pytest.approx(splits.total(), rel=0.1)
+
+
+def test_a_forest_trial_scores_the_split_that_any_forest_makes(spark):
+    rng = np.random.default_rng(6)
+    # The first 120 rows are scattered and the rest are equal, so the split at the median is known.
+    planted = np.vstack([1 + rng.random((120, 4)), np.zeros((130, 4))])
+    found = search.search_forest(matrix_of(spark, planted), trials=5)
+    assert found.scores == pytest.approx([pairwise_silhouette(planted, np.arange(250) < 120)] * 5)
+
+
+def test_a_tuned_forest_takes_its_rows_per_tree_from_the_search(spark, matrix):
+    trial = {"n_estimators": 50, "max_samples": "0.9", "max_features": 1.0}
+    tuned = {"isolation_forest": search.Search(700, [trial], "silhouette", [0.5]).summary()["training_params"]}
+    models, _ = UnsupervisedModels.fit(matrix, TrainingSettings(tuned=tuned), list(tuned))
+    assert models.models["isolation_forest"].tree_rows == 630
+    assert models.parameters["tuned"]["isolation_forest"] == trial | {"tree_rows": 630}
+
+
+def test_trees_draw_their_own_rows_however_they_are_dealt(spark, monkeypatch):
+    matrix = matrix_of(spark, np.arange(100_000.0)[:, None])
+    forest = IsolationForest.fit(matrix, trees=60, tree_rows=2)
+    cuts = forest.nodes[2][forest.nodes[0]]
+    assert len(set(cuts)) == 60 and cuts.min() < 20_000 and cuts.max() > 80_000
+    monkeypatch.setattr(isolation_forest, "GROVE_BYTES", 4000)
+    assert (IsolationForest.fit(matrix, trees=60, tree_rows=2).nodes[2] == forest.nodes[2]).all()
+    with pytest.raises(InputError, match="too large"):
+        IsolationForest.fit(matrix, trees=1000, tree_rows=90_000)
+
+
+def test_a_sample_that_cannot_be_shared_is_refused(matrix, monkeypatch):
+    monkeypatch.setattr("wiresift.models.matrix.MAX_SAMPLE_BYTES", 1000)
+    with pytest.raises(InputError, match="too many to share"):
+        matrix.sample(500)
+
+
+def test_autoencoder_job_beats_the_mean_on_ten_thousand_rows(spark, points, out):
+    history = single_models.train_autoencoder(spark, matrix_of(spark, np.tile(points, (7, 1))), out).collect()
+    errors = pd.read_parquet(f"{out}/errors").autoencoder_reconstruction_error
+    assert len(errors) == history[-1].flows >= 10_000
+    assert history[-1].loss < min(history[0].loss, points.var(axis=0).mean())
+    thresholds = written_json(f"{out}/models/models.json")["thresholds"]
+    assert thresholds == {"autoencoder": pytest.approx(errors.quantile(0.95))}

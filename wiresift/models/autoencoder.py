@@ -125,7 +125,11 @@ class Autoencoder:
 
     @classmethod
     def fit(
-        cls, matrix: Matrix, settings: AutoencoderSettings = AutoencoderSettings(), seed: int = SEED
+        cls,
+        matrix: Matrix,
+        settings: AutoencoderSettings = AutoencoderSettings(),
+        seed: int = SEED,
+        shards: int | None = None,
     ) -> "Autoencoder":
         matrix.require_content()
         widths = settings.widths(matrix.width)
@@ -137,6 +141,7 @@ class Autoencoder:
             partial(reconstruction_gradient, widths, settings.dropout),
             settings.batch_size,
             seed,
+            shards,
         ) as epoch:
             return cls(widths, *_train(epoch, widths, settings, seed))
 

@@ -1,21 +1,23 @@
 """Isolation forest (Liu, Ting and Zhou, 2008).
 
-Fitting scans the matrix once: each of a few groves draws its own pool of rows by hashing their keys, and one
-task per grove grows trees on subsamples of that pool. Only the pools are shuffled, and their size depends on
-the parameters alone. Scoring is a projection, with the node arrays broadcast.
+Fitting scans the matrix once. Every tree draws its own rows from all rows, by hashing their keys, and the trees are
+dealt to tasks in groves. Only the drawn rows are shuffled, and their number depends on the parameters alone.
+Scoring is a projection, with the node arrays broadcast.
 """
 
 import math
 from collections import deque
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from wiresift.errors import InputError
 from wiresift.functions.expressions import literal
 from wiresift.models.matrix import Matrix, as_points, per_row
 from wiresift.operators.partials import summarize_partitions
@@ -25,8 +27,14 @@ from wiresift.storage import read_arrays, write_arrays
 
 TREES = 200
 ROWS_PER_TREE = 256
-GROVES = 8
-POOL_ROWS = 65_536
+
+# A task grows at most this many trees, and fewer if their rows would take more memory than this.
+GROVE_TREES = 25
+GROVE_BYTES = 128 << 20
+
+# A forest is broadcast. Settings under which it could outgrow this are refused.
+MAX_FOREST_BYTES = 2 << 30
+NODE_BYTES = 32
 
 # The score of a row that is no easier to isolate than the average one.
 NEUTRAL_SCORE = -0.5
@@ -59,10 +67,11 @@ def join_nodes(first: Nodes, second: Nodes) -> Nodes:
     return tuple(np.concatenate(pair) for pair in zip(first, shifted))
 
 
-def _grow_tree(by_feature: np.ndarray, rows: np.ndarray, features: list[int], rng: Random) -> Nodes:
+def _grow_tree(by_feature: np.ndarray, rows: np.ndarray, feature_share: float, rng: Random) -> Nodes:
     """Split on random features that vary, breadth first. One found constant is not tried again further down."""
     nodes = []
-    pending = deque([(rows, features, 0)])
+    own_features = sorted(rng.sample(range(len(by_feature)), max(1, int(feature_share * len(by_feature)))))
+    pending = deque([(np.sort(rows), own_features, 0)])
     deepest = depth_limit(len(rows))
     while pending:
         rows, features, depth = pending.popleft()
@@ -86,14 +95,9 @@ def _grow_tree(by_feature: np.ndarray, rows: np.ndarray, features: list[int], rn
 
 def grow_trees(points: np.ndarray, trees: int, tree_rows: int, feature_share: float, rng: np.random.Generator) -> Nodes:
     """Grow trees, each on its own subsample of the rows and features of ``points``."""
-    by_feature, (rows, width), splitter = np.ascontiguousarray(points.T), points.shape, Random(rng.bytes(8))
-
-    def subsample(total: int, size: int) -> np.ndarray:
-        return np.sort(rng.choice(total, size, replace=False))
-
-    tree_features = max(1, int(feature_share * width))
-    drawn = ((subsample(rows, tree_rows), subsample(width, tree_features).tolist()) for _ in range(trees))
-    return reduce(join_nodes, (_grow_tree(by_feature, *sample, splitter) for sample in drawn))
+    by_feature, splitter = np.ascontiguousarray(points.T), Random(rng.bytes(8))
+    subsamples = (rng.choice(len(points), tree_rows, replace=False) for _ in range(trees))
+    return reduce(join_nodes, (_grow_tree(by_feature, rows, feature_share, splitter) for rows in subsamples))
 
 
 def path_lengths(points: np.ndarray, nodes: Nodes, tree_rows: int) -> np.ndarray:
@@ -111,12 +115,32 @@ def path_lengths(points: np.ndarray, nodes: Nodes, tree_rows: int) -> np.ndarray
     return np.concatenate(sums)
 
 
+def _require_broadcastable(nodes: int) -> None:
+    if nodes * NODE_BYTES > MAX_FOREST_BYTES:
+        raise InputError(f"A forest of up to {nodes} nodes is too large; use fewer trees or fewer rows per tree.")
+
+
+def _drawn_rows(matrix: Matrix, trees: int, rate: float, grove_trees: int, seed: int) -> DataFrame:
+    """Each row once per ``grove`` that drew it, with the ``trees`` that did; a tree draws a row at ``rate``.
+
+    The first tree to draw a row follows a geometric distribution, so one hash settles the rows that none draws.
+    """
+    key = matrix.key
+    first = "0" if rate == 1 else f"floor(log1p(-{draw(key, seed, 'first tree')}) / {literal(math.log1p(-rate))})"
+    draws = f"tree = first OR {draw(f'{key}, tree', seed, 'tree')} < {literal(rate)}"
+    wanted = matrix.frame.selectExpr(key, "features", f"{first} AS first").where(f"first < {trees}")
+    listed = wanted.selectExpr(key, "features", f"filter(sequence(int(first), {trees - 1}), tree -> {draws}) AS trees")
+    dealt = listed.selectExpr("*", f"explode(array_distinct(transform(trees, t -> t div {grove_trees}))) AS grove")
+    return dealt.selectExpr(key, "features", "int(grove)", f"filter(trees, t -> t div {grove_trees} = grove) AS trees")
+
+
 @dataclass(frozen=True)
 class IsolationForest:
     """The trees as flat node arrays, and the number of rows that each was grown on."""
 
     nodes: Nodes
     tree_rows: int
+    _shared: dict = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def fit(
@@ -129,28 +153,34 @@ class IsolationForest:
     ) -> "IsolationForest":
         """Every tree sees a uniform sample of all rows. The forest depends on the rows and the seed alone."""
         matrix.require_content()
-        key = matrix.key
-        tree_rows = min(tree_rows, matrix.rows)
-        groves = min(GROVES, trees)
-        pool_rows = max(tree_rows, min(math.ceil(trees / groves) * tree_rows, POOL_ROWS))
-        drawn = f"{draw(f'{key}, grove', seed, 'grove')} < {literal(ample_rate(pool_rows, matrix.rows))}"
-        pools = matrix.frame.selectExpr(key, "features", f"explode({literal(range(groves))}) AS grove").where(drawn)
+        key, tree_rows = matrix.key, min(tree_rows, matrix.rows)
+        _require_broadcastable(trees * (2 * tree_rows - 1))
+        rate, fitting_rows = ample_rate(tree_rows, matrix.rows), GROVE_BYTES // (8 * matrix.width)
+        grove_trees = GROVE_TREES
+        if matrix.rows > fitting_rows:
+            grove_trees = int(np.clip(fitting_rows // (rate * matrix.rows), 1, GROVE_TREES))
+        groves = math.ceil(trees / grove_trees)
 
         def grow_grove(batches: Iterator[pa.RecordBatch]) -> Iterator[Nodes]:
-            pool = pa.Table.from_batches(batches).sort_by(key)
-            grove = pool["grove"][0].as_py()
-            share = len(range(grove, trees, groves))
-            rng = np.random.default_rng([seed, grove])
-            yield grow_trees(as_points(pool["features"]), share, tree_rows, feature_share, rng)
-
-        return cls(
-            summarize_partitions(pools.repartitionById(groves, "grove"), grow_grove, join_nodes, groves), tree_rows
-        )
+            drawn = pa.Table.from_batches(batches).sort_by(key)
+            by_feature = np.ascontiguousarray(as_points(drawn["features"]).T)
+            row_nos = pc.list_parent_indices(drawn["trees"]).to_numpy()
+            tree_nos = pc.list_flatten(drawn["trees"]).to_numpy()
+            for tree in np.unique(tree_nos):
+                rng = np.random.default_rng([seed, tree])
+                own_rows = rng.choice(row_nos[tree_nos == tree], tree_rows, replace=False)
+                yield _grow_tree(by_feature, own_rows, feature_share, Random(rng.bytes(8)))
+
+        dealt = _drawn_rows(matrix, trees, rate, grove_trees, seed).repartitionById(groves, "grove")
+        return cls(summarize_partitions(dealt, grow_grove, join_nodes, groves), tree_rows)
 
     def score(self, spark: SparkSession) -> Column:
         """Minus the standard isolation score of ``features``: within [-1, 0), and lower is odder."""
-        nodes = spark.sparkContext.broadcast(self.nodes)
-        tree_rows = self.tree_rows
+        context = spark.sparkContext
+        if context.applicationId not in self._shared:
+            _require_broadcastable(len(self.nodes[1]))
+            self._shared[context.applicationId] = context.broadcast(self.nodes)
+        nodes, tree_rows = self._shared[context.applicationId], self.tree_rows
         average = len(self.nodes[0]) * float(expected_path(tree_rows))
 
         def scores(points: np.ndarray) -> np.ndarray:

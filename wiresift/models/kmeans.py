@@ -1,13 +1,16 @@
-"""K-means with several starts that share their scans of the data.
+"""K-means with several starts, and several numbers of clusters, that share their scans of the data.
 
-Spark ML's k-means has one start per fit, so ten starts cost ten times as many scans. Here the starts are first
-settled side by side on a bounded sample. Then each scan of the whole matrix moves all unsettled starts at once,
-and because they begin close to their goal, few scans are needed.
+Spark ML's k-means has one start per fit, so ten starts cost ten times as many scans. Here a few scans draw
+landmarks from all rows, each row with a chance that grows with its squared distance from the landmarks so far
+(k-means||, Bahmani and others, 2012), so that even a tiny far-off group gets one. Every row is then added to its
+nearest landmark, and the starts settle on that weighted outline. They end close to their goal, and few further
+scans are needed to settle them on the rows themselves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +18,14 @@ from pyspark.sql import Column, SparkSession
 
 from wiresift.models.matrix import Matrix, as_points, per_row
 from wiresift.operators.partials import run_trials, summarize_partitions
-from wiresift.operators.sampling import SEED
+from wiresift.operators.sampling import SEED, draw
 from wiresift.storage import read_arrays, write_arrays
 
 STARTS = 10
 MAX_ITERATIONS = 300
-SAMPLE_ROWS = 8192
+LANDMARK_SCANS = 3
+LANDMARKS_PER_CLUSTER = 32
+ROWS_AT_ONCE = 2048
 
 # A start has settled when the squared move of its centres is below this share of the mean feature variance.
 TOLERANCE = 1e-4
@@ -36,64 +41,155 @@ def cluster_sums(points: np.ndarray, labels: np.ndarray, clusters: int) -> np.nd
     return (labels == np.arange(clusters)[:, None]).astype(points.dtype) @ points
 
 
-def inertia(points: np.ndarray, centres: np.ndarray, labels: np.ndarray) -> float:
-    """The sum of the squared distances of the points from their centres."""
-    offsets = points - centres[labels]
-    return float(np.vdot(offsets, offsets))
+def squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
 
 
 def _moved(centres: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """The means of the clusters; a centre without rows stays."""
-    return np.where(sizes[..., None] > 0, sums / np.maximum(sizes, 1)[..., None], centres)
+    return np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
 
 
-def _tolerance(points: np.ndarray) -> float:
-    return TOLERANCE * float(points.var(axis=0).mean())
+@dataclass(frozen=True)
+class Census:
+    """Per cluster its centre, its rows, their sum, and their squared distances from the centre. Censuses add up."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    sums: np.ndarray
+    costs: np.ndarray
+
+    @staticmethod
+    def figures(points: np.ndarray, labels: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """One row per cluster: size, cost and sums."""
+        counted = np.column_stack([np.ones(len(points)), squared_lengths(points - centres[labels]), points])
+        return cluster_sums(counted, labels, len(centres))
+
+    @classmethod
+    def of(cls, centres: np.ndarray, figures: np.ndarray) -> "Census":
+        return cls(centres, figures[:, 0], figures[:, 2:], figures[:, 1])
+
+    @property
+    def means(self) -> np.ndarray:
+        return _moved(self.centres, self.sizes, self.sums)
+
+    @property
+    def spreads(self) -> np.ndarray:
+        """The mean squared distance of each cluster's rows from their mean."""
+        return (self.costs / np.maximum(self.sizes, 1) - squared_lengths(self.means - self.centres)).clip(min=0)
 
+    @property
+    def variance(self) -> float:
+        """The mean variance of the features over all rows."""
+        apart = squared_lengths(self.means - self.sums.sum(axis=0) / self.sizes.sum())
+        return float(np.average(self.spreads + apart, weights=self.sizes) / self.centres.shape[1])
 
-def _spread_centres(points: np.ndarray, clusters: int, rng: np.random.Generator) -> np.ndarray:
+
+def _spread_centres(points: np.ndarray, weights: np.ndarray, clusters: int, rng: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few far-off candidates, the most useful is added."""
-    norms = np.einsum("ij,ij->i", points, points)
-    chosen = []
-    distances = np.inf
-    candidates = rng.integers(len(points), size=1)
+    norms = squared_lengths(points)
+    chosen, distances, wheel, tries = [], np.inf, weights.cumsum(), 1
     for _ in range(clusters):
+        candidates = np.searchsorted(wheel, rng.random(tries) * wheel[-1])
         trial = np.minimum(distances, (norms[candidates, None] + norms - 2 * points[candidates] @ points.T).clip(min=0))
-        best = trial.sum(axis=1).argmin()
+        best = (trial @ weights).argmin()
         chosen.append(candidates[best])
-        distances, wheel = trial[best], trial[best].cumsum()
-        candidates = np.searchsorted(wheel, rng.random(2 + int(np.log(clusters))) * wheel[-1])
+        distances, wheel, tries = trial[best], (trial[best] * weights).cumsum(), 2 + int(np.log(clusters))
     return points[chosen]
 
 
-def settle_start(points: np.ndarray, clusters: int, max_iterations: int, seed: int, start: int) -> np.ndarray:
-    """The centres that one start reaches on a sample. Sums are only corrected for the rows that change cluster."""
-    centres = _spread_centres(points, clusters, np.random.default_rng([seed, clusters, start]))
-    tolerance = _tolerance(points)
-    labels = nearest(points, centres)
-    sums = cluster_sums(points, labels, clusters)
+def settle_start(
+    points: np.ndarray, weights: np.ndarray, clusters: int, max_iterations: int, seed: int, start: int
+) -> tuple[np.ndarray, float]:
+    """The centres and inertia that one start reaches in memory. Sums are only corrected for points that move."""
+    centres = _spread_centres(points, weights, clusters, np.random.default_rng([seed, clusters, start]))
+    tolerance = TOLERANCE * points.var(axis=0).mean()
+    labels, weighted = nearest(points, centres), points * weights[:, None]
+    sums = cluster_sums(weighted, labels, clusters)
     for _ in range(max_iterations):
-        centres, before = _moved(centres, np.bincount(labels, minlength=clusters), sums), centres
+        centres, before = _moved(centres, np.bincount(labels, weights, clusters), sums), centres
+        labels, earlier = nearest(points, centres), labels
         if ((centres - before) ** 2).sum() <= tolerance:
             break
-        labels, earlier = nearest(points, centres), labels
         changed = labels != earlier
-        movers = points[changed]
+        movers = weighted[changed]
         sums += cluster_sums(movers, labels[changed], clusters) - cluster_sums(movers, earlier[changed], clusters)
-    return centres
+    return centres, float(weights @ squared_lengths(points - centres[labels]))
+
+
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), ROWS_AT_ONCE))
+
+
+def _draw_landmarks(matrix: Matrix, known: np.ndarray, count: int, ticket: str) -> np.ndarray:
+    """Up to ``count`` new landmarks: rows race, at a speed of their squared distance from the ``known`` ones."""
 
+    def fastest(*heats: tuple) -> tuple:
+        times, points = map(np.concatenate, zip(*heats))
+        winners = np.argsort(times)[:count]
+        return times[winners], points[winners]
 
-def _assignment_sums(starts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Per start: the sizes and sums of its clusters, and its inertia."""
-    clusters = starts.shape[1]
-    for batch in batches:
-        points = as_points(batch["features"])
-        assignments = [nearest(points, centres) for centres in starts]
-        yield (
-            np.stack([np.bincount(labels, minlength=clusters) for labels in assignments]),
-            np.stack([cluster_sums(points, labels, clusters) for labels in assignments]),
-            np.array([inertia(points, centres, labels) for centres, labels in zip(starts, assignments)]),
-        )
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in _in_steps(batches):
+            points, tickets = as_points(batch["features"]), batch["ticket"].to_numpy()
+            speeds = squared_lengths(points - known[nearest(points, known)]) if len(known) else np.ones(len(points))
+            new = speeds > 0
+            yield fastest((-np.log1p(-tickets[new]) / speeds[new], points[new]))
+
+    _, winners = summarize_partitions(matrix.frame.selectExpr("features", f"{ticket} AS ticket"), race, fastest)
+    return np.unique(winners, axis=0)
+
+
+def _take_census(matrix: Matrix, clusterings: Sequence[np.ndarray]) -> list[Census]:
+    """Assign all rows under each set of centres, in one scan."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in _in_steps(batches):
+            points = as_points(batch["features"])
+            yield tuple(Census.figures(points, nearest(points, centres), centres) for centres in clusterings)
+
+    return list(map(Census.of, clusterings, summarize_partitions(matrix.frame.select("features"), count)))
+
+
+def _outline(matrix: Matrix, clusters: int, seed: int) -> Census:
+    landmarks = np.zeros((0, matrix.width))
+    for scan in range(LANDMARK_SCANS):
+        ticket = draw(matrix.key, seed, f"landmarks {scan}")
+        landmarks = np.vstack([landmarks, _draw_landmarks(matrix, landmarks, LANDMARKS_PER_CLUSTER * clusters, ticket)])
+    return _take_census(matrix, [landmarks])[0]
+
+
+def _rounded(cost: float) -> float:
+    """Starts that found the same clusters differ by floating-point noise, which must not decide between them."""
+    return float(f"{cost:.8g}")
+
+
+def fit_clusterings(
+    matrix: Matrix, counts: Sequence[int], starts: int = STARTS, max_iterations: int = MAX_ITERATIONS, seed: int = SEED
+) -> list[Census]:
+    """For each number of clusters, the census of the start with the lowest inertia over all rows."""
+    matrix.require_content()
+    outline = _outline(matrix, max(counts), seed)
+    points, weights = outline.means, outline.sizes
+    settled = run_trials(
+        matrix.spark,
+        list(product(counts, range(starts))),
+        lambda trial: settle_start(points, weights, trial[0], max_iterations, seed, trial[1]),
+    )
+    distinct: dict[tuple, np.ndarray] = {}
+    for centres, cost in settled:
+        distinct.setdefault((len(centres), _rounded(cost)), centres)
+
+    found = _take_census(matrix, list(distinct.values()))
+    for _ in range(max_iterations):
+        moves = [squared_lengths(census.means - census.centres).sum() for census in found]
+        moving = np.flatnonzero(np.array(moves) > TOLERANCE * outline.variance + np.finfo(float).eps)
+        if not len(moving):
+            break
+        for position, census in zip(moving, _take_census(matrix, [found[position].means for position in moving])):
+            found[position] = census
+    cheapest_first = sorted(found, key=lambda census: _rounded(census.costs.sum()))
+    return [next(census for census in cheapest_first if len(census.centres) == count) for count in counts]
 
 
 @dataclass(frozen=True)
@@ -104,37 +200,10 @@ class KMeans:
 
     @classmethod
     def fit(
-        cls,
-        matrix: Matrix,
-        clusters: int,
-        starts: int = STARTS,
-        max_iterations: int = MAX_ITERATIONS,
-        seed: int = SEED,
-        sample_rows: int = SAMPLE_ROWS,
+        cls, matrix: Matrix, clusters: int, starts: int = STARTS, max_iterations: int = MAX_ITERATIONS, seed: int = SEED
     ) -> "KMeans":
         """The start with the lowest sum of squared distances over all rows."""
-        sample = matrix.sample(sample_rows, seed)
-        features = matrix.frame.select("features")
-        centres = np.stack(
-            run_trials(
-                matrix.spark,
-                range(starts),
-                lambda start: settle_start(sample.value, clusters, max_iterations, seed, start),
-            )
-        )
-        costs = np.full(starts, np.inf)
-        moving = np.arange(starts)
-        tolerance = _tolerance(sample.value)
-        for _ in range(max_iterations):
-            sizes, sums, costs[moving] = summarize_partitions(features, partial(_assignment_sums, centres[moving]))
-            means = _moved(centres[moving], sizes, sums)
-            unsettled = ((means - centres[moving]) ** 2).sum(axis=(1, 2)) > tolerance
-            moving = moving[unsettled]
-            centres[moving] = means[unsettled]
-            if not len(moving):
-                break
-        # Starts that found the same clusters differ by floating-point noise, which must not decide their numbering.
-        return cls(centres[np.isclose(costs, costs.min(), rtol=1e-9, atol=0).argmax()])
+        return cls(fit_clusterings(matrix, [clusters], starts, max_iterations, seed)[0].centres)
 
     def cluster(self) -> Column:
         """The number of the centre that is nearest to ``features``."""

@@ -13,7 +13,7 @@ from wiresift.errors import InputError
 from wiresift.operators.sampling import SEED, sample_rows
 from wiresift.storage import materialize_with
 
-MAX_SAMPLE_BYTES = 512 << 20
+MAX_SAMPLE_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -40,9 +40,11 @@ class Matrix:
             raise InputError(f"There is nothing to fit: the matrix has {self.rows} rows and {self.width} features.")
 
     def sample(self, size: int, seed: int = SEED) -> Broadcast:
-        """A uniform sample of at most ``size`` rows, and of bounded bytes, shared with the tasks as an array."""
+        """A uniform sample of ``size`` rows, or all if there are fewer, shared with the tasks as an array."""
         self.require_content()
-        size = min(size, self.rows, MAX_SAMPLE_BYTES // (8 * self.width))
+        size = min(size, self.rows)
+        if 8 * size * self.width > MAX_SAMPLE_BYTES:
+            raise InputError(f"{size} rows of {self.width} features are too many to share; reduce the matrix first.")
         if (size, seed) not in self._samples:
             drawn = sample_rows(self.frame, self.key, size, self.rows, seed).select("features").toArrow()
             self._samples[size, seed] = self.spark.sparkContext.broadcast(as_points(drawn["features"]))

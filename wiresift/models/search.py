@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wiresift.models import isolation_forest, kmeans
 from wiresift.models.autoencoder import AutoencoderSettings, trial_error
 from wiresift.models.matrix import Matrix
-from wiresift.models.silhouette import squared_silhouette
+from wiresift.models.silhouette import squared_silhouette, squared_silhouettes
 from wiresift.operators.partials import run_trials
 from wiresift.operators.sampling import SEED
 from wiresift.session import small_table
@@ -69,12 +69,21 @@ class Search:
             raise TimeoutError("No trial finished within the time limit.")
         return (min if self.metric == "loss" else max)(finished, key=self.scores.__getitem__)
 
+    @property
+    def training_parameters(self) -> Parameters:
+        """The best trial. A share of the sample in ``max_samples`` is spelled out as the ``tree_rows`` it stood for."""
+        best = self.trials[self.best]
+        if "max_samples" not in best:
+            return best
+        return best | {"tree_rows": rows_per_tree(best["max_samples"], self.sample_rows)}
+
     def summary(self) -> dict[str, Any]:
         return {
             "trials": sum(score is not None for score in self.scores),
             "sample_rows": self.sample_rows,
             "best_params": self.trials[self.best],
             "best_score": self.scores[self.best],
+            "training_params": self.training_parameters,
         }
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -143,14 +152,14 @@ def search_forest(matrix: Matrix, trials: int = TRIALS, seed: int = SEED, time_l
     lots = sorted({lot for trial in drawn for lot in lots_of(trial)})
     paths = _on_sample(matrix.spark, sample, lots, lot_paths, time_limit)
 
-    def score(trial: Parameters) -> float | None:
+    def split_of(trial: Parameters) -> np.ndarray | None:
         parts = [paths[lot] for lot in lots_of(trial)]
-        if any(part is None for part in parts):
-            return None
-        lengths = sum(parts)
-        return _split_score(squared_silhouette(sample.value, lengths < np.median(lengths)))
+        return None if any(part is None for part in parts) else sum(parts) < np.median(sum(parts))
+
+    def score(split: np.ndarray | None) -> float | None:
+        return None if split is None else _split_score(squared_silhouette(sample.value, split))
 
-    return Search(len(sample.value), drawn, "silhouette", [score(trial) for trial in drawn])
+    return Search(len(sample.value), drawn, "silhouette", run_trials(matrix.spark, list(map(split_of, drawn)), score))
 
 
 def _cluster_trials(
@@ -162,9 +171,8 @@ def _cluster_trials(
         return [(trial["n_clusters"], trial["max_iter"], start) for start in range(trial["n_init"])]
 
     def run_start(points: np.ndarray, clusters: int, max_iterations: int, start: int) -> tuple[float, float | None]:
-        centres = kmeans.settle_start(points, clusters, max_iterations, seed, start)
-        labels = kmeans.nearest(points, centres)
-        return kmeans.inertia(points, centres, labels), squared_silhouette(points, labels)
+        centres, inertia = kmeans.settle_start(points, np.ones(len(points)), clusters, max_iterations, seed, start)
+        return inertia, squared_silhouette(points, kmeans.nearest(points, centres))
 
     jobs = list(dict.fromkeys(start for trial in trials for start in starts_of(trial)))
     outcomes = _on_sample(matrix.spark, matrix.sample(SAMPLE_ROWS, seed), jobs, run_start, time_limit)
@@ -218,6 +226,13 @@ def select_k(matrix: Matrix, k_min: int = 2, k_max: int = 10, seed: int = SEED)
     )
 
 
+def best_clustering(matrix: Matrix, k_min: int = 2, k_max: int = 10, seed: int = SEED) -> kmeans.KMeans:
+    """Fit and score every k of a range on all rows, and keep the best silhouette; the lowest k of equals."""
+    clusterings = kmeans.fit_clusterings(matrix, range(k_min, k_max + 1), seed=seed)
+    scores = [_split_score(silhouette) for silhouette in squared_silhouettes(matrix, clusterings)]
+    return kmeans.KMeans(clusterings[np.argmax(np.round(scores, 9))].centres)
+
+
 def _autoencoder_trial(features: int, rng: np.random.Generator) -> Parameters:
     return {
         **{

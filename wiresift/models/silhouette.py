@@ -1,18 +1,21 @@
 """How well clusters are separated, without comparing all pairs of rows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from wiresift.errors import InputError
 from wiresift.functions.expressions import columns, literal, named
-from wiresift.models.kmeans import cluster_sums
-from wiresift.models.matrix import as_points
+from wiresift.models.kmeans import Census, nearest, squared_lengths
+from wiresift.models.matrix import Matrix, as_points
 from wiresift.operators.ordering import top_rows
+from wiresift.operators.partials import summarize_partitions
 from wiresift.operators.sampling import SEED, ample_rate, draw
 from wiresift.session import small_table
+from wiresift.storage import materialize
 
 ANCHORS_PER_CLUSTER = 2048
 CLUSTERS_PER_PASS = 128
@@ -20,24 +23,39 @@ MAX_CLUSTERS = 10_000
 ROWS_AT_ONCE = 128
 
 
-def squared_silhouette(points: np.ndarray, labels: np.ndarray) -> float | None:
-    """The exact mean silhouette under squared Euclidean distance; None with fewer than two clusters.
-
-    The mean squared distance to a cluster's rows follows from their mean and their mean squared length.
-    """
-    _, labels, sizes = np.unique(labels, return_inverse=True, return_counts=True)
-    if len(sizes) < 2:
-        return None
-    norms = np.einsum("ij,ij->i", points, points)
-    own = (np.arange(len(points)), labels)
-    means = cluster_sums(points, labels, len(sizes)) / sizes[:, None]
-    distances = (norms[:, None] - 2 * (points @ means.T) + np.bincount(labels, norms) / sizes).clip(min=0)
-    within = distances[own] * sizes[labels] / np.maximum(sizes[labels] - 1, 1)
+def _silhouette_sum(points: np.ndarray, labels: np.ndarray, census: Census) -> float:
+    """Under squared distance, the mean distance to a cluster's rows follows from their mean and their spread."""
+    means, sizes, own = census.means, census.sizes[labels], (np.arange(len(points)), labels)
+    to_means = squared_lengths(points)[:, None] - 2 * (points @ means.T) + squared_lengths(means)
+    distances = np.where(census.sizes > 0, to_means.clip(min=0) + census.spreads, np.inf)
+    within = distances[own] * sizes / np.maximum(sizes - 1, 1)
     distances[own] = np.inf
     between = distances.min(axis=1)
     scale = np.maximum(within, between)
-    defined = (scale > 0) & (sizes[labels] > 1)
-    return float(((between - within)[defined] / scale[defined]).sum() / len(points))
+    defined = (scale > 0) & (scale < np.inf) & (sizes > 1)
+    return float(((between - within)[defined] / scale[defined]).sum())
+
+
+def _mean_if_split(total: float, census: Census) -> float | None:
+    return total / float(census.sizes.sum()) if np.count_nonzero(census.sizes) > 1 else None
+
+
+def squared_silhouette(points: np.ndarray, labels: np.ndarray) -> float | None:
+    """The exact mean silhouette under squared Euclidean distance; None with fewer than two clusters."""
+    _, members, labels = np.unique(labels, return_index=True, return_inverse=True)
+    census = Census.of(points[members], Census.figures(points, labels, points[members]))
+    return _mean_if_split(_silhouette_sum(points, labels, census), census)
+
+
+def squared_silhouettes(matrix: Matrix, clusterings: Sequence[Census]) -> list[float | None]:
+    """The ``squared_silhouette`` of several clusterings over all rows of a matrix, in one scan."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            points = as_points(batch["features"])
+            yield tuple(_silhouette_sum(points, nearest(points, census.centres), census) for census in clusterings)
+
+    return list(map(_mean_if_split, summarize_partitions(matrix.frame.select("features"), measure), clusterings))
 
 
 def _mean_distances(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
@@ -50,8 +68,8 @@ def _mean_distances(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return np.concatenate([np.sqrt(np.abs(block, out=block), out=block).mean(axis=1) for block in blocks])
 
 
-def _measure_against(rows: DataFrame, measured: DataFrame, key: str, sizes: dict[int, int], seed: int) -> DataFrame:
-    """Lower each row's ``within`` and ``between`` by its mean distance to a bounded sample of each given cluster."""
+def _anchors(rows: DataFrame, key: str, sizes: dict[int, int], seed: int) -> Broadcast:
+    """A bounded sample of each given cluster."""
     rates = literal({cluster: ample_rate(ANCHORS_PER_CLUSTER, size) for cluster, size in sizes.items()})
     ticketed = rows.withColumns(columns(ticket=draw(key, seed, "anchor"))).where(
         f"ticket < try_element_at({rates}, kmeans_cluster)"
@@ -59,7 +77,11 @@ def _measure_against(rows: DataFrame, measured: DataFrame, key: str, sizes: dict
     drawn = top_rows(ticketed, ["ticket", key], ANCHORS_PER_CLUSTER, per=["kmeans_cluster"]).toArrow().sort_by(key)
     labels = drawn["kmeans_cluster"].to_numpy()
     points = as_points(drawn["features"])
-    anchors = rows.sparkSession.sparkContext.broadcast({cluster: points[labels == cluster] for cluster in sizes})
+    return rows.sparkSession.sparkContext.broadcast({cluster: points[labels == cluster] for cluster in sizes})
+
+
+def _measure_against(measured: DataFrame, anchors: Broadcast, sizes: dict[int, int]) -> DataFrame:
+    """Lower each row's ``within`` and ``between`` by its mean distance to the anchors of each given cluster."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +113,12 @@ def cluster_silhouettes(rows: DataFrame, key: str, seed: int = SEED) -> DataFram
         clusters = sorted(sizes)
         for start in range(0, len(clusters), CLUSTERS_PER_PASS):
             group = {cluster: sizes[cluster] for cluster in clusters[start : start + CLUSTERS_PER_PASS]}
-            measured = _measure_against(rows, measured, key, group, seed)
+            anchors = _anchors(rows, key, group, seed)
+            measured = _measure_against(measured, anchors, group)
+            if start + CLUSTERS_PER_PASS < len(clusters):
+                # Storing a pass lets its anchors go before the next ones are drawn.
+                measured = materialize(measured)
+                anchors.unpersist()
         mean = named(mean="avg(coalesce(try_divide(`between` - `within`, greatest(`between`, `within`)), 0D))")
         means = {
             cluster: value if sizes[cluster] > 1 else 0.0

@@ -1,7 +1,7 @@
 """Mini-batch Adam for small networks, distributed by parameter averaging (McDonald, Hall and Mann, 2010).
 
 In each epoch every shard of the data trains from the same weights, and the results are averaged. That takes
-one scan and no shuffle of data per epoch. Shards are fixed by the row keys and the row count, so a fit does not
+one scan and no shuffle of data per epoch. Shards are fixed by their number and the row keys, so a fit does not
 depend on the cluster, and a lost task can simply be run again.
 """
 
@@ -87,11 +87,16 @@ def sharded_epochs(
     gradient: Gradient,
     batch_size: int,
     seed: int,
+    shards: int | None = None,
 ) -> Iterator[Epoch]:
-    """Provide a function that trains one epoch over all rows of a stored frame and gives its mean loss."""
-    count = max(1, math.ceil(math.sqrt(rows / ROWS_PER_SQUARED_SHARD)))
+    """Provide a function that trains one epoch over all rows of a stored frame and gives its mean loss.
+
+    The number of ``shards`` is part of the model: more of them run in parallel but take fewer steps each. By
+    default it is sqrt(rows / 1024), rounded up.
+    """
+    count = shards or max(1, math.ceil(math.sqrt(rows / ROWS_PER_SQUARED_SHARD)))
     random_order = F.expr(draw(key, seed, "shard"))
-    shards = frame.repartition(count, key).sortWithinPartitions(random_order, key).drop(key).persist()
+    dealt = frame.repartition(count, key).sortWithinPartitions(random_order, key).drop(key).persist()
 
     def epoch(state: State, number: int, learning_rate: float) -> tuple[State, float]:
         def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -101,10 +106,10 @@ def sharded_epochs(
             )
             yield stacked.astype(np.float64) * seen, steps * seen, loss, seen
 
-        stacked, steps, loss, seen = summarize_partitions(shards, train_shard, partitions=count)
+        stacked, steps, loss, seen = summarize_partitions(dealt, train_shard, partitions=count)
         return ((stacked / seen).astype(np.float32), steps / seen), loss / seen
 
     try:
         yield epoch
     finally:
-        shards.unpersist()
+        dealt.unpersist()

@@ -11,7 +11,7 @@ from wiresift.models.autoencoder import Autoencoder, AutoencoderSettings
 from wiresift.models.isolation_forest import TREES, IsolationForest
 from wiresift.models.kmeans import KMeans
 from wiresift.models.matrix import Matrix
-from wiresift.models.search import SAMPLE_ROWS, rows_per_tree, select_k
+from wiresift.models.search import best_clustering
 from wiresift.operators.quantiles import quantiles
 from wiresift.operators.sampling import SEED
 from wiresift.schemas import DETECTOR_SCORES, PREDICTION
@@ -25,7 +25,10 @@ ERROR_PERCENTILE = 0.95
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """``tuned`` holds, per model, parameters named as in its search; they replace that model's defaults."""
+    """``tuned`` holds, per model, the training parameters of its search; they replace that model's defaults.
+
+    The autoencoder averages the weights of ``shards`` parts of the rows; see ``training.sharded_epochs``.
+    """
 
     contamination: float = CONTAMINATION
     trees: int = TREES
@@ -34,28 +37,26 @@ class TrainingSettings:
     epochs: int = AutoencoderSettings.epochs
     seed: int = SEED
     tuned: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
+    shards: int | None = None
 
 
 def _fit_forest(matrix: Matrix, settings: TrainingSettings) -> IsolationForest:
     tuned = settings.tuned.get("isolation_forest")
     if not tuned:
         return IsolationForest.fit(matrix, settings.trees, seed=settings.seed)
-    tree_rows = rows_per_tree(tuned["max_samples"], min(matrix.rows, SAMPLE_ROWS))
-    return IsolationForest.fit(matrix, tuned["n_estimators"], tree_rows, tuned["max_features"], settings.seed)
+    return IsolationForest.fit(matrix, tuned["n_estimators"], tuned["tree_rows"], tuned["max_features"], settings.seed)
 
 
 def _fit_kmeans(matrix: Matrix, settings: TrainingSettings) -> KMeans:
     tuned = settings.tuned.get("kmeans")
     if not tuned:
-        return KMeans.fit(
-            matrix, select_k(matrix, settings.k_min, settings.k_max, settings.seed).chosen, seed=settings.seed
-        )
+        return best_clustering(matrix, settings.k_min, settings.k_max, settings.seed)
     return KMeans.fit(matrix, tuned["n_clusters"], tuned["n_init"], tuned["max_iter"], settings.seed)
 
 
 def _fit_autoencoder(matrix: Matrix, settings: TrainingSettings) -> Autoencoder:
     chosen = settings.tuned.get("autoencoder") or {"epochs": settings.epochs}
-    return Autoencoder.fit(matrix, AutoencoderSettings(**chosen), settings.seed)
+    return Autoencoder.fit(matrix, AutoencoderSettings(**chosen), settings.seed, settings.shards)
 
 
 FITTERS = {"isolation_forest": _fit_forest, "kmeans": _fit_kmeans, "autoencoder": _fit_autoencoder}

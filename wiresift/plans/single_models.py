@@ -120,7 +120,7 @@ def tune_model(
     output = OutputFolder(spark, output_dir)
     rows = as_matrix(spark, matrix)
     found = search.SEARCHES[model](rows, trials, seed)
-    settings = TrainingSettings(seed=seed, tuned={model: found.trials[found.best]})
+    settings = TrainingSettings(seed=seed, tuned={model: found.training_parameters})
     models, _ = UnsupervisedModels.fit(rows, settings, [model])
     models.save(spark, output.path("models"))
     compared = found.table(spark)

@@ -24,7 +24,7 @@ LOGGER = logging.getLogger(__name__)
 
 SEARCH_SUMMARY = "search_summary"
 TUNED_NAMES = {
-    "isolation_forest": {"n_estimators", "max_samples", "max_features"},
+    "isolation_forest": {"n_estimators", "max_samples", "max_features", "tree_rows"},
     "kmeans": {"n_clusters", "n_init", "max_iter"},
     "autoencoder": {*search.LAYER_WIDTHS, "learning_rate", "batch_size", "dropout", "epochs"},
 }
@@ -40,7 +40,7 @@ def read_tuned_parameters(spark: SparkSession, path: str | None) -> dict[str, di
     if path is None:
         return {}
     try:
-        found = {model: entry.get("best_params") or {} for model, entry in read_json(spark, path).items()}
+        found = {model: entry.get("training_params") or {} for model, entry in read_json(spark, path).items()}
         return {model: parameters for model, parameters in found.items() if parameters.keys() == TUNED_NAMES.get(model)}
     except (ValueError, AttributeError) as error:
         LOGGER.warning("Training with default parameters, because %s cannot be read: %s", path, error)
@@ -93,14 +93,16 @@ def train_models(
     tuned_parameters: str | None = None,
     trees: int = TrainingSettings.trees,
     seed: int = SEED,
+    shards: int | None = None,
 ) -> DataFrame:
     """Train an isolation forest, k-means and an autoencoder on a matrix and give every flow their three verdicts.
 
-    ``tuned_parameters`` is the path of a search summary. Writes ``models``, ``predictions`` and ``training.json``.
+    ``tuned_parameters`` is the path of a search summary. The autoencoder is averaged over ``shards`` parts of the
+    rows, by default sqrt(rows / 1024). Writes ``models``, ``predictions`` and ``training.json``.
     """
     output = OutputFolder(spark, output_dir)
     tuned = read_tuned_parameters(spark, tuned_parameters)
-    settings = TrainingSettings(contamination, trees, k_min, k_max, epochs, seed, tuned)
+    settings = TrainingSettings(contamination, trees, k_min, k_max, epochs, seed, tuned, shards)
     models, predictions = UnsupervisedModels.fit(as_matrix(spark, matrix), settings)
     anomalies = named(
         flows="count(*)", **{f"{model}_anomalies": f"count_if({model} = -1)" for model in models.thresholds}
