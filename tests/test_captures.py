@@ -25,7 +25,7 @@ from tests.building import (
 from tests.comparing import assert_same_rows, rows_in, run_statement
 from wiresift.errors import InputError
 from wiresift.functions.frames import decode_frames
-from wiresift.plans.capture_files import check_captures, merge_captures, upsert_captures
+from wiresift.plans.capture_files import check_captures, kept_copies, merge_captures, upsert_captures
 from wiresift.queries import captures
 
 RECORDS = [(1_740_960_000_000_001 + 7 * number, ethernet(ipv4(tcp(bytes(number))))) for number in range(5)]
@@ -68,6 +68,16 @@ def test_audit_gives_the_first_status_that_applies(spark, tmp_path, out):
     assert written_json(f"{out}/files.json")["damaged_files"] == len(written_csv(f"{out}/damaged_files")) == 11
 
 
+def test_captures_are_found_by_name_or_by_magic(spark, tmp_path, out):
+    sound = {"a.pcap": GOOD, "B.PCAP": GOOD, "_c.pcap": GOOD, "trace.1741.lz4": lz4(GOOD), ".ring/x/dump": GOOD}
+    others = {"cut.lz4": lz4(GOOD)[:-2], "notes.txt": "no capture", ".a.pcap.crc": "crc", "_SUCCESS": ""}
+    folder = write_files(tmp_path / "in", sound | others)
+    audit = check_captures(spark, folder, out).select("file_path", "status").collect()
+    found = {path.removeprefix(f"file://{folder}/"): status for path, status in audit}
+    assert found == dict.fromkeys(sound, "ok") | {"cut.lz4": "bad_compression"}
+    assert check_captures(spark, f"{folder}/*.lz4", out).count() == 2
+
+
 def test_format_does_not_affect_a_packet(spark, out):
     forms = [GOOD, pcap(RECORDS, ">"), pcapng(RECORDS), pcapng(RECORDS, ">", nanoseconds=True)]
     fetches = [(number, f"a{number}", form) for number, form in enumerate(forms)]
@@ -145,6 +155,15 @@ def test_store_takes_refetched_folders(spark, tmp_path, out):
     )
 
 
+def test_a_damaged_refetch_over_a_good_file_leaves_the_good_bytes(spark, tmp_path, out):
+    large = pcap([(number, bytes([number]) * 60_000) for number in range(10)])
+    for content in (large, large[:-1]):
+        store = upsert_captures(spark, write_files(tmp_path / "in", {"a.pcap": content}), out)
+    assert_same_rows(store.select("fetches", "state"), [(2, "good")])
+    parts = kept_copies(spark, out).where("file_path = 'a.pcap'").orderBy("part_no").collect()
+    assert len(parts) == 3 and b"".join(part.file_bytes for part in parts) == large
+
+
 def test_stored_captures_give_the_flows_of_their_packets(spark, data_dir, tmp_path):
     decoded = captures.capture_packet_decode(spark, data_dir).orderBy("file_path", "packet_no").toArrow().to_pylist()
     write_table(tmp_path / "packets.parquet", "packets", [row | {"packet_id": n} for n, row in enumerate(decoded)])

@@ -2,16 +2,18 @@
 
 import gzip
 import json
+import tracemalloc
 import zlib
 from pathlib import Path
 
 import pytest
 
-from tests.building import stored_rows, write_files, written_csv, written_json
+from tests.building import stored_rows, table, write_files, written_csv, written_json
 from tests.comparing import assert_same_rows
 from wiresift.errors import InputError
 from wiresift.plans.log_files import audit_log_archives, export_index_dumps, merge_log_archives
 from wiresift.queries import logs
+from wiresift.sources.index_dumps import _piece_rows
 
 WHOLE = gzip.compress(b'{"a":1}\n' * 50)
 LONG = [json.dumps({"n": str(number**9)}) for number in range(20_000)]
@@ -109,3 +111,22 @@ def test_a_large_dump_is_read_in_pieces(spark, tmp_path, out):
     found = export_index_dumps(spark, write_files(tmp_path / "in", files), out)
     assert_same_rows(found.select("element_no", "dest_port"), [(n + 1, n) for n in range(5000) if n % 9])
     assert written_json(f"{out}/export.json")["unreadable_files"] == 3
+
+
+@pytest.mark.parametrize("element", ["NaN", "1" * 2000], ids=["no JSON", "refused by Spark alone"])
+def test_one_bad_element_costs_the_whole_dump_from_a_folder_as_from_a_table(spark, tmp_path, out, element):
+    text = f"[{'{},' * 1200}{element}{',{}' * 1299}]"
+    as_table = table(spark, "index_dumps", [{"file_path": "a.json", "file_text": text}])
+    for dumps in (write_files(tmp_path / "in", {"a.json": text}), as_table):
+        assert export_index_dumps(spark, dumps, out).count() == 0
+        assert written_json(f"{out}/export.json") == {"documents": 0, "unreadable_files": 1}
+
+
+@pytest.mark.parametrize("start", [b'[{"a": oops},', b'[{} {},', b'["open\n,', b"[] "])
+def test_a_dump_that_is_damaged_early_is_refused_in_little_memory(start):
+    file = {"file_path": "a.json", "file_bytes": start + b'{"a": 1},\n' * 2_000_000 + b"{}]"}
+    tracemalloc.start()
+    rows = list(_piece_rows(file))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == [("a.json", 0, "")] and peak < 1 << 20

@@ -10,6 +10,8 @@ import pytest
 
 from tests.building import EPOCH, START_MS, client_hello, packet, random_packets, table, written_csv
 from tests.comparing import assert_same_rows
+from tests.events import recorded
+from wiresift.functions.expressions import literal, named
 from wiresift.operators.metering import Timeouts, meter_flows
 from wiresift.plans.flow_extraction import extract_extended_flows, inspected_flows
 from wiresift.queries import packets as queries
@@ -67,6 +69,19 @@ def test_flows_equal_packet_by_packet_metering(spark, either_join, setting, time
     )
 
 
+def test_the_walk_along_a_busy_conversation_does_not_grow_with_its_packets(spark, tmp_path):
+    def bytes_walked(count: int) -> int:
+        header = {name: value for name, value in packet(0, 0, vlan_id=0, tcp_flags=0).items() if name != "ts"}
+        over_six_hours = f"timestamp_millis({START_MS} + pmod(xxhash64(id), 21600000))"
+        fields = {name: literal(value) for name, value in header.items()} | {"packet_id": "id", "ts": over_six_hours}
+        with recorded(spark, tmp_path) as ran:
+            assert meter_flows(spark.range(count).select(*named(**fields))).count() == 12
+        walks = (task for stage, task in ran.tasks() if "MapInArrow" in str(stage["Stage Info"]["RDD Info"]))
+        return max(task["Shuffle Read Metrics"]["Local Bytes Read"] for task in walks)
+
+    assert 0 < bytes_walked(1_000_000) < 1.5 * bytes_walked(100_000) < 15_000
+
+
 def test_a_timeout_must_be_exceeded(spark):
     times = [*range(0, 1_800_001, 120_000), 1_800_000.9, 1_800_001, 1_920_002]
     flows = meter_flows(table(spark, "packets", [packet(number, ms) for number, ms in enumerate(times)]))
@@ -124,3 +139,4 @@ def test_extended_flows_take_a_label_a_length_and_a_limit(spark, out):
     assert (flow["label"], flow["src_is_private"], flow["splt_ps_mean"], flow["splt_ps_max"]) == ("scan", 1, 101, 102)
     assert [flow[f"splt_{name}_{n}"] for name in ("dir", "piat") for n in range(3)] == [0, 1, 0, 0, 10, 10]
     assert "splt_dir_3" not in flow
+    assert flow["application_name"] == flow["application_category"] == "unknown"

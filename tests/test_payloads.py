@@ -1,14 +1,18 @@
 """Payload similarity, piecewise hashes and the payload store. The payloads are made up for the tests."""
 
+import gzip
+import json
 import random
 import re
+from functools import reduce
 from itertools import combinations
+from operator import xor
 
 import pytest
 
-from tests.building import body_event, log, near_copies
+from tests.building import body_event, log, near_copies, write_files
 from tests.comparing import assert_same_rows, rows_in, run_statement
-from wiresift.functions.piecewise_hash import edit_distance, piecewise_hash
+from wiresift.functions.piecewise_hash import LETTERS, PIECE_PRIME, PIECE_START, edit_distances, piecewise_hashes
 from wiresift.plans.payloads import ingest_payloads, match_payload_hashes, match_similar_payloads
 from wiresift.queries import payloads as queries
 
@@ -66,9 +70,48 @@ def _hash_score(first: str, second: str) -> int:
 
 def test_edit_distance():
     rng = random.Random(2)
-    for _ in range(200):
-        first, second = ("".join(rng.choices("abc", k=rng.randrange(65))) for _ in range(2))
-        assert edit_distance(first, second) == _slow_edit_distance(first, second)
+    first, second = (["".join(rng.choices("abc", k=rng.randrange(65))) for _ in range(400)] for _ in range(2))
+    assert edit_distances(first, second).tolist() == list(map(_slow_edit_distance, first, second))
+
+
+def piecewise_hash(data: bytes) -> str:
+    """The hash of one payload, byte by byte."""
+    rolling = []
+    for stop in range(1, len(data) + 1):
+        window = list(enumerate(reversed(data[max(stop - 7, 0) : stop])))
+        shifted = reduce(xor, (byte << 5 * age for age, byte in window))
+        rolling.append((sum(byte * (8 - age) for age, byte in window) + shifted) % 2**32)
+
+    def cuts(size: int) -> list[int]:
+        return [stop for stop, value in enumerate(rolling, 1) if value % size == size - 1]
+
+    def signature(size: int, length: int) -> str:
+        ends = cuts(size) + [len(data)] * bool(rolling[-1])
+        ends[length - 1 : -1] = []
+        pieces = (data[start:end] for start, end in zip([0, *ends], ends))
+        states = (reduce(lambda state, byte: (state * PIECE_PRIME ^ byte) % 2**32, own, PIECE_START) for own in pieces)
+        return "".join(LETTERS[state % 64] for state in states)
+
+    sizes = [3 << power for power in range(30) if not power or 32 * (3 << power) < len(data)]
+    size = max(size for size in sizes if size == 3 or len(cuts(size)) >= 32)
+    return f"{size}:{signature(size, 64)}:{signature(2 * size, 32)}"
+
+
+def test_hashes_of_a_batch_equal_those_made_byte_by_byte():
+    rng = random.Random(3)
+    payloads = [rng.randbytes(rng.choice([1, 2, 7, 8, 192, 193, 3000])) for _ in range(150)]
+    payloads += [bytes(50), b"x" + bytes(9), b"ab" * 900]
+    assert piecewise_hashes(payloads) == list(map(piecewise_hash, payloads))
+    assert piecewise_hashes([bytes(3)]) == ["3::"]
+
+
+def test_a_second_load_matches_the_hashes_of_the_first(spark, out):
+    texts = [f"Also called fuzzy hashes, {name} can match inputs that have homologies." for name in ("Ctph", "CTPH")]
+    match_payload_hashes(spark, log(spark, [{}, {"fileinfo": {"magic": texts[0], "sha256": "ab12"}}]), out)
+    for _ in range(2):
+        found = match_payload_hashes(spark, log(spark, list(map(body_event, texts[::-1]))), out)
+    shown = found.select("load_no", "line_id", "sha256", "earlier_load_no", "earlier_line_id", "score")
+    assert_same_rows(shown, [(0, 2, "ab12", None, None, None), (1, 1, None, 0, 2, 22)])
 
 
 def test_hashes_and_score_equal_the_published_example(spark, out):
@@ -103,3 +146,19 @@ def test_store_continues_its_numbering_and_ignores_unfinished_batches(spark, tmp
     for _ in range(2):
         store = ingest_payloads(spark, log(spark, events), out)
     assert_same_rows(store.select("line_id", "payload_no", "size"), [(1, 1, 1), (3, 2, 1), (4, 3, 2)])
+
+
+def test_store_holds_each_line_once_when_logs_grow_rotate_and_move(spark, tmp_path, out):
+    def text(*bodies: str) -> str:
+        return "\n" + "".join(f"{json.dumps(body_event(body))}\n" for body in bodies)
+
+    old, new = text("a", "b", "b"), text("c", "b", "d")
+    states = [
+        ({"events.json": text("a", "b")}, "ab"),
+        ({"events.json": old}, "abb"),
+        ({"events.json": new, "events.json.1": old}, "abbcbd"),
+        ({"march/2.log": new, "march/1.log.gz": gzip.compress(old.encode())}, "abbcbd"),
+    ]
+    for number, (files, expected) in enumerate(states):
+        store = ingest_payloads(spark, write_files(tmp_path / f"in{number // 3}", files), out)
+        assert_same_rows(store.select("payload_no", "payload"), enumerate(expected, 1))

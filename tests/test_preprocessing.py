@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from tests.building import stored_rows, table, write_files, written_csv, written_json
 from tests.comparing import assert_same_rows, rows_in
@@ -164,3 +165,17 @@ def test_only_features_with_inputs_are_derived(spark):
     added = {"fwd_pkt_ratio": None, "bwd_pkt_ratio": None, "log_fwd_packets": math.log(4), "log_bwd_packets": 0}
     assert derived.drop(*flows.columns).first().asDict() == added
     assert feature_names(derived) == ["fwd_packets", "total_backward_packets", *added]
+
+
+def test_quoted_line_breaks_survive_csv(spark, out):
+    flows = [{"src_ip": text, "packets": number} for number, text in enumerate(["a", 'two\nlines, "quoted"', "", "b"])]
+    OutputFolder(spark, out).csv("flows", table(spark, "flow_records", flows).select(*FLOW).coalesce(1))
+    found = read_keyed(spark, f"{out}/flows", "record_id", FLOW).select("record_id", "packets", "src_ip")
+    assert_same_rows(found, [(flow["packets"], flow["packets"], flow["src_ip"]) for flow in flows])
+
+
+def test_an_unclosed_quote_is_reported_instead_of_swallowing_a_large_file(spark, tmp_path, out):
+    # The damaged file is made up for the test.
+    folder = write_files(tmp_path / "in", {"a.csv": 'Label\n"BENIGN\n' + "BENIGN\n" * 700_000})
+    with pytest.raises(PythonException, match="a.csv has an unclosed quote"):
+        load_labelled_csvs(spark, folder, out)

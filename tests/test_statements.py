@@ -7,8 +7,10 @@ import pytest
 
 from tests.building import write_table
 from tests.comparing import assert_matches_statement
+from tests.events import UNSCALABLE_STEPS, recorded
 from wiresift.queries import alerts, flows, labelled, logs, packets, payloads, runs, sql, streams
 from wiresift.schemas import TABLES
+from wiresift.storage import materialize
 
 STATED = {
     name: query
@@ -45,13 +47,16 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, data_dir, setting, capsys, name):
-    with setting("spark.sql.session.timeZone", "Asia/Kathmandu"):
-        result = STATED[name](spark, data_dir)
-        assert_matches_statement(result, name, data_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
+def test_query_equals_its_statement(spark, data_dir, setting, tmp_path, name):
+    with setting("spark.sql.session.timeZone", "Asia/Kathmandu"), recorded(spark, tmp_path) as ran:
+        assert_matches_statement(STATED[name](spark, data_dir), name, data_dir)
+    assert ran.plan_steps and not ran.plan_steps & UNSCALABLE_STEPS
+
+
+def test_a_cross_join_is_noticed_ahead_of_a_checkpoint(spark, tmp_path):
+    with recorded(spark, tmp_path) as ran:
+        materialize(spark.range(2).crossJoin(spark.range(2))).collect()
+    assert ran.plan_steps & UNSCALABLE_STEPS
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -66,6 +71,14 @@ def test_log_is_filtered_at_the_scan_and_parsed_once(spark, data_dir, capsys):
     assert plan.count("parseJson") == 1
 
 
-def test_metering_does_not_read_payloads(spark, data_dir, capsys):
+def test_metering_scans_the_packets_twice(spark, data_dir, tmp_path):
+    with recorded(spark, tmp_path) as ran:
+        packets.packet_flow_meter(spark, data_dir).collect()
+    rows_read = sum(task["Input Metrics"]["Records Read"] for _, task in ran.tasks())
+    assert rows_read == 2 * spark.read.parquet(f"{data_dir}/packets.parquet").count()
+
+
+def test_metering_volumes_reads_no_payloads_and_gathers_no_times(spark, data_dir, capsys):
     packets.packet_flow_meter(spark, data_dir).explain("formatted")
-    assert "payload" not in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "payload" not in plan and "collect_set" not in plan

@@ -4,20 +4,36 @@ The traffic and log lines, torn ones included, are made up for the tests.
 """
 
 import json
+import os
 import random
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.building import body_event, log_rows, near_copies, random_packets, random_traffic, write_files, write_table
+from tests.building import (
+    START_MS,
+    alert,
+    body_event,
+    flow,
+    log_rows,
+    near_copies,
+    packet,
+    random_packets,
+    random_traffic,
+    write_files,
+    write_table,
+)
 from tests.comparing import assert_matches_statement, assert_same_rows
+from tests.events import recorded
 from wiresift.models.matrix import Matrix
 from wiresift.models.preprocessor import FlowPreprocessor, distinct_records
 from wiresift.models.unsupervised import TrainingSettings, UnsupervisedModels
+from wiresift.sources.batch_table import BatchTable
 from wiresift.sources.sensor_log import ALERT_FIELDS, FLOW_FIELDS
-from wiresift.sources.tables import read_table, stream_table
+from wiresift.sources.tables import follow, read_table, stream_table
 from wiresift.streaming import correlation, hourly, log_ingest, metering, payloads, scoring
 
 
@@ -100,3 +116,78 @@ def test_late_copies_are_scored_once_and_like_a_batch(spark, data_dir, tmp_path,
         run_and_forget(lambda: scoring.stream_scores(spark, str(tmp_path / "in"), *saved, out), out)
     expected = models.predict(preprocessor.transform(distinct_records(flows), keep=("record_id", "origin")))
     assert_same_rows(spark.read.parquet(f"{out}/scores"), expected, tolerance=0)
+    assert scoring.ROCKS_DB in Path(out, "progress/offsets/0").read_text()
+    assert spark.conf.get(scoring.STATE_STORE, None) is None
+
+
+def test_a_compacted_table_reads_the_same_from_fewer_folders(spark, out):
+    appended, keyed = (BatchTable(spark, f"{out}/{name}", "key bigint, value bigint") for name in ("all", "keyed"))
+    for batch_no in range(17):
+        for own, key in ((appended, None), (keyed, "key")):
+            own.write(spark.range(batch_no, batch_no + 1, 1, 1).selectExpr("id % 3 AS key", "id AS value"), batch_no)
+            own.compact(batch_no, key)
+    Path(out, "keyed/_merged/8-15/_SUCCESS").unlink()
+    assert len(appended.read().inputFiles()) == 3
+    assert_same_rows(appended.read(before=12).select("value"), zip(range(12)))
+    assert_same_rows(keyed.latest("key", before=9), [(0, 6), (1, 7), (2, 8)])
+    assert_same_rows(keyed.latest("key"), [(0, 15), (1, 16), (2, 14)])
+
+
+def rows_read_in_twenty_batches(spark, tmp_path, out, start: Callable, **parts_of: Callable) -> list[int]:
+    """Feed a stream one file per table and batch, with a stop halfway."""
+    with recorded(spark, tmp_path) as ran:
+        for part in range(20):
+            for name, rows_of in parts_of.items():
+                write_table(path := tmp_path / f"{name}.parquet/{part}.parquet", name, rows_of(part))
+                os.utime(path, (1e9 + part, 1e9 + part))
+            if part in (9, 19):
+                run_and_forget(start, out)
+    rows_read = ran.rows_read_per_batch()
+    assert len(rows_read) == 20
+    return rows_read
+
+
+def test_metering_a_batch_costs_what_it_brings(spark, tmp_path, out):
+    def five_minutes(part: int) -> list[dict]:
+        return [packet(number, 1500 * number, tcp_flags=2) for number in range(200 * part, 200 * (part + 1))]
+
+    start = partial(metering.stream_flows, spark, str(tmp_path / "packets.parquet"), out, batch_bytes=1)
+    assert max(rows_read_in_twenty_batches(spark, tmp_path, out, start, packets=five_minutes)[10:]) < 5 * 200
+    assert_matches_statement(metering.metered_flows(spark, out), "packet_flow_records", tmp_path)
+
+
+def test_a_packet_beyond_the_allowed_lateness_is_not_lost(spark, tmp_path, out):
+    for part, ms in enumerate([0, 9_000_000, 1000]):
+        write_table(tmp_path / f"in/{part}.parquet", "packets", [packet(part, ms)])
+        metering.stream_flows(spark, str(tmp_path / "in"), out).awaitTermination()
+    assert_same_rows(metering.metered_flows(spark, out).select("flow_id", "packets"), [(0, 1), (1, 1), (2, 1)])
+
+
+def test_correlating_a_batch_costs_what_it_brings_despite_a_broken_time(spark, tmp_path, out):
+    def flows_of(hour: int) -> list[dict]:
+        times = [START_MS + 60_000 * (60 * hour + minute) for minute in range(10, 50)]
+        return [flow(-hour, 0, times[0], ("x", 1, "y", 1), 47), *(flow(time, time, time) for time in times)]
+
+    def alerts_of(hour: int) -> list[dict]:
+        return log_rows([alert(60_000_000 * (60 * hour + minute)) for minute in range(10, 50)] * 5, 1000 * hour)
+
+    def start():
+        streams = (follow(spark, str(tmp_path / f"{name}.parquet"), name, 1) for name in ("run_flows", "sensor_log"))
+        return correlation.stream_alert_summaries(spark, *streams, out)
+
+    rows_read = rows_read_in_twenty_batches(spark, tmp_path, out, start, run_flows=flows_of, sensor_log=alerts_of)
+    assert max(rows_read[16:]) < 1.1 * max(rows_read[1:5])
+    assert_matches_statement(correlation.current_alert_summaries(spark, out), "stream_alert_correlation", tmp_path)
+
+
+def test_counting_a_batch_reads_only_its_own_predictions(spark, tmp_path, out):
+    def rows_of(part: int) -> list[dict]:
+        verdicts = {"isolation_forest": -1, "autoencoder": 1, "first_seen": START_MS + 1_000_000 * part}
+        return [{"row_id": row_id} | verdicts for row_id in range(100 * part, 100 * (part + 1))]
+
+    for part in range(20):
+        write_table(tmp_path / f"run_predictions.parquet/{part}.parquet", "run_predictions", rows_of(part))
+    tables = (str(tmp_path / f"{name}.parquet") for name in ("run_flows", "run_predictions"))
+    start = partial(hourly.stream_hourly_counts, spark, *tables, out, batch_bytes=1)
+    assert max(rows_read_in_twenty_batches(spark, tmp_path, out, start, run_flows=rows_of)[10:]) < 4 * 100
+    assert_matches_statement(hourly.current_hourly_counts(spark, out), "hourly_anomalies", tmp_path)

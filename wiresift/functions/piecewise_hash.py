@@ -5,6 +5,8 @@ An edit therefore changes a few letters and leaves the rest in place.
 """
 
 import string
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -15,52 +17,77 @@ SIGNATURE_LENGTH = 64
 PIECE_START, PIECE_PRIME = 0x28021967, 0x01000193
 LETTERS = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 
+LETTER_BYTES = np.frombuffer(LETTERS.encode(), np.uint8)
+LETTER_BITS = 6
 
-def _rolling_hashes(data: bytes) -> np.ndarray:
-    padded = np.frombuffer(bytes(WINDOW - 1) + data, np.uint8).astype(np.uint32)
+
+def _rolling_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each byte, a hash of the window that ends there; ``places`` are the bytes' positions in their payloads."""
+    padded = np.concatenate([np.zeros(WINDOW - 1, np.uint32), data])
     sums, shifted = np.zeros((2, len(data)), np.uint32)
     for age in range(WINDOW):
-        earlier = padded[WINDOW - 1 - age : len(padded) - age]
+        earlier = padded[WINDOW - 1 - age : len(padded) - age] * (places >= age)
         sums += earlier * (WINDOW + 1 - age)
         shifted ^= earlier << (5 * age)
     return sums + shifted
 
 
-def _letter(piece: bytes) -> str:
-    # Only the lowest six bits of the piece's hash are ever used.
-    state, prime = PIECE_START % 64, PIECE_PRIME % 64
-    for byte in piece:
-        state = (state * prime ^ byte) % 64
-    return LETTERS[state]
-
-
-def piecewise_hash(data: bytes) -> str:
-    """The hash of non-empty data."""
-    rolling = _rolling_hashes(data)
-
-    def cuts(block_size: int) -> list[int]:
-        return (np.flatnonzero(rolling % block_size == block_size - 1) + 1).tolist()
-
-    def signature(block_size: int, length: int) -> str:
-        ends = cuts(block_size) + ([len(data)] if rolling[-1] else [])
-        ends[length - 1 : -1] = []
-        return "".join(_letter(data[start:end]) for start, end in zip([0, *ends], ends))
-
-    size = MIN_BLOCK_SIZE
-    while size * SIGNATURE_LENGTH < len(data):
-        size *= 2
-    while size > MIN_BLOCK_SIZE and len(cuts(size)) < SIGNATURE_LENGTH // 2:
-        size //= 2
-    return f"{size}:{signature(size, SIGNATURE_LENGTH)}:{signature(2 * size, SIGNATURE_LENGTH // 2)}"
-
-
-def edit_distance(first: str, second: str) -> int:
-    """The insertions and deletions between two texts, by bit-parallel longest common subsequence (Hyyrö, 2004)."""
-    places: dict[str, int] = {}
-    for position, letter in enumerate(first):
-        places[letter] = places.get(letter, 0) | 1 << position
-    unmatched = everything = (1 << len(first)) - 1
-    for letter in second:
-        hits = unmatched & places.get(letter, 0)
-        unmatched = ((unmatched + hits) | (unmatched - hits)) & everything
-    return len(second) - len(first) + 2 * unmatched.bit_count()
+def _letters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> bytes:
+    """The letter of each piece: the lowest six bits of a state that every byte turns into ``state * prime ^ byte``.
+
+    The prime is odd, so a bit of the state flips by the byte and by the lower bits alone. From the lowest bit up,
+    each is therefore a running parity, which is computed for all bytes at once.
+    """
+    opens = np.zeros(len(data), bool)
+    opens[starts[starts < ends]] = True
+    piece_starts = np.maximum.accumulate(np.arange(len(data)) * opens)
+    before, after = np.zeros((2, len(data)), np.uint8)
+    for bit in (1 << place for place in range(LETTER_BITS)):
+        flips = (before * (PIECE_PRIME % 256) ^ data) & bit
+        parity = np.bitwise_xor.accumulate(flips)
+        state = parity ^ (parity ^ flips)[piece_starts] ^ (PIECE_START & bit)
+        before, after = before | (state ^ flips), after | state
+    return LETTER_BYTES[np.where(starts < ends, after[ends - 1], PIECE_START % len(LETTERS))].tobytes()
+
+
+def piecewise_hashes(payloads: Sequence[bytes]) -> list[str]:
+    """The hashes of non-empty payloads, computed together."""
+    data, lengths = np.frombuffer(b"".join(payloads), np.uint8), np.array(list(map(len, payloads)))
+    owners, stops = np.arange(len(payloads)).repeat(lengths), lengths.cumsum()
+    rolling = _rolling_hashes(data, np.arange(len(data)) - (stops - lengths)[owners])
+    # All block sizes are multiples of the least, so only these bytes can ever end a piece.
+    triggers = np.flatnonzero(rolling % MIN_BLOCK_SIZE == MIN_BLOCK_SIZE - 1)
+
+    def cuts(sizes: np.ndarray) -> np.ndarray:
+        return triggers[rolling[triggers] % sizes[owners[triggers]] == sizes[owners[triggers]] - 1]
+
+    def signatures(sizes: np.ndarray, length: int) -> list[str]:
+        ends = np.sort(np.concatenate([cuts(sizes) + 1, stops[rolling[stops - 1] > 0]]))
+        own = owners[ends - 1]
+        # The last letter of a full signature stands for all the remaining pieces.
+        kept = (np.arange(len(own)) - own.searchsorted(own) < length - 1) | (np.diff(own, append=len(payloads)) > 0)
+        ends, own = ends[kept], own[kept]
+        letters = _letters(data, np.maximum(np.append(0, ends)[:-1], (stops - lengths)[own]), ends).decode()
+        return [letters[start:stop] for start, stop in pairwise(own.searchsorted(range(len(payloads) + 1)))]
+
+    sizes = np.full(len(payloads), MIN_BLOCK_SIZE)
+    while (too_fine := sizes * SIGNATURE_LENGTH < lengths).any():
+        sizes[too_fine] *= 2
+    while True:
+        pieces = np.bincount(owners[cuts(sizes)], minlength=len(payloads))
+        if not (too_coarse := (sizes > MIN_BLOCK_SIZE) & (pieces < SIGNATURE_LENGTH // 2)).any():
+            break
+        sizes[too_coarse] //= 2
+    parts = zip(sizes, signatures(sizes, SIGNATURE_LENGTH), signatures(2 * sizes, SIGNATURE_LENGTH // 2))
+    return [f"{size}:{fine}:{coarse}" for size, fine, coarse in parts]
+
+
+def edit_distances(first: Sequence[str], second: Sequence[str]) -> np.ndarray:
+    """The insertions and deletions between pairs of signatures, by bit-parallel common subsequence (Hyyrö, 2004)."""
+    ours, theirs = (np.array(side, f"S{SIGNATURE_LENGTH}")[:, None].view(np.uint8) for side in (first, second))
+    unmatched = np.full(len(ours), 2**SIGNATURE_LENGTH - 1, np.uint64)
+    for letters in theirs.T:
+        places = np.packbits(ours == letters[:, None], axis=1, bitorder="little").view("<u8").ravel()
+        hits = unmatched & places * (letters > 0)
+        unmatched = (unmatched + hits) | (unmatched - hits)
+    return np.count_nonzero(ours, axis=1) + np.count_nonzero(theirs, axis=1) - 2 * np.bitwise_count(~unmatched)

@@ -4,22 +4,30 @@ Two signatures score above 0 only if they were made with the same block size and
 Those runs are therefore join keys, and the join finds exactly the pairs that a comparison of all would.
 """
 
+from itertools import chain
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions.expressions import columns, named, rows_of, struct
-from wiresift.functions.piecewise_hash import MIN_BLOCK_SIZE, SIGNATURE_LENGTH, WINDOW, edit_distance, piecewise_hash
-from wiresift.operators.joins import Lookup
-from wiresift.operators.similarity import best_first
+from wiresift.functions.piecewise_hash import MIN_BLOCK_SIZE, SIGNATURE_LENGTH, WINDOW, edit_distances, piecewise_hashes
+from wiresift.operators.similarity import best_first, pairs_sharing_a_key
+
+BYTES_AT_ONCE = 1 << 20
 
 
 def _hashes(payloads: pa.Array) -> pa.Array:
-    return pa.array([piecewise_hash(payload.encode()) for payload in payloads.to_pylist()], pa.string())
+    data = payloads.cast(pa.large_binary())
+    steps = np.flatnonzero(np.diff(pc.binary_length(data).to_numpy().cumsum() // BYTES_AT_ONCE)) + 1
+    parts = np.split(data.to_numpy(zero_copy_only=False), steps)
+    return pa.array(chain.from_iterable(map(piecewise_hashes, parts)), pa.string())
 
 
 def _distances(first: pa.Array, second: pa.Array) -> pa.Array:
-    return pa.array(map(edit_distance, first.to_pylist(), second.to_pylist()), pa.int32())
+    return pa.array(edit_distances(*(side.to_numpy(zero_copy_only=False) for side in (first, second))), pa.int32())
 
 
 def with_fuzzy_hash(payloads: DataFrame) -> DataFrame:
@@ -45,21 +53,18 @@ def _letter_runs(hashed: DataFrame) -> DataFrame:
         .selectExpr("line_id", signatures)
         .where(f"block_size = 0 OR length(signature) >= {WINDOW}")
         .selectExpr("*", f"explode(if(block_size = 0, array(signature), {runs})) AS run")
+        .selectExpr("line_id", "block_size", "signature", "xxhash64(block_size, run) AS key")
     )
 
 
-def fuzzy_matches(hashed: DataFrame) -> DataFrame:
-    """For each ``line_id`` the earlier ones whose hash scores above 0 against its own, from 100 down."""
-    runs = Lookup.of(_letter_runs(hashed))
-    earlier = runs.select("block_size", "run", *named(earlier_line_id="line_id", other="signature"))
+def fuzzy_matches(hashed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """For each ``line_id`` the earlier ones, ``stored`` ones too, whose hash scores above 0, from 100 down."""
     changed = f"distance * {SIGNATURE_LENGTH} div (length(signature) + length(other))"
     # Short signatures of small blocks describe too little data to deserve a high score.
     ceiling = f"block_size div {MIN_BLOCK_SIZE} * least(length(signature), length(other))"
     scores = (
-        earlier.attach_to(runs.frame, ["block_size", "run"], "line_id", "inner")
-        .where("earlier_line_id < line_id")
-        .drop("run")
-        .distinct()
+        pairs_sharing_a_key(_letter_runs(hashed), None if stored is None else _letter_runs(stored))
+        .selectExpr("later.*", "earlier.line_id AS earlier_line_id", "earlier.signature AS other")
         .withColumn("distance", F.arrow_udf(_distances, "int")("signature", "other"))
         .withColumns(columns(score=f"least(100 - 100 * ({changed}) div {SIGNATURE_LENGTH}, nullif({ceiling}, 0))"))
         .groupBy("line_id", "earlier_line_id")

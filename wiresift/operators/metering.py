@@ -7,7 +7,8 @@ active timeout after the first packet of the running flow.
 One conversation may hold a large part of all packets, so packets are never brought together by conversation.
 They are summed, already on the map side, into pieces: time slices too short to hold an idle gap. Only the
 pieces are ordered and chained into flows, and their number depends on how long a conversation lasts, not on
-how busy it is. An active timeout can fall inside a slice; a narrow first scan finds these cuts.
+how busy it is. An active timeout can fall inside a slice; a narrow first scan finds these cuts, and brings
+together only the few packet times that could be one.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -21,15 +22,18 @@ from wiresift.functions.expressions import columns, floor_to, named
 from wiresift.functions.network import ENDPOINT_PAIR, HAS_ENDPOINTS, TCP, UPWARD
 from wiresift.functions.tls import OPENS_WITH_HELLO, client_hello
 from wiresift.operators.joins import join_lookup
+from wiresift.storage import materialize
 
 TCP_FLAG_BITS = {"syn": 2, "ack": 16, "fin": 1, "rst": 4, "psh": 8, "urg": 32}
 
 # The leading hash adds nothing to the key, but lets sorts compare one number instead of several texts.
 CONVERSATION = ["conversation_hash", "origin", "protocol", "vlan_id", *ENDPOINT_PAIR]
+SLICE = [*CONVERSATION, "slice_start"]
 PIECE = [*CONVERSATION, "piece_start", "is_cut"]
 
 # The milliseconds within a slice fit two bytes.
 MAX_SLICE_MS = 30_000
+STEPS = "transform(slice(offsets, 2, size(offsets)), (later, i) -> double(later - offsets[i]))"
 
 
 @dataclass(frozen=True)
@@ -60,52 +64,71 @@ def _along(time: str) -> str:
     return f"OVER (PARTITION BY {', '.join(CONVERSATION)} ORDER BY {time})"
 
 
-def _active_cuts(packets: DataFrame, timeouts: Timeouts) -> DataFrame:
-    """The time ``cut_ms`` of each packet that opens a flow by active timeout, with its conversation and slice.
+def _possible_cuts(packets: DataFrame, timeouts: Timeouts, open_flows: DataFrame | None) -> DataFrame:
+    """Per slice, the packet ``times`` at which an active timeout may open a flow, and their unbroken run's start.
 
-    Each cut depends on the one before it. The walk from cut to cut sees only the distinct milliseconds of
-    the slices that lie beyond the first active timeout of an unbroken run, one batch at a time.
+    The k-th cut of a run lies k timeouts after its start plus a drift, because each cut waits for a packet. No
+    wait is longer than the widest gap near it. So the busier a conversation, the narrower the stretch in which a
+    cut can lie, and the times that pass do not grow with the packets.
     """
-    active_ms = timeouts.active_ms
-    continues = f"first_ms - previous_ms <= {timeouts.idle_ms}"
-    overdue = (
-        packets.groupBy(*CONVERSATION, "slice_start")
-        .agg(*named(offsets="sort_array(collect_set(smallint(ms - slice_start)))"))
-        .withColumns(columns(first_ms="slice_start + offsets[0]", last_ms="slice_start + element_at(offsets, -1)"))
-        .withColumns(columns(previous_ms=f"lag(last_ms) {_along('slice_start')}"))
-        .withColumns(columns(run_start=f"max(if({continues}, NULL, first_ms)) {_along('slice_start')}"))
-        .where(f"last_ms - run_start > {active_ms}")
-        .sortWithinPartitions(*CONVERSATION, "slice_start")
-        .withColumns(columns(restart_from=f"if(previous_ms - run_start <= {active_ms}, run_start, NULL)"))
+    period = timeouts.active_ms + 1
+    slices = packets.groupBy(*SLICE).agg(*named(offsets="sort_array(collect_set(smallint(ms - slice_start)))"))
+    extents = named(first_ms="slice_start + offsets[0]", last_ms="slice_start + element_at(offsets, -1)")
+    outlines = slices.select(*SLICE, *extents, *named(inner_gap=f"array_max({STEPS})"))
+    if open_flows is not None:
+        begun = open_flows.select(*CONVERSATION, "last_ms", *named(slice_start="flow_start", first_ms="flow_start"))
+        outlines = outlines.unionByName(begun, allowMissingColumns=True)
+
+    in_run = f"PARTITION BY {', '.join(CONVERSATION)}, run_start"
+    # The slices of two cuts never start within one lap.
+    lap = f"(slice_start - run_start) div {period - timeouts.slice_ms + 1}"
+    earlier_in_lap = f"OVER ({in_run}, {lap} ORDER BY slice_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    phase = f"pmod(first_ms - run_start, {period})"
+    suspects = (
+        outlines.withColumns(columns(pause=f"first_ms - lag(last_ms) {_along('slice_start')}"))
+        .withColumns(columns(run_start=f"max(if(pause <= {timeouts.idle_ms}, NULL, first_ms)) {_along('slice_start')}"))
+        .where(f"last_ms - run_start >= {period}")
+        .withColumns(columns(gap="greatest(pause, inner_gap)"))
+        .withColumns(columns(wider_by=f"greatest(gap - coalesce(max(gap) {earlier_in_lap}, 0), 0)"))
+        .withColumns(columns(drift=f"sum(wider_by) OVER ({in_run} ORDER BY slice_start)"))
+        .where(f"{phase} <= drift OR {phase} + last_ms - first_ms >= {period}")
+        .select(*SLICE, "run_start", "drift")
     )
-    key = [*CONVERSATION, "slice_start"]
+    times = f"filter(transform(offsets, step -> slice_start + step), ms -> pmod(ms - run_start, {period}) <= drift)"
+    return slices.join(suspects.hint("merge"), SLICE).select(*SLICE, "run_start", *named(times=times))
+
+
+def _active_cuts(packets: DataFrame, timeouts: Timeouts, open_flows: DataFrame | None) -> DataFrame:
+    """The time ``cut_ms`` of each packet that opens a flow by active timeout. Each depends on the one before it."""
+    active_ms = timeouts.active_ms
+    restart = f"nullif(run_start, lag(run_start) {_along('slice_start')})"
+    possible = _possible_cuts(packets, timeouts, open_flows).withColumns(columns(restart_from=restart))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flow_start = None
         for batch in batches:
             rows, cuts = [], []
-            slices = zip(*(batch[name].to_pylist() for name in ("slice_start", "last_ms", "restart_from")))
-            for row, (slice_start, last_ms, restart_from) in enumerate(slices):
-                if restart_from is not None:
-                    flow_start = restart_from
-                if last_ms > flow_start + active_ms:
-                    times = batch["offsets"][row].values.to_numpy().astype("int64") + slice_start
-                    flow_start = int(times[times > flow_start + active_ms][0])
+            for row, (restart_from, listed) in enumerate(zip(batch["restart_from"].to_pylist(), batch["times"])):
+                flow_start = flow_start if restart_from is None else restart_from
+                times = listed.values.to_numpy()
+                if len(too_late := times[times > flow_start + active_ms]):
+                    flow_start = int(too_late[0])
                     rows.append(row)
                     cuts.append(flow_start)
             if rows:
-                yield batch.select(key).take(rows).append_column("cut_ms", pa.array(cuts, pa.int64()))
+                yield batch.select(SLICE).take(rows).append_column("cut_ms", pa.array(cuts, pa.int64()))
 
-    schema = overdue.select(*key).schema.toNullable().add("cut_ms", LongType())
-    return overdue.select(*key, "last_ms", "restart_from", "offsets").mapInArrow(walk, schema)
+    schema = possible.select(*SLICE).schema.toNullable().add("cut_ms", LongType())
+    return possible.sortWithinPartitions(*SLICE).mapInArrow(walk, schema)
 
 
-def _with_piece(packets: DataFrame, timeouts: Timeouts, order: Sequence[str]) -> DataFrame:
+def _with_piece(packets: DataFrame, timeouts: Timeouts, open_flows: DataFrame | None = None) -> DataFrame:
     timed = with_conversation(packets).withColumns(
         columns(ms="unix_millis(ts)", slice_start=floor_to("unix_millis(ts)", timeouts.slice_ms), upward=UPWARD)
     )
-    timed = timed.where("ts IS NOT NULL")
-    cut = join_lookup(timed, _active_cuts(timed, timeouts), [*CONVERSATION, "slice_start"], ", ".join(order))
+    # Stated on the join key, this filter is the same for both uses of the slices, which then share one shuffle.
+    timed = timed.where("slice_start IS NOT NULL")
+    cut = join_lookup(timed, _active_cuts(timed, timeouts, open_flows), SLICE, ", ".join(packet_order(packets)))
     return cut.withColumns(
         columns(piece_start="if(ms >= cut_ms, cut_ms, slice_start)", is_cut="coalesce(ms >= cut_ms, false)")
     )
@@ -162,15 +185,13 @@ def _piece_greetings(packets: DataFrame, order: Sequence[str]) -> DataFrame:
 def _pieces(packets: DataFrame, order: Sequence[str]) -> DataFrame:
     """One row per piece. Gaps come from its distinct milliseconds; packets that share one are a gap of 0 apart."""
     sums = {name: f"{combine}({value})" for name, (combine, value) in _measures(order).items()}
-    steps = "transform(slice(offsets, 2, size(offsets)), (later, i) -> double(later - offsets[i]))"
+    extent = named(packets="count(*)", first_ms="min(ms)", last_ms="max(ms)")
     return (
         packets.groupBy(*PIECE)
-        .agg(*named(packets="count(*)", offsets="sort_array(collect_set(smallint(ms - piece_start)))", **sums))
-        .withColumns(columns(steps=steps))
+        .agg(*extent, *named(offsets="sort_array(collect_set(smallint(ms - piece_start)))", **sums))
+        .withColumns(columns(steps=STEPS))
         .withColumns(
             columns(
-                first_ms="piece_start + offsets[0]",
-                last_ms="piece_start + element_at(offsets, -1)",
                 least_gap="if(packets > size(offsets), 0D, array_min(steps))",
                 greatest_gap="array_max(steps)",
                 gap_squares="aggregate(steps, 0D, (total, step) -> total + step * step)",
@@ -228,6 +249,42 @@ def _flow_columns(order: Sequence[str]) -> dict[str, str]:
     }
 
 
+def _chained(pieces: DataFrame, timeouts: Timeouts) -> DataFrame:
+    """Add each piece's ``flow_start``, and the ``gap`` after the piece before it in that flow."""
+    return (
+        pieces.withColumns(columns(pause=f"first_ms - lag(last_ms) {_along('piece_start')}"))
+        .withColumns(columns(gap=f"if(pause <= {timeouts.idle_ms} AND NOT is_cut, double(pause), NULL)"))
+        .withColumns(columns(flow_start=f"max(if(gap IS NULL, first_ms, NULL)) {_along('piece_start')}"))
+    )
+
+
+def _summed(chained: DataFrame, order: Sequence[str], **more: str) -> DataFrame:
+    totals = {name: f"{combine}({name})" for name, (combine, _) in _measures(order).items()} | {
+        "packets": "sum(packets)",
+        "last_ms": "max(last_ms)",
+        "least_gap": "min(least(least_gap, gap))",
+        "greatest_gap": "max(greatest(greatest_gap, gap))",
+        "gap_squares": "sum(gap_squares + coalesce(gap * gap, 0))",
+    }
+    return chained.groupBy(*CONVERSATION, "flow_start").agg(*named(**totals, **more))
+
+
+def flow_sums(packets: DataFrame, timeouts: Timeouts = Timeouts(), open_flows: DataFrame | None = None) -> DataFrame:
+    """The sums behind each flow. Earlier sums, as ``open_flows``, are continued by packets that are later than them."""
+    order = packet_order(packets)
+    pieces = _pieces(_with_piece(packets, timeouts, open_flows), order)
+    if open_flows is not None:
+        begun = open_flows.withColumns(columns(piece_start="flow_start", first_ms="flow_start", is_cut="false"))
+        pieces = pieces.unionByName(begun.drop("flow_start"))
+    return _summed(_chained(pieces, timeouts), order)
+
+
+def describe_flows(sums: DataFrame, **more: str) -> DataFrame:
+    """The columns of ``meter_flows`` from ``flow_sums``."""
+    order = packet_order(sums.select("opener.*"))
+    return sums.select(*named(**_flow_columns(order), **more)).withColumnRenamed("packet_id", "flow_id")
+
+
 def meter_flows(
     packets: DataFrame,
     timeouts: Timeouts = Timeouts(),
@@ -242,16 +299,8 @@ def meter_flows(
     first TLS greeting. Measures that the caller does not select are pruned from the plan.
     """
     order = packet_order(packets)
-    placed = _with_piece(packets, timeouts, order)
-    pieces = _pieces(placed, order)
-    result = _flow_columns(order)
-    totals = {name: f"{combine}({name})" for name, (combine, _) in _measures(order).items()} | {
-        "packets": "sum(packets)",
-        "last_ms": "max(last_ms)",
-        "least_gap": "min(least(least_gap, gap))",
-        "greatest_gap": "max(greatest(greatest_gap, gap))",
-        "gap_squares": "sum(gap_squares + coalesce(gap * gap, 0))",
-    }
+    placed = _with_piece(packets, timeouts)
+    pieces, totals, result = _pieces(placed, order), {}, {}
     if opening_packets:
         pieces = pieces.join(_piece_openings(placed, order, opening_packets, opening_fields or {}).hint("merge"), PIECE)
         totals["opening"] = f"slice(sort_array(flatten(collect_list(opening))), 1, {opening_packets})"
@@ -261,12 +310,17 @@ def meter_flows(
         totals |= {f"greeting_{side}": f"min(greeting_{side})" for side in SIDES}
         for position, name in enumerate(["requested_server_name", "client_fingerprint"]):
             result[name] = f"coalesce(if(opener.upward, greeting_up, greeting_down).hello[{position}], '')"
-    return (
-        pieces.withColumns(columns(pause=f"first_ms - lag(last_ms) {_along('piece_start')}"))
-        .withColumns(columns(gap=f"if(pause <= {timeouts.idle_ms} AND NOT is_cut, double(pause), NULL)"))
-        .withColumns(columns(flow_start=f"max(if(gap IS NULL, first_ms, NULL)) {_along('piece_start')}"))
-        .groupBy(*CONVERSATION, "flow_start")
-        .agg(*named(**totals))
-        .select(*named(**result))
-        .withColumnRenamed("packet_id", "flow_id")
-    )
+    return describe_flows(_summed(_chained(pieces, timeouts), order, **totals), **result)
+
+
+def meter_with_packets(packets: DataFrame, wanted: str, timeouts: Timeouts = Timeouts()) -> tuple[DataFrame, DataFrame]:
+    """The flows, and the ``wanted`` packets with the key of their ``flow`` and whether they are ``from_source``."""
+    order = packet_order(packets)
+    placed = _with_piece(packets, timeouts)
+    pieces = materialize(_chained(_pieces(placed, order), timeouts))
+    opener = f"min(opener) OVER (PARTITION BY {', '.join(CONVERSATION)}, flow_start)"
+    openers = pieces.select(*PIECE, *named(opener=opener))
+    flow = f"struct({', '.join(f'opener.{name}' for name in order)})"
+    members = join_lookup(placed.where(wanted), openers, PIECE, ", ".join(order), "inner")
+    members = members.select(*packets.columns, *named(flow=flow, from_source="upward = opener.upward"))
+    return describe_flows(_summed(pieces, order)), members

@@ -27,9 +27,10 @@ BANDS, BAND_HASHES = 64, 4
 SHINGLES_AT_ONCE = 1024
 
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Each ``payload`` once, under its lowest ``line_id`` and with its number of ``copies``."""
-    return payloads.groupBy("payload").agg(*named(line_id="min(line_id)", copies="count(*)"))
+def distinct_payloads(payloads: DataFrame, *of_first: str) -> DataFrame:
+    """Each ``payload`` once, with its number of ``copies``, its lowest ``line_id`` and that line's other columns."""
+    firsts = {name: f"min_by({name}, line_id)" for name in of_first}
+    return payloads.groupBy("payload").agg(*named(line_id="min(line_id)", copies="count(*)", **firsts))
 
 
 def with_shingles(payloads: DataFrame) -> DataFrame:
@@ -128,13 +129,33 @@ def _band_keys(seed: int):
     return F.arrow_udf(band_keys, "array<bigint>")
 
 
+def pairs_sharing_a_key(postings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Each two items that share a ``key``, once: the structs ``later`` and ``earlier``, in order of ``line_id``.
+
+    An item is all other columns of a posting; ``stored`` items only appear as the earlier one. Near copies share
+    many keys. A pair passes the join only at the lowest of them, so it is not shuffled again to remove repeats.
+    """
+    item = "struct(* EXCEPT (key)) AS item"
+    items = materialize(postings.selectExpr("key", item, "true AS is_new"))
+    if stored is not None:
+        old, wanted = stored.selectExpr("key", item, "false AS is_new"), items.select("key").distinct()
+        items = items.union(materialize(join_lookup(old, wanted, ["key"], "item", "semi")))
+    shared = items.groupBy("key").count().where("count > 1").select("key")
+    keyed = join_lookup(items, shared, ["key"], "item", "semi").groupBy("item", "is_new")
+    placed = keyed.agg(*named(keys="sort_array(collect_set(key))")).selectExpr("*", "posexplode(keys) AS (place, key)")
+    later = Lookup.of(placed.selectExpr("key", "item AS later", "is_new", "slice(keys, 1, place) AS lower_keys"))
+    earlier = later.select("key", *named(earlier="later", their_lower_keys="lower_keys"))
+    met = earlier.attach_to(later.frame.where("is_new"), ["key"], "later", "inner")
+    first_meeting = "earlier.line_id < later.line_id AND NOT arrays_overlap(lower_keys, their_lower_keys)"
+    return met.where(first_meeting).select("later", "earlier")
+
+
 def likely_similar_pairs(sets: DataFrame, threshold: float = MIN_SIMILARITY, seed: int = SEED) -> DataFrame:
     """Nearly all of the ``similar_pairs`` and no others, from 64 keys per payload however long it is."""
     stored = Lookup.of(sets.select(*SET_COLUMNS))
-    bands = Lookup.of(stored.frame.select("line_id", F.explode_outer(_band_keys(seed)("shingles")).alias("band")))
-    earlier = bands.select("band", *named(earlier_line_id="line_id"))
-    candidates = earlier.attach_to(bands.frame, ["band"], "line_id", "inner").where("earlier_line_id < line_id")
-    return _measure(candidates.drop("band").distinct(), stored, threshold)
+    bands = stored.frame.select("line_id", F.explode_outer(_band_keys(seed)("shingles")).alias("key"))
+    candidates = pairs_sharing_a_key(bands).selectExpr("later.line_id", "earlier.line_id AS earlier_line_id")
+    return _measure(candidates, stored, threshold)
 
 
 def best_first(pairs: DataFrame, score: str = "similarity") -> DataFrame:

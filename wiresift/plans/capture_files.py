@@ -8,10 +8,12 @@ from wiresift.operators.ordering import number_rows
 from wiresift.session import concurrently
 from wiresift.sources.batch_table import BatchTable
 from wiresift.sources.captures import (
+    PART_SCHEMA,
     Captures,
     audit_captures,
     audit_totals,
     capture_packets,
+    capture_parts,
     capture_records,
     read_captures,
     require_sound_file,
@@ -65,7 +67,9 @@ def merge_captures(spark: SparkSession, captures: Captures, output_dir: str) ->
     files = read_captures(spark, captures)
     audit = audit_captures(files)
     require_sound_file(audit_totals(audit))
-    merged = number_rows(capture_records(files, audit), ["ts", "file_path", "packet_no"], "merged_no", per=["origin"])
+    # Sorting samples its input first; stored, the files are parsed only once.
+    records = materialize(capture_records(files, audit))
+    merged = number_rows(records, ["ts", "file_path", "packet_no"], "merged_no", per=["origin"])
     concurrently(
         spark,
         lambda: output.table("merged_packets", merged.sortWithinPartitions("origin", "merged_no"), ["origin"]),
@@ -116,8 +120,8 @@ def upsert_captures(spark: SparkSession, captures: str | DataFrame, store_dir: s
     """Keep one copy per capture path in a lasting store; only a copy that verifies replaces a damaged one.
 
     A path's ``state`` is 'good', 'repaired' or 'damaged'. The table ``paths`` names each path's kept fetch, and
-    ``copies`` holds that fetch's bytes, or its location if it came from a folder. Fetches may be applied in
-    consecutive batches, and applying a batch again changes nothing. Also writes ``not_good`` and ``store.json``.
+    ``copies`` holds that fetch's bytes; see ``kept_copies``. Fetches may be applied in consecutive batches, and
+    applying a batch again changes nothing. Also writes ``not_good`` and ``store.json``.
     """
     output = OutputFolder(spark, store_dir)
     paths = BatchTable(spark, output.path("paths"), STORE_SCHEMA)
@@ -129,12 +133,21 @@ def upsert_captures(spark: SparkSession, captures: str | DataFrame, store_dir: s
     else:
         files, fetches = _folder_fetches(spark, captures, store)
     updates = materialize(_store_updates(fetches, store))
-    kept = join_lookup(files, updates.selectExpr("kept_fetch_id AS fetch_id"), ["fetch_id"], "fetch_id", "semi")
+    vouched = updates.selectExpr("kept_fetch_id AS fetch_id", "sha256")
+    kept = join_lookup(files, vouched, ["fetch_id"], "fetch_id", "inner")
     # The copies go first, so that no stop can leave a path that points to a missing copy.
-    BatchTable(spark, output.path("copies"), kept.schema).write(kept, batch_no)
+    BatchTable(spark, output.path("copies"), PART_SCHEMA).write(capture_parts(kept), batch_no)
     paths.write(updates, batch_no)
     states = {f"{state}_paths": f"count_if(state = '{state}')" for state in ("good", "repaired", "damaged")}
     store, totals = materialize_with(paths.latest("file_path").drop("last_fetch_id", "last_sha256"), **states)
     output.csv("not_good", store.where("state != 'good'"))
     output.report("store", totals)
     return store
+
+
+def kept_copies(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The copy that the store keeps of each ``file_path``: its ``file_bytes`` in the order of ``part_no``."""
+    paths = BatchTable(spark, f"{store_dir}/paths", STORE_SCHEMA).latest("file_path")
+    parts = BatchTable(spark, f"{store_dir}/copies", PART_SCHEMA).read()
+    kept = paths.selectExpr("file_path", "kept_fetch_id AS fetch_id")
+    return join_lookup(parts, kept, ["fetch_id"], "part_no", "inner")

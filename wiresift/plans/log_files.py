@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.errors import InputError
 from wiresift.functions.expressions import named
+from wiresift.operators.joins import Lookup
 from wiresift.operators.log_flows import first_flows
 from wiresift.reports import logs as reports
 from wiresift.session import concurrently
@@ -49,7 +50,7 @@ def merge_log_archives(spark: SparkSession, archives: Source, output_dir: str) -
     totals = verified.agg(*figures).first()
     if totals.failed_files and not totals.merged_files:
         raise InputError(f"None of the {totals.failed_files} log archives is good.")
-    lines = materialize(merged_lines(files, verified))
+    lines = merged_lines(files, verified)
     concurrently(
         spark,
         lambda: output.text("merged_log", lines.select("line_text")),
@@ -65,17 +66,20 @@ def export_index_dumps(spark: SparkSession, dumps: Source, output_dir: str) -> D
     Writes ``documents`` as JSON lines with all their fields, ``unreadable_files`` and ``export.json``.
     """
     output = OutputFolder(spark, output_dir)
-    elements, totals = materialize_with(
-        dump_elements(read_dumps(spark, dumps)), documents="count(document)", unreadable_files="count_if(NOT readable)"
-    )
-    documents = elements.where("document IS NOT NULL")
-    concurrently(
+    elements = materialize(dump_elements(read_dumps(spark, dumps)))
+    # A large file is parsed in pieces, and counts only if all of them are readable.
+    unreadable = Lookup.of(elements.where("NOT readable").selectExpr("file_path", "true AS refused").distinct())
+    documents = unreadable.attach_to(elements, ["file_path"], "element_no").where("refused IS NULL")
+    documents = documents.where("document IS NOT NULL")
+    exported, refused, *_ = concurrently(
         spark,
+        documents.count,
+        unreadable.frame.count,
         lambda: output.text("documents", documents.select("document")),
-        lambda: output.csv("unreadable_files", elements.where("NOT readable").select("file_path")),
+        lambda: output.csv("unreadable_files", unreadable.frame.select("file_path")),
     )
-    output.report("export", totals)
-    return documents.drop("document", "readable")
+    output.report("export", {"documents": exported, "unreadable_files": refused})
+    return documents.drop("document", "readable", "refused")
 
 
 def tabulate_log(spark: SparkSession, log: Source, output_dir: str, max_flows: int | None = None) -> DataFrame:

@@ -11,24 +11,29 @@ from wiresift.operators.fuzzy_matching import fuzzy_matches, with_fuzzy_hash
 from wiresift.operators.metering import packet_order
 from wiresift.operators.ordering import number_rows
 from wiresift.operators.sampling import HELD_OUT_SHARE, SEED, in_sample
-from wiresift.plans.flow_extraction import read_origin_packets, read_packets
+from wiresift.plans.flow_extraction import read_origin_packets
 from wiresift.reports.classification import BINARY_CLASSES, binary_class, class_report, confusion
 from wiresift.sources import sensor_log
 from wiresift.sources.batch_table import BatchTable
+from wiresift.sources.captures import capture_packets, read_captures
 from wiresift.sources.files import Source
+from wiresift.sources.sensor_log import LINE_IDENTITY
 from wiresift.sources.sinks import OutputFolder
 from wiresift.storage import materialize
 
-LINE = ["log_file", "line_no"]
 STORE_COLUMNS = ["line_id", "payload_no", "source", "sha256", "size", "payload"]
 STORE_SCHEMA = """line_id bigint, payload_no bigint, source string, sha256 string, size int, payload string,
-    log_file string, line_no bigint"""
+    file_mark bigint, line_no bigint, line_hash bigint"""
+HASHED = "load_no int, line_id bigint, copies bigint, sha256 string, size int, fuzzy_hash string"
+HASH_SCHEMA = f"{HASHED}, digest string"
+MATCH_SCHEMA = f"{HASHED}, earlier_load_no int, earlier_line_id bigint, score int, place int"
 
 
 def ingest_payloads(spark: SparkSession, log: Source, store_dir: str) -> DataFrame:
     """Add a log's file and request payloads to a lasting store, continuing its numbering, and return the store.
 
-    A line is known by its file and its place there, so loading it again adds nothing.
+    A line is known by its text, its number and the first line of its file, never by the file's name. So loading
+    it again adds nothing, even after the file has grown, been rotated or been compressed.
     """
     store = BatchTable(spark, f"{store_dir}/payloads", STORE_SCHEMA)
     found = materialize(
@@ -37,22 +42,35 @@ def ingest_payloads(spark: SparkSession, log: Source, store_dir: str) -> DataFra
     batch_no, next_no = store.next_batch(), 1
     if batch_no:
         stored = store.read()
-        found = found.join(stored, LINE, "anti")
+        found = found.join(stored, LINE_IDENTITY, "anti")
         next_no = stored.count() + 1
-    store.write(number_rows(found, ["line_id"], "payload_no", next_no).select(*STORE_COLUMNS, *LINE), batch_no)
+    numbered = number_rows(found, ["line_id"], "payload_no", next_no)
+    store.write(numbered.select(*STORE_COLUMNS, *LINE_IDENTITY), batch_no)
     return store.read().select(*STORE_COLUMNS)
 
 
-def match_payload_hashes(spark: SparkSession, log: Source, output_dir: str) -> DataFrame:
+def match_payload_hashes(spark: SparkSession, log: Source, store_dir: str) -> DataFrame:
     """Give each distinct logged payload a piecewise hash and list the earlier payloads that match it, best first.
 
-    A payload without a match has one row with nulls. Writes ``hashes`` and ``matches``.
+    Every call is a ``load_no`` that adds to the lasting tables ``hashes`` and ``matches``. Its payloads are also
+    matched against those of earlier loads, and a payload that is stored already adds nothing. Returns all matches
+    so far; a payload without a match has one row with nulls.
     """
-    output = OutputFolder(spark, output_dir)
-    payloads = similarity.distinct_payloads(sensor_log.payloads(sensor_log.read_log(spark, log)))
-    described = with_fuzzy_hash(payloads).selectExpr("line_id", "copies", "length(payload) AS size", "fuzzy_hash")
-    hashed = output.table("hashes", described)
-    return output.table("matches", hashed.join(fuzzy_matches(hashed), "line_id", "left"))
+    hashes = BatchTable(spark, f"{store_dir}/hashes", HASH_SCHEMA)
+    matches = BatchTable(spark, f"{store_dir}/matches", MATCH_SCHEMA)
+    load_no = matches.next_batch()
+    stored = hashes.read(before=load_no)
+    found = similarity.distinct_payloads(sensor_log.payloads(sensor_log.read_log(spark, log)), "sha256")
+    new = found.withColumns(columns(load_no=str(load_no), size="length(payload)", digest="sha2(payload, 256)"))
+    hashes.write(with_fuzzy_hash(new.join(stored, "digest", "anti")).drop("payload"), load_no)
+
+    added, in_store_order = hashes.read_batch(load_no), columns(line_id="struct(load_no, line_id)")
+    pairs = fuzzy_matches(added.withColumns(in_store_order), stored.withColumns(in_store_order) if load_no else None)
+    earlier = named(earlier_load_no="earlier_line_id.load_no", earlier_line_id="earlier_line_id.line_id")
+    matched = added.join(pairs.select("line_id.*", *earlier, "score", "place"), ["load_no", "line_id"], "left")
+    matches.write(matched.drop("digest"), load_no)
+    hashes.compact(load_no)
+    return matches.read()
 
 
 def match_similar_payloads(
@@ -77,7 +95,8 @@ def fix_payload_lengths(spark: SparkSession, packets: Source, output_dir: str) -
 
     Writes ``fixed_payloads``.
     """
-    rows = read_packets(spark, packets).where("payload IS NOT NULL")
+    rows = packets if isinstance(packets, DataFrame) else capture_packets(read_captures(spark, packets))
+    rows = rows.where("payload IS NOT NULL")
     fixed = named(
         kept_bytes=f"least(length(payload), {FIXED_PAYLOAD_BYTES})",
         was_cut=f"length(payload) > {FIXED_PAYLOAD_BYTES}",
@@ -94,7 +113,7 @@ def train_byte_classifier(
     A random fifth is held out. Writes ``model.npz``, ``training.json`` and the held-out ``class_report``.
     """
     output = OutputFolder(spark, output_dir)
-    packets = read_origin_packets(spark, attack, benign)
+    packets = read_origin_packets(spark, attack, benign, f"substring(payload, 1, {FIXED_PAYLOAD_BYTES})")
     key = packet_order(packets)
     marks = named(binary_label=binary_label("origin"), held_out=in_sample(", ".join(key), HELD_OUT_SHARE, seed))
     rows = packets.where("payload IS NOT NULL").select(*key, *marks, "payload")

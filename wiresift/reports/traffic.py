@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.expressions import floor_to, literal, named
+from wiresift.functions.expressions import columns, floor_to, literal, named
 from wiresift.operators.histograms import histograms
 from wiresift.operators.ordering import top_rows
 from wiresift.operators.quantiles import quantiles
@@ -14,26 +14,27 @@ from wiresift.reports.scores import AUTOENCODER_FLAG, BINS, FOREST_FLAG, FOREST_
 from wiresift.storage import materialize, materialize_with
 
 HOUR_MS = 3_600_000
+PLOTTED_FLOWS = 5000
 VERDICT = f"if({FOREST_FLAG}, 'anomaly', 'normal')"
 
+HOURLY_COUNTS = {
+    "flows": "count(*)",
+    "forest_anomalies": f"count_if({FOREST_FLAG})",
+    "autoencoder_anomalies": f"count_if({AUTOENCODER_FLAG})",
+}
+HOURLY_RATES = {f"{model}_pct": f"100 * {model}_anomalies / flows" for model in ("forest", "autoencoder")}
+
 # Times outside the years 1678 to 2261 are taken as broken; charting tools cannot represent them.
 EARLIEST_MS, TOO_LATE_MS = (int(datetime(year, 1, 1, tzinfo=UTC).timestamp()) * 1000 for year in (1678, 2262))
 
 
 def hourly_anomalies(flows: DataFrame) -> DataFrame:
-    """Flows, anomalies and anomaly percentages per UTC hour of ``first_seen``, for a batch or a stream."""
+    """Flows, anomalies and anomaly percentages per UTC hour of ``first_seen``."""
     return (
         flows.where(f"first_seen >= {EARLIEST_MS} AND first_seen < {TOO_LATE_MS}")
         .groupBy(*named(hour_start=f"timestamp_millis({floor_to('first_seen', HOUR_MS)})"))
-        .agg(
-            *named(
-                flows="count(*)",
-                forest_anomalies=f"count_if({FOREST_FLAG})",
-                autoencoder_anomalies=f"count_if({AUTOENCODER_FLAG})",
-                forest_pct=f"100 * count_if({FOREST_FLAG}) / count(*)",
-                autoencoder_pct=f"100 * count_if({AUTOENCODER_FLAG}) / count(*)",
-            )
-        )
+        .agg(*named(**HOURLY_COUNTS))
+        .withColumns(columns(**HOURLY_RATES))
     )
 
 
@@ -82,9 +83,19 @@ def duration_distribution(flows: DataFrame) -> DataFrame:
     )
 
 
-def plot_sample(flows: DataFrame, size: int = 5000, seed: int = SEED) -> DataFrame:
+def _numbered_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    stored, counted = materialize_with(rows, rows="count(*)")
+    drawn = sample_rows(stored, key, size, counted["rows"], seed)
+    return top_rows(drawn, [key], size).selectExpr("place AS draw_no", *rows.columns)
+
+
+def plot_sample(flows: DataFrame, size: int = PLOTTED_FLOWS, seed: int = SEED) -> DataFrame:
     """A uniform sample of fixed size for scatter plots, numbered by ``row_id``."""
-    shown = ["row_id", "packets", "bytes", "isolation_forest", "isolation_forest_score"]
-    stored, counted = materialize_with(flows.select(*shown), rows="count(*)")
-    drawn = sample_rows(stored, "row_id", size, counted["rows"], seed)
-    return top_rows(drawn, ["row_id"], size).selectExpr("place AS draw_no", *shown)
+    shown = flows.select("row_id", "packets", "bytes", "isolation_forest", "isolation_forest_score")
+    return _numbered_sample(shown, "row_id", size, seed)
+
+
+def directionality_sample(logged_flows: DataFrame, size: int = PLOTTED_FLOWS, seed: int = SEED) -> DataFrame:
+    """A uniform sample of a log's judged flows with their bytes in either direction, numbered by ``line_id``."""
+    shown = logged_flows.select("line_id", "bytes_toserver", "bytes_toclient", "is_anomaly")
+    return _numbered_sample(shown, "line_id", size, seed)

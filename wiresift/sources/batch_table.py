@@ -1,14 +1,18 @@
 """A lasting Parquet table that grows by numbered batches."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wiresift.functions.expressions import named
-from wiresift.storage import count_paths
+from wiresift.storage import count_paths, exists
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+MERGED_AT_ONCE = 8
+# The name of every folder ends in the number of its last batch.
+LAST_BATCH = "bigint(regexp_extract(_metadata.file_path, '([0-9]+)/[^/]+$', 1))"
 
 
 @dataclass(frozen=True)
@@ -16,6 +20,8 @@ class BatchTable:
     """Batches are numbered from 0 without gaps; each is a partition that counts once Spark has marked it complete.
 
     Writing a batch number again replaces that batch, so work that is repeated after a stop doubles nothing.
+    ``compact`` merges every 8 batches, every 8 such runs and so on into folders below ``_merged``, which readers
+    then take in their place. A reader therefore opens a few folders however many batches there were.
     """
 
     spark: SparkSession
@@ -25,26 +31,58 @@ class BatchTable:
     def next_batch(self) -> int:
         return count_paths(self.spark, f"{self.folder}/batch=*/_SUCCESS")
 
+    def _path(self, start: int, size: int = 1) -> str:
+        return f"{self.folder}/batch={start}" if size == 1 else f"{self.folder}/_merged/{start}-{start + size - 1}"
+
+    def _store(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").option(MARK_SUCCESS, True).parquet(path)
+
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        rows.write.mode("overwrite").option(MARK_SUCCESS, True).parquet(f"{self.folder}/batch={batch_no}")
+        self._store(rows, self._path(batch_no))
+
+    def _covering(self, start: int, size: int, before: int) -> Iterator[str]:
+        """The fewest folders that hold the batches of a run, as far as they come ``before`` a number."""
+        if size == 1 or start + size <= before and exists(self.spark, f"{self._path(start, size)}/_SUCCESS"):
+            yield self._path(start, size)
+        else:
+            yield from self._parts_of(start, size, before)
+
+    def _parts_of(self, start: int, size: int, before: int) -> Iterator[str]:
+        for part_start in range(start, min(start + size, before), size // MERGED_AT_ONCE):
+            yield from self._covering(part_start, size // MERGED_AT_ONCE, before)
 
-    def _versions(self, before: int) -> DataFrame:
-        if not before:
+    def _rows(self, paths: list[str], key: str | None) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(self.folder).where(f"batch < {before}")
+        rows = self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
+        if key is None or len(paths) == 1:
+            return rows
+        versions = rows.select(key, *named(row="struct(*)", batch=LAST_BATCH))
+        return versions.groupBy(key).agg(*named(row="max_by(row, batch)")).select("row.*")
+
+    def _before(self, before: int | None) -> list[str]:
+        before = self.next_batch() if before is None else before
+        return list(self._parts_of(0, MERGED_AT_ONCE ** (1 + before.bit_length()), before))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before a number. A table that was never written is empty."""
-        return self._versions(self.next_batch() if before is None else before).drop("batch")
+        return self._rows(self._before(before), None)
 
-    def read_batch(self, batch_no: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/batch={batch_no}")
+    def read_batch(self, *batch_nos: int) -> DataFrame:
+        return self._rows(list(map(self._path, batch_nos)), None)
 
-    def latest(self, key: str) -> DataFrame:
+    def latest(self, key: str, before: int | None = None) -> DataFrame:
         """The table as a keyed one: for each key, the row of the last batch that wrote it."""
-        batches = self.next_batch()
-        if batches <= 1:
-            return self.read(batches)
-        versions = self._versions(batches)
-        fields = ", ".join(name for name in versions.columns if name != "batch")
-        return versions.groupBy(key).agg(*named(row=f"max_by(struct({fields}), batch)")).select("row.*")
+        return self._rows(self._before(before), key)
+
+    def compact(self, batch_no: int, key: str | None = None, order: Sequence[str] = ()) -> None:
+        """Merge the runs that end with this batch, keeping only the last row of each ``key`` if there is one.
+
+        Rows are stored in ``order``, so that filters on those columns skip most of a merged folder.
+        """
+        size, stop = MERGED_AT_ONCE, batch_no + 1
+        while stop % size == 0:
+            rows = self._rows(list(self._parts_of(stop - size, size, stop)), key)
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows.hint("rebalance")
+            self._store(rows, self._path(stop - size, size))
+            size *= MERGED_AT_ONCE

@@ -6,9 +6,10 @@ column, tasks open the path themselves and stream through it, so that a file nev
 
 import io
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import batched
 from typing import Any
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,8 +20,9 @@ from pyspark.sql.types import StructType
 from wiresift.functions.expressions import columns, named
 from wiresift.operators.joins import join_lookup
 from wiresift.operators.ordering import running_totals
+from wiresift.session import small_table
 from wiresift.sources.tables import spread
-from wiresift.storage import materialize, require_path
+from wiresift.storage import matching_uris, materialize_with, pinned, require_path
 
 Source = str | DataFrame
 FileRow = dict[str, Any]
@@ -30,25 +32,57 @@ ROWS_PER_BATCH = 8192
 LONG_ROWS_PER_BATCH = 32
 READ_BYTES = 1 << 16
 
+# What Hadoop writers leave beside the data: checksums, the success marker and unfinished output.
+BOOKKEEPING = r"^(\..*\.crc|_SUCCESS|_temporary)$"
+
 # Where a row of a text file came from; the position rises within one split of one file.
 FILE_POSITION = {"source_file": "_metadata.file_path", "split_start": "_metadata.file_block_start"}
+SPLIT_KEY = "struct(xxhash64(source_file) AS file, split_start)"
+
+
+def _on_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def _entries(folder: FileRow) -> Iterator[tuple[str, bool]]:
+    """What a folder holds, each with whether it is a folder itself. A file stands for itself."""
+    uri = folder["file_path"].rstrip("/")
+    file_system, path = _on_file_system(uri)
+    if file_system.get_file_info(path).is_file:
+        yield uri, False
+    else:
+        for entry in file_system.get_file_info(fs.FileSelector(path)):
+            if entry.type in (fs.FileType.File, fs.FileType.Directory):
+                yield f"{uri}/{entry.base_name}", not entry.is_file
 
 
-def list_files(spark: SparkSession, source: Source, pattern: str) -> DataFrame:
-    """The file set of all files below a path whose name matches ``pattern``, empty files included."""
+def is_named(pattern: str) -> str:
+    """Whether a regular expression is found in a file's own name, in any case."""
+    return f"substring_index(file_path, '/', -1) RLIKE r'(?i){pattern}'"
+
+
+def list_files(spark: SparkSession, source: Source, pattern: str = "") -> DataFrame:
+    """The file set of all files below a path that are named like ``pattern``, empty and hidden ones included.
+
+    Tasks list the folders a level at a time, so the names never gather on the driver.
+    """
     if isinstance(source, DataFrame):
         return source
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    paths = sorted(unquote(uri) for uri in reader.load(require_path(spark, source)).inputFiles())
-    return spark.createDataFrame([(path,) for path in paths], "file_path string")
+    folders = small_table(spark, zip(matching_uris(spark, require_path(spark, source))), "file_path string")
+    levels, remaining = [], True
+    while remaining:
+        entries = expand_files(folders, _entries, "file_path string, is_folder boolean")
+        level, counted = materialize_with(entries.where(f"NOT {is_named(BOOKKEEPING)}"), folders="count_if(is_folder)")
+        levels.append(level.where(f"NOT is_folder AND {is_named(pattern)}").select("file_path"))
+        folders, remaining = level.where("is_folder"), counted["folders"]
+    return reduce(DataFrame.union, levels)
 
 
 def open_file(file: FileRow) -> pa.NativeFile:
     """Open one row of a file set inside a task."""
     if "file_bytes" in file:
         return pa.BufferReader(file["file_bytes"])
-    uri = file["file_path"].replace("s3a://", "s3://", 1)
-    file_system, path = fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+    file_system, path = _on_file_system(file["file_path"])
     return file_system.open_input_file(path)
 
 
@@ -84,16 +118,29 @@ def expand_files(
     return files.mapInArrow(expand, spark_schema)
 
 
-def number_by_position(rows: DataFrame, overall: str, in_file: str | None = None, start: int = 1) -> DataFrame:
-    """Number rows that carry ``FILE_POSITION`` in the order of their files. Only one row per split is shuffled."""
-    placed = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _position"))
-    splits = placed.groupBy(*FILE_POSITION).agg(*named(_first="min(_position)", _rows="count(*)"))
+def number_by_position(
+    rows: DataFrame, overall: str, in_file: str | None = None, start: int = 1, **of_first_row: str
+) -> DataFrame:
+    """Number the rows of a scan that carry ``FILE_POSITION`` in the order of their files.
+
+    ``of_first_row`` adds columns that hold, for all rows of a file, the first non-null value of an expression.
+    A first pass counts the rows of each split. Only those counts are stored, so later filters and projections
+    act before anything is copied.
+    """
+    placed = pinned(rows).selectExpr("*", "monotonically_increasing_id() AS _position")
+    firsts = {name: f"min_by({sql}, nvl2({sql}, _position, NULL))" for name, sql in of_first_row.items()}
+    splits = placed.groupBy(*FILE_POSITION).agg(*named(_first="min(_position)", _rows="count(*)", **firsts))
     splits, _ = running_totals(splits, list(FILE_POSITION), _through="_rows")
-    splits = splits.withColumns(columns(_before_file="min(_through - _rows) OVER (PARTITION BY source_file)"))
-    before = "_through - _rows + (_position - _first)"
-    numbers = {overall: f"{before} + {start}"} | ({in_file: f"{before} - _before_file + 1"} if in_file else {})
+    in_its_file = "OVER (PARTITION BY source_file)"
+    offsets = splits.select(
+        *named(_split=SPLIT_KEY, _shift="_through - _rows - _first", _before=f"min(_through - _rows) {in_its_file}"),
+        *named(**{name: f"min_by({name}, nvl2({name}, split_start, NULL)) {in_its_file}" for name in firsts}),
+    )
+    earlier = "_position + _shift"
+    numbers = {overall: f"{earlier} + {start}"} | ({in_file: f"{earlier} - _before + 1"} if in_file else {})
+    keyed = spread(placed, "_position").withColumns(columns(_split=SPLIT_KEY))
     return (
-        join_lookup(spread(placed, "_position"), splits, list(FILE_POSITION), "_position", "inner")
+        join_lookup(keyed, offsets, ["_split"], "_position", "inner")
         .withColumns(columns(**numbers))
-        .drop("split_start", "_position", "_first", "_rows", "_through", "_before_file")
+        .drop("split_start", "_split", "_position", "_shift", "_before")
     )

@@ -20,6 +20,12 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return path.endswith(".parquet") or exists(spark, f"{path}/*.parquet")
 
 
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Spark can only read quoted line breaks with one task per file, so that is done only if the files have any."""
+    open_lines = spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""")
+    return spark.read.options(**CSV_OPTIONS, multiLine=not open_lines.isEmpty()).csv(path)
+
+
 def read_keyed(spark: SparkSession, source: Source, key: str, schema: Schema | None, first_id: int = 0) -> DataFrame:
     """Read a table by column names into a declared schema; columns that the files lack are null.
 
@@ -29,7 +35,7 @@ def read_keyed(spark: SparkSession, source: Source, key: str, schema: Schema | N
     if isinstance(source, DataFrame):
         return source
     typed_already = is_parquet(spark, require_path(spark, source))
-    table = spark.read.parquet(source) if typed_already else spark.read.options(**CSV_OPTIONS).csv(source)
+    table = spark.read.parquet(source) if typed_already else _read_csv(spark, source)
     present = table.columns
     if schema and present and not set(schema) & set(present):
         raise InputError(f"{source} has none of the expected columns: {', '.join(schema)}.")

@@ -4,7 +4,8 @@ import io
 import json
 import re
 from collections.abc import Iterator
-from itertools import batched
+from functools import partial
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,12 +26,25 @@ HIT = JsonFields("hit", ["_id", "_source"])
 DOCUMENT = JsonFields("fields", ["@timestamp", "type", "src_ip", "dest_ip", "dest_port"])
 
 ELEMENTS_PER_PIECE = 1000
+# Spark cannot hold a larger JSON value.
+MAX_ELEMENT_CHARACTERS = 128 << 20
+# Two escapes that together spell one character.
+LONGEST_TOKEN = 12
 NEXT_MARK = re.compile(r"[ \t\r\n]*(.?)[ \t\r\n]*", re.DOTALL)
 
 
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _may_be_cut_short(error: json.JSONDecodeError) -> bool:
+    """Whether more text could mend an error: it lies in a string that is still open, or in the last few characters."""
+    return error.msg.startswith("Unterminated string") or error.pos >= len(error.doc) - LONGEST_TOKEN
+
+
 def _array_elements(file: FileRow) -> Iterator[str]:
     """The text of each element of a JSON array of any size; a ValueError if the file is anything else."""
-    decoder = json.JSONDecoder()
+    decoder = json.JSONDecoder(parse_constant=_refuse_constant)
     with io.TextIOWrapper(buffered(open_file(file)), "utf-8-sig", "replace") as stream:
         text = stream.read(READ_BYTES)
         mark = NEXT_MARK.match(text)
@@ -43,23 +57,25 @@ def _array_elements(file: FileRow) -> Iterator[str]:
             try:
                 end = decoder.raw_decode(text, NEXT_MARK.match(text, start).start(1))[1]
                 if (mark := NEXT_MARK.match(text, end))[1] not in (",", "]"):
-                    raise ValueError("no comma after an element")
-            except ValueError:
-                # The element may merely reach beyond what has been read so far.
+                    raise json.JSONDecodeError("no comma after an element", text, mark.start(1))
+            except json.JSONDecodeError as error:
+                if not _may_be_cut_short(error) or len(text) - start > MAX_ELEMENT_CHARACTERS:
+                    raise
                 if not (more := stream.read(max(READ_BYTES, len(text) - start))):
                     raise
                 text, start = text[start:] + more, 0
             else:
                 yield text[start:end]
                 start = mark.end()
-        if (text[mark.end() :] + stream.read()).strip(" \t\r\n"):
+        rest = chain([text[mark.end() :]], iter(partial(stream.read, READ_BYTES), ""))
+        if any(part.strip(" \t\r\n") for part in rest):
             raise ValueError("text after the array")
 
 
 def _piece_rows(file: FileRow) -> Iterator[tuple]:
     try:
         count = sum(1 for _ in _array_elements(file))
-    except ValueError:
+    except (ValueError, RecursionError):
         yield file["file_path"], 0, ""
         return
     for start, piece in zip(range(0, count, ELEMENTS_PER_PIECE), batched(_array_elements(file), ELEMENTS_PER_PIECE)):
@@ -71,7 +87,7 @@ def read_dumps(spark: SparkSession, dumps: Source) -> DataFrame:
     if isinstance(dumps, DataFrame):
         return dumps.selectExpr("*", "0L AS elements_before")
     schema = "file_path string, elements_before bigint, file_text string"
-    return expand_files(list_files(spark, dumps, "*.json"), _piece_rows, schema, batch_rows=LONG_ROWS_PER_BATCH)
+    return expand_files(list_files(spark, dumps, r"\.json$"), _piece_rows, schema, batch_rows=LONG_ROWS_PER_BATCH)
 
 
 def dump_elements(files: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from wiresift.sources.files import READ_BYTES, FileRow, Source, buffered, expand
 
 NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*\z"
 MAX_COLUMNS = 10_000
+# A longer cell can only come from a quote that is never closed.
+MAX_CELL_CHARACTERS = 1 << 22
 KEY = ["file_path", "record_no"]
 
 # Stands in for a CR that ends no line while a record is parsed; decoded text never holds a lone surrogate.
@@ -26,7 +28,7 @@ LONE_CR = "\ud800"
 
 
 def read_labelled_files(spark: SparkSession, files: Source) -> DataFrame:
-    return list_files(spark, files, "*.[cC][sS][vV]")
+    return list_files(spark, files, r"\.csv$")
 
 
 def _encoding(file: FileRow) -> str:
@@ -41,11 +43,13 @@ def _encoding(file: FileRow) -> str:
 
 def _records(file: FileRow) -> Iterator[list[str]]:
     """The cells of a file's non-empty records, the header first. The file is UTF-8 if valid as such, else Latin-1."""
-    csv.field_size_limit(2**31 - 1)
+    csv.field_size_limit(MAX_CELL_CHARACTERS)
     with io.TextIOWrapper(buffered(open_file(file)), _encoding(file), newline="\n") as lines:
-        for cells in csv.reader(line.replace("\r", LONE_CR).replace(f"{LONE_CR}\n", "\r\n") for line in lines):
-            if cells:
-                yield [cell.replace(LONE_CR, "\r") for cell in cells]
+        reader = csv.reader(line.replace("\r", LONE_CR).replace(f"{LONE_CR}\n", "\r\n") for line in lines)
+        try:
+            yield from ([cell.replace(LONE_CR, "\r") for cell in cells] for cells in reader if cells)
+        except csv.Error as error:
+            raise InputError(f"{file['file_path']} has an unclosed quote before line {reader.line_num}.") from error
 
 
 def _clean(header: Sequence[str]) -> list[str]:

@@ -68,7 +68,7 @@ def _run_rows(file: FileRow) -> Iterator[tuple]:
 
 
 def read_archives(spark: SparkSession, archives: Source) -> DataFrame:
-    return list_files(spark, archives, "*.gz")
+    return list_files(spark, archives, r"\.gz$")
 
 
 def verify_archives(files: DataFrame) -> DataFrame:

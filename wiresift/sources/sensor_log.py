@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wiresift.functions.expressions import named
 from wiresift.functions.json_fields import JsonFields, parse_document
 from wiresift.sources.files import FILE_POSITION, Source, number_by_position
-from wiresift.sources.tables import spread
+from wiresift.sources.tables import BATCH_BYTES, spread, stream_reader
 from wiresift.storage import require_path
 
 IS_BLANK = r"(line_text RLIKE r'^[ \t\r\n]*+\z')"
@@ -31,6 +31,7 @@ EVENT = JsonFields(
 
 # A stream numbers each batch's lines from the batch number shifted by this many bits.
 BATCH_LINE_BITS = 36
+LINE_IDENTITY = ["file_mark", "line_no", "line_hash"]
 
 DESTINATION = f"coalesce(nullif({EVENT.text('dest_ip')}, ''), {EVENT.text('dst_ip')})"
 
@@ -94,10 +95,14 @@ def _text_lines(reader, path: str) -> DataFrame:
 
 
 def with_line_ids(lines: DataFrame, batch_no: int = 0) -> DataFrame:
-    """Give lines that came from text files their ``log_file``, ``line_no`` in it and ``line_id`` in log order."""
+    """Give lines that came from text files their ``log_file``, ``line_no`` in it and ``line_id`` in log order.
+
+    ``file_mark``, a hash of the file's first line that is not blank, stays the same when it grows or is renamed.
+    """
     if "line_id" in lines.columns:
         return spread(lines, "line_id")
-    numbered = number_by_position(lines, "line_id", "line_no", start=(batch_no << BATCH_LINE_BITS) + 1)
+    mark = f"if({IS_BLANK}, NULL, xxhash64(line_text))"
+    numbered = number_by_position(lines, "line_id", "line_no", (batch_no << BATCH_LINE_BITS) + 1, file_mark=mark)
     return numbered.withColumnRenamed("source_file", "log_file")
 
 
@@ -106,9 +111,11 @@ def read_log(spark: SparkSession, log: Source) -> DataFrame:
     return log if isinstance(log, DataFrame) else with_line_ids(_text_lines(spark.read, require_path(spark, log)))
 
 
-def follow_log(spark: SparkSession, log: Source) -> DataFrame:
+def follow_log(spark: SparkSession, log: Source, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of the lines of the files that appear below a folder; number each batch by ``with_line_ids``."""
-    return log if isinstance(log, DataFrame) else _text_lines(spark.readStream, require_path(spark, log))
+    if isinstance(log, DataFrame):
+        return log
+    return _text_lines(stream_reader(spark, batch_bytes), require_path(spark, log))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -165,12 +172,17 @@ def wide_events(lines: DataFrame) -> DataFrame:
 
 
 def payloads(lines: DataFrame) -> DataFrame:
-    """The events' non-empty payloads: the file description if the event is about a file, else the request body."""
+    """The events' non-empty payloads: the file description if the event is about a file, else the request body.
+
+    The columns ``LINE_IDENTITY`` recognise a line in a later reading, whatever its file is called by then.
+    """
     is_file = EVENT.has("fileinfo")
     fields = named(
-        line_no="line_no" if "line_no" in lines.columns else "line_id",
+        file_mark="file_mark" if "file_mark" in lines.columns else "0L",
+        line_no="line_no" if "file_mark" in lines.columns else "line_id",
+        line_hash="xxhash64(line_text)",
         source=f"if({is_file}, 'fileinfo', 'http')",
         sha256=EVENT.text("fileinfo.sha256"),
         payload=f"if({is_file}, {EVENT.text('fileinfo.magic')}, {EVENT.text('http.request_body')})",
     )
-    return events(lines, ("magic", "request_body")).select("line_id", "log_file", *fields).where("payload != ''")
+    return events(lines, ("magic", "request_body")).select("line_id", *fields).where("payload != ''")

@@ -1,12 +1,15 @@
 """The standard Parquet tables of a data folder, as batches or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from wiresift.schemas import TABLES, ddl
 
 # Tables whose rows are raw text or files: parsing them costs far more than reading them.
 RAW_TABLES = {"sensor_log", "capture_files", "log_archives", "index_dumps", "labelled_files"}
 
+BATCH_BYTES = 64 << 30
+
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Give every core a part of a scan that has too few splits, by a unique key. A large scan is left alone."""
@@ -20,11 +23,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(table, table.columns[0]) if name in RAW_TABLES else table
 
 
-def follow(spark: SparkSession, source: str | DataFrame, name: str) -> DataFrame:
-    """A stream as it is, or that of the Parquet files which appear at a path, in the schema of table ``name``."""
-    return source if isinstance(source, DataFrame) else spark.readStream.schema(ddl(TABLES[name])).parquet(source)
+def follow(spark: SparkSession, source: str | DataFrame, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """A stream as it is, or that of the Parquet files which appear at a path, in the schema of table ``name``.
+
+    A batch takes the oldest files up to ``batch_bytes``, and at least one; the others wait for the next batches.
+    """
+    if isinstance(source, DataFrame):
+        return source
+    return stream_reader(spark, batch_bytes).schema(ddl(TABLES[name])).parquet(source)
+
+
+def stream_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else spark.readStream
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table at rest as one batch, because the age of its files says nothing about the order of its rows."""
     # As a glob, the path may name a single file as well as a folder of files.
-    return follow(spark, f"{data_dir}/{{{name}.parquet}}", name)
+    return follow(spark, f"{data_dir}/{{{name}.parquet}}", name, batch_bytes=None)

@@ -2,7 +2,6 @@
 
 import io
 import json
-import tempfile
 import uuid
 from contextlib import closing
 from typing import Any
@@ -14,15 +13,19 @@ from wiresift.errors import InputError
 from wiresift.functions.expressions import named
 
 
+def _default_folder(spark: SparkSession) -> str:
+    """A scratch folder on the session's default file system, provided that all executors see the same one."""
+    file_system, location = _locate(spark, f"{spark._jsc.hadoopConfiguration().get('hadoop.tmp.dir')}/wiresift")
+    if file_system.getUri().getScheme() == "file" and not spark.sparkContext._jsc.isLocal():
+        raise InputError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return file_system.makeQualified(location).toString()
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
+    """The folder named by ``spark.checkpoint.dir`` or, where that is unset, one on the default file system."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
-            raise InputError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="wiresift-")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use or _default_folder(spark)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -49,6 +52,12 @@ def materialize_with(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, di
     return stored, {figure: figures.get(position) for position, figure in enumerate(aggregates)}
 
 
+def pinned(scan: DataFrame) -> DataFrame:
+    """A scan whose splits and partitions are planned once, so that every pass finds each row in the same place."""
+    spark, planned = scan.sparkSession, scan._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, scan._jdf.schema(), False), spark)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -60,6 +69,13 @@ def count_paths(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
+def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
+    """The full names, with scheme and host, of the paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    uris = (status.getPath().toUri() for status in file_system.globStatus(location) or [])
+    return [f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}" for uri in uris]
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """A path from the root of its file system, without scheme or host."""
     file_system, location = _locate(spark, path)

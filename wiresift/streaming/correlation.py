@@ -2,25 +2,27 @@
 
 A stream-to-stream join would list every matching pair, keep a busy endpoint pair in one task and drop what
 comes after its watermark. Both sides are landed in tables instead, and each batch recomputes the summaries of
-the flows that it touches. Earlier batches outside its time range are skipped by their Parquet statistics.
+the flows that it touches. Both tables are compacted in order of hour and endpoint pair, and what a batch cannot
+match is skipped by its Parquet statistics.
 """
 
 from functools import partial
+from itertools import accumulate, batched, chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wiresift.functions.expressions import columns, literal, named
+from wiresift.functions.expressions import columns, floor_to, named
 from wiresift.functions.network import ENDPOINT_PAIR, protocol_number
-from wiresift.operators.correlation import PAIR, WINDOW_MS, attach_alerts_by_time
+from wiresift.operators.correlation import FAR_MS, PAIR, WINDOW_MS, attach_alerts_by_time
 from wiresift.operators.joins import join_lookup
-from wiresift.schemas import TABLES, ddl
+from wiresift.schemas import ddl
 from wiresift.session import concurrently
 from wiresift.sources import sensor_log
 from wiresift.sources.batch_table import BatchTable
 from wiresift.sources.files import Source
-from wiresift.sources.tables import follow
-from wiresift.storage import materialize_with
+from wiresift.sources.tables import BATCH_BYTES, follow
+from wiresift.storage import materialize
 from wiresift.streaming.runner import start_batches
 
 SUMMARY = {
@@ -31,39 +33,87 @@ SUMMARY = {
     "alert_signatures": "string",
 }
 
+PAIR_HASH = f"xxhash64({', '.join(PAIR)})"
+HOUR_MS = 3_600_000
+# A flow that claims to last longer has a broken time. It is looked up by its endpoints instead.
+LONGEST_PLAUSIBLE_MS = 24 * HOUR_MS
+GRID_MS = 60_000
+# With more different times or endpoint pairs than this, a batch is large enough to read its other side whole.
+MAX_LISTED = 10_000
+MAX_RANGES = 32
+
 
 def _summaries(spark: SparkSession, output_dir: str) -> BatchTable:
     return BatchTable(spark, f"{output_dir}/summaries", ddl(SUMMARY))
 
 
+def _few_ranges(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` ranges that cover all spans and leave out the widest gaps between them."""
+    if not spans:
+        return []
+    starts, stops = zip(*sorted(spans))
+    reached = list(accumulate(stops, max))
+    gaps = [(stop, start) for stop, start in zip(reached, starts[1:]) if stop < start]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
+    return list(batched([starts[0], *chain.from_iterable(widest), reached[-1]], 2))
+
+
+def _near(spans: DataFrame, first: str, last: str) -> str:
+    """A condition that a scan can use: it holds for all rows from ``first`` to ``last`` that could meet the spans.
+
+    These have a ``pair_hash`` and reach from ``earliest`` to ``latest``.
+    """
+    is_plausible = f"latest - earliest <= {LONGEST_PLAUSIBLE_MS}"
+    on_grid = f"array({floor_to('earliest', GRID_MS)}, {floor_to('latest', GRID_MS)} + {GRID_MS})"
+    hints = named(times=f"if({is_plausible}, {on_grid}, NULL)", pair=f"if({is_plausible}, NULL, pair_hash)")
+    listed = spans.where("earliest <= latest").select(*hints).distinct().take(MAX_LISTED + 1)
+    if len(listed) > MAX_LISTED:
+        return "true"
+    ranges = _few_ranges([row.times for row in listed if row.times])
+    conditions = [f"{last} >= {start} AND {first} <= {stop}" for start, stop in ranges]
+    if pairs := [f"{row.pair}L" for row in listed if not row.times]:
+        conditions.append(f"pair_hash IN ({', '.join(pairs)})")
+    return " OR ".join(conditions) or "false"
+
+
 def _touched_flows(flows: DataFrame, alerts: DataFrame, window_ms: int) -> DataFrame:
     """The flows whose window overlaps the time that the alerts on their endpoint pair span."""
-    reach = named(earliest=f"min(alert_ms) - {window_ms}", latest=f"max(alert_ms) + {window_ms}")
-    spans = alerts.groupBy(*named(protocol=protocol_number("proto"), **ENDPOINT_PAIR)).agg(*reach)
-    spans, overall = materialize_with(spans, earliest="min(earliest)", latest="max(latest)")
-    nearby = flows.where(f"last_seen >= {literal(overall['earliest'])} AND first_seen <= {literal(overall['latest'])}")
-    paired = join_lookup(nearby.withColumns(columns(**ENDPOINT_PAIR)), spans, PAIR, "row_id", "inner")
+    reach = alerts.select("pair_hash", *named(earliest=f"alert_ms - {window_ms}", latest=f"alert_ms + {window_ms}"))
+    spans = reach.groupBy("pair_hash").agg(*named(earliest="min(earliest)", latest="max(latest)"))
+    paired = join_lookup(flows.where(_near(reach, "first_seen", "last_seen")), spans, ["pair_hash"], "row_id", "inner")
     return paired.where("last_seen >= earliest AND first_seen <= latest").select(*flows.columns)
 
 
+def _filed(rows: DataFrame, protocol: str, time: str) -> DataFrame:
+    """Add the ``hour`` and ``pair_hash`` by which flows and alerts are stored."""
+    paired = rows.withColumns(columns(protocol=protocol, **ENDPOINT_PAIR))
+    return paired.select(*rows.columns, *named(hour=f"{time} div {HOUR_MS}", pair_hash=PAIR_HASH))
+
+
 def _correlate(output_dir: str, window_ms: int, batch: DataFrame, batch_no: int) -> None:
     spark = batch.sparkSession
-    arrived = batch.where("flow IS NOT NULL").select("flow.*")
+    arrived = _filed(batch.where("flow IS NOT NULL").select("flow.*"), "protocol", "first_seen")
     lines = sensor_log.with_line_ids(batch.where("line IS NOT NULL").select("line.*"), batch_no)
     raised = sensor_log.alert_events(lines).withColumns(columns(alert_ms="unix_millis(alert_ts)"))
-    flow_table = BatchTable(spark, f"{output_dir}/flows", ddl(TABLES["run_flows"]))
+    raised = _filed(raised, protocol_number("proto"), "alert_ms")
+    flow_table = BatchTable(spark, f"{output_dir}/flows", arrived.schema)
     alert_table = BatchTable(spark, f"{output_dir}/alerts", raised.schema)
     concurrently(spark, partial(flow_table.write, arrived, batch_no), partial(alert_table.write, raised, batch_no))
     flows = flow_table.read_batch(batch_no)
-    alerts = alert_table.read()
+    alerts = alert_table.read(before=batch_no + 1)
     if batch_no:
         touched = _touched_flows(flow_table.read(before=batch_no), alert_table.read_batch(batch_no), window_ms)
-        flows, span = materialize_with(
-            flows.unionByName(touched), first="coalesce(min(first_seen), 0)", last="coalesce(max(last_seen), 0)"
-        )
-        alerts = alerts.where(f"alert_ms BETWEEN {span['first'] - window_ms} AND {span['last'] + window_ms}")
+        flows = materialize(flows.unionByName(touched))
+        first, last = (f"greatest(least({time}, {FAR_MS}), {-FAR_MS})" for time in ("first_seen", "last_seen"))
+        reach = named(earliest=f"{first} - {window_ms}", latest=f"{last} + {window_ms}")
+        windows = flows.dropna(subset=["first_seen", "last_seen"]).select("pair_hash", *reach)
+        alerts = alerts.where(_near(windows, "alert_ms", "alert_ms"))
     summaries = attach_alerts_by_time(flows, alerts, texts=["signature"], window_ms=window_ms)
-    _summaries(spark, output_dir).write(summaries.select(*SUMMARY), batch_no)
+    summary_table = _summaries(spark, output_dir)
+    summary_table.write(summaries.select(*SUMMARY), batch_no)
+    summary_table.compact(batch_no, key="row_id")
+    for table in (flow_table, alert_table):
+        table.compact(batch_no, order=["hour", "pair_hash"])
 
 
 def stream_alert_summaries(
@@ -73,10 +123,11 @@ def stream_alert_summaries(
     output_dir: str,
     window_ms: int = WINDOW_MS,
     interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep each flow's alert summary current in the table ``summaries``, whichever side of a match comes first."""
-    arriving = follow(spark, flows, "run_flows").selectExpr("struct(*) AS flow")
-    logged = sensor_log.follow_log(spark, log).selectExpr("struct(*) AS line")
+    arriving = follow(spark, flows, "run_flows", batch_bytes).selectExpr("struct(*) AS flow")
+    logged = sensor_log.follow_log(spark, log, batch_bytes).selectExpr("struct(*) AS line")
     both = arriving.unionByName(logged, allowMissingColumns=True)
     return start_batches(both, partial(_correlate, output_dir, window_ms), output_dir, interval)
 

@@ -1,14 +1,17 @@
 """Hourly flow and anomaly counts, kept current as flows arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wiresift.reports.traffic import hourly_anomalies
+from wiresift.functions.expressions import columns, literal, named
+from wiresift.reports.traffic import HOURLY_COUNTS, HOURLY_RATES, hourly_anomalies
 from wiresift.schemas import PREDICTION
 from wiresift.sources.batch_table import BatchTable
 from wiresift.sources.files import Source
 from wiresift.sources.flow_files import read_keyed
-from wiresift.sources.tables import follow
+from wiresift.sources.tables import BATCH_BYTES, follow
 from wiresift.streaming.runner import start_batches
 
 HOUR_SCHEMA = """hour_start timestamp_ltz, flows bigint, forest_anomalies bigint, autoencoder_anomalies bigint,
@@ -19,15 +22,35 @@ def _hours(spark: SparkSession, output_dir: str) -> BatchTable:
     return BatchTable(spark, f"{output_dir}/hours", HOUR_SCHEMA)
 
 
+def _count(output_dir: str, predictions: DataFrame, batch: DataFrame, batch_no: int) -> None:
+    """Add a batch to the hours that it touches. Predictions are read only in the range of the batch's ids."""
+    hours = _hours(batch.sparkSession, output_dir)
+    lowest, highest = batch.selectExpr("min(row_id)", "max(row_id)").first()
+    verdicts = predictions.where(f"row_id BETWEEN {literal(lowest)} AND {literal(highest)}")
+    counts = hourly_anomalies(batch.join(verdicts, "row_id"))
+    if batch_no:
+        earlier = hours.latest("hour_start", before=batch_no).selectExpr("hour_start", "struct(*) AS earlier")
+        added = {name: f"{name} + coalesce(earlier.{name}, 0)" for name in HOURLY_COUNTS}
+        counts = counts.join(earlier, "hour_start", "left").select("hour_start", *named(**added))
+    hours.write(counts.withColumns(columns(**HOURLY_RATES)), batch_no)
+    hours.compact(batch_no, key="hour_start")
+
+
 def stream_hourly_counts(
-    spark: SparkSession, flows: Source, predictions: Source, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    flows: Source,
+    predictions: Source,
+    output_dir: str,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep the table ``hours`` current as flows arrive.
 
-    There is no watermark, so a flow counts however late it is; the state is one small row per hour.
+    There is no watermark, so a flow counts however late it is; the table is all the state there is.
     """
-    judged = follow(spark, flows, "run_flows").join(read_keyed(spark, predictions, "row_id", PREDICTION), "row_id")
-    return start_batches(hourly_anomalies(judged), _hours(spark, output_dir).write, output_dir, interval, "update")
+    handle = partial(_count, output_dir, read_keyed(spark, predictions, "row_id", PREDICTION))
+    arriving = follow(spark, flows, "run_flows", batch_bytes).select("row_id", "first_seen")
+    return start_batches(arriving, handle, output_dir, interval)
 
 
 def current_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from wiresift.sources import sensor_log
 from wiresift.sources.batch_table import BatchTable
 from wiresift.sources.files import Source
 from wiresift.sources.sensor_log import ALERT_FIELDS, EVENT, FLOW_FIELDS, IS_BLANK
+from wiresift.sources.tables import BATCH_BYTES
 from wiresift.storage import materialize
 from wiresift.streaming.runner import start_batches
 
@@ -51,9 +52,12 @@ def _land(output_dir: str, batch: DataFrame, batch_no: int) -> None:
     concurrently(batch.sparkSession, *(partial(write, target) for target in TABLE_FIELDS))
 
 
-def stream_log(spark: SparkSession, log: Source, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def stream_log(
+    spark: SparkSession, log: Source, output_dir: str, interval: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
     """Follow a log folder and land its lines in the tables ``flows``, ``alerts``, ``other`` and ``quarantine``."""
-    return start_batches(sensor_log.follow_log(spark, log), partial(_land, output_dir), output_dir, interval)
+    lines = sensor_log.follow_log(spark, log, batch_bytes)
+    return start_batches(lines, partial(_land, output_dir), output_dir, interval)
 
 
 def landed_lines(spark: SparkSession, output_dir: str) -> DataFrame:

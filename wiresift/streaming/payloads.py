@@ -1,5 +1,6 @@
 """Comparing each newly logged payload with all that were stored before it."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from wiresift.operators.similarity import MIN_SIMILARITY
 from wiresift.sources import sensor_log
 from wiresift.sources.batch_table import BatchTable
 from wiresift.sources.files import Source
+from wiresift.sources.tables import BATCH_BYTES
 from wiresift.storage import materialize
 from wiresift.streaming.runner import start_batches
 
@@ -36,17 +38,26 @@ def _compare(output_dir: str, threshold: float, batch: DataFrame, batch_no: int)
         found = found.join(known, "digest", "anti")
     store.write(similarity.with_shingles(found), batch_no)
     added = store.read_batch(batch_no)
+    if earlier is not None:
+        # A set that is much smaller or larger than all new ones cannot be similar to any of them.
+        least, most = added.selectExpr("coalesce(min(size), 0)", "coalesce(max(size), 0)").first()
+        earlier = earlier.where(f"size BETWEEN {math.floor(least * threshold)} AND {math.ceil(most / threshold)}")
     summaries = similarity.match_summaries(added, similarity.similar_pairs(added, threshold, earlier))
     _matches(batch.sparkSession, output_dir).write(summaries, batch_no)
+    store.compact(batch_no, order=["size"])
 
 
 def stream_payloads(
-    spark: SparkSession, log: Source, output_dir: str, threshold: float = MIN_SIMILARITY, interval: str | None = None
+    spark: SparkSession,
+    log: Source,
+    output_dir: str,
+    threshold: float = MIN_SIMILARITY,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Follow a log: record each new payload's earlier look-alikes in ``matches`` and add it to ``payloads``."""
-    return start_batches(
-        sensor_log.follow_log(spark, log), partial(_compare, output_dir, threshold), output_dir, interval
-    )
+    lines = sensor_log.follow_log(spark, log, batch_bytes)
+    return start_batches(lines, partial(_compare, output_dir, threshold), output_dir, interval)
 
 
 def payload_matches(spark: SparkSession, output_dir: str) -> DataFrame:

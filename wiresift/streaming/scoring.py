@@ -11,10 +11,14 @@ from wiresift.functions.labels import with_derived_features
 from wiresift.models.preprocessor import FlowPreprocessor
 from wiresift.models.two_stage import TwoStageDetector
 from wiresift.models.unsupervised import UnsupervisedModels
+from wiresift.session import default_setting
 from wiresift.sources.files import Source
-from wiresift.sources.tables import follow
+from wiresift.sources.tables import BATCH_BYTES, follow
 from wiresift.streaming.runner import start_appending
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Thin out copies before the shuffle; on a stream, Spark would send all copies of a record to one task."""
@@ -23,23 +27,36 @@ def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def stream_scores(
-    spark: SparkSession, flows: Source, preprocessor: str, models: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    flows: Source,
+    preprocessor: str,
+    models: str,
+    output_dir: str,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Score arriving flow records with a saved preprocessor and saved unsupervised models, into the table ``scores``.
 
     A copy of a record counts once however late it comes, so the stream's state keeps every id that it has seen.
+    That state lies in RocksDB, off the heap, unless the session names another state store.
     """
-    arriving = follow(spark, flows, "flow_records")
+    arriving = follow(spark, flows, "flow_records", batch_bytes)
     matrix = FlowPreprocessor.load(spark, preprocessor).transform(arriving, keep=("record_id", "origin"))
     scores = UnsupervisedModels.load(spark, models).predict(matrix)
     unique = scores.mapInArrow(_without_nearby_copies, scores.schema).dropDuplicates(["record_id"])
-    return start_appending(unique, output_dir, "scores", interval)
+    with default_setting(spark, STATE_STORE, ROCKS_DB):
+        return start_appending(unique, output_dir, "scores", interval)
 
 
 def stream_verdicts(
-    spark: SparkSession, flows: Source, model_dir: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    flows: Source,
+    model_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Give arriving flows an attack verdict and type from a saved two-stage detector, in the table ``verdicts``."""
-    arriving = with_derived_features(follow(spark, flows, "labelled_flows"))
+    arriving = with_derived_features(follow(spark, flows, "labelled_flows", batch_bytes))
     verdicts = TwoStageDetector.load(spark, model_dir).predict(arriving, ["sample_id"])
     return start_appending(verdicts, output_dir, "verdicts", interval)
