@@ -126,9 +126,10 @@ def test_a_resumed_capture_run_equals_an_unbroken_one(spark, files, tmp_path, mo
     monkeypatch.setattr(capture_run, "preprocess_flows", _fail)
     assert_same_rows(analyse("resumed", log=log), unbroken, tolerance=0)
     assert len(unbroken) == written_json(tmp_path / "resumed/flows/flows.json")["total_flows"]
-    without_log = analyse("resumed", search=True, time_limit=0, skip=["extract"])
+    without_log = analyse("resumed", search=True, time_limit=0, skip=["extract"], skip_search=["autoencoder"])
     assert without_log.count() == len(unbroken) and "alert_count" not in without_log.columns
-    assert written_json(tmp_path / "resumed/training/search_summary.json")["kmeans"]["status"] == "failed"
+    searches = written_json(tmp_path / "resumed/training/search_summary.json")
+    assert (searches["kmeans"]["status"], searches["autoencoder"]["status"]) == ("failed", "skipped")
 
 
 def test_detector_trains_on_csv_sets(spark, files, out):

@@ -1,5 +1,6 @@
 """The supervised detectors, judged on held-out rows. Small ensembles keep the tests short."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,7 @@ from wiresift.models.two_stage import TreeSettings
 from wiresift.plans import supervised
 from wiresift.plans.payloads import train_byte_classifier
 from wiresift.queries import labelled
+from wiresift.schemas import MEASURE_SHORT_NAMES
 from wiresift.sources.tables import read_table
 from wiresift.streaming.scoring import stream_verdicts
 
@@ -70,6 +72,29 @@ def test_the_saved_detector_answers_like_the_trained_one(spark, flows, trained):
         supervised.predict_two_stage(spark, f"{folder}/model", flows.drop("flow_iat_std"))
 
 
+def test_measures_count_under_either_name_and_the_short_one_wins(spark, flows, trained):
+    model_dir = f"{trained[0]}/model"
+    short = flows.withColumnsRenamed(MEASURE_SHORT_NAMES)
+    expected = supervised.predict_two_stage(spark, model_dir, flows).toArrow()
+    for renamed in (short, short.selectExpr("*", "0D AS flow_duration", "9D AS syn_flag_count")):
+        assert_same_rows(supervised.predict_two_stage(spark, model_dir, renamed), expected, tolerance=0)
+
+
+def test_packets_are_judged_like_a_sample_with_their_measures(spark, trained):
+    model_dir = f"{trained[0]}/model"
+    rows = [packet(1, 0, tcp_flags=2), packet(2, 10, reply=True, wire_length=100), packet(3, 40, tcp_flags=24)]
+    measures = (40_000.0, 2.0, 1.0, 120.0, 100.0, 60.0, 100.0, 20_000.0, 2e8**0.5, 40_000.0, 0.0, 1.0, 1.0, 1.0, 0.0)
+    sample = table(spark, "labelled_flows", [{"sample_id": 1} | dict(zip(MEASURE_SHORT_NAMES, measures))])
+    verdict = supervised.predict_two_stage(spark, model_dir, sample, attack_threshold=0).first()[1:]
+    judged = supervised.judge_packets(spark, model_dir, table(spark, "packets", rows), attack_threshold=0)
+    assert_same_rows(judged, [(1, "attack", *measures, *verdict)])
+
+
+def test_a_bound_on_training_rows_keeps_the_detector_accurate(spark, flows, out):
+    bounded = replace(SMALL, max_training_rows=900, partitions=2)
+    assert held_out_area(supervised.train_two_stage(spark, out, flows, settings=bounded).toPandas()) > 0.9
+
+
 def test_a_stream_and_a_second_fit_give_the_same_verdicts(spark, flows, trained, tmp_path, out):
     for half in ("sample_id % 2 = 0", "sample_id % 2 != 0"):
         flows.where(half).write.mode("append").parquet(str(tmp_path / "in"))

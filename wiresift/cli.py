@@ -15,7 +15,9 @@ from wiresift.plans import (
     capture_files,
     capture_run,
     evaluation,
+    explanation,
     flow_extraction,
+    flow_payloads,
     log_anomalies,
     log_files,
     payloads,
@@ -60,12 +62,15 @@ JOBS: tuple[Callable, ...] = (
     evaluation.evaluate_run,
     evaluation.export_anomalies,
     evaluation.write_chart_tables,
+    explanation.explain_run,
     capture_run.run_capture_analysis,
     supervised.train_two_stage,
     supervised.predict_two_stage,
+    supervised.judge_packets,
     supervised.check_attack_types,
     supervised.check_drift,
     supervised.train_on_packets,
+    flow_payloads.link_flow_payloads,
     payloads.ingest_payloads,
     payloads.match_payload_hashes,
     payloads.match_similar_payloads,

@@ -173,3 +173,16 @@ def attach_alerts_by_time(
     """
     summaries = alert_summaries(flows, alerts, key, texts, window_ms)
     return _with_defaults(flows.join(summaries, key, "left"), [TEXT_LISTS[kind] for kind in texts])
+
+
+def attach_worst_alert(flows: DataFrame, alerts: DataFrame, key: str, window_ms: int = WINDOW_MS) -> DataFrame:
+    """Add ``alert_count`` as ``attach_alerts_by_time`` does, and the line, flow id and texts of the worst alert.
+
+    That is the one with the smallest severity, where a missing one comes last, and then with the lowest line.
+    """
+    shown = {"alert_line_id": "line_id", "sensor_flow_id": "flow_id", "signature": "signature", "category": "category"}
+    # Summaries keep the greatest severity, so each alert stands in as a value that is greater the worse it is.
+    badness = struct(rated="severity IS NOT NULL", gravity="~severity", earliness="~line_id", **shown)
+    summaries = alert_summaries(flows, alerts.withColumns(columns(severity=badness)), key, (), window_ms)
+    worst = summaries.select(key, "alert_count", *(f"max_alert_severity.{name}" for name in shown))
+    return flows.join(worst, key, "left").fillna(0, "alert_count")

@@ -74,14 +74,15 @@ def run_capture_analysis(
     time_limit: float | None = None,
     charts: bool = False,
     skip: Sequence[str] = (),
+    skip_search: Sequence[str] = (),
     seed: int = SEED,
 ) -> DataFrame | None:
     """Go from capture files through flows, preprocessing and three models to alert correlation and reports.
 
     The stages extract, preprocess, search (only with ``search``), train and evaluate write to the folders ``flows``,
     ``features``, ``training`` and ``reports``. Starting again with the same ``run_dir`` reuses the finished stages,
-    and those in ``skip`` are never run. Without a ``log`` no alerts are attached. Returns the judged flows,
-    unless evaluation is skipped.
+    and those in ``skip`` are never run. The models in ``skip_search`` keep their default parameters. Without a
+    ``log`` no alerts are attached. Returns the judged flows, unless evaluation is skipped.
     """
     output = OutputFolder(spark, run_dir)
     stages = _Stages(output, skip)
@@ -99,7 +100,7 @@ def run_capture_analysis(
         preprocess_flows(spark, read_keyed(spark, records, "record_id", FLOW), None, output.path("features"))
 
     def tune() -> None:
-        unsupervised.search_parameters(spark, matrix, training, trials, time_limit, k_min, k_max, seed=seed)
+        unsupervised.search_parameters(spark, matrix, training, trials, time_limit, k_min, k_max, skip_search, seed)
 
     def train() -> None:
         unsupervised.train_models(spark, matrix, training, contamination, k_min, k_max, epochs, tuned, seed=seed)
@@ -123,7 +124,8 @@ def run_capture_analysis(
     )
     stages.run("preprocess", preprocess)
     if search:
-        stages.run("search", tune, trials=trials, time_limit=time_limit, k_min=k_min, k_max=k_max)
+        effort = {"trials": trials, "time_limit": time_limit, "skipped": sorted(skip_search)}
+        stages.run("search", tune, **effort, k_min=k_min, k_max=k_max)
     stages.run("train", train, contamination=contamination, k_min=k_min, k_max=k_max, epochs=epochs)
     stages.run("evaluate", evaluate, log=log, charts=charts)
     return None if "evaluate" in skip else spark.read.parquet(f"{reports}/judged_flows")

@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wiresift.errors import InputError
 from wiresift.functions.expressions import columns, finite, literal, named, ratio
 from wiresift.models.pca import correlations
 from wiresift.models.unsupervised import ERROR_PERCENTILE
@@ -33,7 +34,7 @@ LOGGER = logging.getLogger(__name__)
 
 KEY = "row_id"
 CORRELATED_FEATURES = 30
-MAX_LISTED_CLUSTERS = 10_000
+MAX_LISTED_CLUSTERS = 100_000
 SCORE, ERROR = (finite(column) for column in DETECTOR_SCORES.values())
 
 
@@ -105,14 +106,11 @@ def _misalignment(flows: DataFrame | None, predictions: DataFrame) -> dict[str,
     return counts
 
 
-def _cluster_sizes(output: OutputFolder, predictions: DataFrame) -> dict[int, int] | str:
-    """The size of each cluster, or the name of a table of them if they are too many for a JSON report."""
-    sizes = predictions.groupBy("kmeans_cluster").count()
-    listed = sizes.orderBy("kmeans_cluster").take(MAX_LISTED_CLUSTERS + 1)
-    if len(listed) <= MAX_LISTED_CLUSTERS:
-        return dict(listed)
-    output.csv("cluster_sizes", sizes)
-    return output.path("cluster_sizes")
+def _cluster_sizes(predictions: DataFrame) -> dict[int, int]:
+    sizes = predictions.groupBy("kmeans_cluster").count().orderBy("kmeans_cluster").take(MAX_LISTED_CLUSTERS + 1)
+    if len(sizes) > MAX_LISTED_CLUSTERS:
+        raise InputError(f"The report lists up to {MAX_LISTED_CLUSTERS} clusters; is kmeans_cluster the right column?")
+    return dict(sizes)
 
 
 def evaluate_run(
@@ -141,7 +139,7 @@ def evaluate_run(
         spark,
         with_alert_counts,
         lambda: quantile(verdicts, ERROR, ERROR_PERCENTILE),
-        lambda: _cluster_sizes(output, verdicts),
+        lambda: _cluster_sizes(verdicts),
         lambda: _misalignment(identities, verdicts),
     )
     figures = alerted.agg(*named(**_report_figures(error_threshold)))
@@ -208,7 +206,8 @@ def write_chart_tables(
     """Write the table behind each evaluation chart that the given inputs allow, and return their names."""
     output = OutputFolder(spark, output_dir)
     verdicts = read_keyed(spark, predictions, KEY, PREDICTION)
-    of_scores = (scores.score_histograms, scores.score_pair_grid, scores.model_agreement, scores.cluster_anomaly_rates)
+    of_scores = [scores.score_histograms, scores.score_pair_grid, scores.errors_by_verdict]
+    of_scores += [scores.model_agreement, scores.cluster_anomaly_rates]
     tables = {report.__name__: partial(report, verdicts) for report in of_scores}
     if flows is not None:
         identities = read_keyed(spark, flows, KEY, FLOW_IDENTITY)

@@ -18,6 +18,8 @@ from wiresift.operators.quantiles import quantile
 from wiresift.operators.sampling import SEED
 from wiresift.reports.alerts import overlap_summary
 from wiresift.reports.logs import LINE_KIND, LOG_HISTOGRAM_BINS
+from wiresift.reports.traffic import directionality_sample
+from wiresift.schemas import ddl
 from wiresift.session import concurrently, small_table
 from wiresift.sources import sensor_log
 from wiresift.sources.files import Source
@@ -105,10 +107,12 @@ def score_log_flows(
     trees: int = TREES,
     max_flows: int | None = None,
     seed: int = SEED,
+    plot_sample: bool = False,
 ) -> DataFrame:
     """Score every logged flow with an isolation forest and attach the alerts that share its flow id.
 
-    Writes ``flows_with_anomalies``, ``summary.json``, ``histograms``, ``anomalies_by_alert`` and the ``model``.
+    Writes ``flows_with_anomalies``, ``summary.json``, ``histograms``, ``anomalies_by_alert`` and the ``model``;
+    with ``plot_sample`` also ``directionality``, 5,000 flows for a chart of bytes sent against bytes received.
     """
     output = OutputFolder(spark, output_dir)
     lines = read_log(spark, log)
@@ -127,9 +131,18 @@ def score_log_flows(
         lambda: output.csv("histograms", histograms(scored, distributions, LOG_HISTOGRAM_BINS)),
         lambda: model.save(spark, output.path("model")),
     )
+    if plot_sample:
+        output.csv("directionality", directionality_sample(judged, seed=seed))
     return judged
 
 
+def read_detection_summary(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The summary that ``score_log_flows`` wrote, as one row."""
+    summary = read_json(spark, OutputFolder(spark, output_dir).path("summary.json"))
+    schema = {name: "double" if name.endswith("_proxy") else "bigint" for name in summary}
+    return small_table(spark, [tuple(summary.values())], ddl(schema))
+
+
 def score_log_volumes(
     spark: SparkSession,
     log: Source,

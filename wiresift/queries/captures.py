@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wiresift.plans import capture_files
 from wiresift.plans.capture_run import run_capture_analysis
 from wiresift.plans.flow_extraction import extract_flows
+from wiresift.plans.flow_payloads import link_flow_payloads
 from wiresift.schemas import ENDPOINTS, PREDICTION
 from wiresift.sources.tables import read_table
 from wiresift.storage import work_folder
@@ -53,3 +54,12 @@ def capture_anomaly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "sensor_log")
     flows = run_capture_analysis(spark, files, None, work_folder(spark, "capture-run"), log)
     return flows.select(*FIRST_PACKET, "first_seen", "packets", "bytes", *PREDICTION, "alert_count", "alert_signatures")
+
+
+def flow_payload_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and digest of what either side of each captured flow sent, and the worst alert that it raised."""
+    files = read_table(spark, data_dir, "capture_files")
+    log = read_table(spark, data_dir, "sensor_log")
+    flows = link_flow_payloads(spark, files, None, log, work_folder(spark, "flow-payloads"))
+    sent = ["src2dst_size", "dst2src_size", "src2dst_sha256", "dst2src_sha256"]
+    return flows.select(*FIRST_PACKET, *sent, "alert_count", "alert_line_id", "sensor_flow_id", "signature", "category")

@@ -7,7 +7,7 @@ from wiresift.functions.network import ADDRESS_FEATURES
 from wiresift.models.matrix import Matrix
 from wiresift.models.preprocessor import FlowPreprocessor, distinct_records
 from wiresift.models.scaling import best_scaler, try_scalers
-from wiresift.plans import preprocessing, single_models, unsupervised
+from wiresift.plans import explanation, preprocessing, single_models, unsupervised
 from wiresift.session import small_table
 from wiresift.sources.tables import read_table
 from wiresift.storage import work_folder
@@ -97,3 +97,13 @@ def unsupervised_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuned_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unsupervised model, the best parameters of its search and the anomalies that it then finds."""
     return unsupervised.tune_and_train(spark, _matrix(spark, data_dir), work_folder(spark, "tuned-training"))
+
+
+def saved_run_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature of a run that was trained and saved beforehand: the forest's splits, and the means by verdict."""
+    run = work_folder(spark, "explained-run")
+    preprocessing.preprocess_flows(spark, read_table(spark, data_dir, "flow_records"), None, run)
+    unsupervised.train_models(spark, f"{run}/matrix", run)
+    return explanation.explain_run(
+        spark, f"{run}/matrix", f"{run}/predictions", f"{run}/reports", f"{run}/preprocessor.json", f"{run}/models"
+    )

@@ -7,6 +7,7 @@ from wiresift.operators.correlation import attach_alerts_by_id
 from wiresift.operators.log_flows import FEATURES, first_flows, with_flow_features
 from wiresift.plans import log_anomalies, log_files
 from wiresift.reports import logs as reports
+from wiresift.reports.traffic import directionality_sample
 from wiresift.sources.sensor_log import COUNTERS, alert_events, flow_events, wide_events
 from wiresift.sources.tables import read_table
 from wiresift.storage import materialize, work_folder
@@ -91,6 +92,19 @@ def log_anomaly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.select(*verdict, "alert_count", "max_alert_severity", "alert_signatures")
 
 
+def log_detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's flows, alerts and anomalies in one row, and how far anomalies and alerts overlap."""
+    folder = work_folder(spark, "log-anomalies")
+    log_anomalies.score_log_flows(spark, read_table(spark, data_dir, "sensor_log"), folder)
+    return log_anomalies.read_detection_summary(spark, folder)
+
+
+def log_flow_directionality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A random sample of logged flows with their bytes to the server and to the client, and their verdict."""
+    lines = read_table(spark, data_dir, "sensor_log")
+    return directionality_sample(log_anomalies.score_log_flows(spark, lines, work_folder(spark, "log-anomalies")))
+
+
 def log_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged flow with a verdict on its four raw volume counters."""
     lines = read_table(spark, data_dir, "sensor_log")

@@ -67,6 +67,11 @@ def forest_rethreshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.rethreshold(_predictions(spark, data_dir), LOG_CONTAMINATION)
 
 
+def reconstruction_errors_by_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flow's reconstruction error, normal flows first, against the 95th percentile."""
+    return scores.errors_by_verdict(_predictions(spark, data_dir))
+
+
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's 100 oddest flows, for triage."""
     return scores.top_anomalies(_predictions(spark, data_dir), read_table(spark, data_dir, "run_flows"))

@@ -38,6 +38,19 @@ def feature_contrast(rows: DataFrame, features: int = 15) -> DataFrame:
     return contrasts.selectExpr("*", "anomaly_mean - normal_mean AS difference")
 
 
+def feature_means(rows: DataFrame) -> DataFrame:
+    """Per feature, however many there are: its mean overall and over each detector's anomalies and normal flows."""
+    figures = {"flows": "count(*)", "mean_value": "round(avg(value), 12)"}
+    for model, flag in zip(("forest", "autoencoder"), FLAGS.values()):
+        figures |= {
+            f"{model}_anomalies": f"count_if({flag})",
+            f"{model}_anomaly_mean": f"round(avg(if({flag}, value, NULL)), 12)",
+            f"{model}_normal_mean": f"round(avg(if({flag}, NULL, value)), 12)",
+        }
+    cells = rows.selectExpr(*FLAGS, "posexplode(features) AS (position, value)")
+    return cells.groupBy(*named(feature_no="position + 1")).agg(*named(**figures))
+
+
 def feature_densities(rows: DataFrame, features: int = 6) -> DataFrame:
     """A smooth distribution of each of the first features, for the forest's anomalies and for the other flows."""
     curves = {

@@ -9,7 +9,7 @@ from wiresift.functions.expressions import array, finite, is_finite, literal, na
 from wiresift.models.isolation_forest import NEUTRAL_SCORE
 from wiresift.models.unsupervised import CONTAMINATION, ERROR_PERCENTILE
 from wiresift.operators.histograms import bin_number, histograms, value_bounds
-from wiresift.operators.ordering import top_rows
+from wiresift.operators.ordering import number_rows, top_rows
 from wiresift.operators.quantiles import quantile, quantiles
 from wiresift.schemas import DETECTOR_SCORES
 from wiresift.session import small_table
@@ -78,6 +78,17 @@ def rethreshold(predictions: DataFrame, contamination: float) -> DataFrame:
     return predictions.where(is_finite(score)).select("row_id", *decided)
 
 
+def errors_by_verdict(predictions: DataFrame) -> DataFrame:
+    """Every judged flow's finite reconstruction error, numbered from 0 with normal flows first, and the threshold."""
+    error = DETECTOR_SCORES["autoencoder"]
+    points = predictions.where("autoencoder IN (1, -1)").select(
+        "row_id", *named(verdict=f"if({AUTOENCODER_FLAG}, 'anomaly', 'normal')", reconstruction_error=finite(error))
+    )
+    threshold = named(threshold=f"double({literal(quantile(predictions, error, ERROR_PERCENTILE))})")
+    numbered = number_rows(points, [F.desc("verdict"), "row_id"], "point_no", start=0)
+    return numbered.select("row_id", "verdict", "point_no", "reconstruction_error", *threshold)
+
+
 def top_anomalies(predictions: DataFrame, flows: DataFrame, count: int = 100) -> DataFrame:
     """Each detector's oddest predictions with their flow's endpoints; one without a flow keeps its place."""
     oddest_first = {"isolation_forest": F.asc("score"), "autoencoder": F.desc("score")}
