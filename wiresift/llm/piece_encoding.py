@@ -20,6 +20,7 @@ from wiresift.errors import InputError
 from wiresift.llm.chunk_table import BLOCK_BYTES, ChunkTable
 from wiresift.llm.frames import disclosed, texts_apart
 from wiresift.llm.texts import cut, offsets_of, raw_bytes
+from wiresift.schemas import ddl
 
 MARKER = "▁"
 MARKER_BYTES = MARKER.encode()
@@ -66,11 +67,22 @@ def _segmented(model: SentencePieceProcessor, chunks: pa.Array) -> pa.Array:
     return cut(np.fromiter(chain.from_iterable(ids), _id_type(model)), offsets_of(list(map(len, ids))))
 
 
+def _decode_all(model: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
+    texts = (model.decode(own.values.drop_null().to_numpy()) or "" if own.is_valid else None for own in lists)
+    return pa.array(texts, pa.string(), size=len(lists))
+
+
 def encode_pieces(
-    docs: DataFrame, model: SentencePieceProcessor, add_end: bool = True, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    model: SentencePieceProcessor,
+    add_end: bool = True,
+    round_trip: bool = False,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Replace ``text`` by ``ids``: exactly the ids that the model gives the whole text, and then the end id.
 
+    ``round_trip`` adds ``decoded``, the text of those ids, without the second Python worker that ``decoded`` needs.
+
     A null or empty text gives only the end id. Every row is encoded, repeated rows and rows with null columns
     too; a text of any length is encoded whole. A column ``ids`` is replaced, and an empty table gives no rows.
     """
@@ -81,17 +93,18 @@ def encode_pieces(
         bounds = offsets[offsets_of(lengths)] // ids.itemsize
         if add_end:
             ids, bounds = np.insert(ids, bounds[1:], model.eos_id()), bounds + np.arange(len(bounds))
-        return {"ids": pa.ListArray.from_arrays(bounds, ids.astype(np.int32))}
+        lists = pa.ListArray.from_arrays(bounds, ids.astype(np.int32))
+        return {"ids": lists} | ({"decoded": _decode_all(model, lists)} if round_trip else {})
 
     table = ChunkTable.of(texts_apart(docs, counted=F.lit(False)), partial(_marked_chunks, model), block_bytes)
-    return disclosed(table.join_back(partial(_segmented, model), concatenate, "ids array<int>"), "ids")
+    results = {"ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
+    return disclosed(table.join_back(partial(_segmented, model), concatenate, ddl(results)), *results)
 
 
 def decoded(ids: Column | str, model: SentencePieceProcessor) -> Column:
     """The text of an array of ids. Null gives null; null elements and control ids, such as the end id, add nothing."""
 
     def decode(lists: pa.Array) -> pa.Array:
-        texts = (model.decode(own.values.drop_null().to_numpy()) or "" if own.is_valid else None for own in lists)
-        return pa.array(texts, pa.string(), size=len(lists))
+        return _decode_all(model, lists)
 
     return F.arrow_udf(decode, "string")(ids)

@@ -7,7 +7,7 @@ from wiresift.functions.expressions import named
 from wiresift.llm.language_id import fit_languages, identify_languages
 from wiresift.llm.language_model import train_and_score
 from wiresift.llm.mixing import mixture_schedule
-from wiresift.llm.piece_encoding import decoded, encode_pieces, load_pieces
+from wiresift.llm.piece_encoding import encode_pieces, load_pieces
 from wiresift.llm.pii import find_personal_data
 from wiresift.llm.pii_mentions import CARD, EMAIL, IDENTIFIER, IP, PHONE
 from wiresift.llm.quality_classifier import fit_quality, score_quality, with_quality_features
@@ -83,11 +83,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the number of its SentencePiece ids, and digests of the ids and of the text decoded from them."""
-    model = load_pieces()
-    return encode_pieces(_table(spark, data_dir, "documents", "doc_id", "text"), model).select(
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    return encode_pieces(docs, load_pieces(), round_trip=True).selectExpr(
         "doc_id",
-        *named(n_tokens="bigint(size(ids))", ids_sha256="sha2(array_join(cast(ids AS array<string>), ' '), 256)"),
-        F.sha2(decoded("ids", model), 256).alias("decoded_sha256"),
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
