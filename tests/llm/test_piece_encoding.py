@@ -1,5 +1,6 @@
 import hashlib
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -58,11 +59,11 @@ def test_each_distinct_chunk_is_valued_once_across_blocks_and_buckets(spark, set
     def as_lists(values, lengths):
         return {"words": pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), values.cast(pa.string()))}
 
-    blocks = ChunkTable.of(texts_apart(documents(spark, rows), counted=F.lit(True)), split, 5000).blocks
+    table = ChunkTable.of(texts_apart(documents(spark, rows), counted=F.lit(True)), split, 5000)
     with setting("spark.sql.execution.arrow.maxRecordsPerBatch", "4"):
-        rejoined = ChunkTable(blocks, buckets=5).join_back(itself, as_lists, "words array<string>")
+        rejoined = replace(table, buckets=5).join_back(itself, as_lists, "words array<string>")
         assert_same_rows(rejoined.select("row.doc_id", "words"), [(number, words_of(text)) for number, text in rows])
-    assert blocks.count() > 5 and valued.value == len({word for _, text in rows for word in words_of(text)})
+    assert table.blocks.count() > 5 and valued.value == len({word for _, text in rows for word in words_of(text)})
 
 
 def test_pieces_across_words_are_refused():

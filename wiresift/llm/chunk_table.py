@@ -3,14 +3,17 @@
 Texts are taken in blocks of bounded size. A block keeps a list of its distinct chunks, and its texts as positions
 in that list. Only the lists are dealt to buckets, by a hash of the chunk, so even the most frequent word travels
 once per block. The task of a bucket holds the corpus's distinct chunks of that bucket and their values, and its
-answers are joined back to the blocks by position. Raise ``spark.sql.shuffle.partitions``, the number of buckets,
-with the vocabulary: one bucket per million distinct chunks keeps a task near 100 MB.
+answers are joined back by position to the blocks, which lie in a bucketed table and are never shuffled. Raise
+``spark.sql.shuffle.partitions``, the number of buckets, with the vocabulary: one bucket per million distinct
+chunks keeps a task near 100 MB.
 """
 
 import math
+import uuid
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import starmap
 from typing import Any
 
 import numpy as np
@@ -20,11 +23,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from wiresift.llm.frames import ROW
 from wiresift.llm.texts import SLICE_BYTES, byte_lengths, cut, offsets_of, raw_bytes, stretches
-from wiresift.storage import materialize_with
+from wiresift.storage import work_folder
 
 # From texts to all their chunks in order, and the number of chunks in each text.
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
@@ -36,7 +39,8 @@ ROW_OVERHEAD_BYTES = 128
 MIN_BUCKET_ENTRIES = 50_000
 ENTRIES_PER_MERGE = 1 << 20
 CHUNKS_PER_STEP = 1 << 17
-BLOCK_FIELDS = "lengths binary, positions binary, chunks binary, counts binary, entries bigint"
+MAX_TABLE_BUCKETS = 100_000
+BLOCK_FIELDS = "rows binary, lengths binary, positions binary, chunks binary, counts binary, entries bigint"
 REQUEST_FIELDS = "bucket bigint, block bigint, chunks binary, counts binary, positions binary"
 
 
@@ -62,6 +66,17 @@ def _unpack_values(packed: pa.Scalar) -> pa.Array:
     return cut(np.frombuffer(content, np.uint8)[4 + lengths.nbytes :], offsets_of(lengths))
 
 
+def _pack_rows(rows: pa.Array) -> bytes:
+    sink, batch = pa.BufferOutputStream(), pa.record_batch({ROW: rows})
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack_rows(packed: pa.Scalar) -> pa.Array:
+    return pa.ipc.open_stream(packed.as_py()).read_next_batch()[ROW]
+
+
 def _seal_block(slices: list[tuple]) -> pa.RecordBatch:
     """One row for a block. Its list is in order of frequency, which makes most positions small numbers."""
     rows, counted, lengths, encoded = zip(*slices)
@@ -73,10 +88,9 @@ def _seal_block(slices: list[tuple]) -> pa.RecordBatch:
         np.add.at(counts, own[np.repeat(is_counted, sizes)], 1)
     order = np.argsort(-occurrences, kind="stable")
     ranks = np.argsort(order).astype(np.uint32)
-    rows = pa.concat_arrays(rows)
     return pa.record_batch(
         {
-            "rows": pa.ListArray.from_arrays([0, len(rows)], rows),
+            "rows": [_pack_rows(pa.concat_arrays(rows))],
             "lengths": [_pack_numbers(np.concatenate(lengths))],
             "positions": [_pack_numbers(np.concatenate([ranks[own] for own in positions]))],
             "chunks": [_pack_values(chunks.take(order))],
@@ -157,37 +171,45 @@ def _answers(batches: Iterator[pa.RecordBatch], value_of: Callable[[pa.Array], p
             yield requests[part].select(["block", "positions"]).append_column("values", pa.array(packed))
 
 
-def _rejoined(block_rows: pa.Table) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
+def _rejoined(block: pa.Table, answers: pa.Table) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
     """From a block and its answers, in slices: the rows, the values of their chunks in order, and their lengths."""
-    block, answers = (block_rows.filter(block_rows[name].is_valid()) for name in ("rows", "values"))
     values = pa.array([], pa.large_binary())
     if len(answers):
         answered = np.concatenate([np.cumsum(_unpack_numbers(gaps)) for gaps in answers["positions"]])
         values = pa.concat_arrays([_unpack_values(packed) for packed in answers["values"]]).take(np.argsort(answered))
     lengths, positions = _unpack_numbers(block["lengths"][0]).astype(np.int64), _unpack_numbers(block["positions"][0])
-    rows, offsets = block["rows"][0].values, offsets_of(lengths)
+    rows, offsets = _unpack_rows(block["rows"][0]), offsets_of(lengths)
     for part in stretches(lengths, CHUNKS_PER_STEP):
         yield rows[part], values.take(positions[offsets[part.start] : offsets[part.stop]]), lengths[part]
 
 
+def _stored_by_block(blocks: DataFrame) -> DataFrame:
+    """Write blocks to the shared folder as a bucketed table, which a join on ``block`` reads where it lies."""
+    spark, name = blocks.sparkSession, f"chunk_blocks_{uuid.uuid4().hex}"
+    writer = blocks.write.bucketBy(min(2 * blocks.rdd.getNumPartitions() + 1, MAX_TABLE_BUCKETS), "block")
+    writer.saveAsTable(name, "parquet", path=work_folder(spark, "chunk-blocks"), compression="none")
+    stored = spark.table(name)
+    # Only the name is given up; the files stay, and the resolved frame keeps reading them.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @dataclass(frozen=True)
 class ChunkTable:
     """The blocks of a corpus, stored so that requests and answers agree even if a task is run again."""
 
     blocks: DataFrame
+    row: StructField
     buckets: int
 
     @classmethod
     def of(cls, texts: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES) -> "ChunkTable":
         """Split column ``text``. Struct ``row`` is carried along, and ``counted`` marks the texts for ``counts``."""
-        spark = texts.sparkSession
-        rows = StructField("rows", ArrayType(texts.schema[ROW].dataType))
-        schema = StructType([rows, *StructType.fromDDL(BLOCK_FIELDS)])
-        blocks = texts.mapInArrow(lambda batches: _blocks(batches, split, block_bytes), schema)
-        numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-        stored, measured = materialize_with(numbered, entries="coalesce(sum(entries), 0)")
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(stored, max(1, min(partitions, math.ceil(measured["entries"] / MIN_BUCKET_ENTRIES))))
+        blocks = texts.mapInArrow(lambda batches: _blocks(batches, split, block_bytes), BLOCK_FIELDS)
+        stored = _stored_by_block(blocks.withColumn("block", F.monotonically_increasing_id()))
+        entries = stored.selectExpr("coalesce(sum(entries), 0)").first()[0]
+        partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(stored, texts.schema[ROW], max(1, min(partitions, math.ceil(entries / MIN_BUCKET_ENTRIES))))
 
     def _requests(self) -> DataFrame:
         buckets, lists = self.buckets, self.blocks.where("entries > 0").select("block", "chunks", "counts")
@@ -212,10 +234,13 @@ class ChunkTable:
         results = StructType.fromDDL(fields)
         arrow_results = list(to_arrow_type(results))
 
-        def finish_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, values, lengths in _rejoined(pa.Table.from_batches(batches)):
-                found = finish(values, lengths)
-                yield pa.record_batch({ROW: rows} | {f.name: pa.array(found[f.name], f.type) for f in arrow_results})
+        def finish_slice(rows: pa.Array, values: pa.Array, lengths: np.ndarray) -> pa.RecordBatch:
+            found = finish(values, lengths)
+            columns = {field.name: pa.array(found[field.name], field.type) for field in arrow_results}
+            return pa.record_batch({ROW: rows} | columns)
+
+        def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(starmap(finish_slice, _rejoined(block, answers)))
 
         asking = self._requests().drop("counts").withColumn("value", F.lit(None).cast("binary"))
         if known is not None:
@@ -226,6 +251,5 @@ class ChunkTable:
             lambda batches: _answers(batches, value_of), "block bigint, positions binary, values binary"
         )
         texts = self.blocks.select("block", "rows", "lengths", "positions")
-        both = texts.unionByName(answers, allowMissingColumns=True)
-        row = StructField(ROW, self.blocks.schema["rows"].dataType.elementType)
-        return both.groupBy("block").applyInArrow(finish_block, StructType([row, *results]))
+        together = texts.groupBy("block").cogroup(answers.groupBy("block"))
+        return together.applyInArrow(finish_block, StructType([self.row, *results]))
