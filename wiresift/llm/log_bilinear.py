@@ -31,8 +31,9 @@ def _sigmoid(scores: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(table: np.ndarray, row_nos: np.ndarray, amounts: np.ndarray) -> None:
-    cells = row_nos.reshape(-1, 1) * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.reshape(-1), cells.ravel(), amounts.ravel())
+    width = table.size // len(table)
+    cells = row_nos.reshape(-1, 1) * width + np.arange(width)
+    table += np.bincount(cells.ravel(), amounts.ravel(), table.size).reshape(table.shape)
 
 
 @dataclass(frozen=True)
@@ -77,8 +78,8 @@ class LogBilinear:
         of_positions[:] = inputs.T @ pulls
         _add_rows(of_targets, targets, true_errors * predicted)
         _add_rows(of_targets, noise, noise_errors.mT @ runs)
-        np.add.at(of_biases, targets, true_errors.ravel())
-        np.add.at(of_biases, noise.ravel(), noise_errors.sum(axis=1).ravel())
+        _add_rows(of_biases, targets, true_errors)
+        _add_rows(of_biases, noise, noise_errors.sum(axis=1))
         return slope / len(targets)
 
     def trained(
