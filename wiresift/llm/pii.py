@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from wiresift.functions.expressions import columns, literal, named
 from wiresift.llm.frames import ROW, disclosed, document_key, enclosed, whole_text
 from wiresift.llm.pii_mentions import KINDS, Span, mentions_in, merged
+from wiresift.llm.screening import join_findings
 from wiresift.llm.texts import per_text
-from wiresift.operators.joins import Lookup, join_lookup
+from wiresift.operators.joins import Lookup
 from wiresift.storage import materialize
 
 MENTIONS = """found array<struct<
@@ -85,7 +86,7 @@ def _with_spans(docs: DataFrame, settings: Bootstrapping) -> DataFrame:
     found = mentions.where("personal").unionByName(unseen.drop("belief"))
     in_order = f"sort_array(collect_set(struct(start, array_position({literal(KINDS)}, kind), kind, end)))"
     spans = found.groupBy("key").agg(*named(spans=f"transform({in_order}, s -> struct(s.kind, s.start, s.end))"))
-    joined = join_lookup(enclosed(docs, key=document_key()), spans, ["key"], "key")
+    joined = join_findings(enclosed(docs, key=document_key()), spans)
     return joined.withColumns(columns(spans="coalesce(spans, array())"))
 
 

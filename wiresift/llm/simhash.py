@@ -10,8 +10,9 @@ from wiresift.functions.expressions import named
 from wiresift.llm.components import connected_components
 from wiresift.llm.frames import disclosed, document_key, enclosed, whole_text
 from wiresift.llm.hamming_links import link_fingerprints
+from wiresift.llm.screening import join_findings
 from wiresift.llm.texts import per_text, raw_bytes, split_words
-from wiresift.operators.joins import Lookup, join_lookup
+from wiresift.operators.joins import join_lookup
 from wiresift.storage import materialize, materialize_with
 
 SHINGLE_WORDS = 4
@@ -95,10 +96,10 @@ def drop_near_duplicates(
     """
     grouped = _with_first_of_group(docs, shingle_words, max_distance)
     fates = grouped.groupBy("key").agg(*named(stays="bool_or(key = first)", rows="count(*)"))
-    # Most documents simply stay. Listing only the others keeps the lookup small enough to broadcast for longer.
-    exceptions = Lookup.of(fates.where("NOT stays OR rows > 1").select("key", "stays"))
+    # Most documents simply stay, so only the others are listed.
+    exceptions = materialize(fates.where("NOT stays OR rows > 1").select("key", "stays"))
     keyed = enclosed(docs, key=document_key())
-    kept = exceptions.attach_to(keyed, ["key"], "key").where("stays IS NULL")
-    if not (repeated := exceptions.frame.where("stays")).isEmpty():
-        kept = kept.union(join_lookup(keyed, repeated, ["key"], "key", "inner").dropDuplicates(["key"]))
+    kept = join_findings(keyed, exceptions).where("stays IS NULL")
+    if not (repeated := exceptions.where("stays")).isEmpty():
+        kept = kept.union(join_findings(keyed, repeated).where("stays").dropDuplicates(["key"]))
     return disclosed(kept)
