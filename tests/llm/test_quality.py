@@ -64,6 +64,7 @@ def test_each_rule_rejects_its_own_fault(spark):
         "repeated_words": prose(0) + " " + " ".join([prose(1, 10)] * 11),
     }
     rows = [*enumerate(faulty.values(), 1000), *((number, prose(number)) for number in range(40))]
+    rows.append((99, f"{prose(2, 12)}\n{prose(3, 28)}\n{prose(2, 12)}"))
     assert verdicts(judge_quality(documents(spark, rows))) == {no: [name] for no, name in enumerate(faulty, 1000)}
 
 

@@ -31,13 +31,14 @@ class Rule:
     two_sided: bool = False
 
 
+# The added lines and words keep one repeated line in a short text from counting as a large share.
 RULES = {
     "word_length": Rule(ratio("word_chars", "n_words"), 0.5, two_sided=True),
     "symbols": Rule(ratio("n_symbols", "n_words"), 0.025),
     "capitals": Rule(ratio("n_capitals", "word_chars"), 0.075),
     "punctuation": Rule(ratio("n_punctuation", "word_chars"), 0.04),
-    "duplicate_lines": Rule(ratio("n_dup_lines", "n_lines"), 0.1),
-    "repeated_words": Rule(ratio("n_repeat_words", "n_words"), 0.1),
+    "duplicate_lines": Rule(ratio("n_dup_lines", "n_lines + 2"), 0.1),
+    "repeated_words": Rule(ratio("n_repeat_words", "n_words + 25"), 0.1),
 }
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 FENCE_SPREADS = 4.0

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from wiresift.llm.frames import whole_text
-from wiresift.llm.texts import WORD, numbered, per_text, raw_bytes, split_words
+from wiresift.llm.texts import SLICE_BYTES, WORD, numbered, per_text, raw_bytes, split_words
 
 # The bytes behind each count of characters. A code point has exactly one byte outside 0x80 to 0xBF.
 COUNTED_BYTES = {
@@ -26,9 +26,11 @@ REPEAT_WINDOW = 3
 
 def _character_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     data, offsets = raw_bytes(texts)
-    cells = np.repeat(np.arange(len(texts)) * 256, np.diff(offsets))
-    cells += data
-    histograms = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
+    histograms = np.zeros((len(texts), 256), np.int64)
+    for start in range(0, len(data), SLICE_BYTES):
+        stop = start + SLICE_BYTES
+        cells = np.repeat(np.arange(len(texts)) * 256, np.diff(offsets.clip(start, stop))) + data[start:stop]
+        histograms += np.bincount(cells, minlength=histograms.size).reshape(histograms.shape)
     return {name: histograms[:, list(counted)].sum(axis=1) for name, counted in COUNTED_BYTES.items()}
 
 
