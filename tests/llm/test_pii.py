@@ -87,6 +87,9 @@ def test_odd_rows_are_searched_and_masked(spark, either_join):
         (1, "😀 to 192.0.2.1@example.org.", "😀 to [EMAIL]."),
         (1, "call +1 (202) 555-0143 now", "call [PHONE] now"),
         (None, f"192.0.2.7 {CARD}", "[IP] [IDENTIFIER]"),
+        (4, "+1 (202) 555-0143 192.0.2.200", "[IDENTIFIER] [IP]"),
+        (5, "4111111111111111 4111111111111111", "[IDENTIFIER]"),
+        (6, 'Password = "made-up-1", token: none', 'Password = "[IDENTIFIER]", token: none'),
         *[(2, f"{prose(0, 50_000)} {CARD}", f"{prose(0, 50_000)} [CARD]")] * 2,
         (3, *["999.1.1.1 and 4111 1111 1111 1112 in version 2.0"] * 2),
     ]

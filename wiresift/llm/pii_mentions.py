@@ -18,9 +18,13 @@ DOTTED_QUAD = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 INTERNATIONAL_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# A token with a digit or an at sign, with an area code in brackets before it and further groups of digits after it.
 CANDIDATE = re.compile(
-    r"(?<![\w@./+-])(?:\([0-9]++\) ?)?(?=[\w./+-]*?[0-9@])[\w@./+-]++(?:(?<=[0-9]) [0-9][\w@./+-]*+)*+"
+    r"""(?<![\w@./+-])
+        (?:(?:\+[0-9]++[ ]?)?\([0-9]++\)[ ]?)?     # dialling codes
+        (?=[\w./+-]*?[0-9@])[\w@./+-]++            # a token with a digit or an at sign
+        (?:(?<=[0-9])[ ][0-9][\w@./+-]*+)*+        # further groups of digits
+    """,
+    re.VERBOSE,
 )
 MIN_IDENTIFIER_CHARACTERS = 6
 # Tokens that look like identifiers and are none.
@@ -33,6 +37,9 @@ LOOK_ALIKE = re.compile(
     re.VERBOSE,
 )
 
+# What is assigned to one of these names is a credential, and a seed like the sure matches.
+CREDENTIAL_LABEL = re.compile(r"""(?:password|passwd|secret|token|api[_-]?key)["']? ?[:=] ?["']?\Z""", re.IGNORECASE)
+
 CONTEXT_CHARACTERS = 48
 WORD_AND_MARKS = re.compile(r"(\w+)(\W*)")
 MARKS_AND_WORD = re.compile(r"(\W*)(\w+)")
@@ -119,12 +126,19 @@ def context_patterns(text: str, span: Span) -> list[str]:
     return sorted({" ".join(shape) for shape in shapes} - {GAP})
 
 
+def _is_seed(text: str, span: Span, given: frozenset[str]) -> bool:
+    """Whether a candidate is personal for sure. It may be a match that only failed by running into its neighbour."""
+    value = text[span.start : span.end]
+    labelled = CREDENTIAL_LABEL.search(text, max(span.start - CONTEXT_CHARACTERS, 0), span.start)
+    return bool(value in given or labelled or base_spans(value) or base_spans(value.replace(" ", "\n")))
+
+
 def mentions_in(text: str, seeds: frozenset[str]) -> Iterator[tuple]:
     """Each span with its value, whether that is known to be personal (None if it is open), and its patterns."""
     sure = base_spans(text)
     for span in [*sure, *_candidates(text, sure)]:
         value = text[span.start : span.end]
-        if span.kind != IDENTIFIER or value in seeds or base_spans(value):
+        if span.kind != IDENTIFIER or _is_seed(text, span, seeds):
             personal = True
         else:
             personal = False if LOOK_ALIKE.fullmatch(value) else None
