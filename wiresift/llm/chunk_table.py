@@ -34,11 +34,12 @@ Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 # From the values of all chunks of some texts, and the number of chunks in each, to result columns.
 Finisher = Callable[[pa.Array, np.ndarray], Mapping[str, Any]]
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 ROW_OVERHEAD_BYTES = 128
 MIN_BUCKET_ENTRIES = 50_000
 ENTRIES_PER_MERGE = 1 << 20
 CHUNKS_PER_STEP = 1 << 17
+NEW_PER_STEP = 1 << 14
 MAX_TABLE_BUCKETS = 100_000
 BLOCK_FIELDS = "rows binary, lengths binary, positions binary, chunks binary, counts binary, entries bigint"
 REQUEST_FIELDS = "bucket bigint, block bigint, chunks binary, counts binary, positions binary"
@@ -78,15 +79,18 @@ def _unpack_rows(packed: pa.Scalar) -> pa.Array:
 
 
 def _seal_block(slices: list[tuple]) -> pa.RecordBatch:
-    """One row for a block. Its list is in order of frequency, which makes most positions small numbers."""
+    """One row for a block. Its list goes by frequency and spelling, so positions and chunks compress well."""
     rows, counted, lengths, encoded = zip(*slices)
     unified = pa.chunked_array(encoded).unify_dictionaries().chunks
+    # The hash table of that step is a task's largest allocation, and Arrow would hold on to its pages.
+    pa.default_memory_pool().release_unused()
     chunks, positions = unified[0].dictionary, [part.indices.to_numpy() for part in unified]
     occurrences, counts = np.zeros((2, len(chunks)), np.int64)
     for own, is_counted, sizes in zip(positions, counted, lengths):
         np.add.at(occurrences, own, 1)
         np.add.at(counts, own[np.repeat(is_counted, sizes)], 1)
-    order = np.argsort(-occurrences, kind="stable")
+    listed = pa.record_batch({"n": occurrences, "chunk": chunks})
+    order = pc.sort_indices(listed, [("n", "descending"), ("chunk", "ascending")]).to_numpy()
     ranks = np.argsort(order).astype(np.uint32)
     return pa.record_batch(
         {
@@ -164,7 +168,8 @@ def _answers(batches: Iterator[pa.RecordBatch], value_of: Callable[[pa.Array], p
             asked = pa.chunked_array([_unpack_values(packed) for packed in requests["chunks"][part]])
             distinct = asked.unique()
             new = distinct.filter(pc.invert(pc.is_in(distinct, pa.chunked_array(chunks))))
-            chunks, values = [pa.concat_arrays([*chunks, new])], [pa.concat_arrays([*values, value_of(new)])]
+            values += (value_of(new.slice(start, NEW_PER_STEP)) for start in range(0, len(new), NEW_PER_STEP))
+            chunks, values = [pa.concat_arrays([*chunks, new])], [pa.concat_arrays(values)]
             found = values[0].take(pc.index_in(asked, chunks[0]).combine_chunks())
             bounds = offsets_of([len(request) for request in asked.chunks])
             packed = [_pack_values(found[start:stop]) for start, stop in zip(bounds, bounds[1:])]
