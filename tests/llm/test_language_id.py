@@ -3,14 +3,16 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, documents, prose, with_clashes
 from wiresift.errors import InputError
-from wiresift.llm.language_id import fit_languages, identify_languages
+from wiresift.llm.language_id import LanguageProfiles, fit_languages, identify_languages
 from wiresift.llm.queries import document_languages
 
 
 @pytest.fixture(scope="module")
-def profiles(spark):
+def profiles(spark, tmp_path_factory):
     rows = [(seed, prose(seed, 200, lang), lang) for lang in SYLLABLES for seed in range(20)]
-    return fit_languages(documents(spark, [*rows, (1, None, "xx"), (2, "123", "yy"), (3, "unlabelled", None)]))
+    rows += [(1, None, "xx"), (2, "123", "yy"), (3, "unlabelled", None)]
+    fit_languages(documents(spark, rows)).save(spark, path := f"{tmp_path_factory.mktemp('model')}/profiles.npz")
+    return LanguageProfiles.load(spark, path)
 
 
 def identified(spark, profiles, *texts):
@@ -34,7 +36,9 @@ def test_mixtures_get_their_languages_and_proportions(spark, profiles):
 
 
 def test_the_end_of_a_long_text_counts(spark, profiles):
-    assert identified(spark, profiles, prose(1, 30_000, "el") + " " + prose(1, 90_000, "zw"))[0].lang_pred == "zw"
+    start, end = prose(1, 30_000, "el"), prose(1, 90_000, "zw")
+    (found,) = identified(spark, profiles, f"{start} {end}")
+    assert (found.lang_pred, found.score) == ("zw", pytest.approx(len(end.encode()) / len(found.text.encode()), 0.02))
 
 
 def test_odd_rows(spark, profiles):

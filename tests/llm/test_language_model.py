@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, prose, with_clashes, words_of
-from wiresift.llm.language_model import score_texts, train_and_score
+from wiresift.llm.language_model import LanguageModel, score_texts, train_and_score
 from wiresift.llm.log_bilinear import END, LogBilinear
 from wiresift.llm.queries import language_model_scores
 
@@ -63,10 +63,11 @@ def test_odd_rows_equal_a_plain_count(spark):
     assert one == pytest.approx(other)
 
 
-def test_the_model_learns_word_order_which_unigrams_cannot(spark):
+def test_the_model_learns_word_order_which_unigrams_cannot(spark, out):
     cycle = [f"w{number}" for number in range(12)]
     docs = documents(spark, [(number, " ".join(cycle * 400)) for number in range(60)], partitions=2)
-    model, _ = train_and_score(docs, F.lit(True))
+    train_and_score(docs, F.lit(True))[0].save(spark, out)
+    model = LanguageModel.load(spark, out)
     probes = documents(spark, [(0, " ".join(cycle * 5)), (1, " ".join(cycle[::-1] * 5))])
     forward, backward = score_texts(probes, model).orderBy("doc_id").collect()
     assert forward.base_score == pytest.approx(backward.base_score)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashes, words_of
-from wiresift.llm.boosted_trees import Boosting, grow_trees
+from wiresift.llm.boosted_trees import Boosting, FlatTrees, grow_trees
 from wiresift.llm.quality_classifier import fit_quality, score_quality, with_quality_features
 from wiresift.llm.quality_rules import filter_quality, judge_quality, merge_sketches, sketch_quality
 from wiresift.llm.queries import quality_scores, quality_verdicts
@@ -108,12 +108,12 @@ def test_trees_learn_an_interaction_and_flat_traversal_equals_a_walk():
     assert model.predict(rows)[-50:] == pytest.approx(1 / (1 + np.exp(-margins)))
 
 
-def test_classifier_scores_odd_rows_and_ignores_odd_labels(spark):
+def test_classifier_scores_odd_rows_and_ignores_odd_labels(spark, out):
     rows = [(number, marked(number) if number % 2 else prose(number)) for number in range(80)] + ODD_ROWS
     marks = [(number, 1 - number % 2) for number in range(60)] + [(0, 1), (61, None), (None, 1), (5000, 0), (63, 7)]
     featured = with_quality_features(with_clashes(documents(spark, rows)))
-    model = fit_quality(featured, spark.createDataFrame(marks, "doc_id long, quality int"), max_rows=50)
-    scores = score_quality(featured, model).select("doc_id", "text", "score").collect()
+    fit_quality(featured, spark.createDataFrame(marks, "doc_id long, quality int"), max_rows=50).save(spark, out)
+    scores = score_quality(featured, FlatTrees.load(spark, out)).select("doc_id", "text", "score").collect()
     assert len(scores) == len(rows) and all(0 < row.score < 1 for row in scores)
     assert all((row.score > 0.5) == (row.doc_id % 2 == 0) for row in scores if row.doc_id in range(80))
     assert len({row.score for row in scores if not words_of(row.text)}) == 1

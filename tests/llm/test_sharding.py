@@ -1,5 +1,5 @@
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -50,6 +50,14 @@ def test_odd_rows_get_slots_whatever_the_partitioning(spark):
     assert assign_shards(documents(spark, []), 4).collect() == []
 
 
+def test_rows_that_are_all_equal_are_spread_over_tasks(spark, setting):
+    copies = spark.range(4000, numPartitions=8).selectExpr("7L AS doc_id", "'same' AS text")
+    with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        sharded = assign_shards(copies, 3).withColumn("task", F.spark_partition_id()).collect()
+    assert_even_and_gapless(sharded, 3)
+    assert max(Counter(row.task for row in sharded).values()) <= 1000
+
+
 def test_written_shards_hold_their_slots_in_order(spark, out):
     write_shards(assign_shards(documents(spark, [(number, "text") for number in range(90)]), 3), out)
     files = sorted(Path(out, "shard=1").glob("*.parquet"))

@@ -3,6 +3,9 @@
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import SparkSession
+
+from wiresift.storage import read_arrays, write_arrays
 
 ROWS_PER_STEP = 2048
 
@@ -48,6 +51,13 @@ class FlatTrees:
             margins[start : start + ROWS_PER_STEP] = self.leaves[trees, nodes - inner_nodes].sum(axis=1)
         return _sigmoid(self.prior + margins)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_arrays(spark, path, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FlatTrees":
+        return cls(**read_arrays(spark, path))
+
 
 def _best_splits(gradients: np.ndarray, hessians: np.ndarray, settings: Boosting) -> tuple[np.ndarray, np.ndarray]:
     """From histograms by node, feature and bin: each node's feature, and the last bin that goes left."""

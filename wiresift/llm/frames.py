@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from wiresift.functions.expressions import named, quoted
 
 ROW = "row"
+# A salt that splits even rows which are equal in every column, and is the same when a task is run again.
+BY_TASK = "spark_partition_id()"
 
 
 def whole_text() -> Column:

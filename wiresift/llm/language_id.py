@@ -12,19 +12,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiresift.errors import InputError
 from wiresift.functions.expressions import named
 from wiresift.llm.frames import ROW, disclosed, enclosed, whole_text
 from wiresift.llm.texts import SLICE_BYTES, byte_lengths, per_text, stretches
+from wiresift.storage import read_arrays, write_arrays
 
 UNDETERMINED = "und"
 ORDERS = (2, 3, 4)
 BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
-GOLDEN_MULTIPLIER = np.uint32(0x9E3779B1)
+GOLDEN = np.uint32(0x9E3779B1)
 # With four bytes per bucket and language, a model stays within 128 MB.
 MAX_LANGUAGES = 256
 # This share of every language is spread evenly, so an unseen n-gram favours none of them.
@@ -35,7 +36,8 @@ MIN_GAIN = 0.02
 MAX_STEPS = 50
 TOLERANCE = 1e-3
 
-BLANK_NON_LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
+BLANK = 0x20
+BLANK_NON_LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else BLANK for byte in range(256))
 RESULTS = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
 
@@ -46,15 +48,35 @@ class LanguageProfiles:
     languages: list[str]
     likelihoods: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_arrays(spark, path, languages=np.array(self.languages, str), likelihoods=self.likelihoods)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageProfiles":
+        saved = read_arrays(spark, path)
+        return cls(saved["languages"].tolist(), saved["likelihoods"])
+
+
+def _count_ngrams(lowered: bytes) -> tuple[np.ndarray, np.ndarray]:
+    spaced = np.frombuffer(b" %b " % lowered.translate(BLANK_NON_LETTERS), np.uint8)
+    folded = spaced[np.append(True, (spaced[1:] != BLANK) | (spaced[:-1] != BLANK))].tobytes()
+    windows = np.ndarray(len(folded), "<u4", folded + bytes(3), strides=1)
+    hashed = (
+        (windows[: len(folded) - order + 1][start : start + BUCKETS] & 256**order - 1) * GOLDEN >> 32 - BUCKET_BITS
+        for order in ORDERS
+        for start in range(0, len(folded) - order + 1, BUCKETS)
+    )
+    if len(folded) <= BUCKETS:
+        return np.unique(np.concatenate([windows[:0], *hashed]), return_counts=True)
+    # A long text is counted stretch by stretch, in a table of fixed size.
+    counts = sum(np.bincount(buckets, minlength=BUCKETS) for buckets in hashed)
+    return np.flatnonzero(counts), counts[counts > 0]
+
 
 def _ngram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per text, the buckets of its n-grams and their counts. Case, ASCII digits and punctuation are ignored."""
     for part in stretches(byte_lengths(texts), SLICE_BYTES):
-        for text in pc.utf8_lower(texts[part]).cast(pa.large_binary()).to_pylist():
-            folded = b" %b " % b" ".join(text.translate(BLANK_NON_LETTERS).split())
-            windows = np.ndarray(len(folded), "<u4", folded + bytes(3), strides=1).copy()
-            grams = [windows[: max(len(folded) - order + 1, 0)] & np.uint32(256**order - 1) for order in ORDERS]
-            yield np.unique(np.concatenate(grams) * GOLDEN_MULTIPLIER >> (32 - BUCKET_BITS), return_counts=True)
+        yield from map(_count_ngrams, pc.utf8_lower(texts[part]).cast(pa.large_binary()).to_pylist())
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +91,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def fit_languages(docs: DataFrame) -> LanguageProfiles:
     """Count the n-grams of all rows that have a ``lang`` and a ``text`` with a letter. Repeated rows each count."""
-    labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text")).dropna()
+    labelled = docs.where("lang IS NOT NULL").select(*named(lang="string(lang)"), whole_text().alias("text"))
     languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise InputError(f"Column lang has more than {MAX_LANGUAGES} values.")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +27,7 @@ from wiresift.llm.texts import SLICE_BYTES, byte_lengths, cut, offsets_of, raw_b
 from wiresift.operators.partials import summarize_partitions
 from wiresift.operators.sampling import SEED
 from wiresift.session import small_table
-from wiresift.storage import materialize
+from wiresift.storage import materialize, read_arrays, write_arrays
 
 RARE = 0
 FIRST_CLASS = END + 1
@@ -59,6 +59,18 @@ class LanguageModel:
     vocabulary: Vocabulary
     network: LogBilinear
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder."""
+        self.vocabulary.words.write.parquet(f"{folder}/words")
+        totals = np.array([self.vocabulary.texts, self.vocabulary.tokens])
+        write_arrays(spark, f"{folder}/network.npz", masses=self.vocabulary.masses, totals=totals, **vars(self.network))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        saved = read_arrays(spark, f"{folder}/network.npz")
+        vocabulary = Vocabulary(spark.read.parquet(f"{folder}/words"), saved["masses"], *saved["totals"].tolist())
+        return cls(vocabulary, LogBilinear(saved["unigram"], saved["weights"]))
+
 
 def _lowered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words, owners = split_words(pc.ascii_lower(texts))

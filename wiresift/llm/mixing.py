@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wiresift.errors import InputError
 from wiresift.functions.expressions import columns, literal, named, ratio
-from wiresift.llm.frames import disclosed, document_key, enclosed
+from wiresift.llm.frames import BY_TASK, disclosed, document_key, enclosed
 from wiresift.llm.texts import WORD
 from wiresift.operators.joins import Lookup, join_lookup
 from wiresift.operators.ordering import number_rows, running_totals
@@ -107,7 +107,7 @@ def _quotas(sized: DataFrame, target: MixTarget) -> DataFrame:
 def _plan(sized: DataFrame, target: MixTarget) -> DataFrame:
     """The quotas with their ``stop``: the first turn, block and ticket of the last epoch that does not fit."""
     quotas = Lookup.of(_quotas(sized, target))
-    placed = quotas.attach_to(sized, ["origin"], "ticket", "inner").withColumns(columns(block="pmod(ticket, blocks)"))
+    placed = quotas.attach_to(sized, ["origin"], BY_TASK, "inner").withColumns(columns(block="pmod(ticket, blocks)"))
     blocks = placed.groupBy("origin", "whole_epochs", "rest", "block").agg(*named(amount="sum(n_tokens)"))
     blocks = blocks.selectExpr("origin", f"{_turn('whole_epochs', target.seed)} AS turn", "block", "amount", "rest")
     # A closing row takes each source's tokens off again, so one running total over all sources restarts at each.
@@ -116,7 +116,7 @@ def _plan(sized: DataFrame, target: MixTarget) -> DataFrame:
     last_blocks = spent.where("spent - amount <= rest AND rest < spent")
     last_blocks = last_blocks.selectExpr("origin", "block", "turn", "rest - (spent - amount) AS room")
 
-    inside = join_lookup(placed, last_blocks, ["origin", "block"], "ticket", "inner")
+    inside = join_lookup(placed, last_blocks, ["origin", "block"], BY_TASK, "inner")
     units = inside.groupBy("origin", "turn", "block", "room", "ticket").agg(*named(amount="sum(n_tokens)"))
     filled = units.withColumns(columns(filled="sum(amount) OVER (PARTITION BY origin ORDER BY ticket)"))
     stops = filled.where("filled > room").groupBy("origin").agg(*named(stop="min(struct(turn, block, ticket))"))
@@ -125,7 +125,7 @@ def _plan(sized: DataFrame, target: MixTarget) -> DataFrame:
 
 def _drawn(ticketed: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """One row per draw of a row, with its ``epoch``, ``block`` and ``turn``."""
-    planned = join_lookup(ticketed, plan, ["origin"], "ticket", "inner")
+    planned = join_lookup(ticketed, plan, ["origin"], BY_TASK, "inner")
     visits = planned.selectExpr("*", "pmod(ticket, blocks) AS block", "explode(sequence(0L, whole_epochs)) AS epoch")
     visits = visits.withColumns(columns(turn=_turn("epoch", seed)))
     return visits.where("epoch < whole_epochs OR rest > 0 AND struct(turn, block, ticket) < stop")

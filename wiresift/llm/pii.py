@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions.expressions import columns, literal, named
-from wiresift.llm.frames import ROW, disclosed, document_key, enclosed, whole_text
+from wiresift.llm.frames import BY_TASK, ROW, disclosed, document_key, enclosed, whole_text
 from wiresift.llm.pii_mentions import KINDS, Span, mentions_in, merged
 from wiresift.llm.screening import join_findings
 from wiresift.llm.texts import per_text
@@ -82,7 +82,7 @@ def learn_patterns(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -
 def _with_spans(docs: DataFrame, settings: Bootstrapping) -> DataFrame:
     mentions = _mentions(docs, frozenset(settings.seeds))
     _, discovered = _bootstrap(mentions, settings)
-    unseen = discovered.attach_to(mentions.where("personal IS NULL"), ["instance"], "key, start", "inner")
+    unseen = discovered.attach_to(mentions.where("personal IS NULL"), ["instance"], BY_TASK, "inner")
     found = mentions.where("personal").unionByName(unseen.drop("belief"))
     in_order = f"sort_array(collect_set(struct(start, array_position({literal(KINDS)}, kind), kind, end)))"
     spans = found.groupBy("key").agg(*named(spans=f"transform({in_order}, s -> struct(s.kind, s.start, s.end))"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions.expressions import array, columns, literal, named, ratio, struct
-from wiresift.llm.frames import disclosed, enclosed
+from wiresift.llm.frames import BY_TASK, disclosed, enclosed
 from wiresift.llm.text_statistics import STATISTICS, text_statistics
 from wiresift.operators.joins import join_lookup
 from wiresift.storage import materialize
@@ -52,13 +52,7 @@ BUCKET_GROWTH = math.log(1.02)
 def _measured(docs: DataFrame) -> DataFrame:
     """The statistics of each document. Its peer groups are structs, so that a null name joins like any other."""
     lang, source = (F.col(name).cast("string").alias(name) for name in ("lang", "source"))
-    frame = enclosed(
-        docs,
-        language=F.struct(lang),
-        peers=F.struct(lang, source),
-        ticket=F.xxhash64("doc_id", "text"),
-        counts=text_statistics(),
-    )
+    frame = enclosed(docs, language=F.struct(lang), peers=F.struct(lang, source), counts=text_statistics())
     return frame.select("*", "counts.*").drop("counts").withColumns(columns(base_failed=BASE_FAILED))
 
 
@@ -100,7 +94,7 @@ def _judged(measured: DataFrame, sketch: DataFrame, spreads: float, min_peers: i
         bounds = [struct(low=literal(low), high=literal(high)) for low, high in corpus.fences]
         of_corpus = struct(**dict(zip(RULES, bounds)))
 
-    joined = join_lookup(join_lookup(measured, of_peers, ["peers"], "ticket"), of_language, ["language"], "ticket")
+    joined = join_lookup(join_lookup(measured, of_peers, ["peers"], BY_TASK), of_language, ["language"], BY_TASK)
     outside = array(
         f"if({rule.measure} NOT BETWEEN fences.{name}.low AND fences.{name}.high, '{name}', NULL)"
         for name, rule in RULES.items()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.functions.expressions import columns
-from wiresift.llm.frames import disclosed, enclosed
+from wiresift.llm.frames import BY_TASK, disclosed, enclosed
 from wiresift.operators.ordering import Order, number_rows
 from wiresift.operators.sampling import SEED
 
@@ -67,8 +67,8 @@ def assign_shards(docs: DataFrame, shards: int, order: Order | None = None, seed
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
-    keyed = enclosed(docs, rank=F.struct(*(order or ["doc_id", F.xxhash64("text")])))
-    numbered = number_rows(keyed, ["rank"], "row_no", start=0)
+    keyed = enclosed(docs, rank=F.struct(*(order or ["doc_id", F.xxhash64("text")])), salt=F.expr(BY_TASK))
+    numbered = number_rows(keyed, ["rank", "salt"], "row_no", start=0)
     shuffled = numbered.withColumn("position", permuted(F.col("row_no"), numbered.count(), seed))
     placed = shuffled.withColumns(columns(shard=f"int(position % {shards})", slot=f"position div {shards}"))
     return disclosed(placed, "row_no", "position", "shard", "slot")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from wiresift.functions.expressions import named
 from wiresift.llm.components import connected_components
-from wiresift.llm.frames import disclosed, document_key, enclosed, whole_text
+from wiresift.llm.frames import BY_TASK, disclosed, document_key, enclosed, whole_text
 from wiresift.llm.hamming_links import link_fingerprints
 from wiresift.llm.screening import join_findings
 from wiresift.llm.texts import per_text, raw_bytes, split_words
@@ -68,7 +68,7 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int)
     near_copies = join_lookup(linked, of_component, ["leader"], "fingerprint", "inner").select("fingerprint", "first")
     copies = distinct.where("copies > 1").selectExpr("fingerprint", "least_key AS first")
     firsts = near_copies.union(copies).groupBy("fingerprint").agg(*named(first="min(first)"))
-    grouped = join_lookup(prints, firsts, ["fingerprint"], "key")
+    grouped = join_lookup(prints, firsts, ["fingerprint"], BY_TASK)
     return grouped.selectExpr("key", "fingerprint", "coalesce(first, key) AS first")
 
 
