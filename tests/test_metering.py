@@ -82,6 +82,13 @@ def test_the_walk_along_a_busy_conversation_does_not_grow_with_its_packets(spark
     assert 0 < bytes_walked(1_000_000) < 1.5 * bytes_walked(100_000) < 15_000
 
 
+def test_ids_of_any_size_order_packets_of_equal_time(spark):
+    ids = [[2**63 - 1, -(2**63)], [-1, -2], [2**63 - 1], [0, -1]]
+    rows = [packet(own, 200_000 * no + 29_999, reply=own % 2 == 0) for no, tied in enumerate(ids) for own in tied]
+    expected = [(min(tied), 443 if min(tied) % 2 == 0 else 40000) for tied in ids]
+    assert_same_rows(meter_flows(table(spark, "packets", rows)).select("flow_id", "src_port"), expected)
+
+
 def test_a_timeout_must_be_exceeded(spark):
     times = [*range(0, 1_800_001, 120_000), 1_800_000.9, 1_800_001, 1_920_002]
     flows = meter_flows(table(spark, "packets", [packet(number, ms) for number, ms in enumerate(times)]))

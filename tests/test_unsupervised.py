@@ -282,13 +282,18 @@ def test_a_tuned_forest_takes_its_rows_per_tree_from_the_search(spark, matrix):
     assert models.parameters["tuned"]["isolation_forest"] == trial | {"tree_rows": 630}
 
 
-def test_trees_draw_their_own_rows_however_they_are_dealt(spark, monkeypatch):
+@pytest.mark.parametrize("rows, shared", [(10**12, 0), (4000, 250), (1000, 1000)])
+def test_two_trees_share_rows_as_rarely_as_draws_from_all_rows_would(rows, shared):
+    first, second = map(set, isolation_forest.independent_draws(rows, 2000, 2, 1000, np.random.default_rng(0)))
+    assert len(first) == len(second) == 1000 and len(first & second) == pytest.approx(shared, rel=0.15)
+
+
+def test_trees_draw_from_the_whole_matrix_and_a_forest_has_a_size_limit(spark, monkeypatch):
+    monkeypatch.setattr(isolation_forest, "GROVE_BYTES", 100)
     matrix = matrix_of(spark, np.arange(100_000.0)[:, None])
-    forest = IsolationForest.fit(matrix, trees=60, tree_rows=2)
+    forest = IsolationForest.fit(matrix, trees=61, tree_rows=2)
     cuts = forest.nodes[2][forest.nodes[0]]
-    assert len(set(cuts)) == 60 and cuts.min() < 20_000 and cuts.max() > 80_000
-    monkeypatch.setattr(isolation_forest, "GROVE_BYTES", 4000)
-    assert (IsolationForest.fit(matrix, trees=60, tree_rows=2).nodes[2] == forest.nodes[2]).all()
+    assert len(set(cuts)) == 61 and cuts.min() < 20_000 and cuts.max() > 80_000
     with pytest.raises(InputError, match="too large"):
         IsolationForest.fit(matrix, trees=1000, tree_rows=90_000)
 

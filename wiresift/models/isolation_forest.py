@@ -1,8 +1,8 @@
 """Isolation forest (Liu, Ting and Zhou, 2008).
 
-Fitting scans the matrix once. Every tree draws its own rows from all rows, by hashing their keys, and the trees are
-dealt to tasks in groves. Only the drawn rows are shuffled, and their number depends on the parameters alone.
-Scoring is a projection, with the node arrays broadcast.
+Fitting scans the matrix once. The trees are dealt to tasks in groves, and each grove draws, by hashing the keys of
+all rows, enough of them to give every tree its own. Only these rows are shuffled, and their number depends on the
+parameters alone. Scoring is a projection, with the node arrays broadcast.
 """
 
 import math
@@ -14,7 +14,6 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wiresift.errors import InputError
@@ -120,18 +119,15 @@ def _require_broadcastable(nodes: int) -> None:
         raise InputError(f"A forest of up to {nodes} nodes is too large; use fewer trees or fewer rows per tree.")
 
 
-def _drawn_rows(matrix: Matrix, trees: int, rate: float, grove_trees: int, seed: int) -> DataFrame:
-    """Each row once per ``grove`` that drew it, with the ``trees`` that did; a tree draws a row at ``rate``.
+def independent_draws(rows: int, pool_rows: int, trees: int, tree_rows: int, rng: np.random.Generator) -> np.ndarray:
+    """Per tree, positions in a uniform pool that are distributed like its own draw from all ``rows``.
 
-    The first tree to draw a row follows a geometric distribution, so one hash settles the rows that none draws.
+    The trees draw numbers below ``rows``, and each distinct number is then given its own random row of the pool.
+    Two trees therefore share a row exactly as rarely as if they had drawn from the whole matrix.
     """
-    key = matrix.key
-    first = "0" if rate == 1 else f"floor(log1p(-{draw(key, seed, 'first tree')}) / {literal(math.log1p(-rate))})"
-    draws = f"tree = first OR {draw(f'{key}, tree', seed, 'tree')} < {literal(rate)}"
-    wanted = matrix.frame.selectExpr(key, "features", f"{first} AS first").where(f"first < {trees}")
-    listed = wanted.selectExpr(key, "features", f"filter(sequence(int(first), {trees - 1}), tree -> {draws}) AS trees")
-    dealt = listed.selectExpr("*", f"explode(array_distinct(transform(trees, t -> t div {grove_trees}))) AS grove")
-    return dealt.selectExpr(key, "features", "int(grove)", f"filter(trees, t -> t div {grove_trees} = grove) AS trees")
+    numbers = np.array([rng.choice(rows, tree_rows, replace=False) for _ in range(trees)])
+    distinct, places = np.unique(numbers, return_inverse=True)
+    return rng.choice(pool_rows, len(distinct), replace=False)[places]
 
 
 @dataclass(frozen=True)
@@ -153,26 +149,22 @@ class IsolationForest:
     ) -> "IsolationForest":
         """Every tree sees a uniform sample of all rows. The forest depends on the rows and the seed alone."""
         matrix.require_content()
-        key, tree_rows = matrix.key, min(tree_rows, matrix.rows)
+        key, rows, tree_rows = matrix.key, matrix.rows, min(tree_rows, matrix.rows)
         _require_broadcastable(trees * (2 * tree_rows - 1))
-        rate, fitting_rows = ample_rate(tree_rows, matrix.rows), GROVE_BYTES // (8 * matrix.width)
-        grove_trees = GROVE_TREES
-        if matrix.rows > fitting_rows:
-            grove_trees = int(np.clip(fitting_rows // (rate * matrix.rows), 1, GROVE_TREES))
-        groves = math.ceil(trees / grove_trees)
+        groves = math.ceil(trees / np.clip(GROVE_BYTES // (8 * matrix.width * tree_rows), 1, GROVE_TREES))
+        rate = ample_rate(math.ceil(trees / groves) * tree_rows, rows)
+        dealt = matrix.frame.selectExpr(key, "features", f"explode({literal(range(groves))}) AS grove")
+        pools = dealt.where(f"{draw(f'{key}, grove', seed, 'grove')} < {literal(rate)}")
 
         def grow_grove(batches: Iterator[pa.RecordBatch]) -> Iterator[Nodes]:
-            drawn = pa.Table.from_batches(batches).sort_by(key)
-            by_feature = np.ascontiguousarray(as_points(drawn["features"]).T)
-            row_nos = pc.list_parent_indices(drawn["trees"]).to_numpy()
-            tree_nos = pc.list_flatten(drawn["trees"]).to_numpy()
-            for tree in np.unique(tree_nos):
-                rng = np.random.default_rng([seed, tree])
-                own_rows = rng.choice(row_nos[tree_nos == tree], tree_rows, replace=False)
+            pool = pa.Table.from_batches(batches).sort_by(key)
+            grove, by_feature = pool["grove"][0].as_py(), np.ascontiguousarray(as_points(pool["features"]).T)
+            rng = np.random.default_rng([seed, grove])
+            for own_rows in independent_draws(rows, len(pool), len(range(grove, trees, groves)), tree_rows, rng):
                 yield _grow_tree(by_feature, own_rows, feature_share, Random(rng.bytes(8)))
 
-        dealt = _drawn_rows(matrix, trees, rate, grove_trees, seed).repartitionById(groves, "grove")
-        return cls(summarize_partitions(dealt, grow_grove, join_nodes, groves), tree_rows)
+        nodes = summarize_partitions(pools.repartitionById(groves, "grove"), grow_grove, join_nodes, groves)
+        return cls(nodes, tree_rows)
 
     def score(self, spark: SparkSession) -> Column:
         """Minus the standard isolation score of ``features``: within [-1, 0), and lower is odder."""

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType
 
-from wiresift.functions.expressions import columns, floor_to, named
+from wiresift.functions.expressions import columns, floor_to, named, struct
 from wiresift.functions.network import ENDPOINT_PAIR, HAS_ENDPOINTS, TCP, UPWARD
 from wiresift.functions.tls import OPENS_WITH_HELLO, client_hello
 from wiresift.operators.joins import join_lookup
@@ -26,9 +26,11 @@ from wiresift.storage import materialize
 
 TCP_FLAG_BITS = {"syn": 2, "ack": 16, "fin": 1, "rst": 4, "psh": 8, "urg": 32}
 
-# The leading hash adds nothing to the key, but lets sorts compare one number instead of several texts.
-CONVERSATION = ["conversation_hash", "origin", "protocol", "vlan_id", *ENDPOINT_PAIR]
-SLICE = [*CONVERSATION, "slice_start"]
+# Two hashes, 128 bits together, stand for a conversation wherever it is only sorted or joined on.
+MARK = ["mark_high", "mark_low"]
+PARTIES = ["origin", "protocol", "vlan_id", *ENDPOINT_PAIR]
+CONVERSATION = [*MARK, *PARTIES]
+SLICE = [*MARK, "slice_start"]
 PIECE = [*CONVERSATION, "piece_start", "is_cut"]
 
 # The milliseconds within a slice fit two bytes.
@@ -52,7 +54,8 @@ class Timeouts:
 def with_conversation(rows: DataFrame) -> DataFrame:
     """Add the ``CONVERSATION`` key to packets or flows. Rows without addresses or protocol have none and go."""
     keyed = rows.where(HAS_ENDPOINTS).withColumns(columns(vlan_id="coalesce(vlan_id, 0)", **ENDPOINT_PAIR))
-    return keyed.withColumns(columns(conversation_hash=f"xxhash64({', '.join(CONVERSATION[1:])})"))
+    marks = {name: f"xxhash64({salt}, {', '.join(PARTIES)})" for salt, name in enumerate(MARK)}
+    return keyed.withColumns(columns(**marks))
 
 
 def packet_order(packets: DataFrame) -> list[str]:
@@ -61,7 +64,7 @@ def packet_order(packets: DataFrame) -> list[str]:
 
 
 def _along(time: str) -> str:
-    return f"OVER (PARTITION BY {', '.join(CONVERSATION)} ORDER BY {time})"
+    return f"OVER (PARTITION BY {', '.join(MARK)} ORDER BY {time})"
 
 
 def _possible_cuts(packets: DataFrame, timeouts: Timeouts, open_flows: DataFrame | None) -> DataFrame:
@@ -76,10 +79,10 @@ def _possible_cuts(packets: DataFrame, timeouts: Timeouts, open_flows: DataFrame
     extents = named(first_ms="slice_start + offsets[0]", last_ms="slice_start + element_at(offsets, -1)")
     outlines = slices.select(*SLICE, *extents, *named(inner_gap=f"array_max({STEPS})"))
     if open_flows is not None:
-        begun = open_flows.select(*CONVERSATION, "last_ms", *named(slice_start="flow_start", first_ms="flow_start"))
+        begun = open_flows.select(*MARK, "last_ms", *named(slice_start="flow_start", first_ms="flow_start"))
         outlines = outlines.unionByName(begun, allowMissingColumns=True)
 
-    in_run = f"PARTITION BY {', '.join(CONVERSATION)}, run_start"
+    in_run = f"PARTITION BY {', '.join(MARK)}, run_start"
     # The slices of two cuts never start within one lap.
     lap = f"(slice_start - run_start) div {period - timeouts.slice_ms + 1}"
     earlier_in_lap = f"OVER ({in_run}, {lap} ORDER BY slice_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -182,14 +185,31 @@ def _piece_greetings(packets: DataFrame, order: Sequence[str]) -> DataFrame:
     return greeted.groupBy(*PIECE).agg(*named(**first))
 
 
+def _piece_opener(order: Sequence[str]) -> tuple[str, str]:
+    """The aggregate that finds a piece's first packet, and its result as a struct.
+
+    Spark must sort the rows to take the least of structs. A packet with an id is therefore spelled as one number.
+    """
+    if order != ["packet_id"]:
+        return f"min({_measures(order)['opener'][1]})", "opener"
+    code = f"(smallint(ms - piece_start) * {2**64}BD + {2**63}BD + packet_id) * 2 + int(upward)"
+    unpacked = struct(
+        ms=f"piece_start + opener div {2**65}BD",
+        packet_id=f"(opener % {2**65}BD - opener % 2 - {2**64}BD) div 2",
+        upward="opener % 2 = 1",
+    )
+    return f"min({code})", unpacked
+
+
 def _pieces(packets: DataFrame, order: Sequence[str]) -> DataFrame:
     """One row per piece. Gaps come from its distinct milliseconds; packets that share one are a gap of 0 apart."""
     sums = {name: f"{combine}({value})" for name, (combine, value) in _measures(order).items()}
+    sums["opener"], opener = _piece_opener(order)
     extent = named(packets="count(*)", first_ms="min(ms)", last_ms="max(ms)")
     return (
         packets.groupBy(*PIECE)
         .agg(*extent, *named(offsets="sort_array(collect_set(smallint(ms - piece_start)))", **sums))
-        .withColumns(columns(steps=STEPS))
+        .withColumns(columns(steps=STEPS, opener=opener))
         .withColumns(
             columns(
                 least_gap="if(packets > size(offsets), 0D, array_min(steps))",
@@ -318,7 +338,7 @@ def meter_with_packets(packets: DataFrame, wanted: str, timeouts: Timeouts = Tim
     order = packet_order(packets)
     placed = _with_piece(packets, timeouts)
     pieces = materialize(_chained(_pieces(placed, order), timeouts))
-    opener = f"min(opener) OVER (PARTITION BY {', '.join(CONVERSATION)}, flow_start)"
+    opener = f"min(opener) OVER (PARTITION BY {', '.join(MARK)}, flow_start)"
     openers = pieces.select(*PIECE, *named(opener=opener))
     flow = f"struct({', '.join(f'opener.{name}' for name in order)})"
     members = join_lookup(placed.where(wanted), openers, PIECE, ", ".join(order), "inner")
