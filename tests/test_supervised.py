@@ -68,6 +68,8 @@ def test_the_saved_detector_answers_like_the_trained_one(spark, flows, trained):
     assert (set(others.attack_type), set(others.type_confidence)) == ({"BENIGN"}, {0})
     complete = scored[np.isfinite(scored.select_dtypes(float)).all(axis=1) & (scored.bwd_iat_mean != -1)]
     assert (verdicts.set_index("sample_id").attack_confidence[complete.index] == complete.attack_probability).all()
+    typed = attacks[attacks.type_confidence >= 0.9].join(complete.predicted_type, "sample_id").dropna()
+    assert len(typed) > 100 and (typed.attack_type == typed.predicted_type).all() and verdicts.notna().all(axis=None)
     with pytest.raises(InputError, match="flow_iat_std"):
         supervised.predict_two_stage(spark, f"{folder}/model", flows.drop("flow_iat_std"))
 
