@@ -26,9 +26,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in every text. ``n_chars``, if there is such a column, becomes the length of the result."""
-    masked = mask_personal_data(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else masked
+    """Mask personal data in every text, and keep ``n_chars`` true where a text changes."""
+    return mask_personal_data(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def rebalance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -113,13 +113,19 @@ def _mask_batch(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array((_masked(text.as_py(), own.as_py()) for text, own in zip(texts, spans)), pa.string())
 
 
-def mask_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
+def mask_personal_data(
+    docs: DataFrame, settings: Bootstrapping = Bootstrapping(), length_column: str | None = None
+) -> DataFrame:
     """All rows, with each span of ``find_personal_data`` replaced in ``text`` by its kind, such as ``[EMAIL]``.
 
-    Overlapping spans become one mask. Texts without spans, null ones included, and all other columns are unchanged.
+    Overlapping spans become one mask, and a ``length_column`` gets the masked text's length. Rows without spans,
+    those with a null text included, and all other columns are unchanged.
     """
     found = _with_spans(docs, settings).withColumn("text", F.col(f"{ROW}.text"))
     affected = F.size("spans") > 0
     masked = F.arrow_udf(_mask_batch, "string")(F.when(affected, whole_text()).otherwise(""), "spans")
     text = F.when(affected, masked).otherwise(F.col("text"))
-    return disclosed(found.withColumn(ROW, F.col(ROW).withField("text", text)))
+    row = F.col(ROW).withField("text", text)
+    if length_column:
+        row = row.withField(length_column, F.when(affected, F.length(masked)).otherwise(F.col(ROW)[length_column]))
+    return disclosed(found.withColumn(ROW, row))
