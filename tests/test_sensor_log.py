@@ -120,6 +120,16 @@ def test_lines_of_files_are_numbered_in_order_across_splits(spark, tmp_path, set
         sensor_log.read_log(spark, f"{folder}/absent")
 
 
+def test_numbering_holds_when_split_sizes_change_and_a_file_grows(spark, tmp_path, setting):
+    texts = [f"line {number}" for number in range(5000)]
+    folder = write_files(tmp_path / "in", {"a": "\n".join(texts[:-1]) + "\n", "b": texts[-1]})
+    with setting("spark.sql.files.maxPartitionBytes", "10000"):
+        lines = sensor_log.read_log(spark, folder)
+    with open(f"{folder}/a", "a") as grown:
+        grown.write("one more\n")
+    assert_same_rows(lines.select("line_id", "line_text"), enumerate(texts, 1))
+
+
 def test_estimated_cardinalities_are_close(spark, data_dir):
     cells = run_statement("event_text_cells", data_dir).to_pandas()
     cells = cells.merge(run_statement("parsed_lines", data_dir).select(["line_id", "log_file"]).to_pandas())

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Every plan, and every adaptive change to it, is rendered for listeners; the default form is slow to build.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # The JVM does not compile longer methods, which wide projections would otherwise become.

@@ -64,7 +64,7 @@ def is_named(pattern: str) -> str:
 def list_files(spark: SparkSession, source: Source, pattern: str = "") -> DataFrame:
     """The file set of all files below a path that are named like ``pattern``, empty and hidden ones included.
 
-    Tasks list the folders a level at a time, so the names never gather on the driver.
+    Tasks list the folders a level at a time, so the names never gather in one process.
     """
     if isinstance(source, DataFrame):
         return source
@@ -125,7 +125,7 @@ def number_by_position(
 
     ``of_first_row`` adds columns that hold, for all rows of a file, the first non-null value of an expression.
     A first pass counts the rows of each split. Only those counts are stored, so later filters and projections
-    act before anything is copied.
+    act before anything is copied. A row that a growing file gains after that pass is left for the next reading.
     """
     placed = pinned(rows).selectExpr("*", "monotonically_increasing_id() AS _position")
     firsts = {name: f"min_by({sql}, nvl2({sql}, _position, NULL))" for name, sql in of_first_row.items()}
@@ -133,7 +133,8 @@ def number_by_position(
     splits, _ = running_totals(splits, list(FILE_POSITION), _through="_rows")
     in_its_file = "OVER (PARTITION BY source_file)"
     offsets = splits.select(
-        *named(_split=SPLIT_KEY, _shift="_through - _rows - _first", _before=f"min(_through - _rows) {in_its_file}"),
+        *named(_split=SPLIT_KEY, _end="_first + _rows", _shift="_through - _rows - _first"),
+        *named(_before=f"min(_through - _rows) {in_its_file}"),
         *named(**{name: f"min_by({name}, nvl2({name}, split_start, NULL)) {in_its_file}" for name in firsts}),
     )
     earlier = "_position + _shift"
@@ -141,6 +142,7 @@ def number_by_position(
     keyed = spread(placed, "_position").withColumns(columns(_split=SPLIT_KEY))
     return (
         join_lookup(keyed, offsets, ["_split"], "_position", "inner")
+        .where("_position < _end")
         .withColumns(columns(**numbers))
-        .drop("split_start", "_split", "_position", "_shift", "_before")
+        .drop("split_start", "_split", "_position", "_end", "_shift", "_before")
     )
