@@ -4,8 +4,8 @@ Texts are taken in blocks of bounded size. A block keeps a list of its distinct
 in that list. Only the lists are dealt to buckets, by a hash of the chunk, so even the most frequent word travels
 once per block. The task of a bucket holds the corpus's distinct chunks of that bucket and their values, and its
 answers are joined back by position to the blocks, which lie in a bucketed table and are never shuffled. Raise
-``spark.sql.shuffle.partitions``, the number of buckets, with the vocabulary: one bucket per million distinct
-chunks keeps a task near 100 MB.
+``spark.sql.shuffle.partitions``, which limits the number of buckets, with the vocabulary: a task needs about 200 MB
+per million distinct chunks in its bucket.
 """
 
 import math
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -188,6 +188,12 @@ def _rejoined(block: pa.Table, answers: pa.Table) -> Iterator[tuple[pa.Array, pa
         yield rows[part], values.take(positions[offsets[part.start] : offsets[part.stop]]), lengths[part]
 
 
+def _bucket_count(spark: SparkSession, entries: int, bucket_entries: int) -> int:
+    for_cores = min(2 * spark.sparkContext.defaultParallelism, math.ceil(entries / MIN_BUCKET_ENTRIES))
+    wanted = max(1, for_cores, math.ceil(entries / bucket_entries))
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _stored_by_block(blocks: DataFrame) -> DataFrame:
     """Write blocks to the shared folder as a bucketed table, which a join on ``block`` reads where it lies."""
     spark, name = blocks.sparkSession, f"chunk_blocks_{uuid.uuid4().hex}"
@@ -208,13 +214,18 @@ class ChunkTable:
     buckets: int
 
     @classmethod
-    def of(cls, texts: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES) -> "ChunkTable":
-        """Split column ``text``. Struct ``row`` is carried along, and ``counted`` marks the texts for ``counts``."""
+    def of(
+        cls, texts: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES, bucket_entries: int = MIN_BUCKET_ENTRIES
+    ) -> "ChunkTable":
+        """Split column ``text``. Struct ``row`` is carried along, and ``counted`` marks the texts for ``counts``.
+
+        Once all cores have work, a bucket takes ``bucket_entries`` of the blocks' lists. Fuller buckets need more
+        memory, but their requests compress better.
+        """
         blocks = texts.mapInArrow(lambda batches: _blocks(batches, split, block_bytes), BLOCK_FIELDS)
         stored = _stored_by_block(blocks.withColumn("block", F.monotonically_increasing_id()))
         entries = stored.selectExpr("coalesce(sum(entries), 0)").first()[0]
-        partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(stored, texts.schema[ROW], max(1, min(partitions, math.ceil(entries / MIN_BUCKET_ENTRIES))))
+        return cls(stored, texts.schema[ROW], _bucket_count(texts.sparkSession, entries, bucket_entries))
 
     def _requests(self) -> DataFrame:
         buckets, lists = self.buckets, self.blocks.where("entries > 0").select("block", "chunks", "counts")

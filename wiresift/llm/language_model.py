@@ -35,6 +35,8 @@ FIRST_WORD = 512
 SYMBOLS = 2048
 # Tasks train apart and average their weights once per rate; together the turns visit every token once.
 LEARNING_RATES = (0.02, 0.01, 0.005, 0.002)
+# A word's value is only eight bytes, so a bucket of the word table can be large.
+BUCKET_ENTRIES = 2_000_000
 ENCODED_FIELDS = "n_tokens bigint, n_known bigint, base_score double, score double, symbols binary"
 
 
@@ -163,7 +165,7 @@ def train_and_score(docs: DataFrame, learn_from: Column, seed: int = SEED) -> tu
     """
     counted = learn_from.eqNullSafe(True)
     texts = texts_apart(docs, counted=counted).withColumn(ROW, F.struct(ROW, "counted"))
-    table = ChunkTable.of(texts, _lowered_words)
+    table = ChunkTable.of(texts, _lowered_words, bucket_entries=BUCKET_ENTRIES)
     vocabulary = _count_vocabulary(table, docs.where(counted).count())
     encoded = materialize(_encode(table, vocabulary))
 
@@ -182,5 +184,5 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     counts. Every row is scored, whatever its other columns hold, and equal texts score alike. Columns named like
     a result are replaced, and an empty table gives no rows.
     """
-    table = ChunkTable.of(texts_apart(docs, counted=F.lit(False)), _lowered_words)
+    table = ChunkTable.of(texts_apart(docs, counted=F.lit(False)), _lowered_words, bucket_entries=BUCKET_ENTRIES)
     return _scored(_encode(table, model.vocabulary), model)
