@@ -2,17 +2,22 @@
 
 An operator reads the columns that it names, such as ``doc_id`` and ``text``. All of the caller's columns travel
 beside them in one struct, so no name of theirs can clash with a working column. Where a caller's column has the
-name of a result column, the result replaces it.
+name of a result column, the result replaces it. Columns that an operator does not read may also share a name with
+each other, as they do after a join.
 """
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.functions.expressions import named, quoted
+from wiresift.functions.expressions import named
 
 ROW = "row"
 # A salt that splits even rows which are equal in every column, and is the same when a task is run again.
 BY_TASK = "spark_partition_id()"
+# Within the struct, a name that is used again ends in one of these for each earlier use.
+REPEAT_MARK = "\x1f"
 
 
 def whole_text() -> Column:
@@ -25,20 +30,35 @@ def document_key() -> Column:
     return F.struct(*named(no_id="doc_id IS NULL", doc_id="doc_id", text_hash="xxhash64(text, text IS NULL)"))
 
 
+def _uniquely_named(docs: DataFrame) -> DataFrame:
+    uses, names = Counter(), []
+    for name in docs.columns:
+        names.append(name + REPEAT_MARK * uses[name.lower()])
+        uses[name.lower()] += 1
+    return docs if names == docs.columns else docs.toDF(*names)
+
+
 def enclosed(docs: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns as the struct ``row``, beside working columns that are computed from them."""
-    return docs.select(F.struct("*").alias(ROW), *(column.alias(name) for name, column in working.items()))
+    computed = (column.alias(name) for name, column in working.items())
+    return _uniquely_named(docs).select(F.struct("*").alias(ROW), *computed)
 
 
 def disclosed(frame: DataFrame, *results: str) -> DataFrame:
     """The caller's columns again, followed by the named result columns."""
     replaced = {name.lower() for name in results}
-    own = [name for name in frame.schema[ROW].dataType.names if name.lower() not in replaced]
-    if len(own) == len(frame.schema[ROW].dataType):
+    names = {field: field.rstrip(REPEAT_MARK) for field in frame.schema[ROW].dataType.names}
+    own = {field: name for field, name in names.items() if name.lower() not in replaced}
+    if list(own.values()) == list(names):
         return frame.select(f"{ROW}.*", *results)
-    return frame.select(*(f"{ROW}.{quoted(name)}" for name in own), *results)
+    return frame.select(*(F.col(ROW)[field].alias(name) for field, name in own.items()), *results)
 
 
 def texts_apart(docs: DataFrame, **working: Column) -> DataFrame:
-    """Like ``enclosed``, for operators that consume the text: it is a working column and no longer in ``row``."""
-    return enclosed(docs, text=whole_text(), **working).withColumn(ROW, F.col(ROW).dropFields("text"))
+    """Like ``enclosed``, for operators that consume the text: it is a working column, and empty in ``row``."""
+    return enclosed(docs, text=whole_text(), **working).withColumn(ROW, F.col(ROW).withField("text", F.lit("")))
+
+
+def in_place_of_text(frame: DataFrame, *results: str) -> DataFrame:
+    """Like ``disclosed``, after ``texts_apart``."""
+    return disclosed(frame, *results).drop("text")

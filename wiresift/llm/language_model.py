@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from wiresift.functions.expressions import named
 from wiresift.llm.chunk_table import ChunkTable
-from wiresift.llm.frames import ROW, disclosed, texts_apart
+from wiresift.llm.frames import ROW, in_place_of_text, texts_apart
 from wiresift.llm.log_bilinear import END, LogBilinear
 from wiresift.llm.texts import SLICE_BYTES, byte_lengths, cut, offsets_of, raw_bytes, split_words, stretches
 from wiresift.operators.partials import summarize_partitions
@@ -154,7 +154,7 @@ def _scored(encoded: DataFrame, model: LanguageModel) -> DataFrame:
 
     scored = encoded.mapInArrow(add_network_score, StructType(encoded.schema.fields[:-1]))
     scored = scored.withColumn("train_tokens", F.lit(model.vocabulary.tokens).cast("bigint"))
-    return disclosed(scored, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return in_place_of_text(scored, "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def train_and_score(docs: DataFrame, learn_from: Column, seed: int = SEED) -> tuple[LanguageModel, DataFrame]:

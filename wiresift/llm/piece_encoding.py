@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from wiresift.errors import InputError
 from wiresift.llm.chunk_table import BLOCK_BYTES, ChunkTable
-from wiresift.llm.frames import disclosed, texts_apart
+from wiresift.llm.frames import in_place_of_text, texts_apart
 from wiresift.llm.texts import cut, offsets_of, raw_bytes
 from wiresift.schemas import ddl
 
@@ -98,7 +98,7 @@ def encode_pieces(
 
     table = ChunkTable.of(texts_apart(docs, counted=F.lit(False)), partial(_marked_chunks, model), block_bytes)
     results = {"ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
-    return disclosed(table.join_back(partial(_segmented, model), concatenate, ddl(results)), *results)
+    return in_place_of_text(table.join_back(partial(_segmented, model), concatenate, ddl(results)), *results)
 
 
 def decoded(ids: Column | str, model: SentencePieceProcessor) -> Column:
