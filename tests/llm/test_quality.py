@@ -131,3 +131,11 @@ def test_empty_inputs(spark):
     model = fit_quality(with_quality_features(empty), no_labels)
     assert score_quality(with_quality_features(empty), model).isEmpty()
     assert score_quality(with_quality_features(documents(spark, [(1, "a")])), model).first().score == 0.5
+
+
+def test_gaps_in_features_count_as_zero(spark):
+    rows = [(1, None), (2, []), (3, [None, float("nan")]), (4, [0.0] * 13), *((no, [5.0]) for no in range(5, 9))]
+    featured = spark.createDataFrame(rows, "doc_id long, features array<double>")
+    model = fit_quality(featured, featured.selectExpr("doc_id", "int(doc_id > 4) AS quality"))
+    scores = dict(score_quality(featured, model).select("doc_id", "score").collect())
+    assert scores[1] == scores[2] == scores[3] == scores[4] < 0.5 < scores[5]

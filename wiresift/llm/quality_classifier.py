@@ -27,6 +27,7 @@ FEATURES = {
     "top_word": ratio("n_top_word", "n_words"),
     "repeated_words": ratio("n_repeat_words", "n_words"),
 }
+WITHOUT_GAPS = array(f"coalesce(nanvl(get(features, {place}), 0D), 0D)" for place in range(len(FEATURES)))
 MAX_TRAINING_ROWS = 100_000
 
 
@@ -49,7 +50,7 @@ def fit_quality(
     labels and the least of its feature rows. Without any label, the model scores every text 0.5.
     """
     marks = labels.where("int(quality) IN (0, 1)").groupBy("doc_id").agg(*named(label="avg(int(quality))"))
-    described = featured.groupBy("doc_id").agg(*named(features="min(features)"))
+    described = featured.groupBy("doc_id").agg(*named(features=f"min({WITHOUT_GAPS})"))
     examples, counted = materialize_with(described.join(marks, "doc_id"), rows="count(*)")
     sample = sample_rows(examples, "doc_id", max_rows, counted["rows"]).toArrow()
     return grow_trees(_matrix(sample["features"].combine_chunks()), sample["label"].to_numpy(), settings)
@@ -59,10 +60,11 @@ def score_quality(featured: DataFrame, model: FlatTrees) -> DataFrame:
     """Add ``score``, the probability of good quality, in place of any column of that name.
 
     It depends on ``features`` alone, so equal texts and repeated rows score alike, and null and empty texts get
-    the score of a text without words. An empty table gives no rows.
+    the score of a text without words. A feature that is null, NaN or absent counts as 0, here and in training.
+    An empty table gives no rows.
     """
 
     def predict(features: pa.Array) -> pa.Array:
         return pa.array(model.predict(_matrix(features)))
 
-    return featured.withColumn("score", F.arrow_udf(predict, "double")("features"))
+    return featured.withColumn("score", F.arrow_udf(predict, "double")(F.expr(WITHOUT_GAPS)))
