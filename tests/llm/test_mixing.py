@@ -86,3 +86,11 @@ def test_natural_weights_draw_each_odd_row_once(spark):
 def test_tables_without_tokens(spark):
     assert mixture_schedule(documents(spark, [])).collect() == []
     assert mix_sources(documents(spark, ODD_ROWS[:3])).collect() == []
+
+
+@pytest.mark.parametrize("budget", [1005, 4005])
+def test_a_quota_ends_within_a_group_of_repeated_rows(spark, either_join, budget):
+    docs = documents(spark, [(None, prose(1, 10))] * 300 + [(number, prose(number, 10)) for number in range(5)])
+    target = replace(TARGET, budget=budget)
+    assert mix_sources(docs, target).count() == budget // 10
+    assert sorted(row.position for row in mixture_schedule(docs, target).collect()) == list(range(budget // 10))

@@ -105,7 +105,10 @@ def _quotas(sized: DataFrame, target: MixTarget) -> DataFrame:
 
 
 def _plan(sized: DataFrame, target: MixTarget) -> DataFrame:
-    """The quotas with their ``stop``: the first turn, block and ticket of the last epoch that does not fit."""
+    """The quotas with their ``stop``: the first turn, block and ticket of the last epoch that does not fit.
+
+    Repeated rows share a ticket, and ``stop_copies`` of those at the stop still fit.
+    """
     quotas = Lookup.of(_quotas(sized, target))
     placed = quotas.attach_to(sized, ["origin"], BY_TASK, "inner").withColumns(columns(block="pmod(ticket, blocks)"))
     blocks = placed.groupBy("origin", "whole_epochs", "rest", "block").agg(*named(amount="sum(n_tokens)"))
@@ -117,18 +120,25 @@ def _plan(sized: DataFrame, target: MixTarget) -> DataFrame:
     last_blocks = last_blocks.selectExpr("origin", "block", "turn", "rest - (spent - amount) AS room")
 
     inside = join_lookup(placed, last_blocks, ["origin", "block"], BY_TASK, "inner")
-    units = inside.groupBy("origin", "turn", "block", "room", "ticket").agg(*named(amount="sum(n_tokens)"))
+    sizes = named(amount="sum(n_tokens)", each="greatest(max(n_tokens), 1)")
+    units = inside.groupBy("origin", "turn", "block", "room", "ticket").agg(*sizes)
     filled = units.withColumns(columns(filled="sum(amount) OVER (PARTITION BY origin ORDER BY ticket)"))
-    stops = filled.where("filled > room").groupBy("origin").agg(*named(stop="min(struct(turn, block, ticket))"))
-    return quotas.frame.join(stops, "origin")
+    first = named(stop="min(struct(turn, block, ticket))", stop_copies="max((room - (filled - amount)) div each)")
+    return quotas.frame.join(filled.where("filled > room").groupBy("origin").agg(*first), "origin")
 
 
 def _drawn(ticketed: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """One row per draw of a row, with its ``epoch``, ``block`` and ``turn``."""
-    planned = join_lookup(ticketed, plan, ["origin"], BY_TASK, "inner")
+    stops = Lookup.of(plan)
+    planned = stops.attach_to(ticketed, ["origin"], BY_TASK, "inner")
     visits = planned.selectExpr("*", "pmod(ticket, blocks) AS block", "explode(sequence(0L, whole_epochs)) AS epoch")
     visits = visits.withColumns(columns(turn=_turn("epoch", seed)))
-    return visits.where("epoch < whole_epochs OR rest > 0 AND struct(turn, block, ticket) < stop")
+    before_stop = visits.where("epoch < whole_epochs OR rest > 0 AND struct(turn, block, ticket) < stop")
+    if stops.frame.where("stop_copies > 0").isEmpty():
+        return before_stop
+    at_stop = visits.where("stop_copies > 0 AND epoch = whole_epochs AND ticket = stop.ticket")
+    copies = number_rows(at_stop.withColumns(columns(salt=BY_TASK)), ["salt"], "copy_no", per=["origin"])
+    return before_stop.union(copies.where("copy_no <= stop_copies").select(*visits.columns))
 
 
 def mix_sources(docs: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
@@ -136,9 +146,9 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
 
     Tokens are the words of the whole text. A source never exceeds its quota and falls short of it by less than
     the next document, which is never cut, however long. A null source is a source of its own. Null and empty texts
-    cost nothing and go with their block; a source without any token is not drawn. Rows with equal id and text are
-    drawn together. Equal sources get equal weights. The result depends on the seed but not on the partitioning,
-    and an empty table gives no rows.
+    cost nothing and go with their block; a source without any token is not drawn. Rows with equal id and text
+    follow each other, and where the quota ends among them, any of them fill it. Equal sources get equal weights.
+    The ids and texts drawn depend on the seed but not on the partitioning, and an empty table gives no rows.
     """
     ticketed = _ticketed(docs, target.seed)
     plan = _plan(materialize(ticketed.select("origin", "ticket", "n_tokens")), target)
