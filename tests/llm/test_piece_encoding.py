@@ -22,6 +22,15 @@ def model():
     return load_pieces()
 
 
+@pytest.fixture
+def split():
+    def into_words(texts):
+        words, owners = split_words(texts)
+        return words, np.bincount(owners, minlength=len(texts))
+
+    return into_words
+
+
 @pytest.mark.parametrize("block_bytes", [2000, 1 << 25])
 def test_ids_and_decoded_texts_equal_the_library(spark, model, block_bytes):
     rng = random.Random(0)
@@ -44,14 +53,10 @@ def test_decoding_odd_arrays(spark, model):
     assert_same_rows(arrays.select("doc_id", decoded("ids", model)), [(1, None), (2, "a b")])
 
 
-def test_each_distinct_chunk_is_valued_once_across_blocks_and_buckets(spark, setting):
+def test_each_distinct_chunk_is_valued_once_across_blocks_and_buckets(spark, setting, split):
     rows = [(number, prose(number)) for number in range(60)]
     valued = spark.sparkContext.accumulator(0)
 
-    def split(texts):
-        words, owners = split_words(texts)
-        return words, np.bincount(owners, minlength=len(texts))
-
     def itself(chunks):
         valued.add(len(chunks))
         return chunks
@@ -66,6 +71,18 @@ def test_each_distinct_chunk_is_valued_once_across_blocks_and_buckets(spark, set
     assert table.blocks.count() > 5 and valued.value == len({word for _, text in rows for word in words_of(text)})
 
 
+def test_buckets_grow_with_the_vocabulary_and_not_with_its_repetition(spark, setting, split):
+    def table_of(distinct_texts):
+        texts = [" ".join(f"w{number % distinct_texts}x{place}" for place in range(100)) for number in range(60)]
+        docs = texts_apart(documents(spark, list(enumerate(texts))), counted=F.lit(True))
+        return ChunkTable.of(docs, split, block_bytes=2000, max_bucket_chunks=500)
+
+    with setting("spark.sql.shuffle.partitions", "1"):
+        varied, repetitive = table_of(60), table_of(4)
+    held = [row["count"] for row in varied.counts().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 6000 and max(held) < 650 and repetitive.buckets == 1
+
+
 def test_pieces_across_words_are_refused():
     require_separable(["▁", "▁▁▁", "▁of", "of"])
     with pytest.raises(InputError, match="cross white space"):

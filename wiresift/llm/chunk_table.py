@@ -3,9 +3,8 @@
 Texts are taken in blocks of bounded size. A block keeps a list of its distinct chunks, and its texts as positions
 in that list. Only the lists are dealt to buckets, by a hash of the chunk, so even the most frequent word travels
 once per block. The task of a bucket holds the corpus's distinct chunks of that bucket and their values, and its
-answers are joined back by position to the blocks, which lie in a bucketed table and are never shuffled. Raise
-``spark.sql.shuffle.partitions``, which limits the number of buckets, with the vocabulary: a task needs about 200 MB
-per million distinct chunks in its bucket.
+answers are joined back by position to the blocks, which lie in a bucketed table and are never shuffled. The
+number of buckets grows with the measured vocabulary, so a task's share of it stays bounded in any session.
 """
 
 import math
@@ -20,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -37,6 +36,8 @@ Finisher = Callable[[pa.Array, np.ndarray], Mapping[str, Any]]
 BLOCK_BYTES = 16 << 20
 ROW_OVERHEAD_BYTES = 128
 MIN_BUCKET_ENTRIES = 50_000
+# A task needs about 200 MB per million distinct chunks in its bucket.
+MAX_BUCKET_CHUNKS = 2_000_000
 ENTRIES_PER_MERGE = 1 << 20
 CHUNKS_PER_STEP = 1 << 17
 NEW_PER_STEP = 1 << 14
@@ -188,10 +189,23 @@ def _rejoined(block: pa.Table, answers: pa.Table) -> Iterator[tuple[pa.Array, pa
         yield rows[part], values.take(positions[offsets[part.start] : offsets[part.stop]]), lengths[part]
 
 
-def _bucket_count(spark: SparkSession, entries: int, bucket_entries: int) -> int:
+def _listed_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed in batch["chunks"]:
+            yield pa.record_batch({"chunk": _unpack_values(packed).cast(pa.binary())})
+
+
+def _bucket_count(blocks: DataFrame, bucket_entries: int, max_chunks: int) -> int:
+    """At most the session's shuffle partitions, unless a bucket would then hold over ``max_chunks`` distinct chunks."""
+    spark, entries = blocks.sparkSession, blocks.selectExpr("coalesce(sum(entries), 0)").first()[0]
     for_cores = min(2 * spark.sparkContext.defaultParallelism, math.ceil(entries / MIN_BUCKET_ENTRIES))
     wanted = max(1, for_cores, math.ceil(entries / bucket_entries))
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # There are no more distinct chunks than entries in the lists, which often saves counting them.
+    if entries <= buckets * max_chunks:
+        return buckets
+    listed = blocks.select("chunks").mapInArrow(_listed_chunks, "chunk binary")
+    return max(buckets, math.ceil(listed.agg(F.approx_count_distinct("chunk")).first()[0] / max_chunks))
 
 
 def _stored_by_block(blocks: DataFrame) -> DataFrame:
@@ -215,7 +229,12 @@ class ChunkTable:
 
     @classmethod
     def of(
-        cls, texts: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES, bucket_entries: int = MIN_BUCKET_ENTRIES
+        cls,
+        texts: DataFrame,
+        split: Splitter,
+        block_bytes: int = BLOCK_BYTES,
+        bucket_entries: int = MIN_BUCKET_ENTRIES,
+        max_bucket_chunks: int = MAX_BUCKET_CHUNKS,
     ) -> "ChunkTable":
         """Split column ``text``. Struct ``row`` is carried along, and ``counted`` marks the texts for ``counts``.
 
@@ -224,8 +243,7 @@ class ChunkTable:
         """
         blocks = texts.mapInArrow(lambda batches: _blocks(batches, split, block_bytes), BLOCK_FIELDS)
         stored = _stored_by_block(blocks.withColumn("block", F.monotonically_increasing_id()))
-        entries = stored.selectExpr("coalesce(sum(entries), 0)").first()[0]
-        return cls(stored, texts.schema[ROW], _bucket_count(texts.sparkSession, entries, bucket_entries))
+        return cls(stored, texts.schema[ROW], _bucket_count(stored, bucket_entries, max_bucket_chunks))
 
     def _requests(self) -> DataFrame:
         buckets, lists = self.buckets, self.blocks.where("entries > 0").select("block", "chunks", "counts")
