@@ -1,11 +1,13 @@
 import math
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from wiresift.llm.queries import nearest_vectors
+from wiresift.llm.statements import NEAREST_VECTORS
 from wiresift.llm.top_k_search import Tiling, quantized, top_inner_products
 
 
@@ -54,3 +56,12 @@ def test_whole_table(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/embeddings.parquet").collect()
     rows = [(row.vec_id, [math.floor(64 * value) for value in row.embedding]) for row in table]
     assert_same_rows(nearest_vectors(spark, data_dir), brute_force([row for row in rows if row[0] % 20 == 0], rows, 20))
+
+
+def test_query_equals_its_statement(spark, data_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/embeddings.parquet").create_view("embeddings")
+        expected = connection.sql(NEAREST_VECTORS).to_arrow_table()
+    found = nearest_vectors(spark, data_dir).toArrow()
+    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert_same_rows(found, expected)
