@@ -4,6 +4,8 @@ Each stage takes the session, the rows that the stage before it kept, and the da
 the columns that they were given. Odd rows are handled as the docstrings of the operators say.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from wiresift.llm.piece_encoding import encode_pieces, load_pieces
 from wiresift.llm.pii import mask_personal_data
 from wiresift.llm.quality_rules import filter_quality
 from wiresift.llm.simhash import drop_near_duplicates
-from wiresift.storage import work_folder
+from wiresift.session import build_session
+from wiresift.sources.batch_table import MARK_SUCCESS
+from wiresift.storage import count_paths, exists, work_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +40,15 @@ def rebalance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids``, closed by the end id, and their number ``n_tokens``."""
-    return encode_pieces(docs, load_pieces()).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """Replace each text by its SentencePiece ``ids``, closed by the end id, and their number ``n_tokens``.
+
+    The ids are decoded again, and ``lossless`` says whether that gives the text behind ``text_sha256``. A null
+    text counts as empty. Columns of these names are replaced, and one named ``decoded`` goes.
+    """
+    digested = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    encoded = encode_pieces(digested, load_pieces(), round_trip=True)
+    lossless = F.sha2("decoded", 256) == F.col("text_sha256")
+    return encoded.withColumns({"n_tokens": F.size("ids").cast("bigint"), "lossless": lossless}).drop("decoded")
 
 
 STAGES = [
@@ -49,11 +60,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), work_folder(spark, "corpus")
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Apply the stages to the folder's documents, and write each result to ``<output_dir>/<stage>/<attempt>``.
+
+    Called again with the same folders, it goes on after the last stage that was finished. A stage that was
+    interrupted gets the next attempt number; nothing is deleted. Other documents need another ``output_dir``.
+    """
+    docs, resuming = spark.read.parquet(f"{sf_dir}/documents.parquet"), True
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        folder = f"{output_dir}/{name}"
+        attempt = count_paths(spark, f"{folder}/[0-9]*")
+        resuming = resuming and exists(spark, f"{folder}/{attempt}/_SUCCESS")
+        if not resuming:
+            attempt += 1
+            stage(spark, docs, sf_dir).write.option(MARK_SUCCESS, True).parquet(f"{folder}/{attempt}")
+        docs = spark.read.parquet(f"{folder}/{attempt}")
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
+    return run_into(spark, sf_dir, work_folder(spark, "corpus"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where the stages are written; an interrupted run there is continued")
+    options = parser.parse_args()
+    run_into(build_session(), options.data_dir, options.output_dir)

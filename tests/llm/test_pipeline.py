@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashes
 from wiresift.llm.piece_encoding import decoded, load_pieces
 
@@ -32,3 +33,34 @@ def test_every_stage_takes_effect(spark, folder_of):
 
 def test_an_empty_corpus_passes_through(spark, folder_of):
     assert corpus_pipeline.run(spark, folder_of([])).collect() == []
+
+
+def test_texts_that_do_not_survive_decoding_are_marked(spark):
+    docs = documents(spark, [(1, "plain  words\n😀"), (2, None), (3, "a marker▁reads as a space")])
+    encoded = corpus_pipeline.encode_documents(spark, docs, "")
+    assert_same_rows(encoded.select("doc_id", "lossless"), [(1, True), (2, True), (3, False)])
+
+
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, folder_of, tmp_path, monkeypatch):
+    started = []
+
+    def keeping(condition):
+        def stage(spark, docs, sf_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    stages = [("first", keeping("doc_id > 1")), ("second", keeping("doc_id < 3"))]
+    data_dir, output = folder_of([(1, "a"), (2, "b"), (3, "c")]), tmp_path / "out"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:1])
+    corpus_pipeline.run_into(spark, data_dir, str(output))
+    # A torn file, made up for the test, stands for what an interrupted stage leaves behind.
+    torn = output / "second" / "1" / "part-0.parquet"
+    torn.parent.mkdir(parents=True)
+    torn.write_text("torn")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    for _ in range(2):
+        assert [row.doc_id for row in corpus_pipeline.run_into(spark, data_dir, str(output)).collect()] == [2]
+    assert started == ["doc_id > 1", "doc_id < 3"] and torn.exists()
