@@ -12,7 +12,7 @@ from wiresift.operators.ordering import number_rows
 from wiresift.operators.quantiles import quantiles
 from wiresift.session import concurrently
 from wiresift.sources.sensor_log import NUMBER_COLUMNS, TEXT_COLUMNS, WIDE_COLUMNS
-from wiresift.storage import read_json, write_json
+from wiresift.storage import read_json, vacated, write_json
 
 MAX_INDICATOR_VALUES = 50
 MISSING = "missing"
@@ -103,7 +103,7 @@ class EventEncoder:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         for field, table in self.codes.items():
-            table.frame.write.mode("overwrite").parquet(f"{folder}/codes/{field}")
+            table.frame.write.parquet(vacated(spark, f"{folder}/codes/{field}"))
         saved = {"numbers": self.numbers, "indicators": self.indicators, "coded": list(self.codes)}
         write_json(spark, f"{folder}/encoder.json", saved)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wiresift.functions.expressions import named
-from wiresift.storage import count_paths, exists
+from wiresift.storage import count_paths, exists, vacated
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 MERGED_AT_ONCE = 8
@@ -35,7 +35,7 @@ class BatchTable:
         return f"{self.folder}/batch={start}" if size == 1 else f"{self.folder}/_merged/{start}-{start + size - 1}"
 
     def _store(self, rows: DataFrame, path: str) -> None:
-        rows.write.mode("overwrite").option(MARK_SUCCESS, True).parquet(path)
+        rows.write.option(MARK_SUCCESS, True).parquet(vacated(self.spark, path))
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         self._store(rows, self._path(batch_no))

@@ -22,7 +22,7 @@ from wiresift.operators.joins import join_lookup
 from wiresift.operators.ordering import running_totals
 from wiresift.session import small_table
 from wiresift.sources.tables import spread
-from wiresift.storage import matching_uris, materialize_with, pinned, require_path
+from wiresift.storage import REPLACED, matching_uris, materialize_with, pinned, require_path
 
 Source = str | DataFrame
 FileRow = dict[str, Any]
@@ -32,8 +32,8 @@ ROWS_PER_BATCH = 8192
 LONG_ROWS_PER_BATCH = 32
 READ_BYTES = 1 << 16
 
-# What Hadoop writers leave beside the data: checksums, the success marker and unfinished output.
-BOOKKEEPING = r"^(\..*\.crc|_SUCCESS|_temporary)$"
+# What writers leave beside the data: checksums, the success marker, and unfinished or replaced output.
+BOOKKEEPING = rf"^(\..*\.crc|_SUCCESS|_temporary|{REPLACED})$"
 
 # Where a row of a text file came from; the position rises within one split of one file.
 FILE_POSITION = {"source_file": "_metadata.file_path", "split_start": "_metadata.file_block_start"}

@@ -1,4 +1,4 @@
-"""A job's output folder. Every output has a fixed name in it, and writing it again replaces it."""
+"""A job's output folder. Every output has a fixed name in it, and writing it again sets the earlier one aside."""
 
 import logging
 from collections.abc import Sequence
@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiresift.storage import write_json
+from wiresift.storage import vacated, write_json
 
 LOGGER = logging.getLogger("wiresift")
 
@@ -30,19 +30,20 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def _vacated(self, name: str) -> str:
+        return vacated(self.spark, self.path(name))
+
     def table(self, name: str, frame: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Write Parquet and return the written table, so that later steps need not compute it again."""
-        frame.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self.path(name), partitionBy=list(split_by) or None
-        )
+        frame.write.parquet(self._vacated(name), partitionBy=list(split_by) or None)
         return self.spark.read.schema(frame.schema).parquet(self.path(name)).to(frame.schema.toNullable())
 
     def csv(self, name: str, frame: DataFrame, split_by: Sequence[str] = ()) -> None:
-        writer = frame.write.mode("overwrite").options(partitionOverwriteMode="static", **CSV_OPTIONS)
-        (writer.partitionBy(*split_by) if split_by else writer).csv(self.path(name))
+        writer = frame.write.options(**CSV_OPTIONS)
+        (writer.partitionBy(*split_by) if split_by else writer).csv(self._vacated(name))
 
     def text(self, name: str, lines: DataFrame) -> None:
-        lines.write.mode("overwrite").text(self.path(name))
+        lines.write.text(self._vacated(name))
 
     def report(self, name: str, figures: dict[str, Any]) -> None:
         """Log a job's figures and keep them as a JSON file."""

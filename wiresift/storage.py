@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wiresift.errors import InputError
 from wiresift.functions.expressions import named
 
+# Spark's readers pass over a folder whose name begins with an underscore.
+REPLACED = "_replaced"
+
 
 def _default_folder(spark: SparkSession) -> str:
     """A scratch folder on the session's default file system, provided that all executors see the same one."""
@@ -93,6 +96,16 @@ def require_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def vacated(spark: SparkSession, path: str) -> str:
+    """The path itself, free to be written. What lay there is kept in the folder ``_replaced`` beside it."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        _, kept = _locate(spark, f"{location.getParent()}/{REPLACED}/{location.getName()}-{uuid.uuid4().hex}")
+        if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
+            raise InputError(f"The earlier output {path} could not be set aside.")
+    return path
+
+
 def _write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
