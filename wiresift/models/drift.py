@@ -3,13 +3,15 @@
 from functools import partial
 from statistics import fmean
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 
 from wiresift.functions.expressions import named
+from wiresift.models.matrix import per_row
+from wiresift.models.random_forest import fit_forests
 from wiresift.models.scaling import Standardizer
-from wiresift.models.tree_inputs import class_target, feature_vector, fit_lean, training_layout
+from wiresift.models.tree_inputs import TrainingSet, feature_vector
+from wiresift.models.trees import Ensemble
 from wiresift.operators.sampling import FOLDS, SEED, stratified_split
 from wiresift.session import concurrently
 
@@ -25,12 +27,15 @@ def separability(
     sizes = flows.agg(*named(first=f"count_if(NOT ({in_second_set}))", second=f"count_if({in_second_set})")).first()
     if min(sizes) < FOLDS:
         return None
-    labelled = flows.select(key, feature_vector(scaler), class_target(in_second_set, 2))
-    rows = training_layout(stratified_split(labelled, key, "target", share=0, seed=seed), key, sum(sizes))
+    labelled = flows.select(key, feature_vector(scaler), *named(target=f"double({in_second_set})"))
+    split = stratified_split(labelled, key, "target", share=0, seed=seed)
+    training = TrainingSet.of(split, key, sum(sizes), len(scaler.names), 2, seed)
+    forests = fit_forests(training, range(FOLDS), TREES, DEPTH, seed)
 
     def held_out_area(fold: int) -> float:
-        forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, labelCol="target", seed=seed)
-        scored = fit_lean(forest, rows.where(f"fold != {fold}")).transform(rows.where(f"fold = {fold}"))
+        forest = tuple(forests[fold])
+        votes = per_row(lambda points: Ensemble(*forest).sums(points)[:, 1])
+        scored = training.rows.where(f"fold = {fold}").select("target", votes.alias("rawPrediction"))
         return BinaryClassificationEvaluator(labelCol="target", numBins=0).evaluate(scored)
 
     return round(fmean(concurrently(flows.sparkSession, *(partial(held_out_area, fold) for fold in range(FOLDS)))), 12)
