@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from wiresift.session import build_session
+from wiresift.session import METHOD_LIMIT, build_session
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +51,25 @@ def setting(spark):
     return changed
 
 
+@pytest.fixture
+def method_limit_within(spark, setting, monkeypatch):
+    """The limit on generated methods when a job reaches a step, in a session that sets none. The job ends there."""
+
+    def stop(*arguments, **options):
+        raise InterruptedError(spark.conf.get(METHOD_LIMIT))
+
+    def observe(step: str, job, *arguments) -> int:
+        monkeypatch.setattr(f"{job.__module__}.{step}", stop)
+        with setting(METHOD_LIMIT, "1"):
+            spark.conf.unset(METHOD_LIMIT)
+            with pytest.raises(InterruptedError) as stopped:
+                job(spark, *arguments)
+            assert spark.conf.get(METHOD_LIMIT, None) is None
+        return int(stopped.value.args[0])
+
+    return observe
+
+
 @pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
 def either_join(request, setting):
     """Run a test with small lookups broadcast, and again as if they were too large for that."""

@@ -124,6 +124,16 @@ def test_a_detector_grown_over_partitions_is_saved_as_arrays_and_agrees_with_the
     assert (attacks.attack_type == attacks.label).mean() > 0.7
 
 
+def test_training_and_drift_checks_keep_generated_methods_compilable(flows, out, method_limit_within):
+    assert method_limit_within("labelled_samples", supervised.train_two_stage, out, flows) == 8000
+    assert method_limit_within("labelled_samples", supervised.check_drift, flows, out) == 8000
+
+
+def test_drift_is_found_over_partitions_too(spark, flows, out, monkeypatch):
+    monkeypatch.setattr("wiresift.models.tree_inputs.ONE_PARTITION_ROWS", 1500)
+    assert {row.comparison for row in supervised.check_drift(spark, flows, out).collect() if row.drift} == {"last_day"}
+
+
 def test_the_last_bits_of_a_mean_do_not_reach_the_trees(spark):
     rows = spark.range(50).selectExpr("id / 7 AS x")
     scalers = [Standardizer([StandardFeature("x", 0, 0.0, value, value, 0.0, 7.0)]) for value in (0.3, 0.1 + 0.2)]
