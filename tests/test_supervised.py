@@ -134,6 +134,15 @@ def test_drift_is_found_over_partitions_too(spark, flows, out, monkeypatch):
     assert {row.comparison for row in supervised.check_drift(spark, flows, out).collect() if row.drift} == {"last_day"}
 
 
+def test_packets_are_judged_by_a_detector_grown_over_partitions(spark, data_dir, parted_model, method_limit_within):
+    packets = read_table(spark, data_dir, "packets")
+    judged = supervised.judge_packets(spark, parted_model, packets).selectExpr(
+        "attack_confidence AS attack_probability", "int(origin = 'attack') AS binary_label", "true AS held_out"
+    )
+    assert held_out_area(judged.toPandas()) > 0.75
+    assert method_limit_within("meter_flows", supervised.judge_packets, parted_model, packets) == 8000
+
+
 def test_the_last_bits_of_a_mean_do_not_reach_the_trees(spark):
     rows = spark.range(50).selectExpr("id / 7 AS x")
     scalers = [Standardizer([StandardFeature("x", 0, 0.0, value, value, 0.0, 7.0)]) for value in (0.3, 0.1 + 0.2)]
