@@ -151,6 +151,12 @@ def test_a_stream_is_judged_like_a_batch_by_a_detector_grown_over_partitions(spa
     assert_same_rows(spark.read.parquet(f"{out}/verdicts"), expected, tolerance=0)
 
 
+def test_packet_origins_are_learned_over_partitions(spark, data_dir, out, method_limit_within):
+    packets = read_table(spark, data_dir, "packets")
+    assert held_out_area(supervised.train_on_packets(spark, packets, None, out, settings=PARTED).toPandas()) > 0.95
+    assert method_limit_within("extended_flows", supervised.train_on_packets, packets, None, out) == 8000
+
+
 def test_the_last_bits_of_a_mean_do_not_reach_the_trees(spark):
     rows = spark.range(50).selectExpr("id / 7 AS x")
     scalers = [Standardizer([StandardFeature("x", 0, 0.0, value, value, 0.0, 7.0)]) for value in (0.3, 0.1 + 0.2)]
