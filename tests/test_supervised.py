@@ -157,6 +157,12 @@ def test_packet_origins_are_learned_over_partitions(spark, data_dir, out, method
     assert method_limit_within("extended_flows", supervised.train_on_packets, packets, None, out) == 8000
 
 
+def test_type_confusion_does_not_depend_on_the_number_of_partitions(spark, flows, out):
+    two, five = (supervised.check_attack_types(spark, flows, out, replace(SMALL, partitions=n)) for n in (2, 5))
+    assert_same_rows(two, five)
+    assert two.selectExpr("sum(if(actual_type = predicted_type, flows, 0)) / sum(flows)").first()[0] > 0.7
+
+
 def test_the_last_bits_of_a_mean_do_not_reach_the_trees(spark):
     rows = spark.range(50).selectExpr("id / 7 AS x")
     scalers = [Standardizer([StandardFeature("x", 0, 0.0, value, value, 0.0, 7.0)]) for value in (0.3, 0.1 + 0.2)]
