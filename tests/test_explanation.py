@@ -8,6 +8,8 @@ from tests.building import written_csv, written_json
 from tests.comparing import assert_same_rows, run_statement
 from wiresift.models.isolation_forest import IsolationForest
 from wiresift.plans.explanation import explain_run
+from wiresift.plans.preprocessing import preprocess_flows
+from wiresift.plans.unsupervised import train_models
 from wiresift.queries import flows
 
 
@@ -49,3 +51,9 @@ def test_means_follow_the_verdicts_of_the_training_query(spark, tiny_data_dir):
         means = cells.pivot_table("value", "feature", model).to_numpy()
         assert found[[f"{prefix}_anomaly_mean", f"{prefix}_normal_mean"]].to_numpy() == pytest.approx(means)
     assert found.importance.sum() == pytest.approx(1) and sorted(found.place) == list(range(1, len(found) + 1))
+
+
+def test_every_step_of_a_run_keeps_generated_methods_compilable(saved, out, method_limit_within):
+    assert method_limit_within("OutputFolder", preprocess_flows, saved[0], None, out) == 8000
+    assert method_limit_within("OutputFolder", train_models, saved[0], out) == 8000
+    assert method_limit_within("OutputFolder", explain_run, *saved, out) == 8000

@@ -62,8 +62,10 @@ class Census:
     @staticmethod
     def figures(points: np.ndarray, labels: np.ndarray, centres: np.ndarray) -> np.ndarray:
         """One row per cluster: size, cost and sums."""
-        counted = np.column_stack([np.ones(len(points)), squared_lengths(points - centres[labels]), points])
-        return cluster_sums(counted, labels, len(centres))
+        offsets = centres.take(labels, axis=0)
+        offsets -= points
+        sizes, costs = (np.bincount(labels, weights, len(centres)) for weights in (None, squared_lengths(offsets)))
+        return np.column_stack([sizes, costs, cluster_sums(points, labels, len(centres))])
 
     @classmethod
     def of(cls, centres: np.ndarray, figures: np.ndarray) -> "Census":

@@ -14,7 +14,7 @@ from wiresift.plans.evaluation import CORRELATED_FEATURES
 from wiresift.plans.single_models import LEADING_FEATURES
 from wiresift.reports.features import cluster_profile, feature_densities, feature_means
 from wiresift.schemas import PREDICTION
-from wiresift.session import concurrently, small_table
+from wiresift.session import concurrently, over_wide_rows, small_table
 from wiresift.sources.files import Source
 from wiresift.sources.flow_files import read_keyed, read_matrix
 from wiresift.sources.sinks import OutputFolder
@@ -52,6 +52,7 @@ def _by_name(report: DataFrame, names: Sequence[str], *numbered: str) -> DataFra
     return renamed.withColumnRenamed("feature_no", "feature")
 
 
+@over_wide_rows
 def explain_run(
     spark: SparkSession,
     matrix: Source,

@@ -10,7 +10,7 @@ from wiresift.models.preprocessor import FlowPreprocessor, distinct_records
 from wiresift.models.scaling import Standardizer
 from wiresift.operators.sampling import SEED, in_sample, sample_share
 from wiresift.schemas import FLOW_IDENTITY, LABELLED_FLOW
-from wiresift.session import concurrently
+from wiresift.session import concurrently, over_wide_rows
 from wiresift.sources import labelled_csv
 from wiresift.sources.files import Source
 from wiresift.sources.flow_files import read_flows_by_origin, read_matrix
@@ -52,6 +52,7 @@ def downsample_flows(
     return choices
 
 
+@over_wide_rows
 def preprocess_flows(
     spark: SparkSession,
     attack: Source,

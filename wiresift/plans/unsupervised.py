@@ -14,7 +14,7 @@ from wiresift.models import search
 from wiresift.models.matrix import Matrix
 from wiresift.models.unsupervised import CONTAMINATION, MODEL_CLASSES, TrainingSettings, UnsupervisedModels
 from wiresift.operators.sampling import SEED
-from wiresift.session import concurrently, small_table
+from wiresift.session import concurrently, over_wide_rows, small_table
 from wiresift.sources.files import Source
 from wiresift.sources.flow_files import read_matrix
 from wiresift.sources.sinks import OutputFolder
@@ -82,6 +82,7 @@ def search_parameters(
     return summary
 
 
+@over_wide_rows
 def train_models(
     spark: SparkSession,
     matrix: Source | Matrix,
