@@ -53,6 +53,14 @@ def test_probabilities_add_up_to_one_and_do_not_reach_across_texts():
     assert alone == pytest.approx(after_another[3:])
 
 
+def test_the_table_of_normalisers_equals_a_sum_per_context():
+    network = random_network(symbols=300)
+    context_vectors, position_matrices, target_vectors, biases = network.parts(network.weights)
+    contexts = np.random.default_rng(2).integers(300, size=(2000, 2))
+    scores = context_vectors[contexts].reshape(2000, -1) @ position_matrices @ target_vectors.T + biases
+    assert network.log_normalisers()[*contexts.T] == pytest.approx(np.log(np.exp(scores) @ network.unigram), abs=1e-6)
+
+
 def test_odd_rows_equal_a_plain_count(spark):
     rows = [*((number, prose(number)) for number in range(20)), (20, "ONE one Über über </s> unseen"), *ODD_ROWS]
     _, scored = train_and_score(with_clashes(documents(spark, rows)), F.col("doc_id") % 5 != 0)

@@ -144,11 +144,12 @@ def _train_turn(symbols: DataFrame, network: LogBilinear, turn: int, seed: int)
 
 def _scored(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     network = model.network
+    normalisers = encoded.sparkSession.sparkContext.broadcast(network.log_normalisers())
 
     def add_network_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part] for batch in batches for part in stretches(byte_lengths(batch["symbols"]), SLICE_BYTES))
         parts, same_parts = tee(parts)
-        for part, found in zip(parts, network.log_probabilities(map(_stream, same_parts))):
+        for part, found in zip(parts, network.log_probabilities(map(_stream, same_parts), normalisers.value)):
             per_text = np.add.reduceat(found, offsets_of(part["n_tokens"].to_numpy())[:-1]) / math.log(10)
             yield part.drop_columns(["score", "symbols"]).append_column("score", pc.add(part["score"], per_text))
 

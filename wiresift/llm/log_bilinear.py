@@ -16,7 +16,7 @@ BATCH = 2048
 # This many examples share one draw of noise symbols, which turns their noise scores into a matrix product.
 SHARING = 64
 NOISE_DRAWS = 16
-CONTEXTS_PER_PRODUCT = 64
+SYMBOLS_PER_PRODUCT = 256
 SYMBOLS_PER_STEP = 1 << 16
 
 
@@ -27,13 +27,18 @@ def _contexts(stream: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _sigmoid(scores: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(scores / 2)
+    found = np.tanh(scores * 0.5)
+    found *= 0.5
+    found += 0.5
+    return found
 
 
 def _add_rows(table: np.ndarray, row_nos: np.ndarray, amounts: np.ndarray) -> None:
-    width = table.size // len(table)
-    cells = row_nos.reshape(-1, 1) * width + np.arange(width)
-    table += np.bincount(cells.ravel(), amounts.ravel(), table.size).reshape(table.shape)
+    """Add vectors to rows of a table. Read as complex numbers, their components are added two at a time."""
+    sums = np.zeros(table.size // 2, complex)
+    cells = np.arange(len(sums)).reshape(len(table), -1).take(row_nos.ravel(), axis=0)
+    np.add.at(sums, cells.ravel(), amounts.astype(float).ravel().view(complex))
+    table += sums.view(float).reshape(table.shape)
 
 
 @dataclass(frozen=True)
@@ -78,8 +83,8 @@ class LogBilinear:
         of_positions[:] = inputs.T @ pulls
         _add_rows(of_targets, targets, true_errors * predicted)
         _add_rows(of_targets, noise, noise_errors.mT @ runs)
-        _add_rows(of_biases, targets, true_errors)
-        _add_rows(of_biases, noise, noise_errors.sum(axis=1))
+        of_biases += np.bincount(targets, true_errors.ravel(), len(biases))
+        of_biases += np.bincount(noise.ravel(), noise_errors.sum(axis=1).ravel(), len(biases))
         return slope / len(targets)
 
     def trained(
@@ -109,32 +114,43 @@ class LogBilinear:
         context_vectors, position_matrices, _, _ = self.parts(self.weights)
         return context_vectors.take(contexts, axis=0).reshape(len(contexts), -1) @ position_matrices
 
-    def _log_normalisers(self, contexts: np.ndarray) -> np.ndarray:
-        _, _, target_vectors, biases = self.parts(self.weights)
-        scores = self._predicted(contexts) @ target_vectors.T
-        highest = scores.max(axis=1, keepdims=True)
-        scores -= highest
-        masses = (self.unigram * np.exp(biases)).astype(scores.dtype)
-        return np.log(np.exp(scores, out=scores) @ masses) + highest.ravel()
+    def log_normalisers(self) -> np.ndarray:
+        """The log of the sum over all next symbols, for every pair of previous ones.
 
-    def log_probabilities(self, streams: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        The odds after two symbols are the product of the odds that each gives, so all sums are one matrix product.
+        """
+        context_vectors, position_matrices, target_vectors, biases = self.parts(self.weights.astype(np.float64))
+
+        def odds(predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            scores = predicted @ target_vectors.T
+            highest = scores.max(axis=1, keepdims=True)
+            scores -= highest
+            return np.exp(scores, out=scores), highest
+
+        masses, highest_last = odds(context_vectors @ position_matrices[WIDTH:])
+        masses *= self.unigram * np.exp(biases)
+        normalisers = np.empty(masses.shape, np.float32)
+        for start in range(0, len(masses), SYMBOLS_PER_PRODUCT):
+            some = slice(start, start + SYMBOLS_PER_PRODUCT)
+            first, highest_first = odds(context_vectors[some] @ position_matrices[:WIDTH])
+            normalisers[some] = np.log(first @ masses.T) + highest_first + highest_last.T
+        return normalisers
+
+    def log_probabilities(
+        self, streams: Iterable[np.ndarray], normalisers: np.ndarray | None = None
+    ) -> Iterator[np.ndarray]:
         """The natural log-probability of each symbol of each stream, normalised exactly over all symbols.
 
-        The sum over all symbols is computed once for each context that occurs, and kept for the later streams.
+        Callers that share a model can compute its ``log_normalisers`` once and pass them in.
         """
-        symbols = len(self.unigram)
         _, _, target_vectors, biases = self.parts(self.weights)
-        normalisers = np.full(symbols**2, np.nan, np.float32)
+        normalisers = self.log_normalisers() if normalisers is None else normalisers
         for stream in streams:
             found = np.empty(len(stream))
             for start in range(0, len(stream), SYMBOLS_PER_STEP):
                 places = np.arange(start, min(start + SYMBOLS_PER_STEP, len(stream)))
                 contexts, targets = _contexts(stream, places), stream[places]
-                keys = contexts[:, 0] * symbols + contexts[:, 1]
-                missing = np.unique(keys[np.isnan(normalisers[keys])])
-                for first in range(0, len(missing), CONTEXTS_PER_PRODUCT):
-                    some = missing[first : first + CONTEXTS_PER_PRODUCT]
-                    normalisers[some] = self._log_normalisers(np.column_stack(np.divmod(some, symbols)))
+                sums = normalisers.take(contexts[:, 0] * len(biases) + contexts[:, 1])
                 scores = np.einsum("ij,ij->i", self._predicted(contexts), target_vectors.take(targets, axis=0))
-                found[places] = np.log(self.unigram[targets]) + scores + biases[targets] - normalisers[keys]
+                found[places] = np.log(self.unigram[targets]) + scores + biases[targets] - sums
             yield found
