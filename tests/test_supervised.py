@@ -115,6 +115,20 @@ def test_a_stream_and_a_second_fit_give_the_same_verdicts(spark, flows, trained,
     )
 
 
+def test_a_stream_of_one_file_is_judged_on_all_cores(spark, flows, parted_model, tmp_path, out):
+    flows.coalesce(1).write.parquet(str(tmp_path / "in"))
+    stream_verdicts(spark, str(tmp_path / "in"), parted_model, out).awaitTermination()
+    rows_per_task = [len(pd.read_parquet(part)) for part in Path(out, "verdicts").glob("*.parquet")]
+    assert len(rows_per_task) == spark.sparkContext.defaultParallelism
+    assert max(rows_per_task) - min(rows_per_task) <= 1
+    expected = supervised.predict_two_stage(spark, parted_model, flows)
+    assert_same_rows(spark.read.parquet(f"{out}/verdicts"), expected, tolerance=0)
+
+
+def test_a_stream_of_verdicts_keeps_generated_methods_compilable(out, method_limit_within):
+    assert method_limit_within("follow", stream_verdicts, f"{out}/in", f"{out}/model", out) == 8000
+
+
 def test_a_detector_grown_over_partitions_is_saved_as_arrays_and_agrees_with_the_labels(spark, flows, parted_model):
     assert len(list(Path(parted_model).glob("*/*.npz"))) == 7
     verdicts = supervised.predict_two_stage(spark, parted_model, flows.drop("label"))
